@@ -22,6 +22,11 @@ def month_number(day: Column) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def year_of(number: Column) -> Column:
+    """The calendar year of a ``month_number``."""
+    return F.floor(number / 12).cast("int")
+
+
 def first_day(number: Column) -> Column:
     """The first day of the month with that ``month_number``."""
-    return F.make_date(F.floor(number / 12).cast("int"), number % 12 + 1, F.lit(1))
+    return F.make_date(year_of(number), number % 12 + 1, F.lit(1))

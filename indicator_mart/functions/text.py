@@ -1,5 +1,7 @@
 """Text expressions."""
 
+import re
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -11,10 +13,14 @@ def strip_space(text: Column) -> Column:
     return F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")
 
 
+def phrase_pattern(phrase: str) -> str:
+    """A regular expression for ``phrase``. Case is ignored; accents and Unicode form are not."""
+    return "(?iu)" + re.escape(phrase)
+
+
 def contains_phrase(text: Column, phrase: str) -> Column:
-    """Whether ``text`` holds ``phrase``. Case is ignored; accents and Unicode form are not."""
-    literal = phrase.replace("\\E", "\\E\\\\E\\Q")
-    return text.rlike(f"(?iu)\\Q{literal}\\E")
+    """Whether ``text`` holds ``phrase``, in any case."""
+    return text.rlike(phrase_pattern(phrase))
 
 
 def fold_name(name: Column) -> Column:

@@ -21,13 +21,7 @@ _BLOCKS_PER_PARTITION = 8
 _DRAWS_PER_BLOCK = 8
 
 
-def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    column: str,
-    min_block_rows: int = MIN_BLOCK_ROWS,
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
     """Add ``previous_<column>``: the ``lag`` of ``column`` per ``keys`` in ascending ``order``.
 
     Also adds ``sequence``, a number that rises along (keys, order). Takes one shuffle: a block
@@ -35,7 +29,7 @@ def with_previous(
     ``rows`` must therefore give the same rows each time that it is evaluated.
     """
     sort_key = list(dict.fromkeys([*keys, *order, column]))
-    fences = _draw_fences(rows, sort_key, min_block_rows)
+    fences = _draw_fences(rows, sort_key, rows.count())
     block = Window.partitionBy("_block").orderBy(*sort_key)
     fence_before = F.get(_as_array(fences, rows.select(*keys, column)), F.col("_block") - 1)
     placed = _with_block(rows, sort_key, fences).withColumns(
@@ -49,19 +43,14 @@ def with_previous(
     return placed.withColumn(f"previous_{column}", previous).drop("_block", "_before")
 
 
-def with_rank(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    min_block_rows: int = MIN_BLOCK_ROWS,
-) -> DataFrame:
+def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> DataFrame:
     """Add ``rank`` per ``keys`` in ascending ``order``, and ``ranked_count``, the rows with those keys.
 
     Ties share a rank and leave a gap after it. With no ``keys`` the whole table is ranked.
-    ``rows`` is read several times, so materialize it if it is costly.
+    ``rows`` is read several times, so materialize it if it is costly; a known ``row_count`` saves a pass.
     """
     sort_key = [*keys, *order]
-    fences = _draw_fences(rows, sort_key, min_block_rows)
+    fences = _draw_fences(rows, sort_key, rows.count() if row_count is None else row_count)
 
     # Rows equal to a fence form a block of their own. They all tie, so however many there are,
     # they can be salted over any number of tasks.
@@ -104,10 +93,9 @@ def _split_segments(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _draw_fences(rows: DataFrame, sort_key: Sequence[str], min_block_rows: int) -> list[str]:
+def _draw_fences(rows: DataFrame, sort_key: Sequence[str], total: int) -> list[str]:
     """Distinct sort keys of real rows, ascending, as JSON; never more than ``2 * MAX_BLOCKS``."""
-    total = rows.count()
-    blocks = min(total // min_block_rows, _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_BLOCKS)
+    blocks = min(total // MIN_BLOCK_ROWS, _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_BLOCKS)
     if blocks < 2:
         return []
     draws = min(total, blocks * _DRAWS_PER_BLOCK)

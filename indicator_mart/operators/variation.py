@@ -9,7 +9,8 @@ A *cell* is one group in one period. Groups are joined only to cells, where none
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.numbers import change_or_zero, decimal_change, report_figure
@@ -24,6 +25,7 @@ from indicator_mart.workspace import materialize
 FACT_ORDER = ("period", "service_id", "indicator", "value", "fact_id")
 PER_GROUP = ("group_id",)
 PER_GROUP_AND_SERVICE = ("group_id", "service_id")
+CELL = ["group_id", "period"]
 
 MAX_REPORT_COLUMNS = 50_000
 
@@ -47,10 +49,10 @@ def name_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups.select("group_id", "group_name"), "group_id")
 
 
-def fact_changes(facts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Give each of the ``matching_facts`` its group's name, previous value and unrounded change."""
+def fact_changes(steps: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give each row of ``with_previous_value`` its group's name and its unrounded change."""
     change = change_or_zero(F.col("value"), F.col("previous_value"))
-    return name_groups(with_previous_value(facts), groups).select(
+    return name_groups(steps, groups).select(
         "fact_id", "group_name", "period", "value", "previous_value", change.alias("change")
     )
 
@@ -79,7 +81,7 @@ def cell_totals() -> list[Column]:
 
 def summarize_cells(steps: DataFrame) -> DataFrame:
     """Reduce the rows of ``with_previous_value`` to the totals and the two ends of each cell."""
-    return steps.groupBy("group_id", "period").agg(
+    return steps.groupBy(*CELL).agg(
         *cell_totals(),
         F.min_by("value", "sequence").alias("first_value"),
         F.max_by("value", "sequence").alias("last_value"),
@@ -87,6 +89,20 @@ def summarize_cells(steps: DataFrame) -> DataFrame:
     )
 
 
+def link_cells(cells: DataFrame) -> DataFrame:
+    """Join up cells that were each summarized as a series of its own, giving one series per group."""
+    carried = F.col("carried")
+    in_group = Window.partitionBy("group_id").orderBy("period")
+    linked = cells.withColumn("carried", F.lag("last_value").over(in_group)).withColumns(
+        {
+            "default_count": F.col("default_count") - F.when(carried != 0, 1).otherwise(0),
+            "change_sum": F.col("change_sum") + decimal_change(F.col("first_value"), carried),
+            "before_last": F.coalesce("before_last", carried),
+        }
+    )
+    return linked.drop("carried")
+
+
 def report_cells(star: Star, series: Sequence[str] = PER_GROUP, phrase: str = RESOLUTION_PHRASE) -> DataFrame:
     """The named cells of a star schema, from which every form of the report is drawn."""
     steps = with_previous_value(matching_facts(star.facts, star.periods, phrase), series)
@@ -144,7 +160,9 @@ def discovered_report(cells: DataFrame, max_columns: int = MAX_REPORT_COLUMNS) -
     cells = materialize(cells)
     names = group_names(cells, max_columns)
     # One aggregate per column would cost every cell a test per group; a slot number does not.
-    slots = cells.sparkSession.createDataFrame(list(enumerate(names)), "slot int, group_name string")
+    slots = cells.sparkSession.createDataFrame(
+        pa.table({"slot": pa.array(range(len(names)), pa.int32()), "group_name": pa.array(names, pa.string())})
+    )
     filled = F.collect_list(F.struct("slot", _last_change().alias("change")))
     all_slots = F.transform(F.array_repeat(F.lit(0), len(names)), lambda _, slot: slot)
     blanks = F.transform(
@@ -185,11 +203,16 @@ def report_columns(groups: Sequence[str], keep_case: bool = False) -> dict[str,
     return columns
 
 
-def pivot_categories(facts: DataFrame, groups: DataFrame, phrase: str = RESOLUTION_PHRASE) -> DataFrame:
-    """The groups with a matching fact, numbered in the order of the report's columns."""
+def reporting_groups(facts: DataFrame, groups: DataFrame, phrase: str = RESOLUTION_PHRASE) -> DataFrame:
+    """The ``group_name`` and ``fact_count`` of each group with a matching fact."""
     counts = facts.where(contains_phrase(F.col("indicator"), phrase)).groupBy("group_id").count()
-    named = materialize(name_groups(counts, groups).select("group_name", F.col("count").alias("fact_count")))
-    return with_rank(named, [], ["group_name"]).select("group_name", F.col("rank").alias("position"), "fact_count")
+    return name_groups(counts, groups).select("group_name", F.col("count").alias("fact_count"))
+
+
+def in_column_order(reporting: DataFrame) -> DataFrame:
+    """Give the ``reporting_groups`` the ``position`` of their column in the report."""
+    ranked = with_rank(materialize(reporting), [], ["group_name"])
+    return ranked.select("group_name", F.col("rank").alias("position"), "fact_count")
 
 
 def _spread_changes(periods: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -45,6 +45,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. A failure is raised only after all of them have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -33,13 +33,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as Parquet on shared storage, and read them from there.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, as Parquet on shared storage, and read them back, in ``spark`` if given.
 
     The result outlives any executor and has no lineage. The planner also sees its true size, so
     a join broadcasts it only while it is small and otherwise shuffles it and splits hot keys.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = f"{_scope_folder.get() or shared_root(spark)}/table-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
