@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from indicator_mart.functions.numbers import change_or_zero, ratio
 from indicator_mart.functions.periods import first_day, year_of
 from indicator_mart.model import VALUE_TYPE
+from indicator_mart.operators.ordering import with_rank
 from indicator_mart.workspace import materialize
 
 # Below this magnitude a value with three places survives the trip through a double.
@@ -84,15 +85,22 @@ def yearly_quantiles(facts: DataFrame, percents: Sequence[int] = (5, 25, 50, 75,
     """Estimate quantiles per indicator and year, each a real value whose rank is off by about 0.1% at most."""
     keys = ["indicator", "year"]
     values = facts.select("indicator", year_of(F.col("month")).alias("year"), "value")
-    as_double = F.col("value").cast("double")
-    sketch = F.percentile_approx(as_double, [percent / 100 for percent in percents], 1000)
-    estimates = materialize(values.groupBy(*keys).agg(F.count("*").alias("fact_count"), sketch.alias("estimates")))
-    named = {f"p{percent:02}": F.col("estimates")[slot] for slot, percent in enumerate(percents)}
-    if estimates.where(F.exists("estimates", lambda estimate: F.abs(estimate) >= _EXACT_IN_DOUBLE)).isEmpty():
-        return estimates.withColumns({name: e.cast(VALUE_TYPE) for name, e in named.items()}).drop("estimates")
-    # The sketch has lost the last digits of some estimate, so look up the values behind them.
-    exact = [F.min(F.when(as_double == estimate, F.col("value"))).alias(name) for name, estimate in named.items()]
-    return values.join(estimates, keys).groupBy(*keys, "fact_count").agg(*exact)
+    shares = {f"p{percent:02}": percent / 100 for percent in percents}
+    sketch = F.percentile_approx(F.col("value").cast("double"), list(shares.values()), 1000)
+    years = materialize(values.groupBy(*keys).agg(F.count("*").alias("fact_count"), sketch.alias("estimates")))
+    lost_digits = F.exists("estimates", lambda estimate: F.abs(estimate) >= _EXACT_IN_DOUBLE)
+    estimates = [F.col("estimates")[slot].cast(VALUE_TYPE).alias(name) for slot, name in enumerate(shares)]
+    sketched = years.where(~lost_digits).select(*keys, "fact_count", *estimates)
+    if years.where(lost_digits).isEmpty():
+        return sketched
+
+    # The sketch works in doubles. Where those cannot tell the values apart, rank them exactly.
+    ranked = with_rank(materialize(values.join(years.where(lost_digits), keys, "left_semi")), keys, ["value"])
+    exact = [
+        F.max(F.when(F.col("rank") <= F.ceil(F.col("ranked_count") * share), F.col("value"))).alias(name)
+        for name, share in shares.items()
+    ]
+    return sketched.union(ranked.groupBy(*keys).agg(F.count("*"), *exact))
 
 
 def distinct_counts(long_rows: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def compact(mart: Mart) -> DataFrame:
     """
     latest = materialize(latest_facts(mart.sharded_facts()))
     repeated = latest.where(F.col("removed_count") > 0)
-    mart.rewrite_shards(_in_shards_of(latest.select("*", shard()), repeated))
+    mart.rewrite_shards(in_shards_of(latest.select("*", shard()), repeated))
     return repeated.select("fact_id", "removed_count")
 
 
@@ -135,25 +135,25 @@ def _replace_batches(mart: Mart, facts: DataFrame) -> None:
     """Rewrite the shards that hold earlier facts of these batches, and simply append to the others."""
     stored = mart.sharded_facts()
     batches = materialize(facts.select(*STORED_BATCH).distinct())
-    outdated = _in_shards_of(stored, batches).join(batches, STORED_BATCH, "left_semi")
+    outdated = in_shards_of(stored, batches).join(batches, STORED_BATCH, "left_semi")
     outdated = materialize(outdated.select("service_id").distinct())
     if outdated.isEmpty():
         mart.append_facts(facts)
         return
-    kept = _in_shards_of(stored, outdated).join(batches, STORED_BATCH, "left_anti")
+    kept = in_shards_of(stored, outdated).join(batches, STORED_BATCH, "left_anti")
     facts = facts.select("*", shard())
-    mart.rewrite_shards(kept.unionByName(_in_shards_of(facts, outdated), allowMissingColumns=True))
-    if not _in_shards_of(batches.select(shard()), outdated, "left_anti").isEmpty():
-        mart.append_facts(_in_shards_of(facts, outdated, "left_anti"))
+    mart.rewrite_shards(kept.unionByName(in_shards_of(facts, outdated), allowMissingColumns=True))
+    if not in_shards_of(batches.select(shard()), outdated, "left_anti").isEmpty():
+        mart.append_facts(in_shards_of(facts, outdated, "left_anti"))
 
 
 def _append_unseen(mart: Mart, facts: DataFrame) -> None:
     facts = materialize(facts.distinct())
-    stored = _in_shards_of(mart.sharded_facts(), facts).select(*_FACT_CONTENT).distinct()
+    stored = in_shards_of(mart.sharded_facts(), facts).select(*_FACT_CONTENT).distinct()
     mart.append_facts(facts.join(stored, _FACT_CONTENT, "left_anti"))
 
 
-def _in_shards_of(sharded: DataFrame, services: DataFrame, how: str = "left_semi") -> DataFrame:
+def in_shards_of(sharded: DataFrame, services: DataFrame, how: str = "left_semi") -> DataFrame:
     """Keep the rows in the shards of ``services``; of a stored table, only those folders are read."""
     # The filter is always true, but Spark prunes folders at run time only by a filtered join side.
     shards = services.groupBy(shard()).count().where(F.col("count") > 0)

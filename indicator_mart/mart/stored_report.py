@@ -58,15 +58,17 @@ class StoredReport:
         stored = self.changes()
         before = stored.select("period", "fact_id", F.col("previous_value").alias("stored_previous"))
         is_restated = ~is_added & ~F.col("previous_value").eqNullSafe(F.col("stored_previous"))
-        affected = F.col("period").isin(redone.agg(F.collect_set("period")).first()[0])
+        periods = redone.agg(F.collect_set("period")).first()[0]
+        affected = F.col("period").isin(periods)
         counts = materialize(
             redone.join(before.where(affected), ["period", "fact_id"], "left")
             .groupBy("period")
             .agg(F.count_if(is_added).alias("added_count"), F.count_if(is_restated).alias("restated_count"))
         )
 
-        self._write_changes(stored.where(affected).join(redone, "fact_id", "left_anti").unionByName(redone))
-        self._write_means(old_means.where(~affected).unionByName(_means_of(self.changes().where(affected))))
+        if periods:
+            self._write_changes(stored.where(affected).join(redone, "fact_id", "left_anti").unionByName(redone))
+            self._write_means(old_means.where(~affected).unionByName(_means_of(self.changes().where(affected))))
         return (
             self.means()
             .select("period", F.col("mean_change").alias("new_mean"))

@@ -34,7 +34,8 @@ def audit_layouts(files: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> Dat
         F.min_by("period_columns", header_idx).alias("period_columns"),
     )
     header_row = F.col("header_row")
-    rows_below = F.coalesce(F.sum(F.when(F.col("row_idx") > header_row, F.col("filled_rows"))), F.lit(0))
+    # The header row may itself be repeated, so its run is counted too and the header then taken off.
+    rows_below = F.sum(F.when(F.col("row_idx") >= header_row, F.col("filled_rows"))) - 1
     status = (
         F.when(F.col("sheet_count").isNull(), "unreadable")
         .when(header_row.isNull(), "no_header")
@@ -44,7 +45,7 @@ def audit_layouts(files: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> Dat
     return (
         headers.join(outline.select("file_name", "row_idx", "filled_rows"), "file_name")
         .groupBy(*headers.columns)
-        .agg(F.when(header_row.isNotNull(), rows_below).alias("data_rows"))
+        .agg(rows_below.alias("data_rows"))
         .select("file_name", status.alias("status"), "sheet_count", "header_row", "period_columns", "data_rows")
     )
 

@@ -193,7 +193,8 @@ def report_columns(groups: Sequence[str], keep_case: bool = False) -> dict[str,
     taken = {"period", "mean_change"}
     columns = {}
     for group in dict.fromkeys(groups):
-        stem = column = group if keep_case else group.lower()
+        # In the text of a view, Spark would take "${" for the start of a variable and substitute it.
+        stem = column = (group if keep_case else group.lower()).replace("${", "$ {")
         copies = 1
         while column.lower() in taken:
             copies += 1

@@ -77,7 +77,7 @@ def csv_clean_snapshot(spark: SparkSession, data_dir: str, runs: int = 2) -> Dat
     verdicts = materialize(checks.judge_batches(parsed).select(*BATCH, "dated_count"))
     for _ in range(runs):
         write_clean_snapshots(parsed, verdicts, folder)
-    return read_csv(spark, folder, parsed.select(*CLEAN_ROW).schema)
+    return read_csv(spark, folder, parsed.select(*CLEAN_ROW).schema).fillna("", "service")
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind each expression takes several calls into the JVM per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load compiles more classes than the default 100, so each trigger would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a later step its partitioning.
@@ -23,18 +30,26 @@ SQL_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with ``SQL_DEFAULTS``; ``settings`` and the cluster's own settings win."""
+    """Start a session with ``SQL_DEFAULTS``; ``settings`` and the cluster's own settings win over them."""
     builder = SparkSession.builder.appName("indicator_mart")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    defaults = dict(SQL_DEFAULTS)
+    if runs_on_one_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     given = spark.sparkContext.getConf()
-    for key, value in SQL_DEFAULTS.items():
+    for key, value in defaults.items():
         if not given.contains(key):
             spark.conf.set(key, value)
     return spark
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session is a local one."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session is sized to spread a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

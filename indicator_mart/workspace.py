@@ -8,12 +8,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
-
+from indicator_mart.session import runs_on_one_machine
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether the session is a local one."""
-    return spark.sparkContext.master.startswith("local")
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
