@@ -112,10 +112,11 @@ def _fit(
     estimator: LinearRegression | LogisticRegression, training: DataFrame, features: Sequence[Column], label: Column
 ) -> Column:
     """Train a linear model and return its score as an expression, which needs no model at run time."""
-    examples = training.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
-    model = estimator.fit(examples)
+    inputs = array_to_vector(F.array(*features)).alias("features")
+    model = estimator.fit(training.select(inputs, label.cast("double").alias("label")))
     # Rounding hides the order in which partial sums happened to be added, so reruns agree exactly.
-    terms = [feature * round(float(weight), 6) for feature, weight in zip(features, model.coefficients.toArray(), strict=True)]
+    weights = model.coefficients.toArray().round(6).tolist()
+    terms = [feature * weight for feature, weight in zip(features, weights, strict=True)]
     return sum(terms, F.lit(round(model.intercept, 6)))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from indicator_mart.analytics.panel import REPORTER, last_loaded, over_months
 from indicator_mart.functions.numbers import ratio
 from indicator_mart.functions.periods import first_day
+from indicator_mart.functions.rows import labelled_rows
 from indicator_mart.functions.text import fold_name
 from indicator_mart.model import ACTIVE_LINES, COMPLAINTS, RESOLUTION_RATE
 from indicator_mart.operators.components import lowest_connected
@@ -40,7 +41,7 @@ def alias_clusters(groups: DataFrame, min_length: int = 6) -> DataFrame:
     members = materialize(_with_folded_name(groups))
     spellings = materialize(members.groupBy("folded_name").agg(F.min("group_id").alias("node")))
     roots = lowest_connected(_typo_links(spellings.where(F.length("folded_name") >= min_length)))
-    cluster_ids = spellings.join(roots, "node", "left").select("folded_name", F.coalesce("low", "node").alias("cluster_id"))
+    cluster_ids = spellings.join(roots, "node", "left").withColumn("cluster_id", F.coalesce("low", "node"))
     clustered = members.join(cluster_ids, "folded_name")
     clusters = clustered.groupBy("cluster_id").agg(
         F.min_by("group_name", "group_id").alias("cluster_name"), F.count("*").alias("cluster_size")
@@ -103,7 +104,7 @@ def _spell_ends(facts: DataFrame) -> DataFrame:
     of_service, of_group = over_months(["service_id"]), over_months(REPORTER)
     calendar = months.select("service_id", "month").distinct()
     calendar = calendar.withColumns({"before": before.over(of_service), "after": after.over(of_service)})
-    handovers = F.stack(F.lit(2), F.lit(True), F.col("stop"), F.lit(False), F.col("start"))
+    handovers = labelled_rows({True: F.col("stop"), False: F.col("start")})
     return (
         months.join(materialize(calendar), ["service_id", "month"])
         .withColumn("stop", F.when(~after.over(of_group).eqNullSafe(F.col("after")), F.col("after")))
@@ -123,9 +124,11 @@ def _neighbouring_ends(ends: DataFrame) -> DataFrame:
         (nothing, F.col("complaints")),
     ]
     line_ups = F.array(*[F.struct(text.alias("text"), size.alias("size")) for text, size in places])
-    lined_up = ends.select(
-        *occasion, F.struct(*ends.drop(*occasion).columns).alias("end"), F.posexplode(line_ups).alias("line_up", "place")
-    ).where(F.col("place.text").isNotNull() | F.col("place.size").isNotNull())
+    lined_up = (
+        ends.withColumn("end", F.struct(*ends.drop(*occasion).columns))
+        .select(*occasion, "end", F.posexplode(line_ups).alias("line_up", "place"))
+        .where(F.col("place.text").isNotNull() | F.col("place.size").isNotNull())
+    )
     end, previous = F.col("end"), F.col("previous_end")
     old, new = F.when(end["stops"], end).otherwise(previous), F.when(end["stops"], previous).otherwise(end)
     return (

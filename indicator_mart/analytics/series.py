@@ -62,25 +62,17 @@ def rolling_means(panel: DataFrame, spans: Sequence[int] = (3, 12)) -> DataFrame
 
 def outliers(panel: DataFrame, spreads: int = 6, min_months: int = 12) -> DataFrame:
     """The values more than ``spreads`` median absolute deviations from the median of their series."""
-    median, spread = F.col("median"), F.col("spread")
-    distance = F.col("value") - median
-    series = (
-        panel.groupBy(*SERIES)
-        .agg(F.collect_list(F.struct("value", "month")).alias("points"))
-        .where(F.size("points") >= min_months)
-        .withColumn("ascending", F.sort_array("points.value"))
-        .withColumn("median", _middle(F.col("ascending")))
-        .withColumn("distances", F.sort_array(F.transform("ascending", lambda value: F.abs(value - median))))
-        .withColumn("spread", _middle(F.col("distances")))
-    )
+    distance, spread = F.col("value") - F.col("median"), F.col("spread")
+    counted = panel.withColumn("months", F.count("*").over(Window.partitionBy(*SERIES)))
+    centred = _with_median(counted.where(F.col("months") >= min_months), F.col("value"), "median")
     return (
-        series.select(*SERIES, median, spread, F.inline(F.when(spread > 0, F.col("points"))))
-        .where(F.abs(distance) > spread * spreads)
+        _with_median(centred, F.abs(distance), "spread")
+        .where((spread > 0) & (F.abs(distance) > spread * spreads))
         .select(
             *SERIES,
             _month_start(),
             "value",
-            median.cast("double").alias("median_value"),
+            F.col("median").cast("double").alias("median_value"),
             spread.cast("double"),
             ratio(distance, spread).alias("score"),
         )
@@ -174,8 +166,9 @@ def _month_start() -> Column:
     return first_day(F.col("month")).alias("month_start")
 
 
-def _middle(ascending: Column) -> Column:
-    """The exact median of a sorted array of decimals with up to four places."""
-    size = F.size(ascending)
-    lower, upper = F.get(ascending, F.shiftright(size - 1, 1)), F.get(ascending, F.shiftright(size, 1))
-    return ((lower + upper) / 2).cast("decimal(24,5)")
+def _with_median(rows: DataFrame, number: Column, name: str) -> DataFrame:
+    """Add the exact median of a decimal ``number`` over each series, whose length is in ``months``."""
+    series = Window.partitionBy(*SERIES)
+    is_middle = (2 * F.col("place") - F.col("months")).between(0, 2)
+    placed = rows.withColumn("place", F.row_number().over(series.orderBy(number)))
+    return placed.withColumn(name, F.avg(F.when(is_middle, number)).over(series))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from indicator_mart.functions.numbers import change_or_zero, ratio
 from indicator_mart.functions.periods import first_day, year_of
+from indicator_mart.functions.rows import labelled_rows
 from indicator_mart.model import VALUE_TYPE
 from indicator_mart.operators.ordering import with_rank
 from indicator_mart.workspace import materialize
@@ -20,7 +21,10 @@ def rollup(facts: DataFrame) -> DataFrame:
     """Each indicator's counts, extremes, sum and mean by month, quarter, year and over all time."""
     # Only these cells, and not the facts, are copied out to the four levels.
     cells = facts.groupBy("indicator", "month", "group_id").agg(
-        F.count("*").alias("count"), F.min("value").alias("min"), F.max("value").alias("max"), F.sum("value").alias("sum")
+        F.count("*").alias("count"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+        F.sum("value").alias("sum"),
     )
     day = first_day(F.col("month"))
     spans = {
@@ -29,9 +33,8 @@ def rollup(facts: DataFrame) -> DataFrame:
         "year": F.date_format(day, "yyyy"),
         "all": F.lit("all"),
     }
-    levels = F.stack(F.lit(len(spans)), *[part for level, span in spans.items() for part in (span, F.lit(level))])
     return (
-        cells.select("*", levels.alias("span", "level"))
+        cells.select("*", labelled_rows(spans).alias("level", "span"))
         .groupBy("indicator", "span", "level")
         .agg(
             F.sum("count").alias("fact_count"),
@@ -75,7 +78,8 @@ def clipped_means(changes: DataFrame, deviations: float = 3.5) -> DataFrame:
     first_pass = changes.groupBy("period").agg(F.count("*").alias("fact_count"), F.lit(0).alias("rounds"), *outcome)
     passes = [first_pass.toArrow()]
     while (unsettled := passes[-1].filter(passes[-1]["drops"])).num_rows:
-        kept = changes.join(F.broadcast(spark.createDataFrame(unsettled)), "period").where("change BETWEEN low AND high")
+        limits = F.broadcast(spark.createDataFrame(unsettled))
+        kept = changes.join(limits, "period").where("change BETWEEN low AND high")
         passes.append(kept.groupBy("period", "fact_count", F.expr("rounds + 1 AS rounds")).agg(*outcome).toArrow())
     settled = spark.createDataFrame(pa.concat_tables(passes, promote_options="default")).where(~F.col("drops"))
     return settled.select("period", "fact_count", "kept_count", "rounds", "clipped_mean")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,9 @@ from indicator_mart.mart.loads import load_batches, new_load_id, stage_rows
 from indicator_mart.mart.store import Mart
 from indicator_mart.model import BATCH, DEFAULT_LAYOUT, RESOLUTION_PHRASE, SheetLayout
 from indicator_mart.operators.reshape import LONG_ROW, unpivot
+from indicator_mart.session import run_together
 from indicator_mart.sources.portal import Portal, fetch, http_portal, source_manifest
-from indicator_mart.sources.raw_files import read_named_files, with_batch
+from indicator_mart.sources.raw_files import read_named_files, with_batch, workbook_name
 from indicator_mart.sources.snapshots import write_snapshots
 from indicator_mart.sources.workbooks import data_rows, decode_workbooks, file_problems
 from indicator_mart.workspace import materialize, temporary_tables
@@ -96,19 +98,22 @@ def load_workbooks(
     facts replace any of the same batch.
     """
     load_id = load_id or new_load_id()
-    long_rows = unpivot(with_batch(data_rows(decoded, options.layout)), options.layout)
     mode = "append" if options.on_loaded == "append" else "replace"
-    verdicts = load_batches(mart, stage_rows(long_rows, options.label_format), mode, folders.clean_snapshots, load_id)
-    files = with_batch(file_problems(decoded, options.layout)).join(verdicts, BATCH, "left")
+    files = with_batch(file_problems(decoded, options.layout))
+    parsed = stage_rows(unpivot(with_batch(data_rows(decoded, options.layout)), options.layout), options.label_format)
+    steps = [partial(load_batches, mart, parsed, mode, folders.clean_snapshots, load_id)]
     if folders.long_snapshots:
-        write_long_snapshots(long_rows, files.where(F.col("status").isNull()), folders.long_snapshots)
-    mart.record("load_log", _log_entries(files), load_id)
+        long_rows = parsed.withColumn("file_name", workbook_name(*map(F.col, BATCH)))
+        steps.append(partial(write_long_snapshots, long_rows, files, folders.long_snapshots))
+    verdicts, *_ = run_together(mart.spark, *steps)
+    mart.record("load_log", _log_entries(files.join(verdicts, BATCH, "left")), load_id)
 
 
-def write_long_snapshots(long_rows: DataFrame, rowless_files: DataFrame, folder: str) -> None:
-    """Save the long rows of each ``file_name`` as CSV. A file that gave none gets just the header."""
+def write_long_snapshots(long_rows: DataFrame, files: DataFrame, folder: str) -> None:
+    """Save the long rows of each ``file_name`` as CSV. One of ``files`` that gave none gets just the header."""
     source = file_stem(F.col("file_name")).alias("source")
-    write_snapshots(long_rows.select(source, *LONG_ROW), folder, ["source"], rowless_files.select(source))
+    rowless = files.join(long_rows.select("file_name").distinct(), "file_name", "left_anti")
+    write_snapshots(long_rows.select(source, *LONG_ROW), folder, ["source"], rowless.select(source))
 
 
 def source_outcomes(sources: DataFrame, mart: Mart) -> DataFrame:

@@ -12,7 +12,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indicator_mart.mart.store import Mart, shard
+from indicator_mart.functions.rows import labelled_rows
+from indicator_mart.mart.store import Mart, in_shards_of, shard
 from indicator_mart.model import BATCH, DIMENSIONS, MART_COLUMNS, PERIODS, STORED_BATCH, STORED_OBSERVATION, Dimension
 from indicator_mart.operators import checks
 from indicator_mart.operators.ordering import with_rank
@@ -55,10 +56,12 @@ def load_batches(
     With ``snapshot_dir``, every batch's dated rows are also saved there as CSV.
     """
     verdicts = materialize(checks.judge_batches(parsed))
-    steps = [
-        partial(store_rows, mart, checks.accepted_rows(dated(parsed), verdicts, BATCH), mode),
-        partial(mart.record, "quarantine", checks.invalid_rows(parsed), load_id or new_load_id()),
-    ]
+
+    def store_accepted() -> None:
+        if not verdicts.where(F.col("status") == "accepted").isEmpty():
+            store_rows(mart, checks.accepted_rows(dated(parsed), verdicts, BATCH), mode)
+
+    steps = [store_accepted, partial(mart.record, "quarantine", checks.invalid_rows(parsed), load_id or new_load_id())]
     if snapshot_dir:
         steps.append(partial(write_clean_snapshots, parsed, verdicts, snapshot_dir))
     run_together(mart.spark, *steps)
@@ -76,7 +79,7 @@ def load_valid_rows(mart: Mart, parsed: DataFrame, mode: LoadMode = "append", lo
 
 def append_staged(mart: Mart, staged: DataFrame) -> DataFrame:
     """Append the sound batches of facts whose member ids are looked up already; return all verdicts."""
-    verdicts = materialize(checks.judge_staged_batches(staged, mart.star()))
+    verdicts = materialize(checks.judge_staged_batches(staged, mart.dimensions()))
     mart.append_facts(checks.accepted_rows(staged, verdicts, STORED_BATCH))
     mart.record("staged_verdicts", verdicts, new_load_id())
     return verdicts
@@ -103,7 +106,7 @@ def store_rows(mart: Mart, rows: DataFrame, mode: LoadMode) -> None:
     write_facts = {"append": Mart.append_facts, "replace": _replace_batches, "distinct": _append_unseen}[mode]
     with temporary_tables(mart.spark):
         add_members(mart, rows)
-        write_facts(mart, resolve_keys(rows, mart.star()).select(*_FACT_CONTENT))
+        write_facts(mart, resolve_keys(rows, mart.dimensions()).select(*_FACT_CONTENT))
 
 
 def add_members(mart: Mart, rows: DataFrame) -> None:
@@ -111,29 +114,38 @@ def add_members(mart: Mart, rows: DataFrame) -> None:
 
     Stored members never change. New ones are numbered on from the highest id, in key order.
     """
-    star = mart.star()
-    labelled = [part for d in DIMENSIONS for part in (F.lit(d.table), F.col(d.key).cast("string"))]
-    candidates = rows.select(F.stack(F.lit(len(DIMENSIONS)), *labelled).alias("table", "member")).distinct()
+    keys = {dimension.table: F.col(dimension.key).cast("string") for dimension in DIMENSIONS}
+    dimensions = mart.dimensions()
     stored = reduce(
-        DataFrame.union,
-        [star.members(d).select(F.lit(d.table), F.col(d.key).cast("string")) for d in DIMENSIONS],
-    ).toDF("table", "member")
+        DataFrame.union, [dimensions.members(d).select(F.lit(d.table), keys[d.table], d.id) for d in DIMENSIONS]
+    ).toDF("table", "member", "id")
+    candidates = rows.select(labelled_rows(keys).alias("table", "member")).distinct()
     absent = materialize(candidates.join(stored, ["table", "member"], "left_anti"))
-    counts = absent.agg(*[F.count_if(F.col("table") == d.table) for d in DIMENSIONS]).first()
+    per_table = (
+        absent.unionByName(stored, allowMissingColumns=True)
+        .groupBy("table")
+        .agg(F.struct(F.count_if(F.col("id").isNull()).alias("absent"), F.max("id").alias("last_id")))
+    )
+    sizes = dict(per_table.collect())
 
-    def insert(dimension: Dimension, count: int) -> None:
+    def insert(dimension: Dimension) -> None:
+        count, last_id = sizes.get(dimension.table, (0, None))
+        if not count:
+            return
         key = F.col("member").cast(MART_COLUMNS[dimension.table][dimension.key]).alias(dimension.key)
-        keys = absent.where(F.col("table") == dimension.table).select(key)
-        last_id = star.members(dimension).agg(F.max(dimension.id)).first()[0] or 0
-        members = with_rank(keys, [], [dimension.key], count).withColumn(dimension.id, F.col("rank") + last_id)
+        ranked = with_rank(absent.where(F.col("table") == dimension.table).select(key), [], [dimension.key], count)
+        members = ranked.withColumn(dimension.id, F.col("rank") + (last_id or 0))
         mart.append_members(dimension, with_calendar(members) if dimension is PERIODS else members)
 
-    run_together(mart.spark, *[partial(insert, d, count) for d, count in zip(DIMENSIONS, counts, strict=True) if count])
+    run_together(mart.spark, *[partial(insert, dimension) for dimension in DIMENSIONS])
 
 
 def _replace_batches(mart: Mart, facts: DataFrame) -> None:
     """Rewrite the shards that hold earlier facts of these batches, and simply append to the others."""
     stored = mart.sharded_facts()
+    if stored.isEmpty():
+        mart.append_facts(facts)
+        return
     batches = materialize(facts.select(*STORED_BATCH).distinct())
     outdated = in_shards_of(stored, batches).join(batches, STORED_BATCH, "left_semi")
     outdated = materialize(outdated.select("service_id").distinct())
@@ -151,11 +163,3 @@ def _append_unseen(mart: Mart, facts: DataFrame) -> None:
     facts = materialize(facts.distinct())
     stored = in_shards_of(mart.sharded_facts(), facts).select(*_FACT_CONTENT).distinct()
     mart.append_facts(facts.join(stored, _FACT_CONTENT, "left_anti"))
-
-
-def in_shards_of(sharded: DataFrame, services: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Keep the rows in the shards of ``services``; of a stored table, only those folders are read."""
-    # The filter is always true, but Spark prunes folders at run time only by a filtered join side.
-    shards = services.groupBy(shard()).count().where(F.col("count") > 0)
-    # One row per folder of the fact table: no more than Spark itself holds to list them.
-    return sharded.join(F.broadcast(shards.select("shard")), "shard", how)

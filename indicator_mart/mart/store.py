@@ -6,19 +6,20 @@ rewrites one shard and not the table, while the number of folders stays far belo
 """
 
 import random
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.text import sql_name, sql_string
 from indicator_mart.model import DIMENSIONS, FACTS, MART_COLUMNS, Dimension, mart_schema
-from indicator_mart.operators.star import Star
-from indicator_mart.session import run_together
+from indicator_mart.operators.star import Dimensions, Star
+from indicator_mart.session import run_together, session_with
 from indicator_mart.workspace import absolute_path, make_folder
 
 SERVICES_PER_SHARD = 16_384
+_AGGREGATES_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 TABLE_COMMENTS = {
     "dim_service": "Lines of business, each in one area",
@@ -56,6 +57,14 @@ def shard() -> Column:
     return F.expr(f"service_id div {SERVICES_PER_SHARD}").alias("shard")
 
 
+def in_shards_of(sharded: DataFrame, services: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Keep the rows in the shards of ``services``; of a stored table, only those folders are read."""
+    # The filter is always true, but Spark prunes folders at run time only by a filtered join side.
+    shards = services.groupBy(shard()).count().where(F.col("count") > 0)
+    # One row per folder of the fact table: no more than Spark itself holds to list them.
+    return sharded.join(F.broadcast(shards.select("shard")), "shard", how)
+
+
 @dataclass(frozen=True)
 class Mart:
     """A star schema stored under ``location``; with a ``namespace`` it is in the catalog too."""
@@ -81,9 +90,9 @@ class Mart:
         self._append(FACTS, self._by_shard(star.facts).write.partitionBy("shard"))
         return self
 
-    def fill_dimensions(self, star: Star) -> "Mart":
-        """Copy only the dimensions of a star schema into this empty mart."""
-        run_together(self.spark, *[partial(self.append_members, d, star.tables[d.table]) for d in DIMENSIONS])
+    def fill_dimensions(self, dimensions: Dimensions) -> "Mart":
+        """Copy only dimensions, ids included, into this empty mart."""
+        run_together(self.spark, *[partial(self.append_members, d, dimensions.tables[d.table]) for d in DIMENSIONS])
         return self
 
     def path(self, table: str) -> str:
@@ -96,18 +105,22 @@ class Mart:
             raise ValueError(f"The mart at {self.location} has no namespace in the catalog.")
         return f"{sql_name(self.namespace)}.{sql_name(table)}"
 
+    def dimensions(self) -> Dimensions:
+        """The dimensions as they are now. Unlike ``star``, this does not list the files of the facts."""
+        return Dimensions(*[self._read(dimension.table, mart_schema(dimension.table)) for dimension in DIMENSIONS])
+
     def star(self) -> Star:
         """The four tables as they are now; later writes don't show in it."""
-        dimensions = [self._read(d.table, mart_schema(d.table)) for d in DIMENSIONS]
-        return Star(*dimensions, self.sharded_facts().drop("shard"))
+        return Star(*self.dimensions().tables.values(), self.sharded_facts().drop("shard"))
 
     def sharded_facts(self) -> DataFrame:
         """The facts as they are now, with their ``shard``."""
         return self._read(FACTS, f"{mart_schema(FACTS)}, shard bigint")
 
     def last_fact_id(self) -> int:
-        """The highest stored fact id, or 0 in an empty mart."""
-        return self.sharded_facts().agg(F.max("fact_id")).first()[0] or 0
+        """The highest stored fact id, or 0 in an empty mart. Only the footers of the files are read."""
+        facts = replace(self, spark=self._footer_session).sharded_facts()
+        return facts.agg(F.max("fact_id")).first()[0] or 0
 
     def append_members(self, dimension: Dimension, members: DataFrame) -> None:
         """Append rows, which have their ids already, to a dimension."""
@@ -131,6 +144,10 @@ class Mart:
         """Read a table in ``RECORDS``."""
         return self._read(table, f"{RECORDS[table]}, load_id string")
 
+    @cached_property
+    def _footer_session(self) -> SparkSession:
+        return session_with(self.spark, _AGGREGATES_FROM_FOOTERS)
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
 

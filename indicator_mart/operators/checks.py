@@ -1,6 +1,6 @@
 """The mart's constraints as Spark jobs, since Parquet tables enforce none of them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_
 
@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.numbers import is_number
+from indicator_mart.functions.rows import labelled_rows
 from indicator_mart.model import BATCH, DIMENSIONS, FACTS, NAME_LIMITS, STORED_BATCH
-from indicator_mart.operators.prepare import DATED_ROW, dated
-from indicator_mart.operators.star import Star
+from indicator_mart.operators.prepare import DATED_ROW, dated, has_date_and_text
+from indicator_mart.operators.star import Dimensions, Star
 
 UNIQUE_KEYS = {**{dimension.table: (dimension.id, dimension.key) for dimension in DIMENSIONS}, FACTS: ("fact_id",)}
 
@@ -44,18 +45,18 @@ def invalid_rows(parsed: DataFrame) -> DataFrame:
 
 def judge_batches(parsed: DataFrame) -> DataFrame:
     """Give each batch a ``status``: 'empty' with no dated row, 'rejected' with an invalid one, else 'accepted'."""
-    is_dated = F.col("raw_value").isNotNull() & F.col("period").isNotNull()
+    is_dated, rules = has_date_and_text(), row_rules()
     counts = parsed.groupBy(*BATCH).agg(
         F.count("raw_value").alias("value_count"),
         F.count_if(is_dated).alias("dated_count"),
         F.count_if(is_dated & ~fits_mart()).alias("invalid_count"),
-        _names_where({rule: F.some(is_dated & broken) for rule, broken in row_rules().items()}).alias("broken_rules"),
+        _names_where({rule: F.some(is_dated & broken) for rule, broken in rules.items()}).alias("broken_rules"),
     )
     status = F.when(F.col("dated_count") == 0, "empty").when(F.col("invalid_count") > 0, "rejected")
     return counts.withColumn("status", status.otherwise("accepted"))
 
 
-def judge_staged_batches(staged: DataFrame, star: Star) -> DataFrame:
+def judge_staged_batches(staged: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Give each batch of facts with looked-up ids a ``status``: 'rejected' if any row is bad, else 'accepted'."""
     rules = {
         "indicator_required": _length("indicator") == 0,
@@ -64,7 +65,7 @@ def judge_staged_batches(staged: DataFrame, star: Star) -> DataFrame:
         "source_year_required": F.col("source_year").isNull(),
     }
     for dimension in DIMENSIONS:
-        known = star.members(dimension).select(dimension.id, F.lit(True).alias(f"_in_{dimension.table}"))
+        known = dimensions.members(dimension).select(dimension.id, F.lit(True).alias(f"_in_{dimension.table}"))
         staged = staged.join(known, dimension.id, "left")
         rules[f"{dimension.id}_unknown"] = F.col(f"_in_{dimension.table}").isNull()
     counts = staged.groupBy(*STORED_BATCH).agg(
@@ -95,23 +96,22 @@ def broken_keys(star: Star) -> DataFrame:
     return _union(check(table, column) for table, columns in UNIQUE_KEYS.items() for column in columns)
 
 
-def broken_references(fact_tables: Mapping[str, DataFrame], star: Star) -> DataFrame:
+def broken_references(fact_tables: Mapping[str, DataFrame], dimensions: Dimensions) -> DataFrame:
     """The member ids, null included, that facts hold and the dimensions lack.
 
     Facts are read once and counted per id before the join, so a much-used member is one row in it.
     """
-    pointers = F.stack(F.lit(len(DIMENSIONS)), *[part for d in DIMENSIONS for part in (F.lit(d.id), F.col(d.id))])
+    pointers = labelled_rows({dimension.id: F.col(dimension.id) for dimension in DIMENSIONS})
     used = _union(
         facts.select(F.lit(name).alias("table_name"), "fact_id", pointers.alias("column_name", "missing_id"))
         for name, facts in fact_tables.items()
     )
-    known = _union(
-        star.members(d).select(F.lit(d.id).alias("column_name"), F.col(d.id).alias("missing_id")) for d in DIMENSIONS
-    )
+    known = _union(dimensions.members(d).select(F.lit(d.id), d.id) for d in DIMENSIONS)
     counts = used.groupBy("table_name", "column_name", "missing_id").agg(
         F.count("*").alias("row_count"), F.min("fact_id").alias("first_fact_id")
     )
-    return counts.join(known, ["column_name", "missing_id"], "left_anti").select(*counts.columns)
+    pointer = ["column_name", "missing_id"]
+    return counts.join(known.toDF(*pointer), pointer, "left_anti").select(*counts.columns)
 
 
 def _length(column: str) -> Column:
@@ -122,5 +122,5 @@ def _names_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
 
 
-def _union(frames) -> DataFrame:
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

@@ -4,7 +4,7 @@ A *dated* row has a value under a label that names a date. Only dated rows go an
 is how note and year-total columns are left behind.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.numbers import is_number, parse_comma_value, parse_value
@@ -22,9 +22,14 @@ def parse_rows(long_rows: DataFrame, label_format: str | None = None) -> DataFra
     )
 
 
+def has_date_and_text() -> Column:
+    """Whether a row of ``parse_rows`` is dated."""
+    return F.col("raw_value").isNotNull() & F.col("period").isNotNull()
+
+
 def dated(parsed: DataFrame) -> DataFrame:
     """Keep the dated rows of ``parse_rows``."""
-    return parsed.where(F.col("raw_value").isNotNull() & F.col("period").isNotNull())
+    return parsed.where(has_date_and_text())
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:

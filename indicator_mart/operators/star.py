@@ -8,30 +8,41 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from indicator_mart.model import DIMENSIONS, MART_COLUMNS, Dimension
+from indicator_mart.model import DIMENSIONS, FACTS, GROUPS, PERIODS, SERVICES, Dimension
 
 NAMED_FACT = ["fact_id", "service", "source_year", "group_name", "indicator", "period", "value"]
 
 
 @dataclass(frozen=True)
-class Star:
-    """Three dimensions and the facts that point to them, in the order of ``MART_COLUMNS``."""
+class Dimensions:
+    """The three dimension tables."""
 
     services: DataFrame
     groups: DataFrame
     periods: DataFrame
-    facts: DataFrame
 
     @property
     def tables(self) -> dict[str, DataFrame]:
-        """The four DataFrames by table name, dimensions first."""
-        return dict(zip(MART_COLUMNS, (self.services, self.groups, self.periods, self.facts), strict=True))
+        """The DataFrames by table name."""
+        return {SERVICES.table: self.services, GROUPS.table: self.groups, PERIODS.table: self.periods}
 
     def members(self, dimension: Dimension) -> DataFrame:
         """The id and natural key of each member of a dimension."""
         return self.tables[dimension.table].select(dimension.id, dimension.key)
 
 
+@dataclass(frozen=True)
+class Star(Dimensions):
+    """The dimensions and the facts that point to them."""
+
+    facts: DataFrame
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """The DataFrames by table name, dimensions first."""
+        return {**super().tables, FACTS: self.facts}
+
+
 def flatten(star: Star, how: str = "inner") -> DataFrame:
     """Join each fact to its members. With ``how="left"`` a fact with an unknown member stays."""
     rows = star.facts
@@ -45,9 +56,9 @@ def named_facts(star: Star) -> DataFrame:
     return flatten(star, "left").select(*NAMED_FACT)
 
 
-def resolve_keys(rows: DataFrame, star: Star) -> DataFrame:
+def resolve_keys(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the three surrogate ids by exact name and date; an id is null where there is no such member."""
     resolved = rows
     for dimension in DIMENSIONS:
-        resolved = resolved.join(star.members(dimension), dimension.key, "left")
+        resolved = resolved.join(dimensions.members(dimension), dimension.key, "left")
     return resolved.select(*rows.columns, *[dimension.id for dimension in DIMENSIONS])

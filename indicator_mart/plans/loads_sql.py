@@ -71,6 +71,12 @@ SELECT service, year(period)::INT AS year, group_name, indicator,
     {_MONTHS}
 FROM named GROUP BY ALL"""
 
+WIDE_EXPORT_ROUNDTRIP = f"""
+WITH {NAMED_FACTS}
+SELECT service, group_name, indicator, date_trunc('month', period)::DATE AS month_start,
+    arg_max(value, fact_id) AS value
+FROM named GROUP BY ALL"""
+
 DATABASE_ROUNDTRIP = f"""
 WITH {NAMED_FACTS}
 SELECT fact_id, {_FACT} FROM named"""

@@ -29,9 +29,8 @@ def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "reshape")
     raw_dir = restore_raw_folder(spark, data_dir, f"{folder}/raw")
     decoded = materialize(decode_workbooks(read_workbook_files(spark, raw_dir)))
-    long_rows, files = reshape.unpivot(data_rows(decoded)), file_problems(decoded)
-    rowless = files.join(long_rows.select("file_name").distinct(), "file_name", "left_anti")
-    write_long_snapshots(long_rows, rowless, f"{folder}/long")
+    files = file_problems(decoded)
+    write_long_snapshots(reshape.unpivot(data_rows(decoded)), files, f"{folder}/long")
     write_csv(files.dropna(subset="problem"), f"{folder}/unusable")
     return read_csv(spark, f"{folder}/long", LONG_SNAPSHOT_SCHEMA)
 

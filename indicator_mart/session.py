@@ -45,6 +45,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with further ``settings``, which leaves the original as it is."""
+    other = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        other.conf.set(key, value)
+    return other
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session is a local one."""
     return spark.sparkContext.master.startswith("local")

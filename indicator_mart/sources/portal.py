@@ -87,7 +87,8 @@ def fetch(manifest: DataFrame, raw_dir: str, portal: Portal) -> DataFrame:
             yield batch.drop_columns("content").add_column(len(MANIFEST), "status", pa.array(statuses, pa.string()))
 
     # What was there beforehand is settled first, so that a retried task doesn't take its own file for a cached one.
-    before = materialize(spread_files(manifest.select(*MANIFEST)).mapInArrow(look, f"{_MANIFEST_SCHEMA}, landed boolean"))
+    wanted = spread_files(manifest.select(*MANIFEST))
+    before = materialize(wanted.mapInArrow(look, f"{_MANIFEST_SCHEMA}, landed boolean"))
     answers = portal(before.where(~F.col("landed")).drop("landed")).select(*MANIFEST, "http_status", "content")
     requested = materialize(answers.mapInArrow(save, f"{_MANIFEST_SCHEMA}, status string, http_status int"))
     cached = before.where("landed").select(*MANIFEST, F.lit("cached").alias("status"))

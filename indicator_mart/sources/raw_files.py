@@ -86,25 +86,25 @@ def read_named_files(names: DataFrame, raw_dir: str) -> DataFrame:
 def read_workbook_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Read every workbook of a folder as (file_name, content)."""
     files = spark.read.load(raw_dir, "binaryFile", _BINARY_FILE, pathGlobFilter=f"*{WORKBOOK_SUFFIX}")
-    return _by_name(files).unionByName(empty_workbook_files(spark, raw_dir))
+    return _by_name(files).unionByName(read_named_files(skipped_workbooks(spark, raw_dir), raw_dir))
 
 
 def stream_workbook_files(spark: SparkSession, raw_dir: str, files_per_trigger: int) -> DataFrame:
-    """Watch a folder for workbooks, as a stream of (file_name, content)."""
+    """Watch a folder for workbooks, as a stream of (file_name, content) without the ``skipped_workbooks``."""
     options = {"pathGlobFilter": f"*{WORKBOOK_SUFFIX}", "maxFilesPerTrigger": files_per_trigger, "maxFileAge": "36500d"}
     return _by_name(spark.readStream.load(raw_dir, "binaryFile", _BINARY_FILE, **options))
 
 
-def empty_workbook_files(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The workbooks of zero bytes. Spark's file readers pass over them, but they must be reported."""
+def skipped_workbooks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ``file_name`` of each workbook that Spark's file readers leave out, such as one of zero bytes."""
     uri = absolute_uri(spark, raw_dir)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _ in batches:
-            yield pa.record_batch({"file_name": pa.array(Folder(uri).empty_names(), pa.string())})
+            yield pa.record_batch({"file_name": pa.array(Folder(uri).names_spark_skips(), pa.string())})
 
     names = spark.range(0, 1, numPartitions=1).mapInArrow(find, "file_name string")
-    return names.where(is_workbook(F.col("file_name"))).withColumn("content", F.lit(b""))
+    return names.where(is_workbook(F.col("file_name")))
 
 
 def _by_name(files: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 This runs inside tasks, any of which may be lost halfway or run twice.
 """
 
+import re
 import time
 import uuid
 from collections.abc import Callable
@@ -13,6 +14,7 @@ from urllib.parse import quote
 from pyarrow.fs import FileSelector, FileSystem
 
 _URL_PUNCTUATION = "%/:=&?~#+!$,;'@()*[]"
+_HIDDEN_NAME = re.compile(r"\..*|_[^=]*")
 
 
 class Folder:
@@ -40,10 +42,10 @@ class Folder:
             stream.write(content)
         self._storage.move(unfinished, path)
 
-    def empty_names(self) -> list[str]:
-        """The names of the files of zero bytes."""
-        listing = self._storage.get_file_info(FileSelector(self._root))
-        return [entry.base_name for entry in listing if entry.is_file and entry.size == 0]
+    def names_spark_skips(self) -> list[str]:
+        """The files that Spark's readers pass over in silence: those of zero bytes or with a hidden name."""
+        files = [entry for entry in self._storage.get_file_info(FileSelector(self._root)) if entry.is_file]
+        return [file.base_name for file in files if file.size == 0 or _HIDDEN_NAME.fullmatch(file.base_name)]
 
     def _path(self, name: str) -> str:
         if not is_plain_name(name):

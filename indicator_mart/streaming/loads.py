@@ -12,7 +12,7 @@ from indicator_mart.mart.loads import load_valid_rows
 from indicator_mart.mart.store import Mart
 from indicator_mart.model import BATCH, DEFAULT_LAYOUT, SheetLayout
 from indicator_mart.operators.prepare import parse_rows
-from indicator_mart.sources.raw_files import empty_workbook_files, names_batch, stream_workbook_files, with_batch
+from indicator_mart.sources import raw_files
 from indicator_mart.sources.workbooks import decode_workbooks
 from indicator_mart.streaming.triggers import on_each_trigger, trigger_id
 from indicator_mart.workspace import make_folder, materialize
@@ -28,17 +28,17 @@ def watch_workbooks(
 ) -> DataStreamWriter:
     """Load each ``<service><year>.ods`` that lands in the raw folder as one batch, and log how it fared."""
     make_folder(mart.spark, folders.raw)
-    is_batch = names_batch(F.col("file_name"))
+    is_batch = raw_files.names_batch(F.col("file_name"))
     options = IngestOptions(layout, label_format, on_loaded="replace")
 
     def load(decoded: DataFrame, epoch: int) -> None:
         load_id = trigger_id(progress_dir, epoch)
         logged = mart.records("load_log").where(F.col("load_id") != load_id)
-        empty = with_batch(empty_workbook_files(mart.spark, folders.raw).where(is_batch))
-        unlogged = materialize(decode_workbooks(empty.join(logged, BATCH, "left_anti"), layout))
-        load_workbooks(mart, decoded.union(unlogged), folders, options, load_id)
+        skipped = raw_files.with_batch(raw_files.skipped_workbooks(mart.spark, folders.raw).where(is_batch))
+        unlogged = raw_files.read_named_files(skipped.join(logged, BATCH, "left_anti"), folders.raw)
+        load_workbooks(mart, decoded.union(materialize(decode_workbooks(unlogged, layout))), folders, options, load_id)
 
-    files = stream_workbook_files(mart.spark, folders.raw, files_per_trigger).where(is_batch)
+    files = raw_files.stream_workbook_files(mart.spark, folders.raw, files_per_trigger).where(is_batch)
     return on_each_trigger(decode_workbooks(files, layout), load, progress_dir)
 
 

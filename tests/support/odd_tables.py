@@ -34,10 +34,13 @@ MONTHS = [date(year, month, 1) for year in (2017, 2018, 2019) for month in range
 PERIODS = {day: 500 - 7 * n for n, day in enumerate([*MONTHS, date(2018, 3, 15), date(2016, 12, 1)])}
 LARGEST = Decimal("99999999999999999.999")
 
-AWKWARD_TEXT = ["", " ", "a,b", '"', '""x""', "back\\", '\\"', "two\nlines", "cr\rlf\r\n", "\n", "#x", "\ufeffx", "null"]
+AWKWARD_TEXT = ["", " ", "a,b", '"', '""x""', "back\\", '\\"']
+AWKWARD_TEXT += ["two\nlines", "cr\rlf\r\n", "\n", "#x", "\ufeffx", "null"]
 NUMBERS = ["1.0005", "-0.0005", "1e2", " 12.5 ", "+7", "007", ".5", "5.", "2.5E-3", str(LARGEST)]
-NO_NUMBERS = ["-", "85,5", " -1.234,5 ", "12.34,5", "Infinity", "0x1F", "１２", "12d", "1\n", "\t1", "1e17", f"{LARGEST}5"]
-LABELS = ["2018-03-15", "2020-02-29 23:59:59", "2018", "2018-13", "2018-02-30", "2018-01.1", "jan/18", "2018-1", " 2018-01"]
+NO_NUMBERS = ["-", "85,5", " -1.234,5 ", "12.34,5", "Infinity", "0x1F", "１２"]
+NO_NUMBERS += ["12d", "1\n", "\t1", "1e17", f"{LARGEST}5"]
+LABELS = ["2018-03-15", "2020-02-29 23:59:59"]
+LABELS += ["2018", "2018-13", "2018-02-30", "2018-01.1", "jan/18", "2018-1", " 2018-01"]
 
 
 def write_odd_tables(folder: Path) -> str:
@@ -109,7 +112,8 @@ def _long_rows() -> list[tuple]:
     def cell(service, year=2018, group="OLVUNA", indicator=RATE, label="2018-01", text="80", at=on_time):
         return service, year, group, indicator, label, text, at
 
-    falls = [("01", "100", on_time), ("02", "80", on_time), ("03", "10", on_time), ("03", "79", late), ("06", "0", late)]
+    falls = [("01", "100", on_time), ("02", "80", on_time), ("03", "10", on_time)]
+    falls += [("03", "79", late), ("06", "0", late)]
     return [
         *[cell("MOVEL", label=f"2018-{month}", text=text, at=at) for month, text, at in falls],
         *[cell("MOVEL", label="2018-07", text=text, at=later) for text in ("7", "7.0", "9", None)],
@@ -142,7 +146,8 @@ def _sheet_rows() -> list[tuple]:
 
 def _files() -> dict[str, list[tuple]]:
     def sheet(year: int, *rows, preamble: int = 8) -> bytes:
-        return published([*ID_HEADERS, f"{year}-01", f"{year}-02-15", f"{year}-01", None, year], *rows, preamble=preamble)
+        headers = [*ID_HEADERS, f"{year}-01", f"{year}-02-15", f"{year}-01", None, year]
+        return published(headers, *rows, preamble=preamble)
 
     landed = {
         "MOVEL2015.ods": SMALL_SHEET,

@@ -8,7 +8,9 @@ from xml.sax.saxutils import escape
 from indicator_mart.model import RESOLUTION_RATE as RATE
 
 ID_HEADERS = ["GRUPO ECONÔMICO", "VARIÁVEL"]
-_NAMESPACES = " ".join(f'xmlns:{n}="urn:oasis:names:tc:opendocument:xmlns:{n}:1.0"' for n in ("office", "table", "text"))
+_NAMESPACES = " ".join(
+    f'xmlns:{name}="urn:oasis:names:tc:opendocument:xmlns:{name}:1.0"' for name in ("office", "table", "text")
+)
 
 
 class Xml(str):
@@ -43,7 +45,8 @@ def _cell(value) -> str:
 
 
 def row(cells: Sequence, repeats: int = 1) -> Xml:
-    return Xml(f'<table:table-row table:number-rows-repeated="{repeats}">{"".join(map(_cell, cells))}</table:table-row>')
+    markup = "".join(map(_cell, cells))
+    return Xml(f'<table:table-row table:number-rows-repeated="{repeats}">{markup}</table:table-row>')
 
 
 def workbook(*sheets: Sequence, body: str = "spreadsheet") -> bytes:

@@ -63,7 +63,8 @@ def test_fetch_keeps_landed_files_saves_new_ones_and_leaves_nothing_for_failures
     outcomes = dict(tuples(fetch(manifest, str(raw), http_portal(connections=2, pause=0)), "service", "status"))
 
     assert outcomes == {"LANDED": "cached", "NEW é": "fetched", "ABSENT": "failed", "SUB/FOLDER": "failed"}
-    assert {path.name: path.read_bytes() for path in raw.iterdir()} == {"LANDED2015.ods": b"", "NEW é2015.ods": b"served"}
+    files = {path.name: path.read_bytes() for path in raw.iterdir()}
+    assert files == {"LANDED2015.ods": b"", "NEW é2015.ods": b"served"}
 
 
 @pytest.mark.parametrize(("years", "template"), [([15], "{service}{year}"), ([2015], "{service}.ods")])

@@ -27,7 +27,8 @@ def check(spark, function, expected):
 
 def test_only_exact_iso_labels_are_periods(spark):
     dated = {"2015-01": date(2015, 1, 1), "2015-02-01 00:00:00": date(2015, 2, 1), "2015-03-15": date(2015, 3, 15)}
-    others = ["2015", "2015-13", "2015-02-29", "2015-01.1", "2015-1", "2015-01\n", "2015-01-01 24:00:00", "0000-01", None]
+    others = ["2015", "2015-13", "2015-02-29", "2015-01.1", "2015-1", "2015-01\n"]
+    others += ["2015-01-01 24:00:00", "0000-01", None]
     check(spark, periods.parse_period, dated | dict.fromkeys(others))
 
 
@@ -37,8 +38,10 @@ def test_a_label_format_replaces_the_iso_forms(spark):
 
 
 def test_month_numbers_step_over_year_ends(spark):
-    following = evaluate(spark, lambda day: periods.first_day(periods.month_number(day) + 1), [date(2015, 12, 15)], "date")
-    assert following == [date(2016, 1, 1)]
+    def following(day):
+        return periods.first_day(periods.month_number(day) + 1)
+
+    assert evaluate(spark, following, [date(2015, 12, 15)], "date") == [date(2016, 1, 1)]
 
 
 def test_values_round_half_away_from_zero_and_never_fail(spark):

@@ -71,7 +71,8 @@ def test_yearly_regression_equals_least_squares(result, data_dir):
 
 @result_of(models.forecast_rates, "larger", "odd", "empty")
 def test_every_test_month_gets_a_finite_forecast(result, data_dir):
-    assert_same_rows(tuples(result, *CASE, "actual_value"), tuples(run_sql(data_dir, TEST_CASES), *CASE, "actual_value"))
+    columns = (*CASE, "actual_value")
+    assert_same_rows(tuples(result, *columns), tuples(run_sql(data_dir, TEST_CASES), *columns))
     assert np.isfinite(result["forecast"].to_numpy()).all()
 
 

@@ -25,7 +25,8 @@ def rows(request, spark):
         value = chance.choice([None, Decimal("99999999999999999.999"), Decimal(chance.randint(-9, 9)) / 8])
         return key, date(2015, chance.randint(1, 3), 1), chance.choice([None, "Z", "a", "\uffff", "📡"]), value, number
 
-    return frame(spark, "key string, day date, label string, value decimal(20,3), id int", map(one, range(request.param)))
+    schema = "key string, day date, label string, value decimal(20,3), id int"
+    return frame(spark, schema, map(one, range(request.param)))
 
 
 def test_previous_equals_lag_and_sequence_follows_the_order(rows):

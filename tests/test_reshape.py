@@ -31,12 +31,12 @@ def test_another_layout_can_be_read(spark):
 
 
 def test_every_unusable_file_of_a_folder_is_reported(spark, tmp_path):
-    files = {"good.ods": SMALL_SHEET, "zero.ods": b"", "bare.ods": workbook([["x"]]), "zero.ods.tmp": b""}
+    files = {"_good.ods": SMALL_SHEET, "zero.ods": b"", "bare.ods": workbook([["x"]]), "zero.ods.tmp": b""}
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     problems = dict(tuples(file_problems(decode_workbooks(read_workbook_files(spark, str(tmp_path))))))
     assert {name: problem and problem[:11] for name, problem in problems.items()} == {
-        "good.ods": None,
+        "_good.ods": None,
         "zero.ods": "not a reada",
         "bare.ods": "row 9 lacks",
     }

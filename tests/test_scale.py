@@ -6,8 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from indicator_mart.mart.loads import in_shards_of
-from indicator_mart.mart.store import SERVICES_PER_SHARD, Mart
+from indicator_mart.mart.store import SERVICES_PER_SHARD, Mart, in_shards_of
 from indicator_mart.model import RESOLUTION_RATE
 from indicator_mart.operators import variation
 from indicator_mart.operators.ordering import with_rank

@@ -57,7 +57,7 @@ def test_an_older_delivery_counts_but_does_not_overwrite(spark, tmp_path):
 def test_late_and_revised_rows_add_correct_and_withdraw_alerts(spark, tmp_path):
     alerts = DropAlerts(spark, str(tmp_path))
     feed = Feed(spark, tmp_path, "long_rows", alerts.follow)
-    falls = [("S", group, month, text) for group in ("KEPT", "REVISED", "EASED") for month, text in [(1, "100"), (3, "70")]]
+    falls = [("S", group, *cell) for group in ("KEPT", "REVISED", "EASED") for cell in [(1, "100"), (3, "70")]]
 
     def standing():
         return sorted(tuples(alerts.read(), "group_name", "previous_value", "value"))
