@@ -101,17 +101,17 @@ def broken_references(fact_tables: Mapping[str, DataFrame], dimensions: Dimensio
 
     Facts are read once and counted per id before the join, so a much-used member is one row in it.
     """
+    pointer = ["column_name", "missing_id"]
     pointers = labelled_rows({dimension.id: F.col(dimension.id) for dimension in DIMENSIONS})
     used = _union(
-        facts.select(F.lit(name).alias("table_name"), "fact_id", pointers.alias("column_name", "missing_id"))
+        facts.select(F.lit(name).alias("table_name"), "fact_id", pointers.alias(*pointer))
         for name, facts in fact_tables.items()
     )
-    known = _union(dimensions.members(d).select(F.lit(d.id), d.id) for d in DIMENSIONS)
-    counts = used.groupBy("table_name", "column_name", "missing_id").agg(
+    known = _union(dimensions.members(d).select(F.lit(d.id), d.id).toDF(*pointer) for d in DIMENSIONS)
+    counts = used.groupBy("table_name", *pointer).agg(
         F.count("*").alias("row_count"), F.min("fact_id").alias("first_fact_id")
     )
-    pointer = ["column_name", "missing_id"]
-    return counts.join(known.toDF(*pointer), pointer, "left_anti").select(*counts.columns)
+    return counts.join(known, pointer, "left_anti").select(*counts.columns)
 
 
 def _length(column: str) -> Column:
