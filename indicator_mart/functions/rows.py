@@ -1,4 +1,4 @@
-"""Expressions that turn one row into several."""
+"""Expressions that generate rows."""
 
 from collections.abc import Mapping
 
@@ -9,3 +9,8 @@ from pyspark.sql import functions as F
 def labelled_rows(values: Mapping[str | bool, Column]) -> Column:
     """One row of (label, value) per entry, so that a single scan serves what would be a union of several."""
     return F.stack(F.lit(len(values)), *[part for label, value in values.items() for part in (F.lit(label), value)])
+
+
+def computed_once(expression: Column) -> Column:
+    """A costly ``expression`` as a column of its own. Spark would otherwise repeat it in each filter on it."""
+    return F.explode(F.array(expression))

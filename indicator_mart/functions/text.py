@@ -19,8 +19,8 @@ def phrase_pattern(phrase: str) -> str:
 
 
 def contains_phrase(text: Column, phrase: str) -> Column:
-    """Whether ``text`` holds ``phrase``, in any case."""
-    return text.rlike(phrase_pattern(phrase))
+    """Whether ``text`` holds ``phrase``, in any case. Most texts are too short to need the pattern."""
+    return (F.octet_length(text) >= len(phrase)) & text.rlike(phrase_pattern(phrase))
 
 
 def fold_name(name: Column) -> Column:
@@ -34,11 +34,6 @@ def fold_name(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.upper(unaccented), r"(?U)\s+", " "))
 
 
-def file_stem(file_name: Column) -> Column:
-    """A file name without its last extension."""
-    return F.regexp_replace(file_name, r"\.[^.]*\z", "")
-
-
 def sql_string(text: str) -> str:
     """``text`` as a Spark SQL string literal, for statements that take no parameters."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -8,15 +8,15 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indicator_mart.functions.text import file_stem
 from indicator_mart.mart.catalog import publish_report
-from indicator_mart.mart.loads import load_batches, new_load_id, stage_rows
+from indicator_mart.mart.loads import load_judged, new_load_id, stage_rows
 from indicator_mart.mart.store import Mart
 from indicator_mart.model import BATCH, DEFAULT_LAYOUT, RESOLUTION_PHRASE, SheetLayout
+from indicator_mart.operators.checks import judge_batches
 from indicator_mart.operators.reshape import LONG_ROW, unpivot
 from indicator_mart.session import run_together
 from indicator_mart.sources.portal import Portal, fetch, http_portal, source_manifest
-from indicator_mart.sources.raw_files import read_named_files, with_batch, workbook_name
+from indicator_mart.sources.raw_files import read_named_files, with_batch, workbook_name, workbook_stem
 from indicator_mart.sources.snapshots import write_snapshots
 from indicator_mart.sources.workbooks import data_rows, decode_workbooks, file_problems
 from indicator_mart.workspace import materialize, temporary_tables
@@ -99,21 +99,23 @@ def load_workbooks(
     """
     load_id = load_id or new_load_id()
     mode = "append" if options.on_loaded == "append" else "replace"
-    files = with_batch(file_problems(decoded, options.layout))
-    parsed = stage_rows(unpivot(with_batch(data_rows(decoded, options.layout)), options.layout), options.label_format)
-    steps = [partial(load_batches, mart, parsed, mode, folders.clean_snapshots, load_id)]
+    sheet_rows = with_batch(data_rows(decoded, options.layout))
+    rows = stage_rows(unpivot(sheet_rows, options.layout), options.label_format)
+    files = materialize(with_batch(file_problems(decoded, options.layout)).join(judge_batches(rows), BATCH, "left"))
+    usable = files.where(F.col("problem").isNull()).fillna(0, ["value_count", "dated_count"])
+    steps = [partial(load_judged, mart, rows, usable, mode, folders.clean_snapshots, load_id)]
     if folders.long_snapshots:
-        long_rows = parsed.withColumn("file_name", workbook_name(*map(F.col, BATCH)))
+        long_rows = rows.withColumn("file_name", workbook_name(*map(F.col, BATCH)))
         steps.append(partial(write_long_snapshots, long_rows, files, folders.long_snapshots))
-    verdicts, *_ = run_together(mart.spark, *steps)
-    mart.record("load_log", _log_entries(files.join(verdicts, BATCH, "left")), load_id)
+    run_together(mart.spark, *steps)
+    mart.record("load_log", _log_entries(files), load_id)
 
 
 def write_long_snapshots(long_rows: DataFrame, files: DataFrame, folder: str) -> None:
-    """Save the long rows of each ``file_name`` as CSV. One of ``files`` that gave none gets just the header."""
-    source = file_stem(F.col("file_name")).alias("source")
-    rowless = files.join(long_rows.select("file_name").distinct(), "file_name", "left_anti")
-    write_snapshots(long_rows.select(source, *LONG_ROW), folder, ["source"], rowless.select(source))
+    """Save the long rows of each ``file_name`` as CSV. ``files`` gives the ``value_count`` of each, if any."""
+    source = workbook_stem(F.col("file_name")).alias("source")
+    sizes = files.select(source, F.coalesce("value_count", F.lit(0)).alias("row_count"))
+    write_snapshots(long_rows.select(source, *LONG_ROW), sizes, ["source"], folder)
 
 
 def source_outcomes(sources: DataFrame, mart: Mart) -> DataFrame:

@@ -7,17 +7,17 @@ therefore leaves no orphans, and repeating it in ``replace`` or ``distinct`` mod
 
 import uuid
 from functools import partial, reduce
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.rows import labelled_rows
-from indicator_mart.mart.store import Mart, in_shards_of, shard
+from indicator_mart.mart.store import Mart, in_shards, shard, shards_of
 from indicator_mart.model import BATCH, DIMENSIONS, MART_COLUMNS, PERIODS, STORED_BATCH, STORED_OBSERVATION, Dimension
 from indicator_mart.operators import checks
 from indicator_mart.operators.ordering import with_rank
-from indicator_mart.operators.prepare import dated, parse_rows, with_calendar
+from indicator_mart.operators.prepare import dated, with_calendar
 from indicator_mart.operators.reshape import LONG_ROW
 from indicator_mart.operators.revisions import latest_facts
 from indicator_mart.operators.star import resolve_keys
@@ -39,13 +39,13 @@ def new_load_id() -> str:
 
 
 def stage_rows(long_rows: DataFrame, label_format: str | None = None) -> DataFrame:
-    """Parse long rows once, for the several passes that a load makes over them."""
-    return materialize(parse_rows(long_rows.select(*BATCH, *LONG_ROW), label_format))
+    """Parse and check long rows once, for the several passes that a load makes over them."""
+    return materialize(checks.inspect_rows(long_rows.select(*BATCH, *LONG_ROW), label_format))
 
 
 def load_batches(
     mart: Mart,
-    parsed: DataFrame,
+    inspected: DataFrame,
     mode: LoadMode = "append",
     snapshot_dir: str | None = None,
     load_id: str | None = None,
@@ -55,25 +55,32 @@ def load_batches(
     One invalid row keeps its batch's facts and members out, and is written to the quarantine.
     With ``snapshot_dir``, every batch's dated rows are also saved there as CSV.
     """
-    verdicts = materialize(checks.judge_batches(parsed))
+    verdicts = materialize(checks.judge_batches(inspected))
+    load_judged(mart, inspected, verdicts, mode, snapshot_dir, load_id or new_load_id())
+    return verdicts
+
+
+def load_judged(
+    mart: Mart, inspected: DataFrame, verdicts: DataFrame, mode: LoadMode, snapshot_dir: str | None, load_id: str
+) -> None:
+    """The writes of ``load_batches``, for a caller that has the ``verdicts`` already."""
 
     def store_accepted() -> None:
         if not verdicts.where(F.col("status") == "accepted").isEmpty():
-            store_rows(mart, checks.accepted_rows(dated(parsed), verdicts, BATCH), mode)
+            store_rows(mart, checks.accepted_rows(checks.valid_rows(inspected), verdicts, BATCH), mode)
 
-    steps = [store_accepted, partial(mart.record, "quarantine", checks.invalid_rows(parsed), load_id or new_load_id())]
+    steps = [store_accepted, partial(mart.record, "quarantine", checks.invalid_rows(inspected), load_id)]
     if snapshot_dir:
-        steps.append(partial(write_clean_snapshots, parsed, verdicts, snapshot_dir))
+        steps.append(partial(write_clean_snapshots, inspected, verdicts, snapshot_dir))
     run_together(mart.spark, *steps)
-    return verdicts
 
 
-def load_valid_rows(mart: Mart, parsed: DataFrame, mode: LoadMode = "append", load_id: str | None = None) -> None:
+def load_valid_rows(mart: Mart, inspected: DataFrame, mode: LoadMode = "append", load_id: str | None = None) -> None:
     """Load every valid row of ``stage_rows`` and quarantine the invalid ones, rejecting no batch."""
     run_together(
         mart.spark,
-        partial(store_rows, mart, checks.valid_rows(parsed), mode),
-        partial(mart.record, "quarantine", checks.invalid_rows(parsed), load_id or new_load_id()),
+        partial(store_rows, mart, checks.valid_rows(inspected), mode),
+        partial(mart.record, "quarantine", checks.invalid_rows(inspected), load_id or new_load_id()),
     )
 
 
@@ -92,21 +99,32 @@ def compact(mart: Mart) -> DataFrame:
     """
     latest = materialize(latest_facts(mart.sharded_facts()))
     repeated = latest.where(F.col("removed_count") > 0)
-    mart.rewrite_shards(in_shards_of(latest.select("*", shard()), repeated))
+    if shards := shards_of(repeated):
+        mart.rewrite_shards(latest.select("*", shard()).where(in_shards(shards)))
     return repeated.select("fact_id", "removed_count")
 
 
-def write_clean_snapshots(parsed: DataFrame, verdicts: DataFrame, folder: str) -> None:
-    """Save each batch's dated rows, valid or not, as CSV. A batch with none gets just the header."""
-    write_snapshots(dated(parsed).select(*CLEAN_ROW), folder, BATCH, verdicts.where(F.col("dated_count") == 0))
+def write_clean_snapshots(rows: DataFrame, batches: DataFrame, folder: str) -> None:
+    """Save each batch's dated rows, valid or not, as CSV. ``batches`` gives the ``dated_count`` of each."""
+    sizes = batches.select(*BATCH, F.col("dated_count").alias("row_count"))
+    write_snapshots(dated(rows).select(*CLEAN_ROW), sizes, BATCH, folder)
 
 
 def store_rows(mart: Mart, rows: DataFrame, mode: LoadMode) -> None:
     """Add the members of valid rows, then store the rows as facts."""
-    write_facts = {"append": Mart.append_facts, "replace": _replace_batches, "distinct": _append_unseen}[mode]
+    if mode not in get_args(LoadMode):
+        raise ValueError(f"The load mode must be one of {get_args(LoadMode)}, not {mode!r}.")
     with temporary_tables(mart.spark):
         add_members(mart, rows)
-        write_facts(mart, resolve_keys(rows, mart.dimensions()).select(*_FACT_CONTENT))
+        dimensions = mart.dimensions()
+        facts = resolve_keys(rows, dimensions).select(*_FACT_CONTENT)
+        batches = rows.select(*BATCH).distinct().join(dimensions.services, "service").select(*STORED_BATCH)
+        if mode == "replace":
+            _replace_batches(mart, facts, batches)
+        elif mode == "distinct":
+            _append_unseen(mart, facts, batches)
+        else:
+            mart.append_facts(facts)
 
 
 def add_members(mart: Mart, rows: DataFrame) -> None:
@@ -119,7 +137,9 @@ def add_members(mart: Mart, rows: DataFrame) -> None:
     stored = reduce(
         DataFrame.union, [dimensions.members(d).select(F.lit(d.table), keys[d.table], d.id) for d in DIMENSIONS]
     ).toDF("table", "member", "id")
-    candidates = rows.select(labelled_rows(keys).alias("table", "member")).distinct()
+    key_columns = [dimension.key for dimension in DIMENSIONS]
+    distinct_keys = rows.groupingSets([[key] for key in key_columns], *key_columns).count()
+    candidates = distinct_keys.select(labelled_rows(keys).alias("table", "member")).dropna()
     absent = materialize(candidates.join(stored, ["table", "member"], "left_anti"))
     per_table = (
         absent.unionByName(stored, allowMissingColumns=True)
@@ -140,26 +160,24 @@ def add_members(mart: Mart, rows: DataFrame) -> None:
     run_together(mart.spark, *[partial(insert, dimension) for dimension in DIMENSIONS])
 
 
-def _replace_batches(mart: Mart, facts: DataFrame) -> None:
+def _replace_batches(mart: Mart, facts: DataFrame, batches: DataFrame) -> None:
     """Rewrite the shards that hold earlier facts of these batches, and simply append to the others."""
-    stored = mart.sharded_facts()
+    stored, facts = mart.sharded_facts(), facts.select("*", shard())
     if stored.isEmpty():
         mart.append_facts(facts)
         return
-    batches = materialize(facts.select(*STORED_BATCH).distinct())
-    outdated = in_shards_of(stored, batches).join(batches, STORED_BATCH, "left_semi")
-    outdated = materialize(outdated.select("service_id").distinct())
-    if outdated.isEmpty():
-        mart.append_facts(facts)
-        return
-    kept = in_shards_of(stored, outdated).join(batches, STORED_BATCH, "left_anti")
-    facts = facts.select("*", shard())
-    mart.rewrite_shards(kept.unionByName(in_shards_of(facts, outdated), allowMissingColumns=True))
-    if not in_shards_of(batches.select(shard()), outdated, "left_anti").isEmpty():
-        mart.append_facts(in_shards_of(facts, outdated, "left_anti"))
-
-
-def _append_unseen(mart: Mart, facts: DataFrame) -> None:
-    facts = materialize(facts.distinct())
-    stored = in_shards_of(mart.sharded_facts(), facts).select(*_FACT_CONTENT).distinct()
-    mart.append_facts(facts.join(stored, _FACT_CONTENT, "left_anti"))
+    batches = materialize(batches)
+    touched = shards_of(batches)
+    outdated = shards_of(stored.where(in_shards(touched)).join(batches, STORED_BATCH, "left_semi"))
+    if outdated:
+        kept = stored.where(in_shards(outdated)).join(batches, STORED_BATCH, "left_anti")
+        mart.rewrite_shards(kept.unionByName(facts.where(in_shards(outdated)), allowMissingColumns=True))
+    if touched - outdated:
+        mart.append_facts(facts.where(in_shards(touched - outdated)))
+
+
+def _append_unseen(mart: Mart, facts: DataFrame, batches: DataFrame) -> None:
+    """One aggregation drops both the copies among ``facts`` and those that are stored already."""
+    stored = mart.sharded_facts().where(in_shards(shards_of(batches))).select(*_FACT_CONTENT, "fact_id")
+    contents = facts.unionByName(stored, allowMissingColumns=True).groupBy(*_FACT_CONTENT)
+    mart.append_facts(contents.agg(F.count("fact_id").alias("stored_count")).where(F.col("stored_count") == 0))

@@ -6,6 +6,7 @@ rewrites one shard and not the table, while the number of folders stays far belo
 """
 
 import random
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -18,7 +19,8 @@ from indicator_mart.operators.star import Dimensions, Star
 from indicator_mart.session import run_together, session_with
 from indicator_mart.workspace import absolute_path, make_folder
 
-SERVICES_PER_SHARD = 16_384
+SERVICES_PER_SHARD = 131_072
+_SLICES_PER_SHARD = 31
 _AGGREGATES_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 TABLE_COMMENTS = {
@@ -57,12 +59,14 @@ def shard() -> Column:
     return F.expr(f"service_id div {SERVICES_PER_SHARD}").alias("shard")
 
 
-def in_shards_of(sharded: DataFrame, services: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Keep the rows in the shards of ``services``; of a stored table, only those folders are read."""
-    # The filter is always true, but Spark prunes folders at run time only by a filtered join side.
-    shards = services.groupBy(shard()).count().where(F.col("count") > 0)
-    # One row per folder of the fact table: no more than Spark itself holds to list them.
-    return sharded.join(F.broadcast(shards.select("shard")), "shard", how)
+def shards_of(rows: DataFrame) -> set[int]:
+    """The shards of the rows' services: at most one number per folder of the fact table."""
+    return {row.shard for row in rows.select(shard()).distinct().collect()}
+
+
+def in_shards(shards: Collection[int]) -> Column:
+    """Whether a row's ``shard`` is among ``shards``. Of the stored facts, only those folders are then read."""
+    return F.expr(f"shard IN ({', '.join(map(str, shards))})") if shards else F.lit(False)
 
 
 @dataclass(frozen=True)
@@ -166,8 +170,9 @@ class Mart:
 
     @staticmethod
     def _by_shard(facts: DataFrame) -> DataFrame:
-        # Rebalancing gathers a year of a shard into few files, and splits one that is too large.
-        return facts.select(*MART_COLUMNS[FACTS], shard()).hint("rebalance", "shard", "source_year")
+        # Rebalancing gathers each slice of a shard into one file, and splits a slice that is too large.
+        sliced = facts.select(*MART_COLUMNS[FACTS], shard(), (F.col("service_id") % _SLICES_PER_SHARD).alias("slice"))
+        return sliced.hint("rebalance", "shard", "slice").drop("slice")
 
     def _refresh(self, table: str) -> None:
         if self.namespace:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import and_
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from indicator_mart.functions.numbers import is_number
 from indicator_mart.functions.rows import labelled_rows
 from indicator_mart.model import BATCH, DIMENSIONS, FACTS, NAME_LIMITS, STORED_BATCH
-from indicator_mart.operators.prepare import DATED_ROW, dated, has_date_and_text
+from indicator_mart.operators.prepare import DATED_ROW, has_date_and_text, parse_rows
 from indicator_mart.operators.star import Dimensions, Star
 
 UNIQUE_KEYS = {**{dimension.table: (dimension.id, dimension.key) for dimension in DIMENSIONS}, FACTS: ("fact_id",)}
@@ -18,39 +18,33 @@ UNIQUE_KEYS = {**{dimension.table: (dimension.id, dimension.key) for dimension i
 
 def row_rules() -> dict[str, Column]:
     """Each rule for a dated row, with the condition under which the row breaks it."""
-    rules = {}
-    for column, limit in NAME_LIMITS.items():
-        label = column.removesuffix("_name")
-        rules[f"{label}_required"] = _length(column) == 0
-        rules[f"{label}_too_long"] = _length(column) > limit
     unread, numeric = F.col("value").isNull(), is_number(F.col("raw_value"))
-    return {**rules, "not_numeric": unread & ~numeric, "overflow": unread & numeric}
+    name_rules = {rule: broken for column in NAME_LIMITS for rule, broken in _name_rules(column).items()}
+    return {**name_rules, "not_numeric": unread & ~numeric, "overflow": unread & numeric}
 
 
-def fits_mart() -> Column:
-    """Whether a parsed row breaks none of the ``row_rules``. Never null."""
-    names_fit = [_length(column).between(1, limit) for column, limit in NAME_LIMITS.items()]
-    return reduce(and_, names_fit) & F.col("value").isNotNull()
+def inspect_rows(long_rows: DataFrame, label_format: str | None = None) -> DataFrame:
+    """Parse long rows and add ``faults``, with a bit for each of the ``row_rules`` that a row breaks.
+
+    It is 0 for a valid row, and null for one that is not dated and so is not checked.
+    """
+    return parse_rows(long_rows, label_format).withColumn("faults", F.when(has_date_and_text(), _faults(row_rules())))
 
 
-def valid_rows(parsed: DataFrame) -> DataFrame:
-    """The dated rows that fit the mart."""
-    return dated(parsed).where(fits_mart())
+def valid_rows(inspected: DataFrame) -> DataFrame:
+    """The dated rows of ``inspect_rows`` that fit the mart."""
+    return inspected.where(F.col("faults") == 0)
 
 
-def invalid_rows(parsed: DataFrame) -> DataFrame:
+def invalid_rows(inspected: DataFrame) -> DataFrame:
     """The other dated rows, each with the list of its ``broken_rules``."""
-    return dated(parsed).where(~fits_mart()).select(*DATED_ROW, _names_where(row_rules()).alias("broken_rules"))
+    return inspected.where(F.col("faults") > 0).select(*DATED_ROW, _broken_rules(row_rules(), F.col("faults")))
 
 
-def judge_batches(parsed: DataFrame) -> DataFrame:
+def judge_batches(inspected: DataFrame) -> DataFrame:
     """Give each batch a ``status``: 'empty' with no dated row, 'rejected' with an invalid one, else 'accepted'."""
-    is_dated, rules = has_date_and_text(), row_rules()
-    counts = parsed.groupBy(*BATCH).agg(
-        F.count("raw_value").alias("value_count"),
-        F.count_if(is_dated).alias("dated_count"),
-        F.count_if(is_dated & ~fits_mart()).alias("invalid_count"),
-        _names_where({rule: F.some(is_dated & broken) for rule, broken in rules.items()}).alias("broken_rules"),
+    counts = inspected.groupBy(*BATCH).agg(
+        F.count("raw_value").alias("value_count"), F.count("faults").alias("dated_count"), *_fault_totals(row_rules())
     )
     status = F.when(F.col("dated_count") == 0, "empty").when(F.col("invalid_count") > 0, "rejected")
     return counts.withColumn("status", status.otherwise("accepted"))
@@ -59,8 +53,7 @@ def judge_batches(parsed: DataFrame) -> DataFrame:
 def judge_staged_batches(staged: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Give each batch of facts with looked-up ids a ``status``: 'rejected' if any row is bad, else 'accepted'."""
     rules = {
-        "indicator_required": _length("indicator") == 0,
-        "indicator_too_long": _length("indicator") > NAME_LIMITS["indicator"],
+        **_name_rules("indicator"),
         "value_required": F.col("value").isNull(),
         "source_year_required": F.col("source_year").isNull(),
     }
@@ -68,11 +61,8 @@ def judge_staged_batches(staged: DataFrame, dimensions: Dimensions) -> DataFrame
         known = dimensions.members(dimension).select(dimension.id, F.lit(True).alias(f"_in_{dimension.table}"))
         staged = staged.join(known, dimension.id, "left")
         rules[f"{dimension.id}_unknown"] = F.col(f"_in_{dimension.table}").isNull()
-    counts = staged.groupBy(*STORED_BATCH).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.greatest(*rules.values())).alias("invalid_count"),
-        _names_where({rule: F.some(broken) for rule, broken in rules.items()}).alias("broken_rules"),
-    )
+    batches = staged.withColumn("faults", _faults(rules)).groupBy(*STORED_BATCH)
+    counts = batches.agg(F.count("*").alias("row_count"), *_fault_totals(rules))
     return counts.withColumn("status", F.when(F.col("invalid_count") > 0, "rejected").otherwise("accepted"))
 
 
@@ -114,12 +104,24 @@ def broken_references(fact_tables: Mapping[str, DataFrame], dimensions: Dimensio
     return counts.join(known, pointer, "left_anti").select(*counts.columns)
 
 
-def _length(column: str) -> Column:
-    return F.coalesce(F.length(column), F.lit(0))
+def _name_rules(column: str) -> dict[str, Column]:
+    label, name = column.removesuffix("_name"), F.col(column)
+    return {
+        f"{label}_required": name.isNull() | (name == ""),
+        f"{label}_too_long": F.length(name) > NAME_LIMITS[column],
+    }
+
+
+def _faults(rules: Mapping[str, Column]) -> Column:
+    return reduce(add, [F.when(broken, 1 << bit).otherwise(0) for bit, broken in enumerate(rules.values())])
+
+
+def _fault_totals(rules: Iterable[str]) -> list[Column]:
+    return [F.count_if(F.col("faults") > 0).alias("invalid_count"), _broken_rules(rules, F.bit_or("faults"))]
 
 
-def _names_where(conditions: Mapping[str, Column]) -> Column:
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+def _broken_rules(rules: Iterable[str], faults: Column) -> Column:
+    return F.filter(F.lit(list(rules)), lambda _, bit: F.bit_get(faults, bit) == 1).alias("broken_rules")
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:

@@ -15,10 +15,12 @@ from pyspark.sql.types import ArrayType
 
 from indicator_mart.session import shuffle_partitions
 
+# A block is one task's share of the rows, kept between these two sizes as far as MAX_BLOCKS allows.
 MIN_BLOCK_ROWS = 2_000
+MAX_BLOCK_ROWS = 4_000_000
 MAX_BLOCKS = 16_384
-_BLOCKS_PER_PARTITION = 8
-_DRAWS_PER_BLOCK = 8
+_DRAWS_PER_BLOCK = 128
+_MAX_DRAWS = 8 * MAX_BLOCKS
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
@@ -32,7 +34,8 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
     fences = _draw_fences(rows, sort_key, rows.count())
     block = Window.partitionBy("_block").orderBy(*sort_key)
     fence_before = F.get(_as_array(fences, rows.select(*keys, column)), F.col("_block") - 1)
-    placed = _with_block(rows, sort_key, fences).withColumns(
+    blocks = _with_block(rows, sort_key, fences).repartitionById(len(fences) + 1, "_block")
+    placed = blocks.withColumns(
         {
             "_before": F.coalesce(F.lag(F.struct(*keys, column)).over(block), fence_before),
             "sequence": F.shiftleft(F.col("_block").cast("long"), 32) + F.row_number().over(block),
@@ -94,11 +97,12 @@ def _split_segments(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _draw_fences(rows: DataFrame, sort_key: Sequence[str], total: int) -> list[str]:
-    """Distinct sort keys of real rows, ascending, as JSON; never more than ``2 * MAX_BLOCKS``."""
-    blocks = min(total // MIN_BLOCK_ROWS, _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_BLOCKS)
+    """Distinct sort keys of real rows, ascending, as JSON; fewer than ``MAX_BLOCKS``."""
+    tasks = max(shuffle_partitions(rows.sparkSession), total // MAX_BLOCK_ROWS)
+    blocks = min(tasks, total // MIN_BLOCK_ROWS, MAX_BLOCKS)
     if blocks < 2:
         return []
-    draws = min(total, blocks * _DRAWS_PER_BLOCK)
+    draws = min(total, blocks * _DRAWS_PER_BLOCK, _MAX_DRAWS)
     drawn = (
         rows.select(*sort_key)
         .sample(draws / total, seed=0)
@@ -107,8 +111,7 @@ def _draw_fences(rows: DataFrame, sort_key: Sequence[str], total: int) -> list[s
         .select(F.to_json(F.struct(*sort_key)))
         .collect()
     )
-    stride = draws // blocks
-    return list(dict.fromkeys(row[0] for row in drawn[stride - 1 :: stride]))
+    return list(dict.fromkeys(drawn[len(drawn) * block // blocks][0] for block in range(1, blocks)))
 
 
 def _with_block(rows: DataFrame, sort_key: Sequence[str], fences: list[str]) -> DataFrame:

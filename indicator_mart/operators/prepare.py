@@ -9,26 +9,30 @@ from pyspark.sql import functions as F
 
 from indicator_mart.functions.numbers import is_number, parse_comma_value, parse_value
 from indicator_mart.functions.periods import parse_period
+from indicator_mart.functions.rows import computed_once
 from indicator_mart.model import BATCH
 from indicator_mart.workspace import materialize
 
 DATED_ROW = [*BATCH, "group_name", "indicator", "period", "raw_value"]
 
 
+def with_period(long_rows: DataFrame, label_format: str | None = None) -> DataFrame:
+    """Add to every row the ``period`` that its label names, or null if it names none."""
+    return long_rows.withColumn("period", computed_once(parse_period(F.col("period_label"), label_format)))
+
+
 def parse_rows(long_rows: DataFrame, label_format: str | None = None) -> DataFrame:
     """Add ``period`` and ``value`` to every row; each is null where its text cannot be read."""
-    return long_rows.withColumns(
-        {"period": parse_period(F.col("period_label"), label_format), "value": parse_value(F.col("raw_value"))}
-    )
+    return with_period(long_rows, label_format).withColumn("value", computed_once(parse_value(F.col("raw_value"))))
 
 
 def has_date_and_text() -> Column:
-    """Whether a row of ``parse_rows`` is dated."""
+    """Whether a row of ``with_period`` is dated."""
     return F.col("raw_value").isNotNull() & F.col("period").isNotNull()
 
 
 def dated(parsed: DataFrame) -> DataFrame:
-    """Keep the dated rows of ``parse_rows``."""
+    """Keep the dated rows of ``with_period``."""
     return parsed.where(has_date_and_text())
 
 

@@ -4,25 +4,27 @@ Among deliveries the latest wins, then the greatest value. Among stored facts th
 Each choice is an aggregate, so any number of copies collapses before the shuffle.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.model import BATCH, FACTS, MART_COLUMNS, OBSERVATION, STORED_OBSERVATION
 
-
-def latest_delivery() -> Column:
-    """The aggregate that picks the winning (received_at, value) of valid rows."""
-    return F.max(F.struct("received_at", "value"))
+# More than any two values can differ by.
+_VALUE_SPAN = Decimal(2 * 10**17)
 
 
-def delivered_values(valid: DataFrame, keys: list[str] = OBSERVATION) -> DataFrame:
-    """The winning ``value`` of the valid rows, per ``keys``."""
-    return valid.groupBy(*keys).agg(latest_delivery()["value"].alias("value"))
+def winning_value() -> Column:
+    """The aggregate that picks the value of the latest ``received_at``, the greatest on ties; nulls never win."""
+    # One exact number instead of a struct lets Spark aggregate by hashing, without sorting the rows.
+    moment = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)").cast("decimal(18,0)")
+    return F.max_by("value", moment * F.lit(_VALUE_SPAN) + F.col("value"))
 
 
-def stored_values(named_facts: DataFrame, keys: list[str] = OBSERVATION) -> DataFrame:
-    """The ``value`` of the fact that was loaded last, per ``keys``."""
-    return named_facts.groupBy(*keys).agg(F.max_by("value", "fact_id").alias("value"))
+def latest_deliveries(valid: DataFrame) -> DataFrame:
+    """The winning ``received_at`` and ``value`` of each observation."""
+    return valid.groupBy(*OBSERVATION).agg(F.max("received_at").alias("received_at"), winning_value().alias("value"))
 
 
 def repeated_observations(facts: DataFrame) -> DataFrame:
@@ -50,14 +52,23 @@ def latest_facts(facts: DataFrame) -> DataFrame:
     return latest.select(*MART_COLUMNS[FACTS], "removed_count")
 
 
-def merge_values(current: DataFrame, delivered: DataFrame, keys: list[str] = OBSERVATION) -> DataFrame:
-    """Upsert ``delivered`` into ``current``, both with one ``value`` per ``keys``, and name each ``action``."""
+def merge_values(stored: DataFrame, valid: DataFrame, keys: list[str] = OBSERVATION) -> DataFrame:
+    """Upsert valid rows into ``stored``, giving one row per ``keys`` with its ``old_value``, ``value`` and ``action``.
+
+    ``stored`` holds either named facts or the result of an earlier merge. Both sides meet in one
+    aggregation, so there is no join.
+    """
+    load_order = F.col("fact_id") if "fact_id" in stored.columns else F.lit(0)
+    both = stored.select(*keys, "value", load_order.alias("load_order")).unionByName(
+        valid.select(*keys, "value", "received_at"), allowMissingColumns=True
+    )
     old, new = F.col("old_value"), F.col("new_value")
     action = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").when(old == new, "unchanged")
-    both = current.select(*keys, F.col("value").alias("old_value")).join(
-        delivered.select(*keys, F.col("value").alias("new_value")), keys, "full"
+    return (
+        both.groupBy(*keys)
+        .agg(F.max_by("value", "load_order").alias("old_value"), winning_value().alias("new_value"))
+        .select(*keys, old, F.coalesce(new, old).alias("value"), action.otherwise("updated").alias("action"))
     )
-    return both.select(*keys, old, F.coalesce(new, old).alias("value"), action.otherwise("updated").alias("action"))
 
 
 def reconcile(valid: DataFrame, named_facts: DataFrame) -> DataFrame:
@@ -69,5 +80,5 @@ def reconcile(valid: DataFrame, named_facts: DataFrame) -> DataFrame:
         "inserted": "source_only_count",
         "kept": "mart_only_count",
     }
-    cells = merge_values(stored_values(named_facts, cell), delivered_values(valid, cell), cell)
+    cells = merge_values(named_facts, valid, cell)
     return cells.groupBy(*BATCH).agg(*[F.count_if(F.col("action") == key).alias(name) for key, name in counts.items()])

@@ -7,7 +7,8 @@ from indicator_mart.analytics.panel import monthly_values, side_by_side, with_mo
 from indicator_mart.functions.text import contains_phrase
 from indicator_mart.mart.store import Mart
 from indicator_mart.model import FACTS, PERIODS, RESOLUTION_PHRASE, RESOLUTION_RATE
-from indicator_mart.operators.prepare import parse_rows
+from indicator_mart.operators.checks import inspect_rows
+from indicator_mart.operators.prepare import dated, with_period
 from indicator_mart.sources.raw_files import land_files
 from indicator_mart.sources.tables import read_star, read_table
 from indicator_mart.workspace import new_folder
@@ -17,9 +18,14 @@ URL_TEMPLATE = PORTAL_ADDRESS + "{service}{year}.ods"
 YEARS = range(2015, 2020)
 
 
-def parsed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's long rows with their ``period`` and ``value``."""
-    return parse_rows(read_table(spark, data_dir, "long_rows"))
+def dated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's long rows that have a value under a date, with that date as ``period``."""
+    return dated(with_period(read_table(spark, data_dir, "long_rows")))
+
+
+def inspected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All the folder's long rows with their ``period``, ``value`` and ``faults``."""
+    return inspect_rows(read_table(spark, data_dir, "long_rows"))
 
 
 def monthly_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from indicator_mart.mart.ingest import LONG_SNAPSHOT_SCHEMA, write_long_snapshots
 from indicator_mart.mart.loads import CLEAN_ROW, write_clean_snapshots
 from indicator_mart.model import BATCH
-from indicator_mart.operators import audits, checks, prepare, reshape
-from indicator_mart.plans.common import PORTAL_ADDRESS, parsed_rows, restore_raw_folder
+from indicator_mart.operators import audits, prepare, reshape
+from indicator_mart.plans.common import PORTAL_ADDRESS, dated_rows, restore_raw_folder
 from indicator_mart.sources.raw_files import is_workbook, read_workbook_files, spread_files
 from indicator_mart.sources.snapshots import read_csv, write_csv
 from indicator_mart.sources.tables import read_table
@@ -29,8 +29,10 @@ def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "reshape")
     raw_dir = restore_raw_folder(spark, data_dir, f"{folder}/raw")
     decoded = materialize(decode_workbooks(read_workbook_files(spark, raw_dir)))
-    files = file_problems(decoded)
-    write_long_snapshots(reshape.unpivot(data_rows(decoded)), files, f"{folder}/long")
+    long_rows = reshape.unpivot(data_rows(decoded))
+    counts = long_rows.groupBy("file_name").agg(F.count("*").alias("value_count"))
+    files = materialize(file_problems(decoded).join(counts, "file_name", "left"))
+    write_long_snapshots(long_rows, files, f"{folder}/long")
     write_csv(files.dropna(subset="problem"), f"{folder}/unusable")
     return read_csv(spark, f"{folder}/long", LONG_SNAPSHOT_SCHEMA)
 
@@ -66,22 +68,22 @@ def parse_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each dated row its typed value, period, year and month."""
-    rows = prepare.with_calendar(prepare.dated(parsed_rows(spark, data_dir)))
+    rows = prepare.with_calendar(prepare.dated(prepare.parse_rows(read_table(spark, data_dir, "long_rows"))))
     return rows.select(*BATCH, "group_name", "indicator", "raw_value", "value", "period", "year", "month")
 
 
 def csv_clean_snapshot(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Save each batch's dated rows as CSV in each of ``runs``, and read back what the last one left."""
-    parsed, folder = parsed_rows(spark, data_dir), new_folder(spark, "clean")
-    verdicts = materialize(checks.judge_batches(parsed).select(*BATCH, "dated_count"))
+    rows, folder = prepare.with_period(read_table(spark, data_dir, "long_rows")), new_folder(spark, "clean")
+    batches = materialize(rows.groupBy(*BATCH).agg(F.count_if(prepare.has_date_and_text()).alias("dated_count")))
     for _ in range(runs):
-        write_clean_snapshots(parsed, verdicts, folder)
-    return read_csv(spark, folder, parsed.select(*CLEAN_ROW).schema).fillna("", "service")
+        write_clean_snapshots(rows, batches, folder)
+    return read_csv(spark, folder, rows.select(*CLEAN_ROW).schema).fillna("", "service")
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five dated rows of each batch."""
-    return prepare.preview(prepare.dated(parsed_rows(spark, data_dir)))
+    return prepare.preview(dated_rows(spark, data_dir))
 
 
 def _landed_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

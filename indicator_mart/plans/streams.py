@@ -29,7 +29,7 @@ def stream_row_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load streamed long rows into an empty fact table, each distinct valid row once, and list its facts."""
     mart = new_mart(spark).create().fill_dimensions(read_star(spark, data_dir))
     long_rows, progress_dir = read_table(spark, data_dir, "long_rows"), new_folder(spark, "progress")
-    replay(long_rows, new_folder(spark, "inbox"), lambda stream: load_row_stream(mart, stream, progress_dir))
+    replay(long_rows, lambda stream: load_row_stream(mart, stream, progress_dir))
     return named_facts(mart.star()).drop("fact_id")
 
 
@@ -55,5 +55,5 @@ def stream_variation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(table: ArrivalCounts | CurrentValues | DropAlerts | LiveReport, rows: DataFrame) -> DataFrame:
-    replay(rows, new_folder(rows.sparkSession, "inbox"), table.follow)
+    replay(rows, table.follow)
     return table.read()

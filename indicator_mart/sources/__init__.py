@@ -2,8 +2,8 @@
 
 from pyspark import cloudpickle
 
-from indicator_mart.sources import ods, transfer
+from indicator_mart.sources import csv_file, ods, transfer
 
 # The only modules that tasks call. They travel with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(ods)
-cloudpickle.register_pickle_by_value(transfer)
+for _module in (csv_file, ods, transfer):
+    cloudpickle.register_pickle_by_value(_module)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from indicator_mart.session import shuffle_partitions
 from indicator_mart.sources.transfer import Folder
-from indicator_mart.workspace import absolute_uri, make_folder
+from indicator_mart.workspace import absolute_uri, make_folder, run_for_effect
 
 WORKBOOK_SUFFIX = ".ods"
 
@@ -22,6 +22,11 @@ def workbook_name(service: Column, year: Column) -> Column:
     return F.concat(service, year.cast("string"), F.lit(WORKBOOK_SUFFIX))
 
 
+def workbook_stem(file_name: Column) -> Column:
+    """A workbook's file name without its extension."""
+    return F.left(file_name, F.length(file_name) - len(WORKBOOK_SUFFIX))
+
+
 def is_workbook(file_name: Column) -> Column:
     """Whether a file is a workbook, and not a stray such as a backup or an unfinished download."""
     return file_name.endswith(WORKBOOK_SUFFIX)
@@ -61,8 +66,7 @@ def land_files(files: DataFrame, raw_dir: str) -> None:
                 folder.add(name.as_py(), content.as_py())
             yield batch.select(["file_name"])
 
-    saved = files.select("file_name", "content").mapInArrow(save, "file_name string")
-    saved.write.format("noop").mode("append").save()
+    run_for_effect(files.select("file_name", "content").mapInArrow(save, "file_name string"))
 
 
 def read_named_files(names: DataFrame, raw_dir: str) -> DataFrame:

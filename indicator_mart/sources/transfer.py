@@ -6,11 +6,13 @@ This runs inside tasks, any of which may be lost halfway or run twice.
 import re
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import quote
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSelector, FileSystem
 
 _URL_PUNCTUATION = "%/:=&?~#+!$,;'@()*[]"
@@ -33,13 +35,17 @@ class Folder:
             return stream.readall()
 
     def add(self, name: str, content: bytes) -> None:
-        """Save a file unless it is there. It appears whole or not at all, so a retry is harmless."""
-        path = self._path(name)
-        if self.holds(name):
-            return
-        unfinished = self._path(f".{uuid.uuid4().hex}.part")
+        """Save a file unless it is there."""
+        if not self.holds(name):
+            with self.writing(name) as stream:
+                stream.write(content)
+
+    @contextmanager
+    def writing(self, name: str) -> Iterator[NativeFile]:
+        """Write a file in place of any of that name. It appears whole or not at all, so a retry is harmless."""
+        path, unfinished = self._path(name), self._path(f".{uuid.uuid4().hex}.part")
         with self._storage.open_output_stream(unfinished, compression=None) as stream:
-            stream.write(content)
+            yield stream
         self._storage.move(unfinished, path)
 
     def names_spark_skips(self) -> list[str]:

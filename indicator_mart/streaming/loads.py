@@ -11,7 +11,7 @@ from indicator_mart.mart.ingest import Folders, IngestOptions, load_workbooks
 from indicator_mart.mart.loads import load_valid_rows
 from indicator_mart.mart.store import Mart
 from indicator_mart.model import BATCH, DEFAULT_LAYOUT, SheetLayout
-from indicator_mart.operators.prepare import parse_rows
+from indicator_mart.operators.checks import inspect_rows
 from indicator_mart.sources import raw_files
 from indicator_mart.sources.workbooks import decode_workbooks
 from indicator_mart.streaming.triggers import on_each_trigger, trigger_id
@@ -45,7 +45,7 @@ def watch_workbooks(
 def load_row_stream(mart: Mart, long_rows: DataFrame, progress_dir: str) -> DataStreamWriter:
     """Load a stream of long rows, one fact per distinct valid row, and quarantine the invalid ones."""
 
-    def load(parsed: DataFrame, epoch: int) -> None:
-        load_valid_rows(mart, parsed, "distinct", trigger_id(progress_dir, epoch))
+    def load(inspected: DataFrame, epoch: int) -> None:
+        load_valid_rows(mart, inspected, "distinct", trigger_id(progress_dir, epoch))
 
-    return on_each_trigger(parse_rows(long_rows), load, progress_dir)
+    return on_each_trigger(inspect_rows(long_rows), load, progress_dir)

@@ -12,9 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from indicator_mart.functions.numbers import percent_change
 from indicator_mart.functions.text import contains_phrase
 from indicator_mart.model import OBSERVATION, RESOLUTION_PHRASE
-from indicator_mart.operators.checks import fits_mart, valid_rows
-from indicator_mart.operators.prepare import parse_rows
-from indicator_mart.operators.revisions import delivered_values, latest_delivery
+from indicator_mart.operators.checks import inspect_rows, valid_rows
+from indicator_mart.operators.revisions import latest_deliveries, winning_value
 from indicator_mart.streaming.changelog import Changelog
 from indicator_mart.streaming.triggers import on_each_trigger
 
@@ -33,16 +32,16 @@ class CurrentValues:
 
     def follow(self, long_rows: DataFrame) -> DataStreamWriter:
         """The job that keeps the table current. Each entry of its state has a fixed size."""
-        valid = valid_rows(parse_rows(long_rows)).select(*OBSERVATION, "received_at", "value")
-        # Each delivery time is sent once more without a value, to be counted. Null sorts lowest,
-        # so that row never wins, and no observation has to keep a set of all its times.
+        valid = valid_rows(inspect_rows(long_rows)).select(*OBSERVATION, "received_at", "value")
+        # Each delivery time is sent once more without a value, to be counted. That row never wins,
+        # and no observation has to keep a set of all its times.
         deliveries = valid.drop("value").dropDuplicates()
         current = (
             valid.unionByName(deliveries, allowMissingColumns=True)
             .groupBy(*OBSERVATION)
             .agg(
-                latest_delivery()["value"].alias("value"),
-                latest_delivery()["received_at"].alias("last_received_at"),
+                winning_value().alias("value"),
+                F.max("received_at").alias("last_received_at"),
                 F.count_if(F.col("value").isNull()).alias("delivery_count"),
             )
         )
@@ -67,7 +66,7 @@ class DropAlerts:
 
     def follow(self, long_rows: DataFrame) -> DataStreamWriter:
         """The job that adds, corrects and withdraws alerts, for just the series that a trigger touches."""
-        valid = valid_rows(parse_rows(long_rows.where(contains_phrase(F.col("indicator"), self._phrase))))
+        valid = valid_rows(inspect_rows(long_rows.where(contains_phrase(F.col("indicator"), self._phrase))))
         return on_each_trigger(valid.select(*OBSERVATION, "received_at", "value"), self._update, self._progress_dir)
 
     def read(self) -> DataFrame:
@@ -75,10 +74,9 @@ class DropAlerts:
         return self._alerts.current().where(F.col("value").isNotNull())
 
     def _update(self, rows: DataFrame, epoch: int) -> None:
-        winners = rows.groupBy(*OBSERVATION).agg(latest_delivery().alias("winner"))
-        self._deliveries.write(winners.select(*OBSERVATION, "winner.*"), epoch)
+        self._deliveries.write(latest_deliveries(rows), epoch)
         touched = rows.select(*_SERIES).distinct()
-        due = self._falls(delivered_values(self._deliveries.history().join(touched, _SERIES, "left_semi")))
+        due = self._falls(latest_deliveries(self._deliveries.history().join(touched, _SERIES, "left_semi")))
         earlier = self._alerts.history().where(F.col("epoch") < epoch).join(touched, _SERIES, "left_semi")
         standing = self._alerts.current(earlier).where(F.col("value").isNotNull())
 
@@ -115,13 +113,13 @@ class ArrivalCounts:
         row_class = (
             F.when(F.col("raw_value").isNull(), "blank")
             .when(F.col("period").isNull(), "undated")
-            .when(fits_mart(), "valid")
+            .when(F.col("faults") == 0, "valid")
             .otherwise("invalid")
         )
         day = F.to_date("received_at")
         is_late = F.year(F.add_months(day, -3)) > F.col("source_year")
         counts = (
-            parse_rows(long_rows)
+            inspect_rows(long_rows)
             .withColumn("row_class", row_class)
             .groupBy(day.alias("received_day"))
             .agg(

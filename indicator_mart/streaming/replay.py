@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from indicator_mart.streaming.triggers import drain
-from indicator_mart.workspace import make_folder
+from indicator_mart.workspace import exists, make_folder, move_folder, new_folder
 
 WAVES = 3
 _BYTES_PER_TRIGGER = 256 * 2**30
@@ -19,11 +19,18 @@ def in_waves(rows: DataFrame, waves: int = WAVES) -> list[DataFrame]:
     return [rows.where(wave == number) for number in range(waves)]
 
 
-def replay(rows: DataFrame, inbox: str, job: Callable[[DataFrame], DataStreamWriter], waves: int = WAVES) -> None:
-    """Deliver ``rows`` to a new folder in waves; ``job`` reads it as a stream and is stopped after each."""
+def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], waves: int = WAVES) -> None:
+    """Deliver ``rows`` to a new inbox in waves; ``job`` reads it as a stream and is stopped after each.
+
+    Rows are dealt out like cards, so neither time order nor a batch nor a run of copies stays together.
+    """
     spark = rows.sparkSession
+    waiting, inbox = new_folder(spark, "waves"), new_folder(spark, "inbox")
+    rows.withColumn("wave", F.monotonically_increasing_id() % waves).write.partitionBy("wave").parquet(waiting)
     make_folder(spark, inbox)
-    writer = job(spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", _BYTES_PER_TRIGGER).parquet(inbox))
-    for wave in in_waves(rows, waves):
-        wave.write.parquet(inbox, "append")
-        drain(writer)
+    reader = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", _BYTES_PER_TRIGGER)
+    writer = job(reader.parquet(inbox, recursiveFileLookup=True))
+    for wave in range(waves):
+        if exists(spark, f"{waiting}/wave={wave}"):
+            move_folder(spark, f"{waiting}/wave={wave}", f"{inbox}/{wave}")
+            drain(writer)

@@ -42,6 +42,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def run_for_effect(rows: DataFrame) -> None:
+    """Compute ``rows`` and keep nothing, for the sake of what their tasks do on the way."""
+    rows.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Keep what is materialized inside the block in a new folder, and remove that folder after it."""
@@ -71,6 +76,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(path)
 
 
+def exists(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` is there."""
+    filesystem, path = _hadoop_path(spark, folder)
+    return filesystem.exists(path)
+
+
+def move_folder(spark: SparkSession, folder: str, target: str) -> None:
+    """Give ``folder`` the unused path ``target`` on the same storage."""
+    filesystem, path = _hadoop_path(spark, folder)
+    if not filesystem.rename(path, _hadoop_path(spark, target)[1]):
+        raise OSError(f"Could not move {folder} to {target}.")
+
+
 def _hadoop_path(spark: SparkSession, folder: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -20,6 +20,8 @@ def small_blocks():
     """Cut even a few rows into several blocks, so that every test crosses fences."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordering, "MIN_BLOCK_ROWS", 10)
+        patch.setattr(ordering, "MAX_BLOCK_ROWS", 10)
+        patch.setattr(ordering, "MAX_BLOCKS", 32)
         yield
 
 

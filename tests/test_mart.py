@@ -12,7 +12,7 @@ from indicator_mart.mart.store import COLUMN_COMMENTS, SERVICES_PER_SHARD, Mart
 from indicator_mart.mart.stored_report import StoredReport
 from indicator_mart.model import FACTS, MART_COLUMNS, mart_schema
 from indicator_mart.operators import variation
-from indicator_mart.operators.prepare import parse_rows
+from indicator_mart.operators.checks import inspect_rows
 from indicator_mart.operators.star import named_facts
 from indicator_mart.plans.loads import create_mart
 from tests.support.cases import result_of
@@ -28,7 +28,7 @@ def mart(spark, tmp_path):
 
 
 def load(mart, cells, mode="append"):
-    return loads.load_batches(mart, parse_rows(long_rows(mart.spark, cells)), mode)
+    return loads.load_batches(mart, inspect_rows(long_rows(mart.spark, cells)), mode)
 
 
 def shard_files(mart, shard):

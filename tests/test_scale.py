@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from indicator_mart.mart.store import SERVICES_PER_SHARD, Mart, in_shards_of
+from indicator_mart.mart.store import SERVICES_PER_SHARD, Mart, in_shards, shards_of
 from indicator_mart.model import RESOLUTION_RATE
 from indicator_mart.operators import variation
 from indicator_mart.operators.ordering import with_rank
@@ -68,7 +68,8 @@ def test_only_the_shards_of_a_batch_are_read(spark, tmp_path):
     for path in tmp_path.glob("fact_indicator/shard=[12]/*.parquet"):
         # Garbled on purpose: the query fails if it opens this file.
         path.write_bytes(bytes(path.stat().st_size))
-    assert len(in_shards_of(mart.sharded_facts(), frame(spark, "service_id bigint", [(7,)])).collect()) == 1
+    wanted = shards_of(frame(spark, "service_id bigint", [(7,)]))
+    assert len(mart.sharded_facts().where(in_shards(wanted)).collect()) == 1
 
 
 @pytest.mark.parametrize("query", [sheets.unpivot_sheets, sheets.prepare_rows])
