@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from indicator_mart.analytics.panel import REPORTER, SERIES, over_months, side_by_side
+from indicator_mart.analytics.panel import REPORTER, SERIES, over_months, run_extent, side_by_side
 from indicator_mart.functions.numbers import change_or_zero, ratio
 from indicator_mart.functions.periods import first_day
 from indicator_mart.model import COMPLAINTS, RESOLUTION_RATE, STORED_BATCH
@@ -66,12 +66,7 @@ def lagging_streaks(rates: DataFrame, min_months: int = 3) -> DataFrame:
         .where(scaled_shortfall > 0)
         .withColumn("run", F.col("month") - F.row_number().over(over_months(REPORTER)))
         .groupBy(*REPORTER, "run")
-        .agg(
-            first_day(F.min("month")).alias("first_month"),
-            first_day(F.max("month")).alias("last_month"),
-            F.count("*").cast("int").alias("months"),
-            F.avg(ratio(scaled_shortfall, F.col("groups"))).alias("mean_shortfall"),
-        )
+        .agg(*run_extent(), F.avg(ratio(scaled_shortfall, F.col("groups"))).alias("mean_shortfall"))
         .where(F.col("months") >= min_months)
         .drop("run")
     )

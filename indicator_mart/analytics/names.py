@@ -33,6 +33,13 @@ def name_variants(groups: DataFrame, facts: DataFrame) -> DataFrame:
     return members.join(shared, "folded_name").select(*members.columns, "keep_id")
 
 
+def merge_variants(groups: DataFrame, facts: DataFrame) -> DataFrame:
+    """The facts, with those of every one of the ``name_variants`` moved to the member to keep."""
+    moves = name_variants(groups, facts).where(F.col("group_id") != F.col("keep_id")).select("group_id", "keep_id")
+    moved = facts.join(materialize(moves), "group_id", "left")
+    return moved.withColumn("group_id", F.coalesce("keep_id", "group_id")).select(*facts.columns)
+
+
 def alias_clusters(groups: DataFrame, min_length: int = 6) -> DataFrame:
     """Cluster the members whose folded names are equal or joined by a chain of single typos.
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from indicator_mart.functions.periods import month_number
+from indicator_mart.functions.periods import first_day, month_number
 
 SERIES = ["service_id", "group_id", "indicator"]
 
@@ -49,3 +49,12 @@ def is_plausible_rate(rate: Column) -> Column:
 def over_months(keys: list[str]) -> WindowSpec:
     """The rows with the same ``keys``, in month order."""
     return Window.partitionBy(*keys).orderBy("month")
+
+
+def run_extent() -> list[Column]:
+    """The aggregates that give a run of months its ``first_month``, ``last_month`` and length in ``months``."""
+    return [
+        first_day(F.min("month")).alias("first_month"),
+        first_day(F.max("month")).alias("last_month"),
+        F.count("*").cast("int").alias("months"),
+    ]

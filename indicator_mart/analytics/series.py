@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from indicator_mart.analytics.panel import REPORTER, SERIES, over_months
+from indicator_mart.analytics.panel import REPORTER, SERIES, over_months, run_extent
 from indicator_mart.functions.numbers import percent_change, ratio
 from indicator_mart.functions.periods import first_day, year_of
 
@@ -79,6 +79,17 @@ def outliers(panel: DataFrame, spreads: int = 6, min_months: int = 12) -> DataFr
     )
 
 
+def frozen_runs(rates: DataFrame, min_months: int = 3) -> DataFrame:
+    """Each unbroken run of months in which a reporter gives the very same ``value``."""
+    return (
+        rates.withColumn("run", F.col("month") - F.row_number().over(over_months([*REPORTER, "value"])))
+        .groupBy(*REPORTER, "value", "run")
+        .agg(*run_extent())
+        .where(F.col("months") >= min_months)
+        .drop("run")
+    )
+
+
 def seasonal_indexes(panel: DataFrame) -> DataFrame:
     """Per indicator and month of the year, the mean ratio of a value to the mean of its series' year.
 

@@ -1,11 +1,12 @@
 """The command line: ``python -m indicator_mart <command> --help`` tells more."""
 
 import argparse
+import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_mart.mart.catalog import publish_report, read_report
@@ -13,6 +14,7 @@ from indicator_mart.mart.ingest import Folders, IngestOptions, run_ingest
 from indicator_mart.mart.loads import compact
 from indicator_mart.mart.store import Mart
 from indicator_mart.model import DEFAULT_LAYOUT, RESOLUTION_PHRASE, SheetLayout
+from indicator_mart.plans import groups, loads, models, quality, reports, runs, series, sheets, streams, summaries
 from indicator_mart.session import build_session
 from indicator_mart.sources.database import Database, export_star
 from indicator_mart.sources.portal import http_portal
@@ -22,51 +24,70 @@ from indicator_mart.streaming.triggers import drain
 from indicator_mart.workspace import temporary_tables
 
 _PRINTED_ROWS = 1_000
+QUERIES = {
+    name: query
+    for module in (runs, sheets, quality, loads, reports, series, groups, summaries, models, streams)
+    for name, query in vars(module).items()
+    if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command on the mart under ``--root``."""
+    """Run one command, and remove the intermediate tables that it made."""
     args = _parser().parse_args(arguments)
     spark = build_session()
     with temporary_tables(spark):
-        args.command(Mart(spark, f"{args.root}/mart", args.namespace).create(), args)
+        args.command(spark, args)
 
 
-def _run(mart: Mart, args: argparse.Namespace) -> None:
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch, reshape, check and load the workbooks, then publish the report view."""
-    services = mart.spark.createDataFrame([(service,) for service in args.services], "service string")
+    if args.services:
+        services = spark.createDataFrame([(service,) for service in args.services], "service string")
+    else:
+        services = spark.read.parquet(args.services_table)
     options = IngestOptions(SheetLayout(args.header_row), args.label_format, args.on_loaded, args.groups, args.phrase)
-    portal = http_portal(args.connections, attempts=args.attempts)
-    outcomes = run_ingest(mart, services, args.years, args.url_template, Folders.under(args.root), portal, options)
+    portal, folders = http_portal(args.connections, attempts=args.attempts), Folders.under(args.root)
+    outcomes = run_ingest(_mart(spark, args), services, args.years, args.url_template, folders, portal, options)
     _deliver(outcomes.orderBy(F.col("reason").isNull(), "service", "source_year"), args.csv)
 
 
-def _report(mart: Mart, args: argparse.Namespace) -> None:
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the variation report and show it."""
+    mart = _mart(spark, args)
     publish_report(mart, args.groups, args.phrase, service_order="service")
     _deliver(read_report(mart), args.csv)
 
 
-def _watch(mart: Mart, args: argparse.Namespace) -> None:
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each workbook that lands in the raw folder."""
-    layout = SheetLayout(args.header_row)
-    job = watch_workbooks(mart, Folders.under(args.root), f"{args.root}/progress", layout, args.label_format)
+    layout, folders = SheetLayout(args.header_row), Folders.under(args.root)
+    job = watch_workbooks(_mart(spark, args), folders, f"{args.root}/progress", layout, args.label_format)
     if args.once:
         drain(job)
     else:
         job.trigger(processingTime="1 minute").start().awaitTermination()
 
 
-def _compact(mart: Mart, _: argparse.Namespace) -> None:
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Remove the repeats that appending reruns left in the fact table."""
-    removed = compact(mart).agg(F.sum("removed_count")).first()[0] or 0
+    removed = compact(_mart(spark, args)).agg(F.sum("removed_count")).first()[0] or 0
     print(f"Removed {removed} repeated facts.")
 
 
-def _export(mart: Mart, args: argparse.Namespace) -> None:
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the star schema to a relational database."""
     properties = json.loads(args.properties.read_text(encoding="utf-8")) if args.properties else {}
-    export_star(mart.star(), Database(args.jdbc_url, properties))
+    export_star(_mart(spark, args).star(), Database(args.jdbc_url, properties))
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of Parquet tables."""
+    _deliver(QUERIES[args.name](spark, args.data_dir), args.csv)
+
+
+def _mart(spark: SparkSession, args: argparse.Namespace) -> Mart:
+    return Mart(spark, f"{args.root}/mart", args.namespace).create()
 
 
 def _deliver(rows: DataFrame, folder: str | None) -> None:
@@ -80,18 +101,20 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="indicator_mart")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
-        options.add_argument("--root", required=True, help="shared folder for raw files, snapshots and the mart")
-        options.add_argument("--namespace", default="indicator_mart", help="the mart's schema in the catalog")
         return options
 
     run, report, watch = add("run", _run), add("report", _report), add("watch", _watch)
-    add("compact", _compact)
-    export = add("export", _export)
+    tidy, export, query = add("compact", _compact), add("export", _export), add("query", _query)
+    for options in (run, report, watch, tidy, export):
+        options.add_argument("--root", required=True, help="shared folder for raw files, snapshots and the mart")
+        options.add_argument("--namespace", default="indicator_mart", help="the mart's schema in the catalog")
 
-    run.add_argument("--services", nargs="+", required=True)
+    wanted = run.add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--services", nargs="+")
+    wanted.add_argument("--services-table", help="Parquet table with a service column, for long lists")
     run.add_argument("--years", nargs="+", type=int, required=True)
     run.add_argument("--url-template", required=True, help="a workbook's address, with {service} and {year}")
     run.add_argument("--on-loaded", choices=["skip", "replace", "append"], default="skip")
@@ -100,11 +123,16 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--once", action="store_true", help="load what has landed and stop")
     export.add_argument("--jdbc-url", required=True)
     export.add_argument("--properties", type=Path, help="JSON file with the user, password and other settings")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    query.add_argument("--data-dir", required=True, help="folder with a <table>.parquet for each table that is read")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run_query.__doc__.splitlines()[0]}" for name, run_query in QUERIES.items())
     for options in (run, watch):
         options.add_argument("--header-row", type=int, default=DEFAULT_LAYOUT.header_row, help="counted from 0")
         options.add_argument("--label-format", help="Spark datetime pattern of the month headers, if not ISO")
     for options in (run, report):
         options.add_argument("--groups", nargs="+", help="the report's columns; all reporting groups by default")
         options.add_argument("--phrase", default=RESOLUTION_PHRASE, help="what the reported indicators' names hold")
+    for options in (run, report, query):
         options.add_argument("--csv", help="write the result to this new folder instead of printing it")
     return parser

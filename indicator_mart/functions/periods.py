@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 # yyyy-MM, yyyy-MM-dd or yyyy-MM-dd HH:mm:ss. A bare cast would also read a year total as January.
 _DATED_LABEL = r"\A(?!0000)\d{4}-\d\d(?:-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?)?\z"
 
+# The months in Portuguese, the publisher's language.
+MONTH_NAMES = "janeiro fevereiro março abril maio junho julho agosto setembro outubro novembro dezembro".split()
+_NAMED_MONTH = r"\A(\p{L}+)[/ -](\d\d|[1-9]\d{3})\z"
+
 
 def parse_period(label: Column, label_format: str | None = None) -> Column:
     """The date that a column label names, day kept, or null if it names none.
@@ -17,6 +21,16 @@ def parse_period(label: Column, label_format: str | None = None) -> Column:
     return F.when(label.rlike(_DATED_LABEL), label.try_cast("date"))
 
 
+def parse_month_name(label: Column) -> Column:
+    """The first day of the month in a label such as ``jan/15`` or ``Março-2015``; null for any other label.
+
+    A year of two digits lies in this century.
+    """
+    name, year = (F.regexp_extract(F.lower(label), _NAMED_MONTH, group) for group in (1, 2))
+    position = F.array_position(F.lit([*MONTH_NAMES, *[month[:3] for month in MONTH_NAMES]]), name)
+    return F.when(position > 0, F.make_date(F.lpad(year, 4, "20").cast("int"), (position - 1) % 12 + 1, F.lit(1)))
+
+
 def month_number(day: Column) -> Column:
     """Count calendar months on one scale, so that neighbouring months differ by one."""
     return F.year(day) * 12 + F.month(day) - 1

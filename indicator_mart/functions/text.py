@@ -7,10 +7,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The characters that Unicode counts as white space.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def strip_space(text: Column) -> Column:
     """Remove outer Unicode white space; ``trim`` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def phrase_pattern(phrase: str) -> str:

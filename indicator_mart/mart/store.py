@@ -100,8 +100,8 @@ class Mart:
         return self
 
     def path(self, table: str) -> str:
-        """The folder of a table."""
-        return f"{self.location}/{table}"
+        """The folder of a table, named so that ``location`` can serve as the data folder of a query."""
+        return f"{self.location}/{table}.parquet"
 
     def name(self, table: str) -> str:
         """The catalog name of a table or view."""

@@ -22,6 +22,12 @@ MAX_BLOCKS = 16_384
 _DRAWS_PER_BLOCK = 128
 _MAX_DRAWS = 8 * MAX_BLOCKS
 
+# By default JSON keeps only milliseconds, and a fence would no longer equal its row.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
     """Add ``previous_<column>``: the ``lag`` of ``column`` per ``keys`` in ascending ``order``.
@@ -108,7 +114,7 @@ def _draw_fences(rows: DataFrame, sort_key: Sequence[str], total: int) -> list[s
         .sample(draws / total, seed=0)
         .orderBy(*sort_key)
         .limit(2 * draws)
-        .select(F.to_json(F.struct(*sort_key)))
+        .select(F.to_json(F.struct(*sort_key), _EXACT_TIMES))
         .collect()
     )
     return list(dict.fromkeys(drawn[len(drawn) * block // blocks][0] for block in range(1, blocks)))
@@ -127,4 +133,4 @@ def _with_block(rows: DataFrame, sort_key: Sequence[str], fences: list[str]) ->
 
 def _as_array(fences: list[str], shape: DataFrame) -> Column:
     """Fences as one constant array of structs with the columns of ``shape``."""
-    return F.from_json(F.lit(f"[{','.join(fences)}]"), ArrayType(shape.schema))
+    return F.from_json(F.lit(f"[{','.join(fences)}]"), ArrayType(shape.schema), _EXACT_TIMES)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.numbers import is_number, parse_comma_value, parse_value
-from indicator_mart.functions.periods import parse_period
+from indicator_mart.functions.periods import parse_month_name, parse_period
 from indicator_mart.functions.rows import computed_once
 from indicator_mart.model import BATCH
 from indicator_mart.workspace import materialize
@@ -69,3 +69,20 @@ def comma_repairs(dated_rows: DataFrame) -> DataFrame:
     )
     batches = repairs.groupBy(*BATCH).agg(F.every(F.col("repaired_value").isNotNull()).alias("batch_repaired"))
     return repairs.join(materialize(batches), BATCH)
+
+
+def label_repairs(long_rows: DataFrame) -> DataFrame:
+    """Per batch, the labels that name a month in words, whose values a load drops without rejecting anything.
+
+    ``is_covered`` tells whether the batch has values under a dated label of that month too, in
+    which case reading the label would load the month twice.
+    """
+    label, is_dated = F.col("period_label"), F.col("period").isNotNull()
+    counts = long_rows.dropna(subset="raw_value").groupBy(*BATCH, label).agg(F.count("*").alias("value_count"))
+    labels = materialize(with_period(counts).withColumn("repaired_period", parse_month_name(label)))
+    covered = labels.where(is_dated).select(*BATCH, F.trunc("period", "month").alias("repaired_period")).distinct()
+    return (
+        labels.dropna(subset="repaired_period")
+        .join(covered.withColumn("is_covered", F.lit(True)), covered.columns, "left")
+        .select(*BATCH, label, "repaired_period", "value_count", F.col("is_covered").isNotNull().alias("is_covered"))
+    )

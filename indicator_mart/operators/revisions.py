@@ -9,7 +9,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from indicator_mart.functions.numbers import percent_change
 from indicator_mart.model import BATCH, FACTS, MART_COLUMNS, OBSERVATION, STORED_OBSERVATION
+from indicator_mart.operators.ordering import with_previous
+from indicator_mart.workspace import materialize
 
 # More than any two values can differ by.
 _VALUE_SPAN = Decimal(2 * 10**17)
@@ -22,9 +25,15 @@ def winning_value() -> Column:
     return F.max_by("value", moment * F.lit(_VALUE_SPAN) + F.col("value"))
 
 
-def latest_deliveries(valid: DataFrame) -> DataFrame:
-    """The winning ``received_at`` and ``value`` of each observation."""
-    return valid.groupBy(*OBSERVATION).agg(F.max("received_at").alias("received_at"), winning_value().alias("value"))
+def revised_values(valid: DataFrame) -> DataFrame:
+    """Each delivery that changed an observation's value, with the ``previous_value`` and the percent ``change``."""
+    deliveries = materialize(valid.groupBy(*OBSERVATION, "received_at").agg(F.max("value").alias("value")))
+    value, previous = F.col("value"), F.col("previous_value")
+    return (
+        with_previous(deliveries, OBSERVATION, ["received_at"], "value")
+        .where(value != previous)
+        .select(*OBSERVATION, "received_at", previous, value, percent_change(value, previous).alias("change"))
+    )
 
 
 def repeated_observations(facts: DataFrame) -> DataFrame:

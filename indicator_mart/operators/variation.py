@@ -39,6 +39,17 @@ def matching_facts(facts: DataFrame, periods: DataFrame, phrase: str = RESOLUTIO
     )
 
 
+def indicator_coverage(facts: DataFrame, phrase: str = RESOLUTION_PHRASE) -> DataFrame:
+    """For each indicator name, whether it holds ``phrase`` and how many facts, groups and services use it."""
+    series = facts.groupBy("indicator", "group_id", "service_id").count()
+    return series.groupBy("indicator").agg(
+        contains_phrase(F.col("indicator"), phrase).alias("is_match"),
+        F.sum("count").alias("fact_count"),
+        F.count_distinct("group_id").alias("group_count"),
+        F.count_distinct("service_id").alias("service_count"),
+    )
+
+
 def with_previous_value(facts: DataFrame, series: Sequence[str] = PER_GROUP) -> DataFrame:
     """Add the ``previous_value`` in each series, bridging gaps, and the ``sequence`` of the facts."""
     return with_previous(facts, series, [name for name in FACT_ORDER if name not in series], "value")

@@ -1,5 +1,6 @@
 """What the queries in ``quality`` return, in DuckDB SQL."""
 
+from indicator_mart.functions.periods import MONTH_NAMES
 from indicator_mart.plans.common_sql import LONG_ROWS, NAMED_FACTS, value_of
 
 CHECK_ROWS = f"""
@@ -33,6 +34,23 @@ SELECT service, source_year, group_name, indicator, period, raw_value,
     bool_and(repaired_value IS NOT NULL) OVER (PARTITION BY service, source_year) AS batch_repaired
 FROM dated WHERE NOT is_number"""
 
+REPAIR_MONTH_LABELS = f"""
+WITH {LONG_ROWS},
+named_months AS (
+    SELECT service, source_year, period_label, count(*) AS value_count,
+        regexp_extract(lower(period_label), '^(.+)[/ -]([0-9][0-9]|[1-9][0-9]{{3}})$', ['name', 'year']) AS written,
+        list_position([written['name'] IN (name, name[:3]) FOR name IN {MONTH_NAMES}], true) AS month,
+        try_cast(written['year'] AS INT) AS year,
+        make_date(if(year < 100, year + 2000, year), month, 1) AS repaired_period
+    FROM long_rows WHERE raw_value IS NOT NULL GROUP BY service, source_year, period_label
+)
+SELECT service, source_year, period_label, repaired_period, value_count,
+    EXISTS (
+        FROM dated d
+        WHERE (d.service, d.source_year, date_trunc('month', d.period)) = (n.service, n.source_year, repaired_period)
+    ) AS is_covered
+FROM named_months n WHERE repaired_period IS NOT NULL"""
+
 CHECK_UNIQUE = """
 WITH all_groups AS (FROM dim_group UNION ALL FROM staged_groups),
 key_values(table_name, column_name, key_value) AS (
@@ -66,6 +84,13 @@ SELECT service_id, group_id, period_id, indicator, count(*) AS fact_count, count
     arg_min(value, fact_id) AS first_value, arg_max(value, fact_id) AS last_value
 FROM fact_indicator GROUP BY ALL HAVING fact_count > 1"""
 
+VALUE_REVISIONS = f"""
+WITH {LONG_ROWS},
+deliveries AS (SELECT service, group_name, indicator, period, received_at, max(value) AS value FROM valid GROUP BY ALL)
+SELECT *, lag(value) OVER (PARTITION BY service, group_name, indicator, period ORDER BY received_at) AS previous_value,
+    100 * (value - previous_value)::DOUBLE / nullif(previous_value, 0)::DOUBLE AS change
+FROM deliveries QUALIFY value <> previous_value"""
+
 RECONCILE_SOURCE_TO_MART = f"""
 WITH {LONG_ROWS}, {NAMED_FACTS},
 delivered AS (

@@ -1,13 +1,15 @@
 """Queries for the variation report of the five-day resolution rate, its steps and its other forms."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicator_mart.functions.text import contains_phrase
+from indicator_mart.analytics.names import merge_variants
 from indicator_mart.mart.catalog import publish_report, read_report
 from indicator_mart.mart.loads import append_staged
 from indicator_mart.mart.stored_report import StoredReport
-from indicator_mart.model import FACTS, GROUPS, NATIONAL_GROUPS, RESOLUTION_PHRASE
+from indicator_mart.model import FACTS, GROUPS, NATIONAL_GROUPS
 from indicator_mart.operators import variation
 from indicator_mart.plans.common import copy_of_mart
 from indicator_mart.sources.tables import read_star, read_table
@@ -24,6 +26,12 @@ def variation_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return variation.wide_report(variation.report_cells(read_star(spark, data_dir), variation.PER_GROUP_AND_SERVICE))
 
 
+def variation_merged_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the report with names that differ only in case, spacing or accents taken as one group."""
+    star = read_star(spark, data_dir)
+    return variation.wide_report(variation.report_cells(replace(star, facts=merge_variants(star.groups, star.facts))))
+
+
 def variation_report_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the report with a column for every group that reports the rate."""
     return variation.discovered_report(variation.report_cells(read_star(spark, data_dir)))
@@ -36,13 +44,7 @@ def variation_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which indicator names the report takes in, and how much data stands behind each name."""
-    series = read_table(spark, data_dir, FACTS).groupBy("indicator", "group_id", "service_id").count()
-    return series.groupBy("indicator").agg(
-        contains_phrase(F.col("indicator"), RESOLUTION_PHRASE).alias("is_match"),
-        F.sum("count").alias("fact_count"),
-        F.count_distinct("group_id").alias("group_count"),
-        F.count_distinct("service_id").alias("service_count"),
-    )
+    return variation.indicator_coverage(read_table(spark, data_dir, FACTS))
 
 
 def percent_change(spark: SparkSession, data_dir: str) -> DataFrame:

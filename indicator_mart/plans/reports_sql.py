@@ -1,11 +1,20 @@
 """What the queries in ``reports`` return, in DuckDB SQL."""
 
 from indicator_mart.plans.common_sql import APPENDED, IS_MATCH, REPORT_OF_CHANGES, changes, figure
+from indicator_mart.plans.groups_sql import GROUP_NAME_VARIANTS
 
 VARIATION_REPORT = f"WITH {changes()} {REPORT_OF_CHANGES}"
 
 VARIATION_BY_SERVICE = f"WITH {changes(series='group_id, service_id')} {REPORT_OF_CHANGES}"
 
+VARIATION_MERGED_GROUPS = f"""
+WITH variants AS ({GROUP_NAME_VARIANTS}),
+merged AS (
+    SELECT * REPLACE (coalesce(keep_id, group_id) AS group_id)
+    FROM fact_indicator LEFT JOIN (SELECT group_id, keep_id FROM variants) USING (group_id)
+),
+{changes("merged")} {REPORT_OF_CHANGES}"""
+
 PUBLISH_VIEW = f"WITH {APPENDED}, {changes('appended')} {REPORT_OF_CHANGES}"
 
 VARIATION_CELLS = f"""

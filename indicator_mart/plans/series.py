@@ -31,6 +31,11 @@ def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.outliers(monthly_panel(spark, data_dir))
 
 
+def frozen_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the rates that stand still for three months or more, which suggests a figure copied forward."""
+    return series.frozen_runs(monthly_rates(spark, data_dir))
+
+
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each indicator usually rises and falls through the year."""
     return series.seasonal_indexes(monthly_panel(spark, data_dir))

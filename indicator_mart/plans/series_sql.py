@@ -59,6 +59,19 @@ SELECT {_SERIES}, month_start, value, middle::DOUBLE AS median_value, usual::DOU
     (value - middle)::DOUBLE / usual::DOUBLE AS score
 FROM measured WHERE usual > 0 AND abs(value - middle) > 6 * usual"""
 
+FROZEN_RATES = f"""
+WITH {PANEL},
+marked AS (
+    SELECT *, lag((month_start + INTERVAL 1 MONTH, value)) OVER series IS DISTINCT FROM (month_start, value) AS starts
+    FROM rates WINDOW series AS (PARTITION BY service_id, group_id ORDER BY month_start)
+),
+numbered AS (
+    SELECT *, sum(starts::INT) OVER (PARTITION BY service_id, group_id ORDER BY month_start) AS run FROM marked
+)
+SELECT service_id, group_id, value, min(month_start) AS first_month, max(month_start) AS last_month,
+    count(*)::INT AS months
+FROM numbered GROUP BY service_id, group_id, value, run HAVING count(*) >= 3"""
+
 SEASONAL_PROFILE = f"""
 WITH {PANEL},
 ratios AS (

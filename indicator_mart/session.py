@@ -15,17 +15,22 @@ _STARTUP_SETTINGS = {
     # One load compiles more classes than the default 100, so each trigger would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs a later step its partitioning.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Workbooks and snapshots weigh kilobytes; the default would give a task only 32 of them.
-    "spark.sql.files.openCostInBytes": "256k",
-    # Stream state has one entry per observation, far more than fits on the heap.
+# Workbooks and snapshots weigh kilobytes; the default would give a task only 32 of them.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+# Stream state has one entry per observation, far more than fits on the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key even where that costs a later step its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SMALL_FILES,
+    **STATE_ON_DISK,
 }
 
 

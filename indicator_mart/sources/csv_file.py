@@ -1,6 +1,5 @@
 """Naming and writing the files of CSV snapshots. This runs inside tasks."""
 
-import codecs
 import hashlib
 import re
 from collections.abc import Iterable, Iterator, Sequence
@@ -10,7 +9,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.csv import CSVWriter
+from pyarrow.csv import CSVWriter, WriteOptions
 
 from indicator_mart.sources.transfer import Folder
 
@@ -52,7 +51,7 @@ def _runs(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator
 
 def _write(folder: Folder, name: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
     with folder.writing(name) as stream:
-        stream.write(codecs.BOM_UTF8)
-        with CSVWriter(stream, schema) as writer:
+        stream.write((",".join(schema.names) + "\n").encode("utf-8-sig"))
+        with CSVWriter(stream, schema, write_options=WriteOptions(include_header=False)) as writer:
             for batch in batches:
                 writer.write(batch)

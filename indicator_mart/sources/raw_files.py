@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicator_mart.session import shuffle_partitions
+from indicator_mart.session import SMALL_FILES, session_with, shuffle_partitions
 from indicator_mart.sources.transfer import Folder
 from indicator_mart.workspace import absolute_uri, make_folder, run_for_effect
 
@@ -96,7 +96,10 @@ def read_workbook_files(spark: SparkSession, raw_dir: str) -> DataFrame:
 def stream_workbook_files(spark: SparkSession, raw_dir: str, files_per_trigger: int) -> DataFrame:
     """Watch a folder for workbooks, as a stream of (file_name, content) without the ``skipped_workbooks``."""
     options = {"pathGlobFilter": f"*{WORKBOOK_SUFFIX}", "maxFilesPerTrigger": files_per_trigger, "maxFileAge": "36500d"}
-    return _by_name(spark.readStream.load(raw_dir, "binaryFile", _BINARY_FILE, **options))
+    # Each trigger looks up its files anew, by default with a task for every one of them.
+    lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
+    reader = session_with(spark, SMALL_FILES | lookups).readStream
+    return _by_name(reader.load(raw_dir, "binaryFile", _BINARY_FILE, **options))
 
 
 def skipped_workbooks(spark: SparkSession, raw_dir: str) -> DataFrame:

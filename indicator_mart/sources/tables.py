@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, read with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from indicator_mart.model import FACTS, GROUPS, MART_COLUMNS, mart_schema
 from indicator_mart.operators.star import Star
@@ -21,8 +22,9 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """Read ``<data_dir>/<table>.parquet``, which may be one file or a folder, partitioned or not."""
+    schema = StructType.fromDDL(SCHEMAS[table])
+    return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet").select(*schema.names)
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:

@@ -1,4 +1,8 @@
-"""A Parquet table that a stream updates by key."""
+"""Parquet tables that a stream adds to or updates by key.
+
+Each trigger writes its rows as an ``epoch`` partition of its own. A write thus costs what changed
+and not what is stored, and a repeated trigger replaces its own rows.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,14 +12,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from indicator_mart.functions.text import sql_name
-from indicator_mart.workspace import make_folder
+from indicator_mart.workspace import child_names, make_folder
+
+EPOCHS_PER_GENERATION = 32
+
+
+@dataclass(frozen=True)
+class EpochLog:
+    """A table that only grows."""
+
+    spark: SparkSession
+    folder: str
+    schema: str
+
+    def write(self, rows: DataFrame, epoch: int) -> None:
+        """Store one trigger's rows."""
+        writer = rows.withColumn("epoch", F.lit(epoch)).write.partitionBy("epoch")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, "overwrite")
+
+    def read(self) -> DataFrame:
+        """Every row that was written, with its ``epoch``."""
+        make_folder(self.spark, self.folder)
+        return self.spark.read.schema(f"{self.schema}, epoch bigint").parquet(self.folder)
+
+    def is_empty(self) -> bool:
+        """Whether no trigger has finished writing rows yet."""
+        return not any(name.startswith("epoch=") for name in child_names(self.spark, self.folder))
 
 
 @dataclass(frozen=True)
 class Changelog:
-    """Each trigger writes the rows it changed as its own ``epoch`` partition, and a key's last row counts.
+    """A table in which a key's last row counts.
 
-    A write thus costs what changed and not what is stored, and a repeated trigger replaces its own rows.
+    Every ``EPOCHS_PER_GENERATION`` triggers, the table as it stands opens a new *generation*, a
+    numbered subfolder. Reading takes only the latest, so it gets no slower as a stream ages.
+    All but the last two generations may be left to the storage's expiry rules.
     """
 
     spark: SparkSession
@@ -24,22 +55,34 @@ class Changelog:
     keys: Sequence[str]
 
     def write(self, rows: DataFrame, epoch: int) -> None:
-        """Store one trigger's rows, at most one per key."""
-        writer = rows.withColumn("epoch", F.lit(epoch)).write.partitionBy("epoch")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, "overwrite")
+        """Store the rows that a trigger changed, at most one per key. Every trigger must call this."""
+        generation, position = divmod(epoch, EPOCHS_PER_GENERATION)
+        if generation and not position:
+            rows = self._last_rows(self.history_before(epoch).unionByName(rows.withColumn("epoch", F.lit(epoch))))
+        self._generation(generation).write(rows, epoch)
 
     def follow(self, aggregates: DataFrame, progress_dir: str) -> DataStreamWriter:
         """A job that stores each update of a streaming aggregation by the table's keys."""
         updates = aggregates.writeStream.outputMode("update")
         return updates.foreachBatch(self.write).option("checkpointLocation", progress_dir)
 
-    def history(self) -> DataFrame:
-        """Every row that was ever written, with its ``epoch``."""
-        make_folder(self.spark, self.folder)
-        return self.spark.read.schema(f"{self.schema}, epoch bigint").parquet(self.folder)
+    def history_before(self, epoch: int) -> DataFrame:
+        """The rows that made up the table before a trigger, superseded ones included, each with its ``epoch``."""
+        return self._generation(max(epoch - 1, 0) // EPOCHS_PER_GENERATION).read().where(F.col("epoch") < epoch)
+
+    def written_by(self, epoch: int) -> DataFrame:
+        """The rows that a trigger stored: those it changed, or all if it opened a generation."""
+        return self._generation(epoch // EPOCHS_PER_GENERATION).read().where(F.col("epoch") == epoch).drop("epoch")
+
+    def current(self) -> DataFrame:
+        """The table as it stands."""
+        numbers = sorted(int(name) for name in child_names(self.spark, self.folder) if name.isdigit())
+        written = (log for log in map(self._generation, reversed(numbers)) if not log.is_empty())
+        return self._last_rows(next(written, self._generation(0)).read())
+
+    def _generation(self, number: int) -> EpochLog:
+        return EpochLog(self.spark, f"{self.folder}/{number}", self.schema)
 
-    def current(self, history: DataFrame | None = None) -> DataFrame:
-        """The table as it stands, or as a filtered part of its ``history`` leaves it."""
-        history = self.history() if history is None else history
+    def _last_rows(self, history: DataFrame) -> DataFrame:
         values = [name for name in history.columns if name not in (*self.keys, "epoch")]
         return history.groupBy(*self.keys).agg(*[F.max_by(sql_name(name), "epoch").alias(name) for name in values])

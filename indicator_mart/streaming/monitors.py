@@ -3,8 +3,10 @@
 Deliveries can be years late and must still count, so no job here sets a watermark.
 """
 
+from collections.abc import Iterator
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,12 +15,13 @@ from indicator_mart.functions.numbers import percent_change
 from indicator_mart.functions.text import contains_phrase
 from indicator_mart.model import OBSERVATION, RESOLUTION_PHRASE
 from indicator_mart.operators.checks import inspect_rows, valid_rows
-from indicator_mart.operators.revisions import latest_deliveries, winning_value
+from indicator_mart.operators.revisions import winning_value
 from indicator_mart.streaming.changelog import Changelog
 from indicator_mart.streaming.triggers import on_each_trigger
 
 _OBSERVATION_SCHEMA = "service string, group_name string, indicator string, period date"
 _SERIES = ["service", "group_name", "indicator"]
+_LOOKED_BACK_ON = ("period", "value", "delivered")
 _ROW_CLASSES = ("blank", "undated", "invalid", "valid")
 
 
@@ -35,7 +38,7 @@ class CurrentValues:
         valid = valid_rows(inspect_rows(long_rows)).select(*OBSERVATION, "received_at", "value")
         # Each delivery time is sent once more without a value, to be counted. That row never wins,
         # and no observation has to keep a set of all its times.
-        deliveries = valid.drop("value").dropDuplicates()
+        deliveries = _thin_copies(valid.drop("value")).dropDuplicates()
         current = (
             valid.unionByName(deliveries, allowMissingColumns=True)
             .groupBy(*OBSERVATION)
@@ -58,10 +61,10 @@ class DropAlerts:
     def __init__(
         self, spark: SparkSession, folder: str, share: Decimal = Decimal("0.8"), phrase: str = RESOLUTION_PHRASE
     ):
-        delivery = "received_at timestamp_ntz, value decimal(20,3)"
-        alert = "previous_period date, previous_value decimal(20,3), value decimal(20,3), change double"
-        self._deliveries = Changelog(spark, f"{folder}/deliveries", f"{_OBSERVATION_SCHEMA}, {delivery}", OBSERVATION)
-        self._alerts = Changelog(spark, f"{folder}/alerts", f"{_OBSERVATION_SCHEMA}, {alert}", OBSERVATION)
+        step = f"{_OBSERVATION_SCHEMA}, previous_period date, previous_value decimal(20,3), value decimal(20,3)"
+        state = "received_at timestamp_ntz, is_fall boolean, was_fall boolean"
+        self._steps = Changelog(spark, f"{folder}/steps", f"{step}, {state}", OBSERVATION)
+        self._alerts = Changelog(spark, f"{folder}/alerts", f"{step}, change double, is_fall boolean", OBSERVATION)
         self._progress_dir, self._share, self._phrase = f"{folder}/progress", share, phrase
 
     def follow(self, long_rows: DataFrame) -> DataStreamWriter:
@@ -70,34 +73,33 @@ class DropAlerts:
         return on_each_trigger(valid.select(*OBSERVATION, "received_at", "value"), self._update, self._progress_dir)
 
     def read(self) -> DataFrame:
-        """The alerts that stand. A withdrawn one is stored as its key with no value."""
-        return self._alerts.current().where(F.col("value").isNotNull())
+        """The alerts that stand. A withdrawn one stays stored, marked as no longer a fall."""
+        return self._alerts.current().where("is_fall").drop("is_fall")
 
     def _update(self, rows: DataFrame, epoch: int) -> None:
-        self._deliveries.write(latest_deliveries(rows), epoch)
-        touched = rows.select(*_SERIES).distinct()
-        due = self._falls(latest_deliveries(self._deliveries.history().join(touched, _SERIES, "left_semi")))
-        earlier = self._alerts.history().where(F.col("epoch") < epoch).join(touched, _SERIES, "left_semi")
-        standing = self._alerts.current(earlier).where(F.col("value").isNotNull())
+        self._steps.write(self._affected_steps(rows, epoch), epoch)
+        alerts = self._steps.written_by(epoch).where("is_fall OR was_fall").drop("received_at", "was_fall")
+        self._alerts.write(alerts.withColumn("change", percent_change(F.col("value"), F.col("previous_value"))), epoch)
 
-        def packed(alerts: DataFrame, name: str) -> DataFrame:
-            return alerts.select(*OBSERVATION, F.struct(*alerts.drop(*OBSERVATION).columns).alias(name))
-
-        both = packed(due, "due").join(packed(standing, "standing"), OBSERVATION, "full")
-        changed = both.where(~F.col("due").eqNullSafe(F.col("standing")))
-        self._alerts.write(changed.select(*OBSERVATION, "due.*"), epoch)
-
-    def _falls(self, values: DataFrame) -> DataFrame:
+    def _affected_steps(self, rows: DataFrame, epoch: int) -> DataFrame:
+        """The observations that ``rows`` deliver and those just after them, each set against the one before it."""
+        known = self._steps.history_before(epoch).join(rows.select(*_SERIES).distinct(), _SERIES, "left_semi")
         in_series = Window.partitionBy(*_SERIES).orderBy("period")
-        value, previous = F.col("value"), F.col("previous_value")
-        steps = values.select(
-            *OBSERVATION,
-            F.lag("period").over(in_series).alias("previous_period"),
-            F.lag("value").over(in_series).alias("previous_value"),
-            value,
+        previous = F.col("previous_value")
+        return (
+            known.unionByName(rows, allowMissingColumns=True)
+            .groupBy(*OBSERVATION)
+            .agg(
+                F.max("received_at").alias("received_at"),
+                winning_value().alias("value"),
+                F.max_by("is_fall", "epoch").alias("was_fall"),
+                F.some(F.col("epoch").isNull()).alias("delivered"),
+            )
+            .select("*", *[F.lag(name).over(in_series).alias(f"previous_{name}") for name in _LOOKED_BACK_ON])
+            .where("delivered OR previous_delivered")
+            .withColumn("is_fall", previous.isNotNull() & (previous > 0) & (F.col("value") <= previous * self._share))
+            .drop("delivered", "previous_delivered")
         )
-        falls = steps.where((previous > 0) & (value <= previous * F.lit(self._share)))
-        return falls.withColumn("change", percent_change(value, previous))
 
 
 class ArrivalCounts:
@@ -133,3 +135,14 @@ class ArrivalCounts:
     def read(self) -> DataFrame:
         """The counts as the last trigger left them."""
         return self._table.current()
+
+
+def _thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies within each Arrow batch. On a stream, ``dropDuplicates`` would shuffle them all to one task."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from indicator_mart.streaming.triggers import drain
-from indicator_mart.workspace import exists, make_folder, move_folder, new_folder
+from indicator_mart.workspace import child_names, make_folder, move_folder, new_folder
 
 WAVES = 3
 _BYTES_PER_TRIGGER = 256 * 2**30
@@ -30,7 +30,7 @@ def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], waves:
     make_folder(spark, inbox)
     reader = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", _BYTES_PER_TRIGGER)
     writer = job(reader.parquet(inbox, recursiveFileLookup=True))
-    for wave in range(waves):
-        if exists(spark, f"{waiting}/wave={wave}"):
-            move_folder(spark, f"{waiting}/wave={wave}", f"{inbox}/{wave}")
+    for name in sorted(child_names(spark, waiting)):
+        if name.startswith("wave="):
+            move_folder(spark, f"{waiting}/{name}", f"{inbox}/{name.removeprefix('wave=')}")
             drain(writer)

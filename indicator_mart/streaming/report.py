@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from indicator_mart.functions.text import sql_name
 from indicator_mart.model import FIGURE_TYPE, NATIONAL_GROUPS, RESOLUTION_PHRASE
 from indicator_mart.operators import variation
-from indicator_mart.streaming.changelog import Changelog
+from indicator_mart.streaming.changelog import Changelog, EpochLog
 from indicator_mart.streaming.triggers import on_each_trigger
 from indicator_mart.workspace import materialize
 
@@ -39,7 +39,7 @@ class LiveReport:
         spark = groups.sparkSession
         figures = ["mean_change", *variation.report_columns(columns).values()]
         report_schema = ", ".join(["period date", *[f"{sql_name(name)} {FIGURE_TYPE}" for name in figures]])
-        self._facts = Changelog(spark, f"{folder}/facts", _FACTS, ["fact_id"])
+        self._facts = EpochLog(spark, f"{folder}/facts", _FACTS)
         self._cells = Changelog(spark, f"{folder}/cells", _CELLS, variation.CELL)
         self._report = Changelog(spark, f"{folder}/report", report_schema, ["period"])
         self._groups, self._periods, self._columns, self._phrase = groups, periods, columns, phrase
@@ -59,7 +59,7 @@ class LiveReport:
         touched = materialize(facts.select(*variation.CELL).distinct())
         # Parquet skips the files of earlier triggers by this filter, unless facts come late.
         recent = F.col("period") >= F.lit(touched.agg(F.min("period")).first()[0])
-        in_touched = materialize(self._facts.history().where(recent).join(touched, variation.CELL, "left_semi"))
+        in_touched = materialize(self._facts.read().where(recent).join(touched, variation.CELL, "left_semi"))
         self._cells.write(variation.summarize_cells(variation.with_previous_value(in_touched, variation.CELL)), epoch)
         cells = variation.name_groups(variation.link_cells(self._cells.current()), self._groups)
         self._report.write(variation.wide_report(cells, self._columns), epoch)

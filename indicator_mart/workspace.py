@@ -76,10 +76,10 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(path)
 
 
-def exists(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` is there."""
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that holds only a few, or none if there is no such folder."""
     filesystem, path = _hadoop_path(spark, folder)
-    return filesystem.exists(path)
+    return [entry.getPath().getName() for entry in filesystem.listStatus(path)] if filesystem.exists(path) else []
 
 
 def move_folder(spark: SparkSession, folder: str, target: str) -> None:

@@ -41,6 +41,7 @@ NO_NUMBERS = ["-", "85,5", " -1.234,5 ", "12.34,5", "Infinity", "0x1F", "１２"
 NO_NUMBERS += ["12d", "1\n", "\t1", "1e17", f"{LARGEST}5"]
 LABELS = ["2018-03-15", "2020-02-29 23:59:59"]
 LABELS += ["2018", "2018-13", "2018-02-30", "2018-01.1", "jan/18", "2018-1", " 2018-01"]
+LABELS += ["MARÇO-2018", "dez 99", "jan/18.1", "janu/18", "fev/0000"]
 
 
 def write_odd_tables(folder: Path) -> str:

@@ -1,4 +1,4 @@
-"""A local session sized for many tiny jobs."""
+"""A local session sized for many tiny jobs. As on a cluster, a task that fails is run again."""
 
 from pathlib import Path
 
@@ -12,7 +12,7 @@ _JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -Xms2g -XX:ReservedC
 
 def start_session(scratch: Path) -> SparkSession:
     spark = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": _JAVA_OPTIONS,

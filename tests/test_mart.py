@@ -6,18 +6,21 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from indicator_mart.mart import loads
 from indicator_mart.mart.store import COLUMN_COMMENTS, SERVICES_PER_SHARD, Mart
 from indicator_mart.mart.stored_report import StoredReport
 from indicator_mart.model import FACTS, MART_COLUMNS, mart_schema
 from indicator_mart.operators import variation
-from indicator_mart.operators.checks import inspect_rows
+from indicator_mart.operators.checks import inspect_rows, valid_rows
+from indicator_mart.operators.revisions import merge_values
 from indicator_mart.operators.star import named_facts
 from indicator_mart.plans.loads import create_mart
 from tests.support.cases import result_of
 from tests.support.compare import arrow_table, assert_same_rows, frame, stored, tuples
 from tests.support.marts import SMALL_RATES, fact_rows, long_rows, star_of
+from tests.support.odd_tables import LARGEST
 
 FAR_SERVICE = 5 * SERVICES_PER_SHARD
 
@@ -104,3 +107,16 @@ def test_a_refreshed_report_equals_a_fresh_one_and_spares_other_periods(spark, m
     fresh = variation.fact_changes(steps, star.groups)
     assert_same_rows(tuples(report.changes(), *fresh.columns), tuples(fresh))
     assert_same_rows(tuples(report.means()), tuples(variation.period_means(variation.summarize_cells(steps))))
+
+
+def test_the_latest_delivery_wins_however_small_and_merging_it_again_changes_nothing(spark):
+    early = long_rows(spark, [("S1", "OLVUNA", 1, str(LARGEST)), ("S1", "OLVUNA", 2, "-2"), ("S1", "OLVUNA", 2, "-1")])
+    just_after = F.expr("received_at + INTERVAL 1 MICROSECOND")
+    late = long_rows(spark, [("S1", "OLVUNA", 1, str(-LARGEST))]).withColumn("received_at", just_after)
+    valid = valid_rows(inspect_rows(early.union(late)))
+
+    merged = merge_values(named_facts(star_of(spark, [(1, "OLVUNA", 1, 5), (1, "OLVUNA", 3, 7)])), valid)
+    again = merge_values(merged, valid)
+
+    assert sorted(tuples(merged, "value", "action")) == [(-LARGEST, "updated"), (-1, "inserted"), (7, "kept")]
+    assert sorted(tuples(again, "value", "action")) == [(-LARGEST, "unchanged"), (-1, "unchanged"), (7, "kept")]

@@ -40,3 +40,11 @@ def test_rank_equals_the_window_function_even_when_a_third_of_the_rows_tie(rows,
     window = Window.partitionBy(*keys)
     expected = rows.select("*", F.rank().over(window.orderBy("value")), F.count("*").over(window))
     assert_same_rows(tuples(with_rank(rows, keys, ["value"])), tuples(expected))
+
+
+def test_times_a_microsecond_apart_keep_their_order(spark):
+    moment = F.expr("TIMESTAMP_NTZ '2016-01-01' + id * INTERVAL 1 MICROSECOND")
+    rows = spark.range(100).withColumns({"key": F.lit(0), "moment": moment})
+    assert sorted(tuples(with_previous(rows, ["key"], ["moment"], "id"), "id", "previous_id"))[1:] == [
+        (number + 1, number) for number in range(99)
+    ]

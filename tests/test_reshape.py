@@ -1,20 +1,12 @@
-"""Wide sheets, long rows and their CSV snapshots."""
-
-import csv
-
-from pyspark.sql import functions as F
+"""From wide sheets to long rows."""
 
 from indicator_mart.model import SheetLayout
 from indicator_mart.operators.reshape import LONG_ROW, as_sheet_rows, unpivot
 from indicator_mart.sources.raw_files import read_workbook_files
-from indicator_mart.sources.snapshots import read_csv, write_snapshots
 from indicator_mart.sources.workbooks import data_rows, decode_workbooks, file_problems
-from tests.support.compare import assert_same_rows, frame, settings, tuples
-from tests.support.odd_tables import AWKWARD_TEXT
+from tests.support.compare import frame, tuples
 from tests.support.workbooks import SMALL_SHEET, workbook
 
-NOTES = "source string, note string"
-
 
 def test_an_ordinary_wide_dataframe_unpivots_whatever_its_column_types(spark):
     wide = frame(spark, "a string, b string, c string, d double, e string, f int", [("S", "G", "I", 1.5, "NA", 0)])
@@ -40,36 +32,3 @@ def test_every_unusable_file_of_a_folder_is_reported(spark, tmp_path):
         "zero.ods": "not a reada",
         "bare.ods": "row 9 lacks",
     }
-
-
-def snapshot_lines(folder):
-    lines = []
-    for path in folder.glob("*.csv"):
-        assert path.read_bytes().startswith(b"\xef\xbb\xbfsource,note\n")
-        with path.open(encoding="utf-8-sig", newline="") as file:
-            lines.append(list(csv.reader(file))[1:])
-    return lines
-
-
-def test_a_rerun_replaces_only_its_own_snapshots_and_other_programs_can_read_them(spark, tmp_path):
-    def write(rows, empty):
-        write_snapshots(frame(spark, NOTES, rows), str(tmp_path), ["source"], frame(spark, "source string", empty))
-
-    write([("kept", "1"), ("redone", "old"), ("emptied", "old")], [])
-    write([("redone", note) for note in AWKWARD_TEXT], [("emptied",)])
-
-    assert snapshot_lines(tmp_path / "snapshot=kept") == [[["kept", "1"]]]
-    assert snapshot_lines(tmp_path / "snapshot=emptied") == [[]]
-    (redone,) = snapshot_lines(tmp_path / "snapshot=redone")
-    assert sorted(redone) == [["redone", note] for note in sorted(AWKWARD_TEXT)]
-    expected = [("kept", "1"), *[("redone", note or None) for note in AWKWARD_TEXT]]
-    assert_same_rows(tuples(read_csv(spark, str(tmp_path), NOTES)), expected)
-
-
-def test_a_large_snapshot_is_written_by_several_tasks(spark, tmp_path):
-    rows = spark.range(0, 4000, numPartitions=4).select(F.lit("hot").alias("source"), F.col("id").alias("note"))
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
-        write_snapshots(rows, str(tmp_path), ["source"], rows.limit(0))
-    parts = snapshot_lines(tmp_path / "snapshot=hot")
-    assert len(parts) > 1
-    assert sum(map(len, parts)) == 4000

@@ -65,7 +65,9 @@ def test_dimensions_too_large_to_broadcast_are_joined_with_hot_keys_split(spark,
 def test_only_the_shards_of_a_batch_are_read(spark, tmp_path):
     rates = [(shard * SERVICES_PER_SHARD, "OLVUNA", 1, 80) for shard in range(3)]
     mart = Mart(spark, str(tmp_path)).create().fill(star_of(spark, rates))
-    for path in tmp_path.glob("fact_indicator/shard=[12]/*.parquet"):
+    others = list(tmp_path.glob("fact_indicator.parquet/shard=[12]/*.parquet"))
+    assert len(others) == 2
+    for path in others:
         # Garbled on purpose: the query fails if it opens this file.
         path.write_bytes(bytes(path.stat().st_size))
     wanted = shards_of(frame(spark, "service_id bigint", [(7,)]))

@@ -2,9 +2,12 @@
 
 from datetime import datetime
 
+import pytest
+
 from indicator_mart.mart.store import Mart
 from indicator_mart.model import FACTS, mart_schema
 from indicator_mart.sources.tables import SCHEMAS
+from indicator_mart.streaming import changelog
 from indicator_mart.streaming.loads import load_row_stream
 from indicator_mart.streaming.monitors import CurrentValues, DropAlerts
 from indicator_mart.streaming.report import LiveReport
@@ -13,6 +16,11 @@ from tests.support.compare import frame, tuples
 from tests.support.marts import GROUP_IDS, SMALL_RATES, SMALL_REPORT, fact_rows, long_rows, star_of
 
 
+@pytest.fixture(autouse=True)
+def short_generations(monkeypatch):
+    monkeypatch.setattr(changelog, "EPOCHS_PER_GENERATION", 2)
+
+
 class Feed:
     """Delivers rows to a job that keeps its progress in ``folder``."""
 
@@ -68,6 +76,8 @@ def test_late_and_revised_rows_add_correct_and_withdraw_alerts(spark, tmp_path):
     feed.forget_last_commit()
     feed.deliver(long_rows(spark, []))
     assert standing() == [("KEPT", 100, 70), ("LATE", 50, 40), ("REVISED", 100, 80)]
+    feed.deliver(long_rows(spark, [("S", "KEPT", 1, "70")], day=3))
+    assert standing() == [("LATE", 50, 40), ("REVISED", 100, 80)]
 
 
 def test_late_facts_restate_the_live_report(spark, tmp_path):
@@ -79,3 +89,14 @@ def test_late_facts_restate_the_live_report(spark, tmp_path):
     feed.forget_last_commit()
     feed.deliver(frame(spark, mart_schema(FACTS), fact_rows(SMALL_RATES[::2], first_id=100)))
     assert tuples(report.read()) == SMALL_REPORT
+
+
+def test_a_changelog_reads_only_its_latest_generation(spark, tmp_path):
+    table = changelog.Changelog(spark, str(tmp_path), "key string, number int", ["key"])
+    updates = [[("a", 0), ("b", 0)], [("a", 1)], [], [("c", 3)], [("b", 4)]]
+    for epoch in [*range(len(updates)), 4]:
+        table.write(frame(spark, table.schema, updates[epoch]), epoch)
+    (tmp_path / "3").mkdir()
+
+    assert sorted(tuples(table.current())) == [("a", 1), ("b", 4), ("c", 3)]
+    assert all(f"{tmp_path}/2/" in path for path in table.current().inputFiles())
