@@ -20,7 +20,7 @@ from indicator_mart.session import run_together, session_with
 from indicator_mart.workspace import absolute_path, make_folder
 
 SERVICES_PER_SHARD = 131_072
-_SLICES_PER_SHARD = 31
+_SLICES_PER_SHARD = 32
 _AGGREGATES_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 TABLE_COMMENTS = {
@@ -171,7 +171,9 @@ class Mart:
     @staticmethod
     def _by_shard(facts: DataFrame) -> DataFrame:
         # Rebalancing gathers each slice of a shard into one file, and splits a slice that is too large.
-        sliced = facts.select(*MART_COLUMNS[FACTS], shard(), (F.col("service_id") % _SLICES_PER_SHARD).alias("slice"))
+        # A year of a series stays in one slice, so later aggregations of it shrink before they shuffle.
+        series_year = F.hash("service_id", "group_id", "indicator", "source_year")
+        sliced = facts.select(*MART_COLUMNS[FACTS], shard(), F.pmod(series_year, _SLICES_PER_SHARD).alias("slice"))
         return sliced.hint("rebalance", "shard", "slice").drop("slice")
 
     def _refresh(self, table: str) -> None:
