@@ -65,15 +65,15 @@ def clipped_means(changes: DataFrame, deviations: float = 3.5) -> DataFrame:
     """
     spark, change = changes.sparkSession, F.col("change")
     changes = materialize(changes.select("period", "change"))
-    # The small allowance keeps a change that lies exactly on the limit from being lost to rounding.
-    reach = F.stddev_pop(change) * (deviations * (1 + 1e-12))
+    # Small allowances keep rounding from dropping a change that is on the limit, or equal to all others.
+    reach = F.stddev_pop(change) * (deviations * (1 + 1e-12)) + F.abs(F.avg(change)) * 1e-14
     low, high = F.greatest(F.min(change), F.avg(change) - reach), F.least(F.max(change), F.avg(change) + reach)
     outcome = [
         F.count("*").alias("kept_count"),
         F.avg(change).alias("clipped_mean"),
         low.alias("low"),
         high.alias("high"),
-        ((F.min(change) < F.max(change)) & ((low > F.min(change)) | (high < F.max(change)))).alias("drops"),
+        ((low > F.min(change)) | (high < F.max(change))).alias("drops"),
     ]
     first_pass = changes.groupBy("period").agg(F.count("*").alias("fact_count"), F.lit(0).alias("rounds"), *outcome)
     passes = [first_pass.toArrow()]

@@ -18,6 +18,7 @@ def audit_layouts(files: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> Dat
     period_columns = F.size(F.filter(labels, lambda label: parse_period(label).isNotNull()))
     outline = materialize(
         decode_workbooks(files, layout)
+        .select("file_name", "sheet_count", F.inline_outer("rows"))
         .withColumn("labels", F.transform("cells", strip_space))
         .select(
             "file_name",

@@ -59,7 +59,8 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_co
     ``rows`` is read several times, so materialize it if it is costly; a known ``row_count`` saves a pass.
     """
     sort_key = [*keys, *order]
-    fences = _draw_fences(rows, sort_key, rows.count() if row_count is None else row_count)
+    # These blocks are hashed to tasks, so it takes several per task for the shares to even out.
+    fences = _draw_fences(rows, sort_key, rows.count() if row_count is None else row_count, blocks_per_task=4)
 
     # Rows equal to a fence form a block of their own. They all tie, so however many there are,
     # they can be salted over any number of tasks.
@@ -102,10 +103,10 @@ def _split_segments(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _draw_fences(rows: DataFrame, sort_key: Sequence[str], total: int) -> list[str]:
+def _draw_fences(rows: DataFrame, sort_key: Sequence[str], total: int, blocks_per_task: int = 1) -> list[str]:
     """Distinct sort keys of real rows, ascending, as JSON; fewer than ``MAX_BLOCKS``."""
-    tasks = max(shuffle_partitions(rows.sparkSession), total // MAX_BLOCK_ROWS)
-    blocks = min(tasks, total // MIN_BLOCK_ROWS, MAX_BLOCKS)
+    wanted = max(shuffle_partitions(rows.sparkSession) * blocks_per_task, total // MAX_BLOCK_ROWS)
+    blocks = min(wanted, total // MIN_BLOCK_ROWS, MAX_BLOCKS)
     if blocks < 2:
         return []
     draws = min(total, blocks * _DRAWS_PER_BLOCK, _MAX_DRAWS)

@@ -34,11 +34,16 @@ def describe_headers(sheet_rows: DataFrame, keys: list[str], layout: SheetLayout
     )
 
 
+def with_clean_headers(sheet_rows: DataFrame) -> DataFrame:
+    """Clean headers that are still as typed, and name every cell that lies beyond the last of them."""
+    padding = F.array_repeat(F.lit(None).cast("string"), F.size("cells") - F.size("headers"))
+    return sheet_rows.withColumn("headers", clean_headers(F.concat("headers", padding)))
+
+
 def sheet_cells(sheet_rows: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """One row per cell that is not missing, with its ``col_idx`` and cleaned ``header``."""
+    """One row per cell that is not missing, with its ``col_idx`` and ``header``."""
     return (
-        sheet_rows.withColumn("headers", _column_names())
-        .select(*_origin(sheet_rows), "headers", F.posexplode("cells").alias("col_idx", "cell"))
+        sheet_rows.select(*_origin(sheet_rows), "headers", F.posexplode("cells").alias("col_idx", "cell"))
         .where(is_present(F.col("cell"), layout))
         .select(*_origin(sheet_rows), "col_idx", F.get("headers", "col_idx").alias("header"), "cell")
     )
@@ -47,8 +52,8 @@ def sheet_cells(sheet_rows: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) ->
 def unpivot(sheet_rows: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One long row per cell that is neither missing nor in an id column, whatever its header.
 
-    The id columns are the first under each id header, wherever they stand. A sheet that lacks
-    either gives no rows. Cells are not trimmed, and a blank id cell is not filled from above.
+    The headers must be clean. The id columns are the first under each id header, wherever they stand;
+    a sheet that lacks either gives no rows. Cells are not trimmed, nor blank ids filled from above.
     """
     group_idx, indicator_idx = F.col("_group_idx"), F.col("_indicator_idx")
 
@@ -56,7 +61,7 @@ def unpivot(sheet_rows: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> Data
         cell = F.get("cells", position)
         return F.when(is_present(cell, layout), cell)
 
-    located = sheet_rows.withColumn("headers", _column_names()).withColumns(
+    located = sheet_rows.withColumns(
         {
             "_group_idx": F.array_position("headers", layout.group_header).cast("int") - 1,
             "_indicator_idx": F.array_position("headers", layout.indicator_header).cast("int") - 1,
@@ -80,7 +85,7 @@ def as_sheet_rows(wide: DataFrame, keys: list[str]) -> DataFrame:
     headers = [name for name in wide.columns if name not in keys]
     return wide.toDF(*by_position).select(
         *keys,
-        F.lit(headers).cast("array<string>").alias("headers"),
+        clean_headers(F.lit(headers).cast("array<string>")).alias("headers"),
         F.array(*cells).cast("array<string>").alias("cells"),
     )
 
@@ -99,11 +104,5 @@ def widen(star: Star) -> DataFrame:
     )
 
 
-def _column_names() -> Column:
-    """The cleaned headers, with a name for every cell that lies beyond the last of them."""
-    padding = F.array_repeat(F.lit(None).cast("string"), F.size("cells") - F.size("headers"))
-    return clean_headers(F.concat("headers", padding))
-
-
 def _origin(sheet_rows: DataFrame) -> list[str]:
     return [name for name in sheet_rows.columns if name not in ("headers", "cells")]

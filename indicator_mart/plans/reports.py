@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from indicator_mart.analytics.names import merge_variants
 from indicator_mart.mart.catalog import publish_report, read_report

@@ -58,7 +58,7 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpivot_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn decoded sheets, whatever their columns, into one long table without the missing cells."""
-    return reshape.unpivot(read_table(spark, data_dir, "sheet_rows"))
+    return reshape.unpivot(reshape.with_clean_headers(read_table(spark, data_dir, "sheet_rows")))
 
 
 def parse_periods(spark: SparkSession, data_dir: str) -> DataFrame:

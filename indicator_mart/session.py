@@ -51,9 +51,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A copy of the session with further ``settings``, which leaves the original as it is."""
-    other = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for key, value in settings.items():
+    """A sibling of the session with its settings and further ``settings``; the original stays as it is."""
+    other = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - other.conf.getAll.items():
         other.conf.set(key, value)
     return other
 

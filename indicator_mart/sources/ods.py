@@ -49,6 +49,11 @@ class Workbook(NamedTuple):
     sheet_count: int | None = None
     error: str | None = None
 
+    def full_row(self, row_idx: int) -> list[str | None]:
+        """The cells of one row, padded to the width of the widest."""
+        cells = next((row.cells for row in self.rows if 0 <= row_idx - row.row_idx < row.repeats), [])
+        return cells + [None] * (max((len(row.cells) for row in self.rows), default=0) - len(cells))
+
 
 def read_workbook(content: bytes | None) -> Workbook:
     """Decode a whole file. Damage anywhere in it gives an error and no rows."""

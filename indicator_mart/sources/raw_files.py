@@ -90,7 +90,8 @@ def read_named_files(names: DataFrame, raw_dir: str) -> DataFrame:
 def read_workbook_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Read every workbook of a folder as (file_name, content)."""
     files = spark.read.load(raw_dir, "binaryFile", _BINARY_FILE, pathGlobFilter=f"*{WORKBOOK_SUFFIX}")
-    return _by_name(files).unionByName(read_named_files(skipped_workbooks(spark, raw_dir), raw_dir))
+    skipped = read_named_files(skipped_workbooks(spark, raw_dir), raw_dir)
+    return _by_name(files).coalesce(shuffle_partitions(spark)).unionByName(skipped)
 
 
 def stream_workbook_files(spark: SparkSession, raw_dir: str, files_per_trigger: int) -> DataFrame:

@@ -44,8 +44,13 @@ class Folder:
     def writing(self, name: str) -> Iterator[NativeFile]:
         """Write a file in place of any of that name. It appears whole or not at all, so a retry is harmless."""
         path, unfinished = self._path(name), self._path(f".{uuid.uuid4().hex}.part")
-        with self._storage.open_output_stream(unfinished, compression=None) as stream:
-            yield stream
+        stream = self._storage.open_output_stream(unfinished, compression=None)
+        try:
+            with stream:
+                yield stream
+        except BaseException:
+            self._storage.delete_file(unfinished)
+            raise
         self._storage.move(unfinished, path)
 
     def names_spark_skips(self) -> list[str]:

@@ -6,59 +6,64 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from indicator_mart.functions.headers import clean_headers, has_id_headers
 from indicator_mart.model import DEFAULT_LAYOUT, SheetLayout
 from indicator_mart.sources.ods import read_workbook
 
 _DECODED = {
-    "error": ("string", pa.string()),
-    "sheet_count": ("int", pa.int32()),
-    "headers": ("array<string>", pa.list_(pa.string())),
-    "row_idx": ("int", pa.int32()),
-    "repeats": ("int", pa.int32()),
-    "cells": ("array<string>", pa.list_(pa.string())),
+    "error": "string",
+    "sheet_count": "int",
+    "headers": "array<string>",
+    "opens_file": "boolean",
+    "rows": "array<struct<row_idx: int, repeats: int, cells: array<string>>>",
 }
-_ROWS_PER_BATCH = 5_000
+_ROWS_PER_CHUNK = 100
+_CHUNKS_PER_BATCH = 100
 
 
 def decode_workbooks(
     files: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT, keys: Sequence[str] = ("file_name",)
 ) -> DataFrame:
-    """Decode the ``content`` of each file, which the string columns ``keys`` identify.
+    """Decode the ``content`` of each file, which the columns ``keys`` identify, into chunks of its first sheet.
 
-    Every file gives one row with a null ``row_idx``, which holds its ``sheet_count`` or the ``error``
-    that makes it unreadable. Every run of ``repeats`` equal, non-blank rows of its first sheet gives
-    one more. All of them carry the sheet's raw ``headers``, so no later step needs a join.
+    A chunk lists some non-blank ``rows``, each standing for ``repeats`` equal ones. It carries the
+    file's ``sheet_count`` and raw ``headers``, so no later step needs a join. Every file has a chunk
+    that ``opens_file``, even if it has no rows or an ``error`` makes it unreadable.
     """
     header_row, keys = layout.header_row, list(keys)
-    columns = {**dict.fromkeys(keys, ("string", pa.string())), **_DECODED}
-    arrow_schema = pa.schema({name: arrow_type for name, (_, arrow_type) in columns.items()})
+    decoded = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in _DECODED.items()))
+    schema = StructType([*files.select(*keys).schema, *decoded])
+    arrow_schema = to_arrow_schema(schema)
 
-    def decoded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for key, content in zip(batch.select(keys).to_pylist(), batch["content"], strict=True):
                 workbook = read_workbook(content.as_py())
-                headers = next((row.cells for row in workbook.rows if 0 <= header_row - row.row_idx < row.repeats), [])
-                yield *key.values(), workbook.error, workbook.sheet_count, headers, None, None, None
-                for row in workbook.rows:
-                    yield *key.values(), None, None, headers, *row
+                file = *key.values(), workbook.error, workbook.sheet_count, workbook.full_row(header_row)
+                for start in range(0, len(workbook.rows) or 1, _ROWS_PER_CHUNK):
+                    yield *file, start == 0, workbook.rows[start : start + _ROWS_PER_CHUNK]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = decoded_rows(batches)
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk, strict=True)), schema=arrow_schema)
+        remaining = chunks(batches)
+        while some := list(islice(remaining, _CHUNKS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some, strict=True)), schema=arrow_schema)
 
-    schema = ", ".join(f"{name} {spark_type}" for name, (spark_type, _) in columns.items())
     return files.select(*keys, "content").mapInArrow(decode, schema)
 
 
 def data_rows(decoded: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """The rows below the headers, repeats expanded: the file's keys, row_idx, headers and cells."""
+    """The rows below the headers, repeats expanded: the file's keys, row_idx, cleaned headers and cells."""
+    keys = _keys(decoded)
     first = F.greatest("row_idx", F.lit(layout.header_row + 1))
     last = F.col("row_idx") + F.col("repeats") - 1
-    return decoded.where(last > layout.header_row).select(
-        *_keys(decoded), F.explode(F.sequence(first, last)).alias("row_idx"), "headers", "cells"
+    return (
+        decoded.withColumn("headers", clean_headers(F.col("headers")))
+        .select(*keys, "headers", F.inline("rows"))
+        .where(last > layout.header_row)
+        .select(*keys, F.explode(F.sequence(first, last)).alias("row_idx"), "headers", "cells")
     )
 
 
@@ -69,7 +74,7 @@ def file_problems(decoded: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> D
         F.concat(F.lit("not a readable spreadsheet: "), "error"),
         F.when(~has_id_headers(clean_headers(F.col("headers")), layout), misplaced),
     )
-    return decoded.where(F.col("row_idx").isNull()).select(*_keys(decoded), problem.alias("problem"))
+    return decoded.where("opens_file").select(*_keys(decoded), problem.alias("problem"))
 
 
 def _keys(decoded: DataFrame) -> list[str]:

@@ -163,6 +163,7 @@ def _files() -> dict[str, list[tuple]]:
         "TV é, 5%2015.ods": published(["2015-03", *reversed(ID_HEADERS)], [20, RATE.upper(), "OLVUNA"]),
         "TV é, 5%2016.ods": published(["GRUPO", "VARIÁVEL", "2016-01"], ["OLVUNA", RATE, 1]),
         "UNWANTED2015.ods": SMALL_SHEET,
+        "UNWANTED2016.ods": sheet(2016, *[[f"G{n}", RATE, n] for n in range(250)], ["WIDEST", "X", *[None] * 9, "x"]),
         "notes.ods": workbook([row(ID_HEADERS + ["x"], 12)], [["second sheet"]]),
     }
     served = {

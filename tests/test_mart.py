@@ -50,14 +50,14 @@ def test_the_catalog_describes_every_column_and_creating_again_keeps_the_rows(re
 
 
 def test_a_rejected_batch_adds_nothing_and_appending_again_doubles_only_facts(mart):
-    sound = [("A", "OI", 1, "1.0005"), ("A", "CLARA", 1, "1e2"), ("A", "OI", 2, None)]
+    sound = [("A", "OLVUNA", 1, "1.0005"), ("A", "DUVRAL", 1, "1e2"), ("A", "OLVUNA", 2, None)]
     verdicts = load(mart, [*sound, ("B", "UNSEEN", 7, "1"), ("B", "", 7, "85,5")])
-    load(mart, [*sound, ("C", "Oi", 1, "2"), ("C", "ALGA", 1, "3")])
+    load(mart, [*sound, ("C", "Olvuna", 1, "2"), ("C", "ALVURA", 1, "3")])
 
     assert dict(tuples(verdicts, "service", "status")) == {"A": "accepted", "B": "rejected"}
     assert tuples(mart.records("quarantine"), "service", "broken_rules") == [("B", ["group_required", "not_numeric"])]
     star = mart.star()
-    assert sorted(tuples(star.groups)) == [(1, "CLARA"), (2, "OI"), (3, "ALGA"), (4, "Oi")]
+    assert sorted(tuples(star.groups)) == [(1, "DUVRAL"), (2, "OLVUNA"), (3, "ALVURA"), (4, "Olvuna")]
     assert sorted(tuples(star.services)) == [(1, "A"), (2, "C")]
     assert tuples(star.periods) == [(1, 2015, 1, date(2015, 1, 1))]
     assert sorted(dict(tuples(star.facts, "fact_id", "value")).values()) == [*[Decimal("1.001")] * 2, 2, 3, 100, 100]

@@ -61,8 +61,8 @@ def test_cells_summarized_alone_and_then_linked_equal_those_of_whole_series(spar
 
 
 def test_column_names_stay_distinct_without_regard_to_case():
-    columns = variation.report_columns(["OI", "Oi", "oi", "Period", "OI"], keep_case=True)
-    assert columns == {"OI": "OI", "Oi": "Oi (2)", "oi": "oi (3)", "Period": "Period (2)"}
+    columns = variation.report_columns(["AB", "Ab", "ab", "Period", "AB"], keep_case=True)
+    assert columns == {"AB": "AB", "Ab": "Ab (2)", "ab": "ab (3)", "Period": "Period (2)"}
 
 
 def test_too_many_columns_are_an_error_and_not_a_shorter_report(spark):
