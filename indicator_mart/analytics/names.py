@@ -3,22 +3,23 @@
 The mart matches names exactly, so every respelling starts a new member and breaks its series.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import mul
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from indicator_mart.analytics.panel import REPORTER, last_loaded, over_months
+from indicator_mart.analytics.panel import REPORTER
 from indicator_mart.functions.numbers import ratio
 from indicator_mart.functions.periods import first_day
-from indicator_mart.functions.rows import labelled_rows
 from indicator_mart.functions.text import fold_name
-from indicator_mart.model import ACTIVE_LINES, COMPLAINTS, RESOLUTION_RATE
+from indicator_mart.model import ACTIVE_LINES, COMPLAINTS, RESOLUTION_RATE, STORED_BATCH
 from indicator_mart.operators.components import lowest_connected
 from indicator_mart.operators.ordering import with_previous
 from indicator_mart.workspace import materialize
 
+_MEASURES = {"lines": ACTIVE_LINES, "complaints": COMPLAINTS, "rate": RESOLUTION_RATE}
 # For each measure: how much a perfect agreement speaks for a renaming, and the gap at which that fades.
 _EVIDENCE = {"name_gap": (0.85, 0.25), "lines_gap": (0.6, 0.04), "complaints_gap": (0.2, 0.3), "rate_gap": (0.3, 6.0)}
 
@@ -57,7 +58,7 @@ def alias_clusters(groups: DataFrame, min_length: int = 6) -> DataFrame:
 
 
 def renamings(facts: DataFrame, groups: DataFrame, min_score: float = 0.7) -> DataFrame:
-    """Link a group that stops reporting in a service to the one that starts in its very next month.
+    """Link a group that stops reporting in a service to one that starts in the same or its next loaded year.
 
     Such groups are lined up by name, by name read backwards, by lines and by complaints. Two that
     are each other's nearest in one of those always stand side by side, so only neighbours need a
@@ -66,7 +67,7 @@ def renamings(facts: DataFrame, groups: DataFrame, min_score: float = 0.7) -> Da
     ends = materialize(_spell_ends(facts).join(_with_folded_name(groups), "group_id"))
     scored = _with_score(_neighbouring_ends(ends))
     for side, other in (("old", "new"), ("new", "old")):
-        rivals = Window.partitionBy("service_id", "handover", f"{side}.group_id")
+        rivals = Window.partitionBy("service_id", f"{side}.group_id", f"{side}.month")
         scored = scored.withColumn(f"{side}_choice", F.row_number().over(rivals.orderBy(F.desc("score"), other)))
     return scored.where((F.col("score") >= min_score) & (F.col("old_choice") == 1) & (F.col("new_choice") == 1)).select(
         "service_id",
@@ -101,29 +102,49 @@ def _typo_links(spellings: DataFrame) -> DataFrame:
 
 
 def _spell_ends(facts: DataFrame) -> DataFrame:
-    """The months after which a group ``stops`` in a service that goes on, and those in which one starts.
+    """Where a group ``stops`` in a service that goes on, or starts in one under way, with its figures there.
 
-    ``handover`` is the service's first month without the former, or with the latter.
+    Either happens between two loaded years, ``from_year`` and ``to_year``, or within one year.
     """
-    measures = last_loaded({"lines": ACTIVE_LINES, "complaints": COMPLAINTS, "rate": RESOLUTION_RATE})
-    months = materialize(facts.groupBy(*REPORTER, "month").agg(*measures))
-    before, after = F.lag("month"), F.lead("month")
-    of_service, of_group = over_months(["service_id"]), over_months(REPORTER)
-    calendar = months.select("service_id", "month").distinct()
-    calendar = calendar.withColumns({"before": before.over(of_service), "after": after.over(of_service)})
-    handovers = labelled_rows({True: F.col("stop"), False: F.col("start")})
+    years = materialize(facts.groupBy(*REPORTER, "source_year").agg(_end(F.min, "opening"), _end(F.max, "closing")))
+    year, before, after = F.col("source_year"), F.col("before"), F.col("after")
+    of_service, of_group = (Window.partitionBy(*keys).orderBy(year) for keys in (["service_id"], REPORTER))
+    calendar = (
+        years.groupBy(*STORED_BATCH)
+        .agg(F.min("opening.month").alias("opens"), F.max("closing.month").alias("closes"))
+        .withColumns({"before": F.lag(year).over(of_service), "after": F.lead(year).over(of_service)})
+    )
+    enters, leaves = F.col("enters"), F.col("leaves")
+    ends = F.stack(
+        F.lit(4),
+        *[enters, F.lit(False), before, year, "opening"],
+        *[enters & (F.col("opening.month") > F.col("opens")), F.lit(False), year, year, "opening"],
+        *[leaves & (F.col("closing.month") < F.col("closes")), F.lit(True), year, year, "closing"],
+        *[leaves, F.lit(True), year, after, "closing"],
+    )
     return (
-        months.join(materialize(calendar), ["service_id", "month"])
-        .withColumn("stop", F.when(~after.over(of_group).eqNullSafe(F.col("after")), F.col("after")))
-        .withColumn("start", F.when(~before.over(of_group).eqNullSafe(F.col("before")), F.col("month")))
-        .select(*months.columns, handovers.alias("stops", "handover"))
-        .where(F.col("handover").isNotNull())
+        years.join(materialize(calendar), STORED_BATCH)
+        .withColumn("enters", F.coalesce(F.lag(year).over(of_group) != before, F.lit(True)))
+        .withColumn("leaves", F.coalesce(F.lead(year).over(of_group) != after, F.lit(True)))
+        .select(*REPORTER, ends.alias("happens", "stops", "from_year", "to_year", "figures"))
+        .where("happens AND from_year IS NOT NULL AND to_year IS NOT NULL")
+        .select(*REPORTER, "stops", "from_year", "to_year", "figures.*")
     )
 
 
+def _end(extreme: Callable[[Column], Column], name: str) -> Column:
+    """The aggregate for the first or last ``month`` of some facts, with the first or last value of each measure."""
+    point = F.struct("month", "fact_id", "value")
+    figures = [
+        extreme(F.when(F.col("indicator") == indicator, point))["value"].alias(measure)
+        for measure, indicator in _MEASURES.items()
+    ]
+    return F.struct(extreme(F.col("month")).alias("month"), *figures).alias(name)
+
+
 def _neighbouring_ends(ends: DataFrame) -> DataFrame:
     """The pairs of an ``old`` group that stops and a ``new`` one that starts, side by side in some line-up."""
-    occasion, nothing = ["service_id", "handover"], F.lit(None)
+    occasion, nothing = ["service_id", "from_year", "to_year"], F.lit(None)
     places = [
         (F.col("folded_name"), nothing),
         (F.reverse("folded_name"), nothing),
@@ -141,7 +162,8 @@ def _neighbouring_ends(ends: DataFrame) -> DataFrame:
     return (
         with_previous(lined_up, [*occasion, "line_up"], ["place"], "end")
         .where(end["stops"] != previous["stops"])
-        .select(*occasion, old.alias("old"), new.alias("new"))
+        .select("service_id", old.alias("old"), new.alias("new"))
+        .where("old.group_id != new.group_id AND old.month <= new.month")
         .distinct()
     )
 

@@ -118,6 +118,24 @@ def test_a_long_chain_is_one_component(spark):
     assert_same_rows(tuples(found), [(node, 0) for node in range(1, 100)] + [(501, 500)])
 
 
+def links_among(spark, spells):
+    """The renamings among groups given as name: (months, lines, complaints, rate).
+
+    A December that further months follow comes from the next year's sheet.
+    """
+    rows = [
+        (1, 1, group_id, min(month + 1, months[-1]) // 12, month, indicator, Decimal(value))
+        for group_id, (months, *values) in enumerate(spells.values())
+        for month in months
+        for indicator, value in zip((ACTIVE_LINES, COMPLAINTS, RESOLUTION_RATE), values, strict=True)
+        if value
+    ]
+    ids = "fact_id bigint, service_id bigint, group_id bigint"
+    facts = frame(spark, f"{ids}, source_year int, month int, indicator string, value decimal(20,3)", rows)
+    links = renamings(facts, frame(spark, "group_id bigint, group_name string", enumerate(spells)))
+    return tuples(links, "old_group_name", "new_group_name", "last_month", "first_month")
+
+
 def test_renamings_follow_names_or_sizes_and_leave_real_departures_alone(spark):
     early, late = range(24180, 24183), range(24195, 24198)
     spells = {
@@ -129,20 +147,27 @@ def test_renamings_follow_names_or_sizes_and_leave_real_departures_alone(spark):
         "GONE FOR GOOD": (early, 700, 3, 50),
         "NEWCOMER": (late, 20_000, 90, 95),
     }
-    rows = [
-        (1, 1, group_id, month, indicator, Decimal(value))
-        for group_id, (months, *values) in enumerate(spells.values())
-        for month in months
-        for indicator, value in zip((ACTIVE_LINES, COMPLAINTS, RESOLUTION_RATE), values, strict=True)
-        if value
-    ]
-    schema = "fact_id bigint, service_id bigint, group_id bigint, month int, indicator string, value decimal(20,3)"
-    links = renamings(frame(spark, schema, rows), frame(spark, "group_id bigint, group_name string", enumerate(spells)))
     months = date(2015, 3, 1), date(2016, 4, 1)
-    assert_same_rows(
-        tuples(links, "old_group_name", "new_group_name", "last_month", "first_month"),
-        [("TELEVALE", "TELLEVALE", *months), ("OLD BRAND", "QUIXOTIC", *months)],
-    )
+    expected = [("TELEVALE", "TELLEVALE", *months), ("OLD BRAND", "QUIXOTIC", *months)]
+    assert_same_rows(links_among(spark, spells), expected)
+
+
+def test_renamings_may_share_a_december_skip_months_or_fall_within_a_year(spark):
+    january = 2015 * 12
+    spells = {
+        "STAYS": (range(january, january + 24), 5_000, 50, 70),
+        "SHARED": (range(january, january + 12), 100, 5, 60),
+        "SHARRED": (range(january + 11, january + 24), 100, 5, 60),
+        "PAUSED": (range(january, january + 6), 90_000, 200, 85),
+        "Paused": (range(january + 15, january + 24), 93_000, 205, 84),
+        "MIDYEAR": (range(january, january + 6), 700, 30, 50),
+        "MID YEAR": (range(january + 6, january + 24), 700, 30, 50),
+    }
+    assert sorted(links_among(spark, spells)) == [
+        ("MIDYEAR", "MID YEAR", date(2015, 6, 1), date(2015, 7, 1)),
+        ("PAUSED", "Paused", date(2015, 6, 1), date(2016, 4, 1)),
+        ("SHARED", "SHARRED", date(2015, 12, 1), date(2015, 12, 1)),
+    ]
 
 
 @result_of(groups.match_renamed_groups, "larger")
