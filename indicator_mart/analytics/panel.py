@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from indicator_mart.functions.periods import first_day, month_number
+from indicator_mart.functions.periods import first_day, month_number, year_of
 
 SERIES = ["service_id", "group_id", "indicator"]
 
@@ -22,9 +22,26 @@ def with_month(facts: DataFrame, periods: DataFrame) -> DataFrame:
     return facts.join(periods.select("period_id", month_number(F.col("period")).alias("month")), "period_id")
 
 
+def yearly_values(facts: DataFrame) -> DataFrame:
+    """Per series and calendar ``year``, the last-loaded ``values`` of its twelve months, null where there is none."""
+    month = F.col("month")
+    values = [F.max_by("value", F.when(month % 12 == slot, F.col("fact_id"))) for slot in range(12)]
+    return facts.groupBy(*SERIES, year_of(month).alias("year")).agg(F.array(*values).alias("values"))
+
+
 def monthly_values(facts: DataFrame) -> DataFrame:
-    """The panel: the last-loaded ``value`` of each series in each ``month``."""
-    return facts.groupBy(*SERIES, "month").agg(F.max_by("value", "fact_id").alias("value"))
+    """The panel: the last-loaded ``value`` of each series in each ``month``, partitioned by series.
+
+    A year of a series is loaded together, so it crosses both shuffles as one row instead of twelve.
+    Windows and aggregations per series then need no further shuffle.
+    """
+    return (
+        yearly_values(facts)
+        .repartition(*SERIES)
+        .select(*SERIES, "year", F.posexplode("values").alias("slot", "value"))
+        .where(F.col("value").isNotNull())
+        .select(*SERIES, (F.col("year") * 12 + F.col("slot")).alias("month"), "value")
+    )
 
 
 def side_by_side(facts: DataFrame, indicators: Mapping[str, str]) -> DataFrame:

@@ -1,13 +1,17 @@
 """What each series of the monthly panel does over time."""
 
 from collections.abc import Sequence
+from decimal import Decimal
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicator_mart.analytics.panel import REPORTER, SERIES, over_months, run_extent
 from indicator_mart.functions.numbers import percent_change, ratio
-from indicator_mart.functions.periods import first_day, year_of
+from indicator_mart.functions.periods import first_day
+from indicator_mart.functions.rows import computed_once
 
 
 def gaps(panel: DataFrame) -> DataFrame:
@@ -62,17 +66,23 @@ def rolling_means(panel: DataFrame, spans: Sequence[int] = (3, 12)) -> DataFrame
 
 def outliers(panel: DataFrame, spreads: int = 6, min_months: int = 12) -> DataFrame:
     """The values more than ``spreads`` median absolute deviations from the median of their series."""
-    distance, spread = F.col("value") - F.col("median"), F.col("spread")
-    counted = panel.withColumn("months", F.count("*").over(Window.partitionBy(*SERIES)))
-    centred = _with_median(counted.where(F.col("months") >= min_months), F.col("value"), "median")
+    median, spread = F.col("median"), F.col("spread")
+    distance = F.col("value") - median
     return (
-        _with_median(centred, F.abs(distance), "spread")
+        panel.groupBy(*SERIES)
+        .agg(F.collect_list(F.struct("month", "value")).alias("points"))
+        .where(F.size("points") >= min_months)
+        .withColumn("values", F.sort_array("points.value"))
+        .withColumn("median", computed_once(_middle(F.col("values"))))
+        .withColumn("distances", F.sort_array(F.transform("values", lambda value: F.abs(value - median))))
+        .withColumn("spread", computed_once(_middle(F.col("distances"))))
+        .select(*SERIES, median, spread, F.inline("points"))
         .where((spread > 0) & (F.abs(distance) > spread * spreads))
         .select(
             *SERIES,
             _month_start(),
             "value",
-            F.col("median").cast("double").alias("median_value"),
+            median.cast("double").alias("median_value"),
             spread.cast("double"),
             ratio(distance, spread).alias("score"),
         )
@@ -90,24 +100,17 @@ def frozen_runs(rates: DataFrame, min_months: int = 3) -> DataFrame:
     )
 
 
-def seasonal_indexes(panel: DataFrame) -> DataFrame:
-    """Per indicator and month of the year, the mean ratio of a value to the mean of its series' year.
+def seasonal_indexes(years: DataFrame) -> DataFrame:
+    """Per indicator and month, the mean ratio of a value to the mean of its row of ``yearly_values``.
 
     Only years with twelve values, none negative and not all zero, take part.
     """
     total = F.col("total")
-    years = (
-        panel.groupBy(*SERIES, year_of(F.col("month")).alias("year"))
-        .agg(
-            F.sum("value").alias("total"),
-            F.min("value").alias("lowest"),
-            F.collect_list(F.struct("month", "value")).alias("points"),
-        )
-        .where((F.size("points") == 12) & (F.col("lowest") >= 0) & (total > 0))
-    )
     return (
-        years.select("indicator", total, F.inline("points"))
-        .groupBy("indicator", (F.col("month") % 12 + 1).alias("month"))
+        years.withColumn("total", computed_once(reduce(add, [F.col("values")[slot] for slot in range(12)])))
+        .where((F.array_min("values") >= 0) & (total > 0))
+        .select("indicator", total, F.posexplode("values").alias("slot", "value"))
+        .groupBy("indicator", (F.col("slot") + 1).alias("month"))
         .agg(F.avg(ratio(F.col("value") * 12, total)).alias("seasonal_index"), F.count("*").alias("series_years"))
     )
 
@@ -177,9 +180,7 @@ def _month_start() -> Column:
     return first_day(F.col("month")).alias("month_start")
 
 
-def _with_median(rows: DataFrame, number: Column, name: str) -> DataFrame:
-    """Add the exact median of a decimal ``number`` over each series, whose length is in ``months``."""
-    series = Window.partitionBy(*SERIES)
-    is_middle = (2 * F.col("place") - F.col("months")).between(0, 2)
-    placed = rows.withColumn("place", F.row_number().over(series.orderBy(number)))
-    return placed.withColumn(name, F.avg(F.when(is_middle, number)).over(series))
+def _middle(ascending: Column) -> Column:
+    """The exact median of a sorted list of decimals."""
+    count = F.size(ascending)
+    return (ascending[F.shiftright(count - 1, 1)] + ascending[F.shiftright(count, 1)]) * F.lit(Decimal("0.5"))

@@ -6,9 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from indicator_mart.analytics.panel import over_months
 from indicator_mart.functions.numbers import change_or_zero, ratio
 from indicator_mart.functions.periods import first_day, year_of
-from indicator_mart.functions.rows import labelled_rows
 from indicator_mart.model import VALUE_TYPE
 from indicator_mart.operators.ordering import with_rank
 from indicator_mart.workspace import materialize
@@ -18,32 +18,35 @@ _EXACT_IN_DOUBLE = 10**12
 
 
 def rollup(facts: DataFrame) -> DataFrame:
-    """Each indicator's counts, extremes, sum and mean by month, quarter, year and over all time."""
-    # Only these cells, and not the facts, are copied out to the four levels.
-    cells = facts.groupBy("indicator", "month", "group_id").agg(
-        F.count("*").alias("count"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        F.sum("value").alias("sum"),
-    )
-    day = first_day(F.col("month"))
-    spans = {
-        "month": F.date_format(day, "yyyy-MM"),
-        "quarter": F.date_format(day, "yyyy-'Q'Q"),
-        "year": F.date_format(day, "yyyy"),
-        "all": F.lit("all"),
+    """Each indicator's counts, extremes, sum and mean by month, quarter, year and over all time.
+
+    A group is counted only in its first month of each span. That makes even the distinct counts
+    add up, so all four levels are drawn from one row per indicator and month.
+    """
+    month, earlier, day = F.col("month"), F.col("earlier"), first_day(F.col("month"))
+    levels = {
+        "month": (F.date_format(day, "yyyy-MM"), F.lit(True)),
+        "quarter": (F.date_format(day, "yyyy-'Q'Q"), earlier.isNull() | (earlier < month - month % 3)),
+        "year": (F.date_format(day, "yyyy"), earlier.isNull() | (earlier < month - month % 12)),
+        "all": (F.lit("all"), earlier.isNull()),
     }
+    totals = {"fact_count": F.sum, "min_value": F.min, "max_value": F.max, "sum_value": F.sum}
+    combined = [total(name).alias(name) for name, total in totals.items()]
+    months = (
+        facts.withColumns(dict.fromkeys(totals, F.col("value")) | {"fact_count": F.lit(1)})
+        .groupBy("indicator", "group_id", "month")
+        .agg(*combined)
+        .withColumn("earlier", F.lag(month).over(over_months(["indicator", "group_id"])))
+        .groupBy("indicator", "month")
+        .agg(*combined, *[F.count_if(is_first).alias(f"new_in_{level}") for level, (_, is_first) in levels.items()])
+    )
+    spans = [part for level, (span, _) in levels.items() for part in (span, F.lit(level), f"new_in_{level}")]
+    mean = ratio(F.col("sum_value"), F.col("fact_count")).alias("mean_value")
     return (
-        cells.select("*", labelled_rows(spans).alias("level", "span"))
+        months.select("*", F.stack(F.lit(len(levels)), *spans).alias("span", "level", "new_groups"))
         .groupBy("indicator", "span", "level")
-        .agg(
-            F.sum("count").alias("fact_count"),
-            F.count_distinct("group_id").alias("group_count"),
-            F.min("min").alias("min_value"),
-            F.max("max").alias("max_value"),
-            F.sum("sum").alias("sum_value"),
-        )
-        .withColumn("mean_value", ratio(F.col("sum_value"), F.col("fact_count")))
+        .agg(*combined, F.sum("new_groups").alias("group_count"))
+        .select("indicator", "span", "level", "fact_count", "group_count", "min_value", "max_value", "sum_value", mean)
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def labelled_rows(values: Mapping[str | bool, Column]) -> Column:
+def labelled_rows(values: Mapping[str, Column]) -> Column:
     """One row of (label, value) per entry, so that a single scan serves what would be a union of several."""
     return F.stack(F.lit(len(values)), *[part for label, value in values.items() for part in (F.lit(label), value)])
 

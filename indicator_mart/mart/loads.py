@@ -20,7 +20,7 @@ from indicator_mart.operators.ordering import with_rank
 from indicator_mart.operators.prepare import dated, with_calendar
 from indicator_mart.operators.reshape import LONG_ROW
 from indicator_mart.operators.revisions import latest_facts
-from indicator_mart.operators.star import resolve_keys
+from indicator_mart.operators.star import distinct_members, resolve_keys
 from indicator_mart.session import run_together
 from indicator_mart.sources.snapshots import write_snapshots
 from indicator_mart.workspace import materialize, temporary_tables
@@ -137,9 +137,7 @@ def add_members(mart: Mart, rows: DataFrame) -> None:
     stored = reduce(
         DataFrame.union, [dimensions.members(d).select(F.lit(d.table), keys[d.table], d.id) for d in DIMENSIONS]
     ).toDF("table", "member", "id")
-    key_columns = [dimension.key for dimension in DIMENSIONS]
-    distinct_keys = rows.groupingSets([[key] for key in key_columns], *key_columns).count()
-    candidates = distinct_keys.select(labelled_rows(keys).alias("table", "member")).dropna()
+    candidates = distinct_members(rows).select(labelled_rows(keys).alias("table", "member")).dropna()
     absent = materialize(candidates.join(stored, ["table", "member"], "left_anti"))
     per_table = (
         absent.unionByName(stored, allowMissingColumns=True)

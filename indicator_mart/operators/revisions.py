@@ -27,7 +27,10 @@ def winning_value() -> Column:
 
 def revised_values(valid: DataFrame) -> DataFrame:
     """Each delivery that changed an observation's value, with the ``previous_value`` and the percent ``change``."""
-    deliveries = materialize(valid.groupBy(*OBSERVATION, "received_at").agg(F.max("value").alias("value")))
+    # Few observations ever have two values, and only those need putting in order.
+    observations = valid.groupBy(*OBSERVATION).agg((F.min("value") < F.max("value")).alias("varies"))
+    varying = valid.join(materialize(observations.where("varies")), OBSERVATION, "left_semi")
+    deliveries = materialize(varying.groupBy(*OBSERVATION, "received_at").agg(F.max("value").alias("value")))
     value, previous = F.col("value"), F.col("previous_value")
     return (
         with_previous(deliveries, OBSERVATION, ["received_at"], "value")

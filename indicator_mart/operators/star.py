@@ -62,3 +62,9 @@ def resolve_keys(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
     for dimension in DIMENSIONS:
         resolved = resolved.join(dimensions.members(dimension), dimension.key, "left")
     return resolved.select(*rows.columns, *[dimension.id for dimension in DIMENSIONS])
+
+
+def distinct_members(rows: DataFrame) -> DataFrame:
+    """Each service, group and period of ``rows`` once, found in one pass: a row has one and null for the others."""
+    keys = [dimension.key for dimension in DIMENSIONS]
+    return rows.groupingSets([[key] for key in keys], *keys).count().select(*keys)

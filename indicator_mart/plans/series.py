@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from indicator_mart.analytics import series
-from indicator_mart.plans.common import monthly_panel, monthly_rates
+from indicator_mart.analytics.panel import yearly_values
+from indicator_mart.plans.common import monthly_facts, monthly_panel, monthly_rates
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def frozen_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each indicator usually rises and falls through the year."""
-    return series.seasonal_indexes(monthly_panel(spark, data_dir))
+    return series.seasonal_indexes(yearly_values(monthly_facts(spark, data_dir)))
 
 
 def series_trend(spark: SparkSession, data_dir: str) -> DataFrame:
