@@ -6,21 +6,20 @@ therefore leaves no orphans, and repeating it in ``replace`` or ``distinct`` mod
 """
 
 import uuid
-from functools import partial, reduce
+from functools import partial
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indicator_mart.functions.rows import labelled_rows
+from indicator_mart.mart.members import add_members, batch_members
 from indicator_mart.mart.store import Mart, in_shards, shard, shards_of
-from indicator_mart.model import BATCH, DIMENSIONS, MART_COLUMNS, PERIODS, STORED_BATCH, STORED_OBSERVATION, Dimension
+from indicator_mart.model import BATCH, GROUPS, PERIODS, STORED_BATCH, STORED_OBSERVATION
 from indicator_mart.operators import checks
-from indicator_mart.operators.ordering import with_rank
-from indicator_mart.operators.prepare import dated, with_calendar
+from indicator_mart.operators.prepare import dated
 from indicator_mart.operators.reshape import LONG_ROW
 from indicator_mart.operators.revisions import latest_facts
-from indicator_mart.operators.star import distinct_members, resolve_keys
+from indicator_mart.operators.star import resolve_keys
 from indicator_mart.session import run_together
 from indicator_mart.sources.snapshots import write_snapshots
 from indicator_mart.workspace import materialize, temporary_tables
@@ -64,12 +63,10 @@ def load_judged(
     mart: Mart, inspected: DataFrame, verdicts: DataFrame, mode: LoadMode, snapshot_dir: str | None, load_id: str
 ) -> None:
     """The writes of ``load_batches``, for a caller that has the ``verdicts`` already."""
-
-    def store_accepted() -> None:
-        if not verdicts.where(F.col("status") == "accepted").isEmpty():
-            store_rows(mart, checks.accepted_rows(checks.valid_rows(inspected), verdicts, BATCH), mode)
-
-    steps = [store_accepted, partial(mart.record, "quarantine", checks.invalid_rows(inspected), load_id)]
+    steps = [
+        partial(_store_rows, mart, checks.valid_rows(inspected), checks.accepted_batches(verdicts), mode),
+        partial(mart.record, "quarantine", checks.invalid_rows(inspected), load_id),
+    ]
     if snapshot_dir:
         steps.append(partial(write_clean_snapshots, inspected, verdicts, snapshot_dir))
     run_together(mart.spark, *steps)
@@ -79,7 +76,7 @@ def load_valid_rows(mart: Mart, inspected: DataFrame, mode: LoadMode = "append",
     """Load every valid row of ``stage_rows`` and quarantine the invalid ones, rejecting no batch."""
     run_together(
         mart.spark,
-        partial(store_rows, mart, checks.valid_rows(inspected), mode),
+        partial(_store_rows, mart, checks.valid_rows(inspected), None, mode),
         partial(mart.record, "quarantine", checks.invalid_rows(inspected), load_id or new_load_id()),
     )
 
@@ -87,7 +84,7 @@ def load_valid_rows(mart: Mart, inspected: DataFrame, mode: LoadMode = "append",
 def append_staged(mart: Mart, staged: DataFrame) -> DataFrame:
     """Append the sound batches of facts whose member ids are looked up already; return all verdicts."""
     verdicts = materialize(checks.judge_staged_batches(staged, mart.dimensions()))
-    mart.append_facts(checks.accepted_rows(staged, verdicts, STORED_BATCH))
+    mart.append_facts(staged.join(checks.accepted_batches(verdicts), STORED_BATCH, "left_semi"))
     mart.record("staged_verdicts", verdicts, new_load_id())
     return verdicts
 
@@ -110,15 +107,19 @@ def write_clean_snapshots(rows: DataFrame, batches: DataFrame, folder: str) -> N
     write_snapshots(dated(rows).select(*CLEAN_ROW), sizes, BATCH, folder)
 
 
-def store_rows(mart: Mart, rows: DataFrame, mode: LoadMode) -> None:
-    """Add the members of valid rows, then store the rows as facts."""
+def _store_rows(mart: Mart, valid: DataFrame, accepted: DataFrame | None, mode: LoadMode) -> None:
+    """Add the members of the valid rows of the ``accepted`` batches, or of all, then store those rows as facts."""
     if mode not in get_args(LoadMode):
         raise ValueError(f"The load mode must be one of {get_args(LoadMode)}, not {mode!r}.")
     with temporary_tables(mart.spark):
-        add_members(mart, rows)
+        members = materialize(batch_members(valid, accepted))
+        if members.isEmpty():
+            return
+        add_members(mart, members)
         dimensions = mart.dimensions()
-        facts = resolve_keys(rows, dimensions).select(*_FACT_CONTENT)
-        batches = rows.select(*BATCH).distinct().join(dimensions.services, "service").select(*STORED_BATCH)
+        batches = materialize(members.select(*BATCH).distinct().join(dimensions.services, "service"))
+        # One join both keeps the rows of these batches and gives them their service's id.
+        facts = resolve_keys(valid.join(batches, BATCH), dimensions, [PERIODS, GROUPS]).select(*_FACT_CONTENT)
         if mode == "replace":
             _replace_batches(mart, facts, batches)
         elif mode == "distinct":
@@ -127,46 +128,15 @@ def store_rows(mart: Mart, rows: DataFrame, mode: LoadMode) -> None:
             mart.append_facts(facts)
 
 
-def add_members(mart: Mart, rows: DataFrame) -> None:
-    """Insert the services, groups and periods of valid rows that the dimensions lack.
-
-    Stored members never change. New ones are numbered on from the highest id, in key order.
-    """
-    keys = {dimension.table: F.col(dimension.key).cast("string") for dimension in DIMENSIONS}
-    dimensions = mart.dimensions()
-    stored = reduce(
-        DataFrame.union, [dimensions.members(d).select(F.lit(d.table), keys[d.table], d.id) for d in DIMENSIONS]
-    ).toDF("table", "member", "id")
-    candidates = distinct_members(rows).select(labelled_rows(keys).alias("table", "member")).dropna()
-    absent = materialize(candidates.join(stored, ["table", "member"], "left_anti"))
-    per_table = (
-        absent.unionByName(stored, allowMissingColumns=True)
-        .groupBy("table")
-        .agg(F.struct(F.count_if(F.col("id").isNull()).alias("absent"), F.max("id").alias("last_id")))
-    )
-    sizes = dict(per_table.collect())
-
-    def insert(dimension: Dimension) -> None:
-        count, last_id = sizes.get(dimension.table, (0, None))
-        if not count:
-            return
-        key = F.col("member").cast(MART_COLUMNS[dimension.table][dimension.key]).alias(dimension.key)
-        ranked = with_rank(absent.where(F.col("table") == dimension.table).select(key), [], [dimension.key], count)
-        members = ranked.withColumn(dimension.id, F.col("rank") + (last_id or 0))
-        mart.append_members(dimension, with_calendar(members) if dimension is PERIODS else members)
-
-    run_together(mart.spark, *[partial(insert, dimension) for dimension in DIMENSIONS])
-
-
 def _replace_batches(mart: Mart, facts: DataFrame, batches: DataFrame) -> None:
     """Rewrite the shards that hold earlier facts of these batches, and simply append to the others."""
     stored, facts = mart.sharded_facts(), facts.select("*", shard())
     if stored.isEmpty():
         mart.append_facts(facts)
         return
-    batches = materialize(batches)
     touched = shards_of(batches)
-    outdated = shards_of(stored.where(in_shards(touched)).join(batches, STORED_BATCH, "left_semi"))
+    held = stored.where(in_shards(touched)).select(*STORED_BATCH).distinct()
+    outdated = shards_of(held.join(batches, STORED_BATCH, "left_semi"))
     if outdated:
         kept = stored.where(in_shards(outdated)).join(batches, STORED_BATCH, "left_anti")
         mart.rewrite_shards(kept.unionByName(facts.where(in_shards(outdated)), allowMissingColumns=True))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from indicator_mart.functions.numbers import is_number
 from indicator_mart.functions.rows import labelled_rows
-from indicator_mart.model import BATCH, DIMENSIONS, FACTS, NAME_LIMITS, STORED_BATCH
+from indicator_mart.model import BATCH, DIMENSIONS, FACTS, GROUPS, NAME_LIMITS, PERIODS, SERVICES, STORED_BATCH
 from indicator_mart.operators.prepare import DATED_ROW, has_date_and_text, parse_rows
 from indicator_mart.operators.star import Dimensions, Star
 
@@ -44,31 +44,46 @@ def invalid_rows(inspected: DataFrame) -> DataFrame:
 def judge_batches(inspected: DataFrame) -> DataFrame:
     """Give each batch a ``status``: 'empty' with no dated row, 'rejected' with an invalid one, else 'accepted'."""
     counts = inspected.groupBy(*BATCH).agg(
-        F.count("raw_value").alias("value_count"), F.count("faults").alias("dated_count"), *_fault_totals(row_rules())
+        F.count("raw_value").alias("value_count"),
+        F.count("faults").alias("dated_count"),
+        F.count_if(F.col("faults") > 0).alias("invalid_count"),
+        _broken_rules(row_rules(), F.bit_or("faults")),
     )
     status = F.when(F.col("dated_count") == 0, "empty").when(F.col("invalid_count") > 0, "rejected")
     return counts.withColumn("status", status.otherwise("accepted"))
 
 
 def judge_staged_batches(staged: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Give each batch of facts with looked-up ids a ``status``: 'rejected' if any row is bad, else 'accepted'."""
+    """Give each batch of facts with looked-up ids a ``status``: 'rejected' if any row is bad, else 'accepted'.
+
+    Rows that are alike are counted first, so only those counts meet the two dimensions that grow.
+    """
     rules = {
         **_name_rules("indicator"),
         "value_required": F.col("value").isNull(),
         "source_year_required": F.col("source_year").isNull(),
+        "period_id_unknown": F.col("period").isNull(),
     }
-    for dimension in DIMENSIONS:
-        known = dimensions.members(dimension).select(dimension.id, F.lit(True).alias(f"_in_{dimension.table}"))
-        staged = staged.join(known, dimension.id, "left")
-        rules[f"{dimension.id}_unknown"] = F.col(f"_in_{dimension.table}").isNull()
-    batches = staged.withColumn("faults", _faults(rules)).groupBy(*STORED_BATCH)
-    counts = batches.agg(F.count("*").alias("row_count"), *_fault_totals(rules))
+    alike = (
+        staged.join(dimensions.members(PERIODS), "period_id", "left")
+        .groupBy(*STORED_BATCH, "group_id", *[broken.alias(rule) for rule, broken in rules.items()])
+        .count()
+    )
+    rules = {rule: F.col(rule) for rule in rules}
+    for dimension in (GROUPS, SERVICES):
+        alike = alike.join(dimensions.members(dimension), dimension.id, "left")
+        rules[f"{dimension.id}_unknown"] = F.col(dimension.key).isNull()
+    counts = alike.groupBy(*STORED_BATCH).agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(_faults(rules) > 0, F.col("count")).otherwise(0)).alias("invalid_count"),
+        _broken_rules(rules, F.bit_or(_faults(rules))),
+    )
     return counts.withColumn("status", F.when(F.col("invalid_count") > 0, "rejected").otherwise("accepted"))
 
 
-def accepted_rows(rows: DataFrame, verdicts: DataFrame, batch: list[str]) -> DataFrame:
-    """Keep the rows of the batches that ``verdicts`` accepts."""
-    return rows.join(verdicts.where(F.col("status") == "accepted").select(*batch), batch, "left_semi")
+def accepted_batches(verdicts: DataFrame) -> DataFrame:
+    """The verdicts on the batches that may load."""
+    return verdicts.where(F.col("status") == "accepted")
 
 
 def broken_keys(star: Star) -> DataFrame:
@@ -116,10 +131,6 @@ def _faults(rules: Mapping[str, Column]) -> Column:
     return reduce(add, [F.when(broken, 1 << bit).otherwise(0) for bit, broken in enumerate(rules.values())])
 
 
-def _fault_totals(rules: Iterable[str]) -> list[Column]:
-    return [F.count_if(F.col("faults") > 0).alias("invalid_count"), _broken_rules(rules, F.bit_or("faults"))]
-
-
 def _broken_rules(rules: Iterable[str], faults: Column) -> Column:
     return F.filter(F.lit(list(rules)), lambda _, bit: F.bit_get(faults, bit) == 1).alias("broken_rules")
 

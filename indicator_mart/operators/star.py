@@ -4,6 +4,7 @@ No join here carries a broadcast hint. Services and groups grow with the data, s
 checks their size: it broadcasts a small dimension, and shuffles a large one with hot keys split.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -56,15 +57,9 @@ def named_facts(star: Star) -> DataFrame:
     return flatten(star, "left").select(*NAMED_FACT)
 
 
-def resolve_keys(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Add the three surrogate ids by exact name and date; an id is null where there is no such member."""
+def resolve_keys(rows: DataFrame, dimensions: Dimensions, wanted: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """Add the ``wanted`` surrogate ids by exact name and date; an id is null where there is no such member."""
     resolved = rows
-    for dimension in DIMENSIONS:
+    for dimension in wanted:
         resolved = resolved.join(dimensions.members(dimension), dimension.key, "left")
-    return resolved.select(*rows.columns, *[dimension.id for dimension in DIMENSIONS])
-
-
-def distinct_members(rows: DataFrame) -> DataFrame:
-    """Each service, group and period of ``rows`` once, found in one pass: a row has one and null for the others."""
-    keys = [dimension.key for dimension in DIMENSIONS]
-    return rows.groupingSets([[key] for key in keys], *keys).count().select(*keys)
+    return resolved.select(*rows.columns, *[dimension.id for dimension in wanted])
