@@ -37,20 +37,16 @@ def add_members(mart: Mart, rows: DataFrame) -> None:
     ).toDF("table", "member", "id")
     candidates = rows.select(labelled_rows(keys).alias("table", "member")).dropna().distinct()
     absent = materialize(candidates.join(stored, ["table", "member"], "left_anti"))
-    per_table = (
-        absent.unionByName(stored, allowMissingColumns=True)
-        .groupBy("table")
-        .agg(F.struct(F.count_if(F.col("id").isNull()).alias("absent"), F.max("id").alias("last_id")))
-    )
-    sizes = dict(per_table.collect())
+    per_table = absent.unionByName(stored, allowMissingColumns=True).groupBy("table")
+    growing = per_table.agg(F.count_if(F.col("id").isNull()).alias("absent"), F.max("id").alias("last_id"))
+    growth = {row.table: row for row in growing.where("absent > 0").collect()}
+    ranked = with_rank(absent, ["table"], ["member"], sum(row.absent for row in growth.values()))
 
     def insert(dimension: Dimension) -> None:
-        count, last_id = sizes.get(dimension.table, (0, None))
-        if not count:
-            return
-        key = F.col("member").cast(MART_COLUMNS[dimension.table][dimension.key]).alias(dimension.key)
-        ranked = with_rank(absent.where(F.col("table") == dimension.table).select(key), [], [dimension.key], count)
-        members = ranked.withColumn(dimension.id, F.col("rank") + (last_id or 0))
+        members = ranked.where(F.col("table") == dimension.table).select(
+            (F.col("rank") + (growth[dimension.table].last_id or 0)).alias(dimension.id),
+            F.col("member").cast(MART_COLUMNS[dimension.table][dimension.key]).alias(dimension.key),
+        )
         mart.append_members(dimension, with_calendar(members) if dimension is PERIODS else members)
 
-    run_together(mart.spark, *[partial(insert, dimension) for dimension in DIMENSIONS])
+    run_together(mart.spark, *[partial(insert, dimension) for dimension in DIMENSIONS if dimension.table in growth])

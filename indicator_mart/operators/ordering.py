@@ -4,7 +4,8 @@ A plain window sends each group to a single task, and one company group or one m
 third of a table. Here the whole sort order is cut into blocks of about equal size at *fences*,
 which are rows drawn from the data. Windows run per block, and the little that a block must know
 about the rows before it is supplied separately. Fences decide only how the work is shared out:
-every row is processed, and the result is exact wherever they fall.
+every row is processed, and the result is exact wherever they fall. A table of a few thousand rows
+needs no fences and is a single block.
 """
 
 from collections.abc import Sequence
