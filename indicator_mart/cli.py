@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         services = spark.createDataFrame([(service,) for service in args.services], "service string")
     else:
         services = spark.read.parquet(args.services_table)
-    options = IngestOptions(SheetLayout(args.header_row), args.label_format, args.on_loaded, args.groups, args.phrase)
+    options = replace(_sheet_options(args), on_loaded=args.on_loaded, groups=args.groups, phrase=args.phrase)
     portal, folders = http_portal(args.connections, attempts=args.attempts), Folders.under(args.root)
     outcomes = run_ingest(_mart(spark, args), services, args.years, args.url_template, folders, portal, options)
     _deliver(outcomes.orderBy(F.col("reason").isNull(), "service", "source_year"), args.csv)
@@ -61,8 +62,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each workbook that lands in the raw folder."""
-    layout, folders = SheetLayout(args.header_row), Folders.under(args.root)
-    job = watch_workbooks(_mart(spark, args), folders, f"{args.root}/progress", layout, args.label_format)
+    job = watch_workbooks(_mart(spark, args), Folders.under(args.root), f"{args.root}/progress", _sheet_options(args))
     if args.once:
         drain(job)
     else:
@@ -90,6 +90,10 @@ def _mart(spark: SparkSession, args: argparse.Namespace) -> Mart:
     return Mart(spark, f"{args.root}/mart", args.namespace).create()
 
 
+def _sheet_options(args: argparse.Namespace) -> IngestOptions:
+    return IngestOptions(SheetLayout(args.header_row), args.label_format, decimal_commas=args.decimal_commas)
+
+
 def _deliver(rows: DataFrame, folder: str | None) -> None:
     if folder:
         write_csv(rows, folder)
@@ -130,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     for options in (run, watch):
         options.add_argument("--header-row", type=int, default=DEFAULT_LAYOUT.header_row, help="counted from 0")
         options.add_argument("--label-format", help="Spark datetime pattern of the month headers, if not ISO")
+        options.add_argument("--decimal-commas", action="store_true", help="read 85,5 as 85.5 instead of rejecting it")
     for options in (run, report):
         options.add_argument("--groups", nargs="+", help="the report's columns; all reporting groups by default")
         options.add_argument("--phrase", default=RESOLUTION_PHRASE, help="what the reported indicators' names hold")

@@ -13,6 +13,7 @@ from indicator_mart.mart.loads import load_judged, new_load_id, stage_rows
 from indicator_mart.mart.store import Mart
 from indicator_mart.model import BATCH, DEFAULT_LAYOUT, RESOLUTION_PHRASE, SheetLayout
 from indicator_mart.operators.checks import judge_batches
+from indicator_mart.operators.prepare import with_decimal_points
 from indicator_mart.operators.reshape import LONG_ROW, unpivot
 from indicator_mart.session import run_together
 from indicator_mart.sources.portal import Portal, fetch, http_portal, source_manifest
@@ -44,6 +45,7 @@ class IngestOptions:
 
     ``on_loaded`` leaves such a source alone, reloads it in place of its facts, or adds its facts again.
     ``groups`` are the report's columns; without them, every group that reports gets one.
+    With ``decimal_commas``, a cell such as ``85,5`` is read as a number instead of rejecting its batch.
     """
 
     layout: SheetLayout = DEFAULT_LAYOUT
@@ -51,6 +53,7 @@ class IngestOptions:
     on_loaded: Literal["skip", "replace", "append"] = "skip"
     groups: Sequence[str] | None = None
     phrase: str = RESOLUTION_PHRASE
+    decimal_commas: bool = False
 
 
 DEFAULT_OPTIONS = IngestOptions()
@@ -99,8 +102,8 @@ def load_workbooks(
     """
     load_id = load_id or new_load_id()
     mode = "append" if options.on_loaded == "append" else "replace"
-    sheet_rows = with_batch(data_rows(decoded, options.layout))
-    rows = stage_rows(unpivot(sheet_rows, options.layout), options.label_format)
+    cells = unpivot(with_batch(data_rows(decoded, options.layout)), options.layout)
+    rows = stage_rows(with_decimal_points(cells) if options.decimal_commas else cells, options.label_format)
     files = materialize(with_batch(file_problems(decoded, options.layout)).join(judge_batches(rows), BATCH, "left"))
     usable = files.where(F.col("problem").isNull()).fillna(0, ["value_count", "dated_count"])
     steps = [partial(load_judged, mart, rows, usable, mode, folders.clean_snapshots, load_id)]

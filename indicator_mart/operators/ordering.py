@@ -73,7 +73,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_co
         .withColumns(
             {
                 "_segment": F.struct(*keys, (F.col("_block") * 2 + tied.cast("int")).alias("_block")),
-                "_salt": F.when(tied, F.hash(*rows.columns)),
+                "_salt": F.when(tied, F.hash(*rows.columns, F.spark_partition_id())),
             }
         )
     )

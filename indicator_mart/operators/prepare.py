@@ -71,6 +71,12 @@ def comma_repairs(dated_rows: DataFrame) -> DataFrame:
     return repairs.join(materialize(batches), BATCH)
 
 
+def with_decimal_points(long_rows: DataFrame) -> DataFrame:
+    """Apply the ``comma_repairs``: rewrite each such text as a plain number, and leave all others."""
+    text = F.col("raw_value")
+    return long_rows.withColumn("raw_value", F.coalesce(parse_comma_value(text).cast("string"), text))
+
+
 def label_repairs(long_rows: DataFrame) -> DataFrame:
     """Per batch, the labels that name a month in words, whose values a load drops without rejecting anything.
 

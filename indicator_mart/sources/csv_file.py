@@ -9,25 +9,25 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.csv import CSVWriter, WriteOptions
+from pyarrow.csv import WriteOptions, write_csv
 
 from indicator_mart.sources.transfer import Folder
 
 _PLAIN_KEY = re.compile(r"[A-Za-z0-9][\w-]{0,79}", re.ASCII)
 
 
-def save_files(folder: Folder, batches: Iterable[pa.RecordBatch], keys: Sequence[str], schema: pa.Schema) -> None:
+def save_files(folder: Folder, batches: Iterable[pa.RecordBatch], keys: list[str], columns: list[str]) -> None:
     """Write rows that are sorted by ``keys`` and ``_part`` as files, each in place of its earlier version.
 
     A snapshot has ``_parts`` files. Where it had more before, those are left with just the header.
     Rows that are not ``_is_line`` only make sure that their file gets written.
     """
     for (*key, part, parts), pieces in groupby(_runs(batches, [*keys, "_part", "_parts"]), itemgetter(0)):
-        lines = (piece.filter(piece["_is_line"]).select(schema.names) for _, piece in pieces)
-        _write(folder, file_name(key, part), schema, lines)
+        lines = (piece.filter(piece["_is_line"]).select(columns) for _, piece in pieces)
+        _write(folder, file_name(key, part), columns, lines)
         while part >= parts and folder.holds(file_name(key, part + 1)):
             part += 1
-            _write(folder, file_name(key, part), schema, [])
+            _write(folder, file_name(key, part), columns, [])
 
 
 def file_name(key: Sequence, part: int = 1) -> str:
@@ -49,9 +49,8 @@ def _runs(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator
             yield tuple(batch[name][start].as_py() for name in columns), batch[start:end]
 
 
-def _write(folder: Folder, name: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
+def _write(folder: Folder, name: str, columns: list[str], batches: Iterable[pa.RecordBatch]) -> None:
     with folder.writing(name) as stream:
-        stream.write((",".join(schema.names) + "\n").encode("utf-8-sig"))
-        with CSVWriter(stream, schema, write_options=WriteOptions(include_header=False)) as writer:
-            for batch in batches:
-                writer.write(batch)
+        stream.write((",".join(columns) + "\n").encode("utf-8-sig"))
+        for batch in batches:
+            write_csv(batch, stream, WriteOptions(include_header=False))

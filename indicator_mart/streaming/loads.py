@@ -3,14 +3,16 @@
 The mart itself tells what has been seen, so these jobs keep no stream state and need no watermark.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from indicator_mart.mart.ingest import Folders, IngestOptions, load_workbooks
+from indicator_mart.mart.ingest import DEFAULT_OPTIONS, Folders, IngestOptions, load_workbooks
 from indicator_mart.mart.loads import load_valid_rows
 from indicator_mart.mart.store import Mart
-from indicator_mart.model import BATCH, DEFAULT_LAYOUT, SheetLayout
+from indicator_mart.model import BATCH
 from indicator_mart.operators.checks import inspect_rows
 from indicator_mart.sources import raw_files
 from indicator_mart.sources.workbooks import decode_workbooks
@@ -22,14 +24,14 @@ def watch_workbooks(
     mart: Mart,
     folders: Folders,
     progress_dir: str,
-    layout: SheetLayout = DEFAULT_LAYOUT,
-    label_format: str | None = None,
+    options: IngestOptions = DEFAULT_OPTIONS,
     files_per_trigger: int = 100_000,
 ) -> DataStreamWriter:
     """Load each ``<service><year>.ods`` that lands in the raw folder as one batch, and log how it fared."""
     make_folder(mart.spark, folders.raw)
     is_batch = raw_files.names_batch(F.col("file_name"))
-    options = IngestOptions(layout, label_format, on_loaded="replace")
+    # Replacing is what makes a repeated trigger harmless.
+    options, layout = replace(options, on_loaded="replace"), options.layout
 
     def load(decoded: DataFrame, epoch: int) -> None:
         load_id = trigger_id(progress_dir, epoch)

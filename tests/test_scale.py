@@ -55,6 +55,18 @@ def test_ranking_rows_that_all_tie_is_spread_over_tasks(spark, hot_star):
         assert 0 < largest_share(ranked.where((F.col("rank") == 1) & (F.col("ranked_count") == ROWS))) < 0.1
 
 
+def test_ranking_rows_that_are_exact_copies_is_spread_over_tasks(spark):
+    copies = spark.range(0, ROWS, numPartitions=64).select((F.col("id") * 0).alias("value"))
+    with settings(spark, MANY_TASKS):
+        assert 0 < largest_share(with_rank(copies, [], ["value"]).where(F.col("rank") == 1)) < 0.2
+
+
+@pytest.mark.parametrize("query", [series.rolling_mean, series.value_outliers, series.series_trend])
+def test_analyses_of_a_series_add_no_shuffle_to_those_of_the_panel(spark, data_dirs, query):
+    final, _ = final_plan(query(spark, data_dirs["odd"])).split("== Initial Plan ==")
+    assert final.count("Exchange hashpartitioning") == 2
+
+
 def test_dimensions_too_large_to_broadcast_are_joined_with_hot_keys_split(spark, hot_star):
     with settings(spark, NOTHING_IS_SMALL):
         plan = final_plan(flatten(hot_star))

@@ -37,6 +37,14 @@ def test_deviations_use_the_unrounded_mean_and_halves_round_away_from_zero(spark
     assert report(spark, rates, ["ALVURA", "BRELIXO"]) == report_rows("0 0 0", "0.01 0.01 -0.01")
 
 
+def test_thirds_that_add_up_to_an_exact_half_round_up_in_the_report_and_in_the_view(spark, tmp_path):
+    februaries = zip(GROUP_IDS, ["3.001", "3.001", "3.001", "3"], strict=True)
+    rates = [(1, group, *cell) for group, value in februaries for cell in [(1, 3), (2, value)]]
+    mart = Mart(spark, str(tmp_path), "thirds").create().fill(star_of(spark, rates))
+    publish_report(mart, ["TEZUVA"])
+    assert report(spark, rates, ["TEZUVA"]) == tuples(read_report(mart)) == report_rows("0 0", "0.03 -0.03")
+
+
 @pytest.mark.parametrize(
     ("series", "expected"),
     [
