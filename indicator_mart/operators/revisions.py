@@ -21,8 +21,9 @@ _VALUE_SPAN = Decimal(2 * 10**17)
 def winning_value() -> Column:
     """The aggregate that picks the value of the latest ``received_at``, the greatest on ties; nulls never win."""
     # One exact number instead of a struct lets Spark aggregate by hashing, without sorting the rows.
-    moment = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)").cast("decimal(18,0)")
-    return F.max_by("value", moment * F.lit(_VALUE_SPAN) + F.col("value"))
+    seconds = F.expr("received_at - TIMESTAMP_NTZ '1970-01-01'").cast("decimal(18,6)")
+    microseconds = (seconds * 1_000_000).cast("decimal(18,0)")
+    return F.max_by("value", microseconds * F.lit(_VALUE_SPAN) + F.col("value"))
 
 
 def revised_values(valid: DataFrame) -> DataFrame:
