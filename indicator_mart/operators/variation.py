@@ -26,6 +26,7 @@ FACT_ORDER = ("period", "service_id", "indicator", "value", "fact_id")
 PER_GROUP = ("group_id",)
 PER_GROUP_AND_SERVICE = ("group_id", "service_id")
 CELL = ["group_id", "period"]
+_REPORTED = ["period", "group_name", "fact_count", "change_sum", "last_change"]
 
 MAX_REPORT_COLUMNS = 50_000
 
@@ -86,7 +87,7 @@ def cell_totals() -> list[Column]:
     return [
         F.count("*").alias("fact_count"),
         F.count_if(previous.isNull() | (previous == 0)).alias("default_count"),
-        F.sum(decimal_change(F.col("value"), previous)).alias("change_sum"),
+        F.sum(_change()).alias("change_sum"),
     ]
 
 
@@ -96,19 +97,20 @@ def summarize_cells(steps: DataFrame) -> DataFrame:
         *cell_totals(),
         F.min_by("value", "sequence").alias("first_value"),
         F.max_by("value", "sequence").alias("last_value"),
-        F.max_by("previous_value", "sequence").alias("before_last"),
+        F.max_by(_change(), "sequence").alias("last_change"),
     )
 
 
 def link_cells(cells: DataFrame) -> DataFrame:
     """Join up cells that were each summarized as a series of its own, giving one series per group."""
     carried = F.col("carried")
+    first_change = decimal_change(F.col("first_value"), carried)
     in_group = Window.partitionBy("group_id").orderBy("period")
     linked = cells.withColumn("carried", F.lag("last_value").over(in_group)).withColumns(
         {
             "default_count": F.col("default_count") - F.when(carried != 0, 1).otherwise(0),
-            "change_sum": F.col("change_sum") + decimal_change(F.col("first_value"), carried),
-            "before_last": F.coalesce("before_last", carried),
+            "change_sum": F.col("change_sum") + first_change,
+            "last_change": F.when(F.col("fact_count") == 1, first_change).otherwise(F.col("last_change")),
         }
     )
     return linked.drop("carried")
@@ -132,9 +134,7 @@ def period_means(cells: DataFrame) -> DataFrame:
 
 def long_report(cells: DataFrame) -> DataFrame:
     """The report with one row per cell, which suits any number of groups."""
-    cells = materialize(
-        cells.select("period", "group_name", "fact_count", "change_sum", _last_change().alias("last_change"))
-    )
+    cells = materialize(cells.select(*_REPORTED))
     means = cells.groupBy("period").agg(_mean_change().alias("mean"))
     # There is one mean per date, however many groups there are.
     return cells.join(F.broadcast(means), "period").select(
@@ -154,11 +154,7 @@ def wide_report(cells: DataFrame, groups: Sequence[str] = NATIONAL_GROUPS) -> Da
     """
     columns = report_columns(groups)
     last_changes = [F.max(F.when(F.col("group_name") == name, F.col("last_change"))) for name in columns]
-    periods = (
-        cells.withColumn("last_change", _last_change())
-        .groupBy("period")
-        .agg(_mean_change().alias("mean"), F.array(*last_changes).alias("changes"))
-    )
+    periods = cells.groupBy("period").agg(_mean_change().alias("mean"), F.array(*last_changes).alias("changes"))
     return _spread_changes(periods, columns)
 
 
@@ -168,13 +164,13 @@ def discovered_report(cells: DataFrame, max_columns: int = MAX_REPORT_COLUMNS) -
     The names become the schema, so more than ``max_columns`` of them is an error rather than a
     shortened report; ``long_report`` gives the same figures for any number of groups.
     """
-    cells = materialize(cells)
+    cells = materialize(cells.select(*_REPORTED))
     names = group_names(cells, max_columns)
     # One aggregate per column would cost every cell a test per group; a slot number does not.
     slots = cells.sparkSession.createDataFrame(
         pa.table({"slot": pa.array(range(len(names)), pa.int32()), "group_name": pa.array(names, pa.string())})
     )
-    filled = F.collect_list(F.struct("slot", _last_change().alias("change")))
+    filled = F.collect_list(F.struct("slot", F.col("last_change").alias("change")))
     all_slots = F.transform(F.array_repeat(F.lit(0), len(names)), lambda _, slot: slot)
     blanks = F.transform(
         F.array_except(all_slots, "filled.slot"), lambda slot: F.struct(slot.alias("slot"), F.lit(None).alias("change"))
@@ -242,5 +238,5 @@ def _mean_change() -> Column:
     return F.sum("change_sum") / F.sum("fact_count")
 
 
-def _last_change() -> Column:
-    return decimal_change(F.col("last_value"), F.col("before_last"))
+def _change() -> Column:
+    return decimal_change(F.col("value"), F.col("previous_value"))

@@ -16,7 +16,7 @@ from indicator_mart.workspace import materialize
 _FACTS = "group_id bigint, period date, service_id bigint, indicator string, value decimal(20,3), fact_id bigint"
 _CELLS = (
     "group_id bigint, period date, fact_count bigint, default_count bigint, change_sum decimal(38,13), "
-    "first_value decimal(20,3), last_value decimal(20,3), before_last decimal(20,3)"
+    "first_value decimal(20,3), last_value decimal(20,3), last_change decimal(38,13)"
 )
 
 
