@@ -97,7 +97,7 @@ def compact(mart: Mart) -> DataFrame:
     latest = materialize(latest_facts(mart.sharded_facts()))
     repeated = latest.where(F.col("removed_count") > 0)
     if shards := shards_of(repeated):
-        mart.rewrite_shards(latest.select("*", shard()).where(in_shards(shards)))
+        mart.rewrite_shards(latest.select("*", shard()).where(in_shards(shards)), has_copies=False)
     return repeated.select("fact_id", "removed_count")
 
 
@@ -148,4 +148,5 @@ def _append_unseen(mart: Mart, facts: DataFrame, batches: DataFrame) -> None:
     """One aggregation drops both the copies among ``facts`` and those that are stored already."""
     stored = mart.sharded_facts().where(in_shards(shards_of(batches))).select(*_FACT_CONTENT, "fact_id")
     contents = facts.unionByName(stored, allowMissingColumns=True).groupBy(*_FACT_CONTENT)
-    mart.append_facts(contents.agg(F.count("fact_id").alias("stored_count")).where(F.col("stored_count") == 0))
+    unseen = contents.agg(F.count("fact_id").alias("stored_count")).where(F.col("stored_count") == 0)
+    mart.append_facts(unseen, has_copies=False)

@@ -91,7 +91,7 @@ class Mart:
     def fill(self, star: Star) -> "Mart":
         """Copy a star schema, ids included, into this empty mart."""
         self.fill_dimensions(star)
-        self._append(FACTS, self._by_shard(star.facts).write.partitionBy("shard"))
+        self._append(FACTS, _in_slices(star.facts, has_copies=True).write.partitionBy("shard"))
         return self
 
     def fill_dimensions(self, dimensions: Dimensions) -> "Mart":
@@ -130,13 +130,14 @@ class Mart:
         """Append rows, which have their ids already, to a dimension."""
         self._append(dimension.table, members.select(*MART_COLUMNS[dimension.table]).write)
 
-    def append_facts(self, facts: DataFrame) -> None:
-        """Append facts under new ids, which lie above all stored ones."""
-        self._append(FACTS, self._fact_writer(facts.withColumn("fact_id", F.lit(None).cast("long"))))
+    def append_facts(self, facts: DataFrame, has_copies: bool = True) -> None:
+        """Append facts under new ids, which lie above all stored ones. Unset ``has_copies`` if they are distinct."""
+        self._append(FACTS, self._fact_writer(facts.withColumn("fact_id", F.lit(None).cast("long")), has_copies))
 
-    def rewrite_shards(self, facts: DataFrame) -> None:
+    def rewrite_shards(self, facts: DataFrame, has_copies: bool = True) -> None:
         """Make ``facts`` the whole content of the shards they fall in. Those without an id get a new one."""
-        self._fact_writer(facts).option("partitionOverwriteMode", "dynamic").parquet(self.path(FACTS), "overwrite")
+        writer = self._fact_writer(facts, has_copies).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(FACTS), "overwrite")
         self._refresh(FACTS)
 
     def record(self, table: str, rows: DataFrame, load_id: str) -> None:
@@ -162,19 +163,12 @@ class Mart:
         writer.parquet(self.path(table), "append")
         self._refresh(table)
 
-    def _fact_writer(self, facts: DataFrame) -> DataFrameWriter:
+    def _fact_writer(self, facts: DataFrame, has_copies: bool) -> DataFrameWriter:
         # Each writing task numbers its rows from a range of its own. Nothing is shuffled after
         # that, so a task that runs again redoes its whole range and ids never collide.
         new_id = F.lit(self.last_fact_id() + 1) + F.monotonically_increasing_id()
-        return self._by_shard(facts).withColumn("fact_id", F.coalesce("fact_id", new_id)).write.partitionBy("shard")
-
-    @staticmethod
-    def _by_shard(facts: DataFrame) -> DataFrame:
-        # Rebalancing gathers each slice of a shard into one file, and splits a slice that is too large.
-        # A year of a series stays in one slice, so later aggregations of it shrink before they shuffle.
-        series_year = F.hash("service_id", "group_id", "indicator", "source_year")
-        sliced = facts.select(*MART_COLUMNS[FACTS], shard(), F.pmod(series_year, _SLICES_PER_SHARD).alias("slice"))
-        return sliced.hint("rebalance", "shard", "slice").drop("slice")
+        numbered = _in_slices(facts, has_copies).withColumn("fact_id", F.coalesce("fact_id", new_id))
+        return numbered.write.partitionBy("shard")
 
     def _refresh(self, table: str) -> None:
         if self.namespace:
@@ -190,3 +184,14 @@ class Mart:
             f"USING parquet OPTIONS (recursiveFileLookup true) COMMENT {sql_string(TABLE_COMMENTS[table])} "
             f"LOCATION {sql_string(absolute_path(self.spark, self.path(table)))}"
         )
+
+
+def _in_slices(facts: DataFrame, has_copies: bool) -> DataFrame:
+    """Gather each shard into a few slices, one file each; Spark splits a slice that is too large.
+
+    A year of a series stays in one slice, so that later aggregations of it shrink before they shuffle.
+    With copies it can be of any size, and then only what one task holds of it stays together.
+    """
+    together = ["service_id", "group_id", "indicator", "source_year", *([F.spark_partition_id()] if has_copies else [])]
+    sliced = facts.select(*MART_COLUMNS[FACTS], shard(), F.pmod(F.hash(*together), _SLICES_PER_SHARD).alias("slice"))
+    return sliced.hint("rebalance", "shard", "slice").drop("slice")

@@ -24,7 +24,7 @@ def audit_layouts(files: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> Dat
             "file_name",
             "sheet_count",
             "row_idx",
-            F.when(F.exists("cells", lambda cell: is_present(cell, layout)), F.col("repeats")).alias("filled_rows"),
+            F.exists("cells", lambda cell: is_present(cell, layout)).alias("is_filled"),
             F.when(has_id_headers(labels, layout), period_columns).alias("period_columns"),
         )
     )
@@ -35,8 +35,7 @@ def audit_layouts(files: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> Dat
         F.min_by("period_columns", header_idx).alias("period_columns"),
     )
     header_row = F.col("header_row")
-    # The header row may itself be repeated, so its run is counted too and the header then taken off.
-    rows_below = F.sum(F.when(F.col("row_idx") >= header_row, F.col("filled_rows"))) - 1
+    rows_below = F.when(header_row.isNotNull(), F.count_if(F.col("is_filled") & (F.col("row_idx") > header_row)))
     status = (
         F.when(F.col("sheet_count").isNull(), "unreadable")
         .when(header_row.isNull(), "no_header")
@@ -44,7 +43,7 @@ def audit_layouts(files: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> Dat
         .otherwise("ok")
     )
     return (
-        headers.join(outline.select("file_name", "row_idx", "filled_rows"), "file_name")
+        headers.join(outline.select("file_name", "row_idx", "is_filled"), "file_name")
         .groupBy(*headers.columns)
         .agg(rows_below.alias("data_rows"))
         .select("file_name", status.alias("status"), "sheet_count", "header_row", "period_columns", "data_rows")

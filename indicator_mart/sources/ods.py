@@ -1,11 +1,13 @@
 """Unpacking an OpenDocument spreadsheet into rows of text, the one step that Spark has no reader for.
 
-This runs inside tasks. Headers, missing values and repeated rows are left to Spark.
+This runs inside tasks. Headers and missing values are left to Spark.
 """
 
 import io
 import zipfile
 import zlib
+from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 from xml.etree.ElementTree import Element, ParseError, iterparse
 
@@ -54,6 +56,13 @@ class Workbook(NamedTuple):
         cells = next((row.cells for row in self.rows if 0 <= row_idx - row.row_idx < row.repeats), [])
         return cells + [None] * (max((len(row.cells) for row in self.rows), default=0) - len(cells))
 
+    def chunks(self, size: int) -> Iterator[list[tuple[int, list[str | None]]]]:
+        """The rows as (row_idx, cells), repeats expanded, ``size`` at a time. There is always a first chunk."""
+        rows = ((row.row_idx + copy, row.cells) for row in self.rows for copy in range(row.repeats))
+        yield list(islice(rows, size))
+        while chunk := list(islice(rows, size)):
+            yield chunk
+
 
 def read_workbook(content: bytes | None) -> Workbook:
     """Decode a whole file. Damage anywhere in it gives an error and no rows."""

@@ -11,14 +11,15 @@ from pyspark.sql.types import StructType
 
 from indicator_mart.functions.headers import clean_headers, has_id_headers
 from indicator_mart.model import DEFAULT_LAYOUT, SheetLayout
+from indicator_mart.session import shuffle_partitions
 from indicator_mart.sources.ods import read_workbook
 
 _DECODED = {
     "error": "string",
     "sheet_count": "int",
     "headers": "array<string>",
-    "opens_file": "boolean",
-    "rows": "array<struct<row_idx: int, repeats: int, cells: array<string>>>",
+    "chunk": "int",
+    "rows": "array<struct<row_idx: int, cells: array<string>>>",
 }
 _ROWS_PER_CHUNK = 100
 _CHUNKS_PER_BATCH = 100
@@ -29,9 +30,9 @@ def decode_workbooks(
 ) -> DataFrame:
     """Decode the ``content`` of each file, which the columns ``keys`` identify, into chunks of its first sheet.
 
-    A chunk lists some non-blank ``rows``, each standing for ``repeats`` equal ones. It carries the
-    file's ``sheet_count`` and raw ``headers``, so no later step needs a join. Every file has a chunk
-    that ``opens_file``, even if it has no rows or an ``error`` makes it unreadable.
+    A chunk lists some non-blank ``rows``. It carries the file's ``sheet_count`` and raw ``headers``, so
+    no later step needs a join. Every file has a ``chunk`` 0, even if it has no rows or an ``error``
+    makes it unreadable. One task must unpack a file, but its chunks are then spread over all tasks.
     """
     header_row, keys = layout.header_row, list(keys)
     decoded = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in _DECODED.items()))
@@ -43,27 +44,24 @@ def decode_workbooks(
             for key, content in zip(batch.select(keys).to_pylist(), batch["content"], strict=True):
                 workbook = read_workbook(content.as_py())
                 file = *key.values(), workbook.error, workbook.sheet_count, workbook.full_row(header_row)
-                for start in range(0, len(workbook.rows) or 1, _ROWS_PER_CHUNK):
-                    yield *file, start == 0, workbook.rows[start : start + _ROWS_PER_CHUNK]
+                for number, rows in enumerate(workbook.chunks(_ROWS_PER_CHUNK)):
+                    yield *file, number, rows
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remaining = chunks(batches)
         while some := list(islice(remaining, _CHUNKS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some, strict=True)), schema=arrow_schema)
 
-    return files.select(*keys, "content").mapInArrow(decode, schema)
+    unpacked = files.select(*keys, "content").mapInArrow(decode, schema)
+    return unpacked.repartition(shuffle_partitions(files.sparkSession), *keys, "chunk")
 
 
 def data_rows(decoded: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """The rows below the headers, repeats expanded: the file's keys, row_idx, cleaned headers and cells."""
-    keys = _keys(decoded)
-    first = F.greatest("row_idx", F.lit(layout.header_row + 1))
-    last = F.col("row_idx") + F.col("repeats") - 1
+    """The rows below the headers: the file's keys, cleaned ``headers``, ``row_idx`` and ``cells``."""
     return (
         decoded.withColumn("headers", clean_headers(F.col("headers")))
-        .select(*keys, "headers", F.inline("rows"))
-        .where(last > layout.header_row)
-        .select(*keys, F.explode(F.sequence(first, last)).alias("row_idx"), "headers", "cells")
+        .select(*_keys(decoded), "headers", F.inline("rows"))
+        .where(F.col("row_idx") > layout.header_row)
     )
 
 
@@ -74,7 +72,7 @@ def file_problems(decoded: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT) -> D
         F.concat(F.lit("not a readable spreadsheet: "), "error"),
         F.when(~has_id_headers(clean_headers(F.col("headers")), layout), misplaced),
     )
-    return decoded.where("opens_file").select(*_keys(decoded), problem.alias("problem"))
+    return decoded.where(F.col("chunk") == 0).select(*_keys(decoded), problem.alias("problem"))
 
 
 def _keys(decoded: DataFrame) -> list[str]:

@@ -12,9 +12,11 @@ from indicator_mart.operators import variation
 from indicator_mart.operators.ordering import with_rank
 from indicator_mart.operators.star import flatten
 from indicator_mart.plans import series, sheets
+from indicator_mart.sources.workbooks import data_rows, decode_workbooks
 from indicator_mart.workspace import materialize
 from tests.support.compare import frame, settings, tuples
 from tests.support.marts import star_of
+from tests.support.workbooks import ID_HEADERS, published, row
 
 ROWS = 30_000
 MANY_TASKS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -67,6 +69,13 @@ def test_analyses_of_a_series_add_no_shuffle_to_those_of_the_panel(spark, data_d
     assert final.count("Exchange hashpartitioning") == 2
 
 
+def test_the_rows_of_one_large_workbook_are_spread_over_tasks(spark):
+    content = published(ID_HEADERS, row(["OLVUNA", RESOLUTION_RATE], repeats=ROWS))
+    files = frame(spark, "file_name string, content binary", [("large.ods", content)])
+    with settings(spark, MANY_TASKS):
+        assert 0 < largest_share(data_rows(decode_workbooks(files))) < 0.2
+
+
 def test_dimensions_too_large_to_broadcast_are_joined_with_hot_keys_split(spark, hot_star):
     with settings(spark, NOTHING_IS_SMALL):
         plan = final_plan(flatten(hot_star))
