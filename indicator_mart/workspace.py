@@ -30,6 +30,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Like ``new_folder``, but inside ``temporary_tables`` it is removed with them."""
+    return f"{_scope_folder.get() or shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, as Parquet on shared storage, and read them back, in ``spark`` if given.
 
@@ -37,7 +42,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     a join broadcasts it only while it is small and otherwise shuffles it and splits hot keys.
     """
     spark = spark or rows.sparkSession
-    path = f"{_scope_folder.get() or shared_root(spark)}/table-{uuid.uuid4().hex}"
+    path = scratch_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
