@@ -1,12 +1,13 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
-After Wang and Manning, "Baselines and Bigrams" (2012). A feature tells whether a hashed n-gram is in the
-text at all, so one insult weighs as much in a long text as in a short one. Only n-grams whose counts
-differ between the classes by more than chance are kept; the others would add up to noise in long texts.
+After Wang and Manning, "Baselines and Bigrams" (2012). A feature is the damped rate of a hashed n-gram,
+so a word that turns up once in a book weighs less than in a comment. Only n-grams whose counts differ
+between the classes by more than chance are kept; the others would add up to noise in long texts.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from indicator_mart.llm.batches import as_lists, sorted_distinct, text_slices
+from indicator_mart.llm.batches import as_lists, run_starts, text_slices
 from indicator_mart.llm.corpus import document_id, usable_labels, whole_text
 from indicator_mart.llm.scratch import scratch_space
 from indicator_mart.workspace import materialize
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _STRETCH_CHARACTERS = 1 << 16
+_SPACE = ord(" ")
+# Rates are per so many characters. Every text counts as somewhat longer, so that a few words give no huge rate.
+_RATE_CHARACTERS, _PRIOR_CHARACTERS = 3000, 1000
 _EXAMPLES_PER_TASK = 20_000
 # The bucket under which the examples themselves are counted.
 _EVERY_TEXT = -1
@@ -39,18 +43,31 @@ class ToxicityOptions:
     to the other's. ``penalty`` is the weight of the squared coefficients against the summed log loss.
     """
 
-    ngram_sizes: tuple[int, ...] = (3, 4, 5)
+    ngram_sizes: tuple[int, ...] = (4, 6, 8)
     hash_bits: int = 22
     max_examples: int = 200_000
     max_features: int = 50_000
-    min_evidence: float = 15.0
+    min_evidence: float = 10.0
     smoothing: float = 1.0
-    penalty: float = 1.0
+    penalty: float = 0.1
+
+
+class Ngrams(NamedTuple):
+    """Ascending pairs of ``rows`` and ``buckets`` with their ``counts``, and the length of each row's text."""
+
+    rows: np.ndarray
+    buckets: np.ndarray
+    counts: np.ndarray
+    text_lengths: np.ndarray
+
+    def rates(self) -> np.ndarray:
+        """The feature values before scaling."""
+        return np.log1p(self.counts * _RATE_CHARACTERS / (self.text_lengths[self.rows] + _PRIOR_CHARACTERS))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's log-odds are ``intercept`` plus the ``weights`` of the ``buckets`` that its n-grams fall in."""
+    """A text's log-odds are ``intercept`` plus its rates in ``buckets`` times their ``weights``."""
 
     options: ToxicityOptions
     buckets: np.ndarray
@@ -64,12 +81,16 @@ class ToxicityModel:
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             wanted = _bucket_mask(self.buckets, self.options)
             for texts in batches:
-                rows, buckets = present_ngrams(texts, self.options, wanted)
-                weights = self.weights[np.searchsorted(self.buckets, buckets)]
-                yield pa.array(np.exp(-np.logaddexp(0, -self.intercept - np.bincount(rows, weights, len(texts)))))
+                log_odds = np.concatenate([self._log_odds(texts[part], wanted) for part in text_slices(texts)])
+                yield pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
         return toxicity(text)
 
+    def _log_odds(self, texts: pa.Array, wanted: np.ndarray) -> np.ndarray:
+        ngrams = find_ngrams(texts, self.options, wanted)
+        terms = self.weights[np.searchsorted(self.buckets, ngrams.buckets)] * ngrams.rates()
+        return self.intercept + np.bincount(ngrams.rows, terms, len(texts))
+
 
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, column: str = "toxic", options: ToxicityOptions = ToxicityOptions()
@@ -105,40 +126,39 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select(document_id(), model.score(whole_text()).alias("score"))
 
 
-def present_ngrams(
-    texts: pa.Array, options: ToxicityOptions, wanted: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct (row, bucket) of the texts' n-grams, ascending, for the buckets that ``wanted`` flags.
+def find_ngrams(texts: pa.Array, options: ToxicityOptions, wanted: np.ndarray | None = None) -> Ngrams:
+    """The n-grams of the texts' words, for the buckets that ``wanted`` flags or else for all.
 
-    Texts are lower-cased and set between spaces, and control characters count as spaces.
+    Words are lower-cased and set between spaces, and control characters count as spaces.
     """
-    found = [np.zeros(0, np.int64)]
-    for part in text_slices(texts):
-        padded = [f" {text} " for text in pc.utf8_lower(texts[part]).to_pylist()]
-        characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-        rows = np.repeat(np.arange(part.start, part.stop, dtype=np.int32), [len(text) for text in padded])
-        for start in range(0, len(characters), _STRETCH_CHARACTERS):
-            stretch = slice(start, start + _STRETCH_CHARACTERS + max(options.ngram_sizes) - 1)
-            found.append(_stretch_ngrams(np.maximum(characters[stretch], ord(" ")), rows[stretch], options, wanted))
-    keys = sorted_distinct(np.concatenate(found))
-    return keys >> options.hash_bits, keys & ((1 << options.hash_bits) - 1)
+    padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
+    characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    lengths = np.array([len(text) for text in padded])
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+    found = []
+    for start in range(0, len(characters), _STRETCH_CHARACTERS):
+        stretch = slice(start, start + _STRETCH_CHARACTERS + max(options.ngram_sizes) - 1)
+        found += _stretch_ngrams(np.maximum(characters[stretch], _SPACE), owners[stretch], options, wanted)
+    keys = np.sort(np.concatenate(found))
+    starts = run_starts(keys)
+    rows, buckets = keys[starts] >> options.hash_bits, keys[starts] & ((1 << options.hash_bits) - 1)
+    return Ngrams(rows, buckets, np.diff(starts, append=len(keys)), lengths)
 
 
 def _stretch_ngrams(
-    characters: np.ndarray, rows: np.ndarray, options: ToxicityOptions, wanted: np.ndarray | None
-) -> np.ndarray:
-    """Distinct n-grams of a stretch that fits the processor's cache, each as its row and bucket in one number."""
-    hashes, keys = np.zeros(len(characters) + 1, np.uint64), []
-    for size in range(1, max(options.ngram_sizes) + 1):
+    characters: np.ndarray, owners: np.ndarray, options: ToxicityOptions, wanted: np.ndarray | None
+) -> Iterator[np.ndarray]:
+    """The n-grams that start in a stretch small enough for the processor's cache, as row and bucket in one."""
+    hashes, spaces = characters * _MULTIPLIER, np.cumsum(characters == _SPACE, dtype=np.int32)
+    for size in range(2, max(options.ngram_sizes) + 1):
         hashes = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(29)) ^ characters[size - 1 :]) * _MULTIPLIER
         if size in options.ngram_sizes:
             buckets = (hashes >> np.uint64(64 - options.hash_bits)).view(np.int64)
-            owners = rows[: len(buckets)]
-            counted = owners == rows[size - 1 :]
+            counted = spaces[: len(buckets)] == spaces[size - 2 : -1]
             if wanted is not None:
                 counted &= wanted[buckets]
-            keys.append(owners[counted].astype(np.int64) << options.hash_bits | buckets[counted])
-    return sorted_distinct(np.concatenate(keys))
+            starts = np.flatnonzero(counted[:_STRETCH_CHARACTERS])
+            yield owners[starts].astype(np.int64) << options.hash_bits | buckets[starts]
 
 
 def _bucket_mask(buckets: np.ndarray, options: ToxicityOptions) -> np.ndarray:
@@ -154,8 +174,8 @@ def _count_ngrams(examples: DataFrame, options: ToxicityOptions) -> DataFrame:
         counts, texts = np.zeros(2 << options.hash_bits, np.int32), np.zeros(2, np.int32)
         for batch in (batch[part] for batch in batches for part in text_slices(batch["text"])):
             labels = batch["label"].to_numpy()
-            rows, buckets = present_ngrams(batch["text"], options)
-            np.add.at(counts, 2 * buckets + labels[rows], np.int32(1))
+            ngrams = find_ngrams(batch["text"], options)
+            np.add.at(counts, 2 * ngrams.buckets + labels[ngrams.rows], np.int32(1))
             np.add.at(texts, labels, 1)
         seen = np.flatnonzero(counts[0::2] | counts[1::2])
         clean, toxic = np.vstack([texts, counts.reshape(-1, 2)[seen]]).T
@@ -194,19 +214,20 @@ def _log_count_ratios(
 def _scaled_vectors(
     examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray, options: ToxicityOptions
 ) -> DataFrame:
-    """Rows of (label, features): sparse vectors that hold the ratio of each feature that is present."""
+    """Rows of (label, features): sparse vectors of each feature's rate times its ratio."""
     fields = list(to_arrow_type(VectorUDT.sqlType()))
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = _bucket_mask(buckets, options)
         for batch in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-            rows, present = present_ngrams(batch["text"], options, wanted)
-            features, lengths = np.searchsorted(buckets, present), np.bincount(rows, minlength=batch.num_rows)
+            ngrams = find_ngrams(batch["text"], options, wanted)
+            features = np.searchsorted(buckets, ngrams.buckets)
+            lengths = np.bincount(ngrams.rows, minlength=batch.num_rows)
             sparse = [
                 np.zeros(batch.num_rows, np.int8),
                 np.full(batch.num_rows, len(buckets), np.int32),
                 as_lists(features, lengths).cast(fields[2].type),
-                as_lists(ratios[features], lengths).cast(fields[3].type),
+                as_lists(ratios[features] * ngrams.rates(), lengths).cast(fields[3].type),
             ]
             vectors = pa.StructArray.from_arrays(sparse, fields=fields)
             yield pa.record_batch({"label": batch["label"], "features": vectors})
