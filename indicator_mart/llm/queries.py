@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_mart.llm.corpus import document_id, read_corpus_table, whole_text
+from indicator_mart.llm.embedding_dedup import find_similar_vectors
 from indicator_mart.llm.exact_dedup import find_exact_duplicates
 from indicator_mart.llm.mixing import measure_documents, plan_mixture
+from indicator_mart.llm.near_dedup import find_near_duplicates
 from indicator_mart.llm.packing import PackingOptions, pack_documents
 from indicator_mart.llm.personal_data import find_personal_data
 from indicator_mart.llm.quality import QualityModel, describe_documents, fit_quality_model
 from indicator_mart.llm.sharding import assign_shards
+from indicator_mart.llm.shingles import Resemblance
+from indicator_mart.llm.substring_dedup import RepeatOptions, remove_repeated_passages
 from indicator_mart.llm.toxicity import fit_toxicity_model, score_toxicity
 from indicator_mart.workspace import materialize
 
@@ -59,6 +63,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_decision(score_toxicity(docs, model), held_out)
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and cluster among those with its label, at a cosine of 0.93 or more."""
+    return find_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.93, within="label")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 100-byte strings that occur earlier, with a digest of what is left."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), RepeatOptions(window=100))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, with a checksum of its ids."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -72,6 +93,13 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's cluster, where links need a Jaccard of 0.85 between sets of three-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = find_near_duplicates(docs, Resemblance(shingle_words=3, min_percent=85))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data as ``kind:start:end``, with counts and a digest of the four main kinds."""
 
