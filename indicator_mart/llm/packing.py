@@ -24,6 +24,7 @@ from indicator_mart.session import shuffle_partitions
 
 _PIECE = ["doc_id", "start", "length", "doc_tokens"]
 _ID_BYTES = 4
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -112,13 +113,18 @@ class BestFitPacker:
 
 
 def _cut_pieces(docs: DataFrame, options: PackingOptions) -> DataFrame:
+    # A worker process keeps a broadcast value between tasks, and with it the encoder and the words that it knows.
     definition = Path(options.tokenizer_file).read_text(encoding="utf-8")
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition, options.by_word)
-        for batch in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-            ids, ends = encoder.encode(batch["text"])
-            ids, doc_tokens = np.insert(ids, ends, options.end_id), np.diff(ends, prepend=0) + 1
+        kept = per_worker.value
+        if "encoder" not in kept:
+            kept["encoder"] = TextEncoder(kept["definition"], options.by_word)
+        for batch in (batch[part] for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES)):
+            encoded = kept["encoder"].encode(batch["text"])
+            bounds = encoded.offsets.to_numpy().astype(np.int64)
+            ids, doc_tokens = np.insert(encoded.flatten().to_numpy(), bounds[1:], options.end_id), np.diff(bounds) + 1
             counts = -(-doc_tokens // options.window)
             owners = np.repeat(np.arange(batch.num_rows), counts)
             starts = spread_ranges(np.zeros_like(counts), counts) * options.window

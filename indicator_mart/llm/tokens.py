@@ -1,16 +1,18 @@
 """Turning whole texts into token ids inside tasks."""
 
+import os
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from indicator_mart.llm.batches import encode_words, offsets_of, spread_ranges
+from indicator_mart.llm.batches import as_lists, encode_words
 
-# The memory of words is emptied when it grows beyond this, which costs time but changes no id.
-REMEMBERED_WORDS = 500_000
-_TEXTS_PER_CALL = 4096
+# Beyond this the later half of the remembered words, which holds the rarer ones, is forgotten. No id changes.
+REMEMBERED_WORDS = 1_500_000
+_TEXTS_PER_CALL = 1024
 
 
 class TextEncoder:
@@ -21,33 +23,42 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str, by_word: bool):
+        # Spark runs a task per core already, so the tokenizer's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._known: dict[str, bytes] = {}
+        self._words = pa.chunked_array([], pa.large_string())
+        self._ids = pa.chunked_array([], pa.list_(pa.uint32()))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` end to end, and the offset at which each text's ids end."""
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
         if not self._by_word:
-            ids, offsets = self._encode_each(texts.to_pylist())
-            return ids, offsets[1:]
+            return self._encode_each(texts)
         vocabulary, words, owners = encode_words(texts)
-        encoded = self._recall(vocabulary.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        ids = np.frombuffer(b"".join(encoded), "<u4")[spread_ranges(offsets_of(lengths)[words], lengths[words])]
-        return ids, offsets_of(lengths[words])[np.searchsorted(owners, np.arange(len(texts)), "right")]
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        ids, offsets = self._encode_each(new)
-        packed, cuts = ids.tobytes(), (4 * offsets).tolist()
-        self._known.update((word, packed[start:end]) for word, start, end in zip(new, cuts, cuts[1:]))
-        return [self._known[word] for word in words]
-
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
-        ids = [one.ids for call in calls for one in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(np.fromiter(map(len, ids), np.int64))
+        ids = self._recall(vocabulary.cast(pa.large_string())).take(words)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(owners, range(len(texts) + 1))), ids.values)
+
+    def _recall(self, vocabulary: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words; only those that are not remembered go to the tokenizer."""
+        if len(self._words) > REMEMBERED_WORDS:
+            self._words, self._ids = self._words[: REMEMBERED_WORDS // 2], self._ids[: REMEMBERED_WORDS // 2]
+        places = pc.index_in(self._words, value_set=vocabulary)
+        known = places.drop_null().to_numpy()
+        new = np.flatnonzero(np.bincount(known, minlength=len(vocabulary)) == 0)
+        words = vocabulary.take(new)
+        ids = self._encode_each(words)
+        recalled = pa.concat_arrays([*self._ids.filter(places.is_valid()).chunks, ids])
+        if len(words):
+            self._words = pa.chunked_array([*self._words.chunks, words])
+            self._ids = pa.chunked_array([*self._ids.chunks, ids])
+        return recalled.take(np.argsort(np.concatenate([known, new])))
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        parts = [pa.array([], self._ids.type)]
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            call = texts[start : start + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            ids = [one.ids for one in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)]
+            parts.append(as_lists(np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int64)))
+        return pa.concat_arrays(parts)
