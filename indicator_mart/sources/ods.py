@@ -5,11 +5,10 @@ This runs inside tasks. Headers and missing values are left to Spark.
 
 import io
 import zipfile
-import zlib
 from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
-from xml.etree.ElementTree import Element, ParseError, iterparse
+from xml.etree.ElementTree import Element, iterparse
 
 # XML namespaces of the OpenDocument standard.
 _OFFICE = "{urn:oasis:names:tc:opendocument:xmlns:office:1.0}"
@@ -19,6 +18,7 @@ _TEXT = "{urn:oasis:names:tc:opendocument:xmlns:text:1.0}"
 _SPREADSHEET, _SHEET, _ROW = _OFFICE + "spreadsheet", _TABLE + "table", _TABLE + "table-row"
 _CELL, _PARAGRAPH = _TABLE + "table-cell", _TEXT + "p"
 _ROW_REPEATS, _CELL_REPEATS = _TABLE + "number-rows-repeated", _TABLE + "number-columns-repeated"
+_ROW_SPAN, _COLUMN_SPAN = _TABLE + "number-rows-spanned", _TABLE + "number-columns-spanned"
 _VALUE_TYPE = _OFFICE + "value-type"
 _STORED_VALUE = {
     "float": _OFFICE + "value",
@@ -29,11 +29,19 @@ _STORED_VALUE = {
 }
 _ENCODED_SPACE = {_TEXT + "s": " ", _TEXT + "tab": "\t", _TEXT + "line-break": "\n"}
 
-# The largest grid that spreadsheet programs offer. A value beyond it marks a corrupt file.
-_MAX_ROWS, _MAX_COLUMNS = 2**24, 2**14
+# Positions are 32-bit. A row travels as a dense list, so it may be only 64 times as wide as spreadsheet
+# programs allow. Blanks count for none of these limits, however often they are repeated.
+_MAX_ROWS, _MAX_COLUMNS, _MAX_SPACES = 2**31, 2**20, 2**24
 
-# What zipfile and ElementTree raise for bytes that are cut off, encrypted or something else entirely.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+
+class Merge(NamedTuple):
+    """A merged cell's ``text``, with the first and last row and column that it covers."""
+
+    top: int
+    bottom: int
+    left: int
+    right: int
+    text: str
 
 
 class SheetRow(NamedTuple):
@@ -50,6 +58,7 @@ class Workbook(NamedTuple):
     rows: list[SheetRow]
     sheet_count: int | None = None
     error: str | None = None
+    merges: tuple[Merge, ...] = ()
 
     def full_row(self, row_idx: int) -> list[str | None]:
         """The cells of one row, padded to the width of the widest."""
@@ -69,18 +78,19 @@ def read_workbook(content: bytes | None) -> Workbook:
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive, archive.open("content.xml") as document:
             return _read_document(document)
-    except _DAMAGE as damage:
+    except Exception as damage:
+        # The bytes are in memory, so whatever goes wrong lies in them, and each decompressor has errors of its own.
         return Workbook([], error=f"{type(damage).__name__}: {damage}")
 
 
 def _read_document(document: io.BufferedIOBase) -> Workbook:
-    rows, row_idx, sheet_count, is_spreadsheet = [], 0, 0, False
+    rows, merges, row_idx, sheet_count, is_spreadsheet = [], [], 0, 0, False
     for _, element in iterparse(document):
         tag = element.tag
         if tag == _ROW:
             if sheet_count == 0:
                 repeats = _count(element, _ROW_REPEATS)
-                if cells := _row_cells(element):
+                if cells := _row_cells(element, range(row_idx, row_idx + repeats), merges):
                     if row_idx + repeats > _MAX_ROWS:
                         raise ValueError("values beyond the last row")
                     rows.append(SheetRow(row_idx, repeats, cells))
@@ -92,10 +102,11 @@ def _read_document(document: io.BufferedIOBase) -> Workbook:
             is_spreadsheet = True
     if not (is_spreadsheet and sheet_count):
         raise ValueError("the document holds no sheet")
-    return Workbook(rows, sheet_count)
+    return Workbook(rows, sheet_count, merges=tuple(merges))
 
 
-def _row_cells(row: Element) -> list[str | None]:
+def _row_cells(row: Element, positions: range, merges: list[Merge]) -> list[str | None]:
+    """The cells of a row that stands at ``positions``. Those that are merged with others are added to ``merges``."""
     cells, column = [], 0
     for cell in row:
         repeats = _count(cell, _CELL_REPEATS)
@@ -103,6 +114,10 @@ def _row_cells(row: Element) -> list[str | None]:
             if column + repeats > _MAX_COLUMNS:
                 raise ValueError("values beyond the last column")
             cells += [None] * (column - len(cells)) + [text] * repeats
+            if _ROW_SPAN in cell.attrib or _COLUMN_SPAN in cell.attrib:
+                bottom = min(positions[-1] + _count(cell, _ROW_SPAN), _MAX_ROWS) - 1
+                right = min(column + repeats - 1 + _count(cell, _COLUMN_SPAN), _MAX_COLUMNS) - 1
+                merges.append(Merge(positions[0], bottom, column, right, text))
         column += repeats
     return cells
 
@@ -120,7 +135,9 @@ def _cell_text(cell: Element) -> str:
 
 def _inline_text(element: Element) -> str:
     if element.tag in _ENCODED_SPACE:
-        return _ENCODED_SPACE[element.tag] * _count(element, _TEXT + "c")
+        if (spaces := _count(element, _TEXT + "c")) > _MAX_SPACES:
+            raise ValueError(f"a run of {spaces} spaces")
+        return _ENCODED_SPACE[element.tag] * spaces
     if element.tag == _OFFICE + "annotation":
         return ""
     return (element.text or "") + "".join(_inline_text(child) + (child.tail or "") for child in element)
@@ -128,6 +145,6 @@ def _inline_text(element: Element) -> str:
 
 def _count(element: Element, attribute: str) -> int:
     count = int(element.get(attribute, 1))
-    if not 1 <= count <= _MAX_ROWS:
+    if count < 1:
         raise ValueError(f"a repeat count of {count}")
     return count

@@ -20,6 +20,7 @@ _DECODED = {
     "headers": "array<string>",
     "chunk": "int",
     "rows": "array<struct<row_idx: int, cells: array<string>>>",
+    "merges": "array<struct<top: int, bottom: int, left: int, right: int, text: string>>",
 }
 _ROWS_PER_CHUNK = 100
 _CHUNKS_PER_BATCH = 100
@@ -30,9 +31,10 @@ def decode_workbooks(
 ) -> DataFrame:
     """Decode the ``content`` of each file, which the columns ``keys`` identify, into chunks of its first sheet.
 
-    A chunk lists some non-blank ``rows``. It carries the file's ``sheet_count`` and raw ``headers``, so
-    no later step needs a join. Every file has a ``chunk`` 0, even if it has no rows or an ``error``
-    makes it unreadable. One task must unpack a file, but its chunks are then spread over all tasks.
+    A chunk lists some non-blank ``rows`` and the ``merges`` that reach into them. It carries the file's
+    ``sheet_count`` and raw ``headers``, so no later step needs a join. Every file has a ``chunk`` 0, even if
+    it has no rows or an ``error`` makes it unreadable. One task must unpack a file, but its chunks are then
+    spread over all tasks.
     """
     header_row, keys = layout.header_row, list(keys)
     decoded = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in _DECODED.items()))
@@ -45,7 +47,8 @@ def decode_workbooks(
                 workbook = read_workbook(content.as_py())
                 file = *key.values(), workbook.error, workbook.sheet_count, workbook.full_row(header_row)
                 for number, rows in enumerate(workbook.chunks(_ROWS_PER_CHUNK)):
-                    yield *file, number, rows
+                    merges = [one for one in workbook.merges if one.top <= rows[-1][0] and one.bottom >= rows[0][0]]
+                    yield *file, number, rows, merges
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remaining = chunks(batches)

@@ -32,6 +32,10 @@ def typed_cell(kind: str, stored: str, repeats: int = 1) -> Xml:
     )
 
 
+def merged_cell(text: str, rows: int) -> Xml:
+    return Xml(f'<table:table-cell table:number-rows-spanned="{rows}"><text:p>{text}</text:p></table:table-cell>')
+
+
 def blank_cells(repeats: int) -> Xml:
     return Xml(f'<table:table-cell table:number-columns-repeated="{repeats}"/>')
 
@@ -59,10 +63,10 @@ def workbook(*sheets: Sequence, body: str = "spreadsheet") -> bytes:
     )
 
 
-def archive(content: str, name: str = "content.xml") -> bytes:
+def archive(content: str, name: str = "content.xml", method: int = zipfile.ZIP_DEFLATED) -> bytes:
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as files:
-        files.writestr(zipfile.ZipInfo(name), content, zipfile.ZIP_DEFLATED)
+        files.writestr(zipfile.ZipInfo(name), content, method)
     return packed.getvalue()
 
 

@@ -1,5 +1,9 @@
 """Decoding one spreadsheet. The damaged files here are made up for the tests."""
 
+import io
+import random
+import zipfile
+
 import pytest
 
 from indicator_mart.sources.ods import read_workbook
@@ -9,6 +13,7 @@ from tests.support.workbooks import (
     Xml,
     archive,
     blank_cells,
+    merged_cell,
     row,
     text_cell,
     typed_cell,
@@ -26,7 +31,7 @@ DAMAGED = {
     "no sheet": workbook(),
     "text document": workbook([["a table"]], body="text"),
     "endless rows": workbook([row(["x"], 10**12)]),
-    "endless cells": workbook([[typed_cell("float", "1", 10**6)]]),
+    "endless cells": workbook([[typed_cell("float", "1", 10**12)]]),
 }
 
 
@@ -55,11 +60,32 @@ def test_blanks_and_merged_cells_keep_their_place_and_trailing_ones_cost_nothing
 
 def test_grouped_rows_count_and_later_sheets_are_only_counted():
     grouped = Xml(f"<table:table-header-rows>{row(['b'])}</table:table-header-rows>")
-    assert read_workbook(workbook([["a"], grouped], [["other"]])) == ([(0, 1, ["a"]), (1, 1, ["b"])], 2, None)
+    assert read_workbook(workbook([["a"], grouped], [["other"]])) == ([(0, 1, ["a"]), (1, 1, ["b"])], 2, None, ())
 
 
 @pytest.mark.parametrize("damage", DAMAGED)
 def test_a_damaged_file_gives_an_error_and_no_rows(damage):
-    rows, sheet_count, error = read_workbook(DAMAGED[damage])
+    rows, sheet_count, error, _ = read_workbook(DAMAGED[damage])
     assert (rows, sheet_count) == ([], None)
     assert error
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_a_garbled_archive_of_any_method_gives_its_rows_or_an_error_and_never_raises(method):
+    intact = archive(zipfile.ZipFile(io.BytesIO(SMALL_SHEET)).read("content.xml").decode(), method=method)
+    chance, expected = random.Random(method), read_workbook(SMALL_SHEET).rows
+    for _ in range(2000):
+        garbled = bytearray(intact)
+        for place in chance.sample(range(len(garbled)), chance.randint(1, 3)):
+            garbled[place] = chance.randrange(256)
+        found = read_workbook(bytes(garbled))
+        assert found.rows == ([] if found.error else expected)
+
+
+def test_blanks_may_be_repeated_any_number_of_times():
+    sheet = [["first", blank_cells(10**12)], row([None], 2**30), ["far down"], row([blank_cells(2**40)], 10**15)]
+    assert read_workbook(workbook(sheet)).rows == [(0, 1, ["first"]), (2**30 + 1, 1, ["far down"])]
+
+
+def test_a_merge_is_listed_with_what_it_covers():
+    assert read_workbook(workbook([["a"], [None, merged_cell("b", 3)]])).merges == ((1, 3, 1, 1, "b"),)
