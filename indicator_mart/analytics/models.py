@@ -15,7 +15,10 @@ from indicator_mart.functions.periods import first_day, year_of
 from indicator_mart.model import ACTIVE_LINES, COMPLAINTS, REOPENED_SHARE, RESOLUTION_RATE
 from indicator_mart.workspace import materialize
 
+# A year with fewer cases gets no row in ``rate_regressions``.
 MIN_CASES = 30
+# The penalties weigh as much as about so many cases, so a small training set is shrunk and a large one hardly.
+_PRIOR_CASES = 10
 
 
 def rate_regressions(facts: DataFrame) -> DataFrame:
@@ -65,7 +68,8 @@ def forecasts(rates: DataFrame, test_year: int) -> DataFrame:
 def drop_chances(rates: DataFrame, test_year: int, points: int = 2) -> DataFrame:
     """The probability, for each month from ``test_year`` on, that the value falls by more than ``points``.
 
-    A logistic model learns it from how far the last value stands above the forecast.
+    A logistic model learns it from how far the last value stands above the forecast. Unless the earlier
+    years show both outcomes there is nothing to fit, and that distance is added to their smoothed log-odds.
     """
     dropped = F.col("value") < F.col("previous_value") - points
     cases = _forecast_cases(rates, test_year)
@@ -73,10 +77,10 @@ def drop_chances(rates: DataFrame, test_year: int, points: int = 2) -> DataFrame
     count, drops = training.agg(F.count("*"), F.count_if(dropped)).first()
     # asinh is close to linear for ordinary gaps and tames those after a false zero or a slipped point.
     excess = F.asinh((F.col("previous_value") - F.col("forecast")) / points)
-    if min(drops, count - drops) < MIN_CASES:
+    if drops in (0, count):
         log_odds = excess + math.log((drops + 1) / (count - drops + 1))
     else:
-        log_odds = _fit(LogisticRegression(regParam=1e-4, maxIter=25), training, [excess], dropped)
+        log_odds = _fit(LogisticRegression(regParam=_PRIOR_CASES / 4 / count, maxIter=25), training, [excess], dropped)
     return _test_rows(cases, dropped.alias("dropped"), (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
@@ -84,7 +88,8 @@ def _forecast_cases(rates: DataFrame, test_year: int) -> DataFrame:
     """The months that directly follow another, each with a ``forecast`` made from earlier months only.
 
     It starts from the last plausible value. A linear model adds the season, and a pull towards the
-    series' means over the last quarter, the last year and its whole past.
+    series' means over the last quarter, the last year and its whole past. Where the earlier years hold no
+    two different steps there is nothing to fit, and the forecast is that last value.
     """
     in_order, value, month = over_months(REPORTER), F.col("value"), F.col("month")
     past = in_order.rangeBetween(Window.unboundedPreceding, -1)
@@ -102,9 +107,11 @@ def _forecast_cases(rates: DataFrame, test_year: int) -> DataFrame:
     features = [*[F.coalesce(F.col(f"{name}_mean") - anchor, F.lit(0.0)) for name in spans], F.sin(angle), F.cos(angle)]
     training = cases.where(~F.col("is_test") & is_plausible_rate(value))
     count, variance = training.agg(F.count("*"), F.var_pop(value - anchor)).first()
-    if count < MIN_CASES or not variance:
+    if not variance:
         return cases.withColumn("forecast", anchor)
-    step = _fit(LinearRegression(solver="normal", regParam=1e-3), training, features, value - anchor)
+    # Spark divides a ridge penalty by the label's standard deviation.
+    ridge = LinearRegression(solver="normal", regParam=_PRIOR_CASES * math.sqrt(variance) / count)
+    step = _fit(ridge, training, features, value - anchor)
     return cases.withColumn("forecast", anchor + step)
 
 

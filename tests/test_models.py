@@ -107,6 +107,17 @@ def test_a_month_and_those_after_it_do_not_affect_its_estimate(spark, model, out
     assert sorted(before) == sorted(after)
 
 
+@pytest.mark.parametrize(("model", "output"), [(forecasts, "forecast"), (drop_chances, "probability")])
+def test_a_model_is_fitted_alike_on_29_and_on_31_cases(spark, model, output):
+    def estimates(cases):
+        months = range(2019 * 12 - cases - 1, 2019 * 12 + 2)
+        rates = frame(spark, RATES, [(1, 1, month, Decimal(70 + 10 * (month % 2))) for month in months])
+        return [estimate for _, estimate in sorted(tuples(model(rates, 2019), "month_start", output))]
+
+    assert estimates(29) == pytest.approx(estimates(31), rel=0.01, abs=0.02)
+    assert estimates(29) == pytest.approx([70, 80] if model is forecasts else [1, 0], rel=0.02, abs=0.2)
+
+
 def test_without_history_to_learn_from_the_forecast_is_the_last_plausible_value(spark):
     rates = frame(spark, RATES, [(1, 1, 2019 * 12 + n, Decimal(value)) for n, value in enumerate([80, 0, 810, 82])])
     assert_same_rows(
