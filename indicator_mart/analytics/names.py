@@ -3,7 +3,8 @@
 The mart matches names exactly, so every respelling starts a new member and breaks its series.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import mul
 
@@ -16,31 +17,44 @@ from indicator_mart.functions.periods import first_day
 from indicator_mart.functions.text import fold_name
 from indicator_mart.model import ACTIVE_LINES, COMPLAINTS, RESOLUTION_RATE, STORED_BATCH
 from indicator_mart.operators.components import lowest_connected
-from indicator_mart.operators.ordering import with_previous
 from indicator_mart.workspace import materialize
 
 _MEASURES = {"lines": ACTIVE_LINES, "complaints": COMPLAINTS, "rate": RESOLUTION_RATE}
 # For each measure: how much a perfect agreement speaks for a renaming, and the gap at which that fades.
 _EVIDENCE = {"name_gap": (0.85, 0.25), "lines_gap": (0.6, 0.04), "complaints_gap": (0.2, 0.3), "rate_gap": (0.3, 6.0)}
+# How the evidence that a link needs is split to bound the two searches. Any split loses nothing.
+_NAME_SHARE = 0.9
+_OCCASION = ["service_id", "from_year", "to_year"]
 
 
-def name_variants(groups: DataFrame, facts: DataFrame) -> DataFrame:
-    """The members whose names differ only in case, spacing or accents, and the most used one of each set."""
+def name_variants(groups: DataFrame, facts: DataFrame, preferred: Sequence[str] = ()) -> DataFrame:
+    """The members whose names differ only in case, spacing or accents, and the one to keep of each set.
+
+    That is one with a ``preferred`` name if there is any, and otherwise the most used.
+    """
     counts = facts.groupBy("group_id").agg(F.count("*").alias("fact_count"))
     members = materialize(_with_folded_name(groups).join(counts, "group_id", "left").fillna(0, "fact_count"))
-    preferred = F.min(F.struct(-F.col("fact_count"), "group_id"))["group_id"]
-    names = members.groupBy("folded_name").agg(F.count("*").alias("members"), preferred.alias("keep_id"))
+    best = F.min(F.struct(~F.col("group_name").isin(list(preferred)), -F.col("fact_count"), "group_id"))["group_id"]
+    names = members.groupBy("folded_name").agg(F.count("*").alias("members"), best.alias("keep_id"))
     shared = materialize(names.where(F.col("members") > 1))
     return members.join(shared, "folded_name").select(*members.columns, "keep_id")
 
 
-def merge_variants(groups: DataFrame, facts: DataFrame) -> DataFrame:
-    """The facts, with those of every one of the ``name_variants`` moved to the member to keep."""
-    moves = name_variants(groups, facts).where(F.col("group_id") != F.col("keep_id")).select("group_id", "keep_id")
+def move_facts(facts: DataFrame, variants: DataFrame) -> DataFrame:
+    """The facts, with those of each of some ``name_variants`` moved to the member to keep."""
+    moves = variants.where(F.col("group_id") != F.col("keep_id")).select("group_id", "keep_id")
     moved = facts.join(materialize(moves), "group_id", "left")
     return moved.withColumn("group_id", F.coalesce("keep_id", "group_id")).select(*facts.columns)
 
 
+def spelt_as(groups: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The groups, with each variant of one of ``names`` going by that name."""
+    given = groups.sparkSession.range(1).select(F.explode(F.lit(list(names))).alias("name"))
+    spellings = given.groupBy(fold_name(F.col("name")).alias("folded_name")).agg(F.min("name").alias("name"))
+    respelt = _with_folded_name(groups).join(F.broadcast(spellings), "folded_name", "left")
+    return respelt.select("group_id", F.coalesce("name", "group_name").alias("group_name"))
+
+
 def alias_clusters(groups: DataFrame, min_length: int = 6) -> DataFrame:
     """Cluster the members whose folded names are equal or joined by a chain of single typos.
 
@@ -60,16 +74,16 @@ def alias_clusters(groups: DataFrame, min_length: int = 6) -> DataFrame:
 def renamings(facts: DataFrame, groups: DataFrame, min_score: float = 0.7) -> DataFrame:
     """Link a group that stops reporting in a service to one that starts in the same or its next loaded year.
 
-    Such groups are lined up by name, by name read backwards, by lines and by complaints. Two that
-    are each other's nearest in one of those always stand side by side, so only neighbours need a
-    ``score``. A link is kept if it reaches ``min_score`` and is the best for both of its groups.
+    Pairs are found by shared stretches of their names and by similar numbers of lines, within bounds that
+    follow from ``min_score``: none that can reach it is missed. A link is kept if it reaches ``min_score``
+    and is the best for both of its groups.
     """
     ends = materialize(_spell_ends(facts).join(_with_folded_name(groups), "group_id"))
-    scored = _with_score(_neighbouring_ends(ends))
+    scored = _with_score(_candidate_pairs(ends, min_score)).where(F.col("score") >= min_score).distinct()
     for side, other in (("old", "new"), ("new", "old")):
         rivals = Window.partitionBy("service_id", f"{side}.group_id", f"{side}.month")
         scored = scored.withColumn(f"{side}_choice", F.row_number().over(rivals.orderBy(F.desc("score"), other)))
-    return scored.where((F.col("score") >= min_score) & (F.col("old_choice") == 1) & (F.col("new_choice") == 1)).select(
+    return scored.where((F.col("old_choice") == 1) & (F.col("new_choice") == 1)).select(
         "service_id",
         *[F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in ("group_id", "group_name")],
         first_day(F.col("old.month")).alias("last_month"),
@@ -142,32 +156,46 @@ def _end(extreme: Callable[[Column], Column], name: str) -> Column:
     return F.struct(extreme(F.col("month")).alias("month"), *figures).alias(name)
 
 
-def _neighbouring_ends(ends: DataFrame) -> DataFrame:
-    """The pairs of an ``old`` group that stops and a ``new`` one that starts, side by side in some line-up."""
-    occasion, nothing = ["service_id", "from_year", "to_year"], F.lit(None)
-    places = [
-        (F.col("folded_name"), nothing),
-        (F.reverse("folded_name"), nothing),
-        (nothing, F.col("lines")),
-        (nothing, F.col("complaints")),
-    ]
-    line_ups = F.array(*[F.struct(text.alias("text"), size.alias("size")) for text, size in places])
-    lined_up = (
-        ends.withColumn("end", F.struct(*ends.drop(*occasion).columns))
-        .select(*occasion, "end", F.posexplode(line_ups).alias("line_up", "place"))
-        .where(F.col("place.text").isNotNull() | F.col("place.size").isNotNull())
-    )
-    end, previous = F.col("end"), F.col("previous_end")
-    old, new = F.when(end["stops"], end).otherwise(previous), F.when(end["stops"], previous).otherwise(end)
+def _candidate_pairs(ends: DataFrame, min_score: float) -> DataFrame:
+    """The pairs of an ``old`` group that stops and a ``new`` one that starts which share a clue, once per clue.
+
+    An edit spoils at most q of a padded name's q-grams, so names whose gap is at most 1 / q share one. Numbers
+    of lines within a relative gap lie in the same or in neighbouring buckets of their logarithm.
+    """
+    name_gap, lines_gap = _widest_gaps(min_score)
+    q = int(1 / name_gap)
+    padded = F.concat(F.lit(" " * (q - 1)), "folded_name", F.lit(" " * (q - 1)))
+    grams = F.transform(F.sequence(F.lit(1), F.length(padded) - q + 1), lambda start: F.substring(padded, start, q))
+    bucket = F.floor(F.log(F.abs("lines")) / -math.log1p(-lines_gap))
+
+    def clues(side: str, rows: DataFrame, steps: Sequence[int]) -> DataFrame:
+        sizes = F.array(*[F.concat(F.lit("lines "), (bucket + step).cast("string")) for step in steps])
+        clue = F.explode(F.array_compact(F.array_union(grams, sizes))).alias("clue")
+        return rows.select(*_OCCASION, F.struct(*ends.drop(*_OCCASION).columns).alias(side), clue)
+
     return (
-        with_previous(lined_up, [*occasion, "line_up"], ["place"], "end")
-        .where(end["stops"] != previous["stops"])
-        .select("service_id", old.alias("old"), new.alias("new"))
+        clues("old", ends.where("stops"), (-1, 0, 1))
+        .join(clues("new", ends.where("NOT stops"), (0,)), [*_OCCASION, "clue"])
         .where("old.group_id != new.group_id AND old.month <= new.month")
-        .distinct()
+        .select("service_id", "old", "new")
     )
 
 
+def _widest_gaps(min_score: float) -> tuple[float, float]:
+    """A gap in name and one in lines such that a pair beyond both scores under ``min_score``, whatever else agrees."""
+    doubt = (1 - min_score) / math.prod(1 - _EVIDENCE[gap][0] for gap in ("complaints_gap", "rate_gap"))
+
+    def widest(gap: str, share: float) -> float:
+        weight, scale = _EVIDENCE[gap]
+        needed = 1 - max(doubt, 0) ** share
+        return scale * math.sqrt(max(2 * math.log(weight / needed), 1)) if needed > 0 else math.inf
+
+    gaps = widest("name_gap", _NAME_SHARE), widest("lines_gap", 1 - _NAME_SHARE)
+    if max(gaps) >= 1:
+        raise ValueError(f"A score of {min_score} can be reached with no likeness of names or lines; ask for more.")
+    return gaps
+
+
 def _with_score(pairs: DataFrame) -> DataFrame:
     """Add the gap in each measure, and a ``score`` from 0 to 1 that every small gap raises."""
     old, new = F.col("old"), F.col("new")

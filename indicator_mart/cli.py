@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_mart.mart.catalog import publish_report, read_report
-from indicator_mart.mart.ingest import Folders, IngestOptions, run_ingest
+from indicator_mart.mart.ingest import Folders, IngestOptions, reload_republished, run_ingest
 from indicator_mart.mart.loads import compact
+from indicator_mart.mart.merges import merge_members
+from indicator_mart.mart.salvage import salvage_workbooks
 from indicator_mart.mart.store import Mart
-from indicator_mart.model import DEFAULT_LAYOUT, RESOLUTION_PHRASE, SheetLayout
+from indicator_mart.model import DEFAULT_LAYOUT, NATIONAL_GROUPS, RESOLUTION_PHRASE, SheetLayout
 from indicator_mart.plans import groups, loads, models, quality, reports, runs, series, sheets, streams, summaries
 from indicator_mart.session import build_session
 from indicator_mart.sources.database import Database, export_star
@@ -24,7 +26,7 @@ from indicator_mart.streaming.loads import watch_workbooks
 from indicator_mart.streaming.triggers import drain
 from indicator_mart.workspace import temporary_tables
 
-_PRINTED_ROWS = 1_000
+_LOG_COLUMNS = ["service", "source_year", "file_name", "load_status", "fact_count", "reason"]
 QUERIES = {
     name: query
     for module in (runs, sheets, quality, loads, reports, series, groups, summaries, models, streams)
@@ -43,21 +45,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch, reshape, check and load the workbooks, then publish the report view."""
-    if args.services:
-        services = spark.createDataFrame([(service,) for service in args.services], "service string")
-    else:
-        services = spark.read.parquet(args.services_table)
-    options = replace(_sheet_options(args), on_loaded=args.on_loaded, groups=args.groups, phrase=args.phrase)
-    portal, folders = http_portal(args.connections, attempts=args.attempts), Folders.under(args.root)
-    outcomes = run_ingest(_mart(spark, args), services, args.years, args.url_template, folders, portal, options)
-    _deliver(outcomes.orderBy(F.col("reason").isNull(), "service", "source_year"), args.csv)
+    _deliver(_failures_first(_at_portal(run_ingest, spark, args, args.on_loaded)), args)
+
+
+def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Request the workbooks again, and load those that were republished in place of their batches."""
+    _deliver(_failures_first(_at_portal(reload_republished, spark, args, "replace").select(*_LOG_COLUMNS)), args)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the variation report and show it."""
     mart = _mart(spark, args)
     publish_report(mart, args.groups, args.phrase, service_order="service")
-    _deliver(read_report(mart), args.csv)
+    _deliver(read_report(mart), args)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,15 +66,28 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.once:
         drain(job)
     else:
-        job.trigger(processingTime="1 minute").start().awaitTermination()
+        job.run(seconds=60)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Remove the repeats that appending reruns left in the fact table."""
-    removed = compact(_mart(spark, args)).agg(F.sum("removed_count")).first()[0] or 0
+    removed = compact(_mart(spark, args), args.whole).agg(F.sum("removed_count")).first()[0] or 0
     print(f"Removed {removed} repeated facts.")
 
 
+def _salvage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair and load the landed workbooks that a run could not."""
+    entries = salvage_workbooks(_mart(spark, args), Folders.under(args.root).raw, _sheet_options(args))
+    _deliver(_failures_first(entries.select(*_LOG_COLUMNS, F.array_join("repairs", " ").alias("repairs"))), args)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the groups whose names differ only in case, spacing or accents."""
+    mart = _mart(spark, args)
+    merge_members(mart, args.keep)
+    _deliver(mart.records("retired_groups").drop("load_id"), args)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the star schema to a relational database."""
     properties = json.loads(args.properties.read_text(encoding="utf-8")) if args.properties else {}
@@ -83,7 +96,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    _deliver(QUERIES[args.name](spark, args.data_dir), args.csv)
+    _deliver(QUERIES[args.name](spark, args.data_dir), args)
 
 
 def _mart(spark: SparkSession, args: argparse.Namespace) -> Mart:
@@ -94,11 +107,26 @@ def _sheet_options(args: argparse.Namespace) -> IngestOptions:
     return IngestOptions(SheetLayout(args.header_row), args.label_format, decimal_commas=args.decimal_commas)
 
 
-def _deliver(rows: DataFrame, folder: str | None) -> None:
-    if folder:
-        write_csv(rows, folder)
+def _at_portal(job: Callable, spark: SparkSession, args: argparse.Namespace, on_loaded: str) -> DataFrame:
+    if args.services:
+        services = spark.createDataFrame([(service,) for service in args.services], "service string")
+    else:
+        services = spark.read.parquet(args.services_table)
+    options = replace(_sheet_options(args), on_loaded=on_loaded, groups=args.groups, phrase=args.phrase)
+    options = replace(options, sources_per_load=args.sources_per_load)
+    portal, folders = http_portal(args.connections, attempts=args.attempts), Folders.under(args.root)
+    return job(_mart(spark, args), services, args.years, args.url_template, folders, portal, options)
+
+
+def _failures_first(sources: DataFrame) -> DataFrame:
+    return sources.orderBy(F.col("reason").isNull(), "service", "source_year")
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.csv:
+        write_csv(rows, args.csv)
     else:
-        rows.show(_PRINTED_ROWS, truncate=False)
+        rows.show(args.show, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -112,18 +140,23 @@ def _parser() -> argparse.ArgumentParser:
 
     run, report, watch = add("run", _run), add("report", _report), add("watch", _watch)
     tidy, export, query = add("compact", _compact), add("export", _export), add("query", _query)
-    for options in (run, report, watch, tidy, export):
+    reload, salvage, merge = add("reload", _reload), add("salvage", _salvage), add("merge-groups", _merge)
+    for options in (run, report, watch, tidy, export, reload, salvage, merge):
         options.add_argument("--root", required=True, help="shared folder for raw files, snapshots and the mart")
         options.add_argument("--namespace", default="indicator_mart", help="the mart's schema in the catalog")
 
-    wanted = run.add_mutually_exclusive_group(required=True)
-    wanted.add_argument("--services", nargs="+")
-    wanted.add_argument("--services-table", help="Parquet table with a service column, for long lists")
-    run.add_argument("--years", nargs="+", type=int, required=True)
-    run.add_argument("--url-template", required=True, help="a workbook's address, with {service} and {year}")
+    for options in (run, reload):
+        wanted = options.add_mutually_exclusive_group(required=True)
+        wanted.add_argument("--services", nargs="+")
+        wanted.add_argument("--services-table", help="Parquet table with a service column, for long lists")
+        options.add_argument("--years", nargs="+", type=int, required=True)
+        options.add_argument("--url-template", required=True, help="a workbook's address, with {service} and {year}")
+        options.add_argument("--connections", type=int, default=16, help="requests to have open at once")
+        options.add_argument("--attempts", type=int, default=3, help="tries for a request whose failure may pass")
+        options.add_argument("--sources-per-load", type=int, default=IngestOptions.sources_per_load)
     run.add_argument("--on-loaded", choices=["skip", "replace", "append"], default="skip")
-    run.add_argument("--connections", type=int, default=16, help="requests to have open at once")
-    run.add_argument("--attempts", type=int, default=3, help="tries for a request that fails for a passing reason")
+    tidy.add_argument("--whole", action="store_true", help="write the table afresh, as one load")
+    merge.add_argument("--keep", nargs="+", default=NATIONAL_GROUPS, help="spellings that survive, however rare")
     watch.add_argument("--once", action="store_true", help="load what has landed and stop")
     export.add_argument("--jdbc-url", required=True)
     export.add_argument("--properties", type=Path, help="JSON file with the user, password and other settings")
@@ -131,13 +164,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data-dir", required=True, help="folder with a <table>.parquet for each table that is read")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {run_query.__doc__.splitlines()[0]}" for name, run_query in QUERIES.items())
-    for options in (run, watch):
+    for options in (run, reload, watch, salvage):
         options.add_argument("--header-row", type=int, default=DEFAULT_LAYOUT.header_row, help="counted from 0")
         options.add_argument("--label-format", help="Spark datetime pattern of the month headers, if not ISO")
         options.add_argument("--decimal-commas", action="store_true", help="read 85,5 as 85.5 instead of rejecting it")
-    for options in (run, report):
-        options.add_argument("--groups", nargs="+", help="the report's columns; all reporting groups by default")
+    for options in (run, reload, report):
+        options.add_argument("--groups", nargs="+", help="the report's columns; by default, a row per period and group")
         options.add_argument("--phrase", default=RESOLUTION_PHRASE, help="what the reported indicators' names hold")
-    for options in (run, report, query):
-        options.add_argument("--csv", help="write the result to this new folder instead of printing it")
+    for options in (run, reload, report, salvage, merge, query):
+        options.add_argument("--csv", help="write the whole result to this new folder instead of printing it")
+        options.add_argument("--show", type=int, default=1000, help="how many rows to print")
     return parser

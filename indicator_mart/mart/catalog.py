@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from indicator_mart.functions.text import phrase_pattern, sql_name, sql_string
 from indicator_mart.mart.store import Mart
 from indicator_mart.model import FACTS, FIGURE_TYPE, GROUPS, MART_COLUMNS, PERIODS, RESOLUTION_PHRASE, SERVICES
-from indicator_mart.operators.variation import group_names, report_columns, reporting_groups
+from indicator_mart.operators.variation import report_columns
 
 REPORT_VIEW = "variation_report"
 
@@ -25,31 +25,18 @@ def publish_report(
 ) -> None:
     """Create or replace the variation report as a view, which then reflects every later load.
 
-    Without ``groups`` it has a column for each group that reports now; publish it again to add
-    new ones. ``service_order`` says whether a period's facts follow service ids or service names.
+    It has one row per period and a column for each of ``groups``. Without them it has one row per period
+    and group, for any number of groups, present or future. ``service_order`` says whether a period's facts
+    follow service ids or service names. Publishing reads no data.
     """
-    if groups is None:
-        star = mart.star()
-        columns = report_columns(group_names(reporting_groups(star.facts, star.groups, phrase)), keep_case=True)
-    else:
-        columns = report_columns(groups)
-    figures = {"mean_change": "mean"} | {
-        column: f"last_changes[{slot}] - mean" for slot, column in enumerate(columns.values())
-    }
     with_services = f" JOIN {mart.name(SERVICES.table)} USING (service_id)" if service_order == "service" else ""
-    template = files(__package__).joinpath("variation_view.sql").read_text(encoding="utf-8")
-    query = template.format(
+    query = _template("variation_view").format(
         facts=mart.name(FACTS) + with_services,
         periods=mart.name(PERIODS.table),
         groups=mart.name(GROUPS.table),
         pattern=sql_string(phrase_pattern(phrase)),
         service_order=sql_name(service_order),
-        last_changes=", ".join(
-            f"max_by(closing_change, block) FILTER (WHERE group_name = {sql_string(group)})" for group in columns
-        ),
-        columns=", ".join(
-            ["period", *[f"CAST({figure} AS {FIGURE_TYPE}) AS {sql_name(name)}" for name, figure in figures.items()]]
-        ),
+        report=_template("long_report").format(figure=FIGURE_TYPE) if groups is None else _wide_report(groups),
     )
     comment = f"Mean percent change per period of indicators named like '{phrase}', and each group's deviation from it"
     mart.spark.sql(f"CREATE OR REPLACE VIEW {mart.name(view)} COMMENT {sql_string(comment)} AS\n{query}")
@@ -65,6 +52,25 @@ def describe_tables(mart: Mart) -> DataFrame:
     return reduce(DataFrame.union, [_describe(mart, table) for table in MART_COLUMNS])
 
 
+def _wide_report(groups: Sequence[str]) -> str:
+    columns = report_columns(groups)
+    figures = {"mean_change": "mean"} | {
+        column: f"last_changes[{slot}] - mean" for slot, column in enumerate(columns.values())
+    }
+    return _template("wide_report").format(
+        last_changes=", ".join(
+            f"max_by(closing_change, block) FILTER (WHERE group_name = {sql_string(group)})" for group in columns
+        ),
+        columns=", ".join(
+            ["period", *[f"CAST({figure} AS {FIGURE_TYPE}) AS {sql_name(name)}" for name, figure in figures.items()]]
+        ),
+    )
+
+
+def _template(name: str) -> str:
+    return files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _describe(mart: Mart, table: str) -> DataFrame:
     rows = mart.spark.table(mart.name(table))
     columns = [

@@ -1,5 +1,6 @@
 """The whole run: from the publisher's portal to a loaded mart and its published report."""
 
+import hashlib
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from indicator_mart.mart.catalog import publish_report
 from indicator_mart.mart.loads import load_judged, new_load_id, stage_rows
-from indicator_mart.mart.store import Mart
+from indicator_mart.mart.store import LOGGED_LOAD, Mart
 from indicator_mart.model import BATCH, DEFAULT_LAYOUT, RESOLUTION_PHRASE, SheetLayout
 from indicator_mart.operators.checks import judge_batches
+from indicator_mart.operators.ordering import with_rank
 from indicator_mart.operators.prepare import with_decimal_points
 from indicator_mart.operators.reshape import LONG_ROW, unpivot
 from indicator_mart.session import run_together
-from indicator_mart.sources.portal import Portal, fetch, http_portal, source_manifest
+from indicator_mart.sources.portal import Portal, fetch, fetch_editions, http_portal, source_manifest
 from indicator_mart.sources.raw_files import read_named_files, with_batch, workbook_name, workbook_stem
 from indicator_mart.sources.snapshots import write_snapshots
 from indicator_mart.sources.workbooks import data_rows, decode_workbooks, file_problems
@@ -44,8 +46,9 @@ class IngestOptions:
     """How a run reads its sheets, treats sources that are loaded already, and lays out its report.
 
     ``on_loaded`` leaves such a source alone, reloads it in place of its facts, or adds its facts again.
-    ``groups`` are the report's columns; without them, every group that reports gets one.
+    ``groups`` are the report's columns; without them it has one row per period and group instead.
     With ``decimal_commas``, a cell such as ``85,5`` is read as a number instead of rejecting its batch.
+    Sources are loaded and logged ``sources_per_load`` at a time, which is the most that a restart redoes.
     """
 
     layout: SheetLayout = DEFAULT_LAYOUT
@@ -54,6 +57,12 @@ class IngestOptions:
     groups: Sequence[str] | None = None
     phrase: str = RESOLUTION_PHRASE
     decimal_commas: bool = False
+    sources_per_load: int = 1_000_000
+
+    @property
+    def reading(self) -> str:
+        """A name for the settings that decide how a file fares. Under the same ones it need not be tried again."""
+        return hashlib.sha256(repr((self.layout, self.label_format, self.decimal_commas)).encode()).hexdigest()[:16]
 
 
 DEFAULT_OPTIONS = IngestOptions()
@@ -70,24 +79,39 @@ def run_ingest(
 ) -> DataFrame:
     """Fetch, reshape, check and load every (service, year), then publish the report view.
 
-    All sources go through each step together, and one that fails affects no other. A run that was
+    Sources go through each step together, and one that fails affects no other. A run that was
     stopped is finished by starting it again. Returns one row per source with its ``fetch_status``,
     ``load_status``, row counts and, unless it loaded, the ``reason``.
     """
     mart.create()
     sources = fetch(source_manifest(services, years, url_template), folders.raw, portal or http_portal())
-    pending = sources.where(F.col("status") != "failed")
-    if options.on_loaded == "skip":
-        loaded = mart.records("load_log").where(F.col("load_status") == "loaded")
-        pending = pending.join(loaded, BATCH, "left_anti")
-    with temporary_tables(mart.spark):
-        decoded = materialize(decode_workbooks(read_named_files(pending, folders.raw), options.layout))
-        load_workbooks(mart, decoded, folders, options)
-    # Service ids depend on which run brought a service first; ordering by name does not.
-    publish_report(mart, options.groups, options.phrase, service_order="service")
+    _load_and_publish(mart, _pending(sources.where(F.col("status") != "failed"), mart, options), folders, options)
     return source_outcomes(sources, mart)
 
 
+def reload_republished(
+    mart: Mart,
+    services: DataFrame,
+    years: Iterable[int],
+    url_template: str,
+    folders: Folders,
+    portal: Portal | None = None,
+    options: IngestOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Request every (service, year) again, and load the editions that are new in place of their batches.
+
+    A failed request, and an edition that is empty or rejected, change no fact. Each edition is logged once,
+    so doing this twice changes nothing. Returns the log entries of the editions that were tried.
+    """
+    if options.on_loaded == "append":
+        raise ValueError("A new edition replaces its batch; it cannot be appended.")
+    mart.create()
+    newest = fetch_editions(source_manifest(services, years, url_template), folders.raw, portal or http_portal())
+    untried = materialize(newest.join(mart.records("load_log"), "file_name", "left_anti"))
+    _load_and_publish(mart, untried, folders, options)
+    return mart.records("load_log").join(untried, "file_name", "left_semi")
+
+
 def load_workbooks(
     mart: Mart,
     decoded: DataFrame,
@@ -95,23 +119,36 @@ def load_workbooks(
     options: IngestOptions = DEFAULT_OPTIONS,
     load_id: str | None = None,
 ) -> None:
-    """Load materialized ``decode_workbooks`` rows, each file as one batch, and log how each fared.
+    """Load materialized ``decode_workbooks`` rows, each file as one batch, and log how each fared."""
+    files = file_problems(decoded, options.layout).withColumn("repairs", F.lit(None).cast("array<string>"))
+    load_files(mart, files, workbook_cells(decoded, options), folders, options, load_id)
 
-    The log is written last. A file that is missing from it may be partly stored, which is why its
+
+def workbook_cells(decoded: DataFrame, options: IngestOptions) -> DataFrame:
+    """The long rows of decoded workbooks, each with its batch."""
+    cells = unpivot(with_batch(data_rows(decoded, options.layout)), options.layout)
+    return with_decimal_points(cells) if options.decimal_commas else cells
+
+
+def load_files(
+    mart: Mart, files: DataFrame, cells: DataFrame, folders: Folders, options: IngestOptions, load_id: str | None = None
+) -> None:
+    """Load the long rows ``cells`` of ``files``, which are rows of (file_name, problem, repairs), and log each file.
+
+    The log is written last. A file that is missing from it may have been stored, which is why its
     facts replace any of the same batch.
     """
-    load_id = load_id or new_load_id()
+    load_id = LOGGED_LOAD + (load_id or new_load_id())
     mode = "append" if options.on_loaded == "append" else "replace"
-    cells = unpivot(with_batch(data_rows(decoded, options.layout)), options.layout)
-    rows = stage_rows(with_decimal_points(cells) if options.decimal_commas else cells, options.label_format)
-    files = materialize(with_batch(file_problems(decoded, options.layout)).join(judge_batches(rows), BATCH, "left"))
+    rows = stage_rows(cells, options.label_format)
+    files = materialize(with_batch(files).join(judge_batches(rows), BATCH, "left"))
     usable = files.where(F.col("problem").isNull()).fillna(0, ["value_count", "dated_count"])
     steps = [partial(load_judged, mart, rows, usable, mode, folders.clean_snapshots, load_id)]
     if folders.long_snapshots:
-        long_rows = rows.withColumn("file_name", workbook_name(*map(F.col, BATCH)))
-        steps.append(partial(write_long_snapshots, long_rows, files, folders.long_snapshots))
+        named = [frame.withColumn("file_name", workbook_name(*map(F.col, BATCH))) for frame in (rows, files)]
+        steps.append(partial(write_long_snapshots, *named, folders.long_snapshots))
     run_together(mart.spark, *steps)
-    mart.record("load_log", _log_entries(files), load_id)
+    mart.record("load_log", _log_entries(files).withColumn("reading", F.lit(options.reading)), load_id)
 
 
 def write_long_snapshots(long_rows: DataFrame, files: DataFrame, folder: str) -> None:
@@ -123,22 +160,48 @@ def write_long_snapshots(long_rows: DataFrame, files: DataFrame, folder: str) ->
 
 def source_outcomes(sources: DataFrame, mart: Mart) -> DataFrame:
     """Put the result of ``fetch`` together with each source's latest entry in the load log."""
-    entry = F.struct("load_status", "long_count", "fact_count", "reason")
-    latest = mart.records("load_log").groupBy(*BATCH).agg(F.max_by(entry, "logged_at").alias("entry"))
     failed = F.col("status") == "failed"
     refusal = F.concat(F.lit("the portal answered "), F.col("http_status").cast("string"))
-    return sources.join(latest, BATCH, "left").select(
+    return sources.join(mart.latest_entries(), BATCH, "left").select(
         *BATCH,
         F.col("status").alias("fetch_status"),
-        F.when(failed, "skipped").otherwise(F.col("entry.load_status")).alias("load_status"),
-        F.coalesce("entry.long_count", F.lit(0)).alias("long_count"),
-        F.coalesce("entry.fact_count", F.lit(0)).alias("fact_count"),
+        F.when(failed, "skipped").otherwise(F.col("load_status")).alias("load_status"),
+        F.coalesce("long_count", F.lit(0)).alias("long_count"),
+        F.coalesce("fact_count", F.lit(0)).alias("fact_count"),
         F.when(failed, F.coalesce(refusal, F.lit("the portal did not answer")))
-        .otherwise(F.col("entry.reason"))
+        .otherwise(F.col("reason"))
         .alias("reason"),
     )
 
 
+def _pending(landed: DataFrame, mart: Mart, options: IngestOptions) -> DataFrame:
+    """The ``file_name`` of each source to load. One that is loaded again is read from the edition that it had."""
+    log, is_loaded = mart.records("load_log"), F.col("load_status") == "loaded"
+    if options.on_loaded == "skip":
+        return landed.join(log.where(is_loaded | (F.col("reading") == options.reading)), BATCH, "left_anti")
+    editions = log.where(is_loaded).groupBy(*BATCH).agg(F.max_by("file_name", "logged_at").alias("edition"))
+    return landed.join(editions, BATCH, "left").select(F.coalesce("edition", "file_name").alias("file_name"))
+
+
+def _load_and_publish(mart: Mart, files: DataFrame, folders: Folders, options: IngestOptions) -> None:
+    with temporary_tables(mart.spark):
+        for names in _in_slices(files.select("file_name"), options.sources_per_load):
+            with temporary_tables(mart.spark):
+                decoded = materialize(decode_workbooks(read_named_files(names, folders.raw), options.layout))
+                load_workbooks(mart, decoded, folders, options)
+    # Service ids depend on which run brought a service first; ordering by name does not.
+    publish_report(mart, options.groups, options.phrase, service_order="service")
+
+
+def _in_slices(names: DataFrame, size: int) -> list[DataFrame]:
+    """All the names, at most ``size`` at a time and in order, so that a load holds neighbouring services."""
+    count = names.count()
+    if count <= size:
+        return [names] if count else []
+    ranked = materialize(with_rank(materialize(names), [], ["file_name"], count))
+    return [ranked.where(F.col("rank").between(start + 1, start + size)) for start in range(0, count, size)]
+
+
 def _log_entries(files: DataFrame) -> DataFrame:
     accepted, invalid = F.col("status") == "accepted", F.col("status") == "rejected"
     unusable = F.col("problem").isNotNull()
@@ -151,4 +214,6 @@ def _log_entries(files: DataFrame) -> DataFrame:
         F.when(accepted, F.col("dated_count")).otherwise(0).alias("fact_count"),
         reason.otherwise("no value under a dated header").alias("reason"),
         F.current_timestamp().alias("logged_at"),
+        "file_name",
+        "repairs",
     )

@@ -1,8 +1,8 @@
 """Loading rows into a mart.
 
-Parquet has no transactions, so the order of steps does their work: rows are judged before anything
-is written, and members are written before the facts that point to them. A load that stops halfway
-therefore leaves no orphans, and repeating it in ``replace`` or ``distinct`` mode makes it whole.
+Rows are judged before anything is written, members are written before the facts that point to them,
+and the facts of a load appear in one step. A load that stops halfway therefore leaves no orphan and no
+part of a batch, and repeating it in ``replace`` or ``distinct`` mode doubles nothing.
 """
 
 import uuid
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.mart.members import add_members, batch_members
-from indicator_mart.mart.store import Mart, in_shards, shard, shards_of
+from indicator_mart.mart.store import Mart
 from indicator_mart.model import BATCH, GROUPS, PERIODS, STORED_BATCH, STORED_OBSERVATION
 from indicator_mart.operators import checks
 from indicator_mart.operators.prepare import dated
@@ -38,8 +38,13 @@ def new_load_id() -> str:
 
 
 def stage_rows(long_rows: DataFrame, label_format: str | None = None) -> DataFrame:
-    """Parse and check long rows once, for the several passes that a load makes over them."""
-    return materialize(checks.inspect_rows(long_rows.select(*BATCH, *LONG_ROW), label_format))
+    """Parse and check long rows once, for the several passes that a load makes over them.
+
+    Where rows have a ``received_at``, the later delivery of an observation gets the higher fact id.
+    """
+    received_at = F.col("received_at") if "received_at" in long_rows.columns else F.lit(None).cast("timestamp_ntz")
+    rows = long_rows.select(*BATCH, *LONG_ROW, received_at.alias("received_at"))
+    return materialize(checks.inspect_rows(rows, label_format))
 
 
 def load_batches(
@@ -89,15 +94,21 @@ def append_staged(mart: Mart, staged: DataFrame) -> DataFrame:
     return verdicts
 
 
-def compact(mart: Mart) -> DataFrame:
-    """Keep only the last-loaded fact of each observation, rewriting just the shards that hold repeats.
+def compact(mart: Mart, whole: bool = False) -> DataFrame:
+    """Keep only the last-loaded fact of each observation, rewriting just the services that hold repeats.
 
+    With ``whole``, the table is written afresh, which also merges its loads and leaves replaced facts behind.
     Returns ``fact_id`` and ``removed_count`` for the kept facts that had repeats.
     """
-    latest = materialize(latest_facts(mart.sharded_facts()))
+    facts = mart.star().facts
+    latest = materialize(latest_facts(facts))
     repeated = latest.where(F.col("removed_count") > 0)
-    if shards := shards_of(repeated):
-        mart.rewrite_shards(latest.select("*", shard()).where(in_shards(shards)), has_copies=False)
+    if whole:
+        mart.rewrite_facts(latest)
+    elif not repeated.isEmpty():
+        services = materialize(repeated.select("service_id").distinct())
+        batches = facts.select(*STORED_BATCH).distinct().join(services, "service_id")
+        mart.commit_facts(latest.join(services, "service_id"), replaced=batches)
     return repeated.select("fact_id", "removed_count")
 
 
@@ -119,7 +130,8 @@ def _store_rows(mart: Mart, valid: DataFrame, accepted: DataFrame | None, mode:
         dimensions = mart.dimensions()
         batches = materialize(members.select(*BATCH).distinct().join(dimensions.services, "service"))
         # One join both keeps the rows of these batches and gives them their service's id.
-        facts = resolve_keys(valid.join(batches, BATCH), dimensions, [PERIODS, GROUPS]).select(*_FACT_CONTENT)
+        facts = resolve_keys(valid.join(batches, BATCH), dimensions, [PERIODS, GROUPS])
+        facts = facts.select(*_FACT_CONTENT, "received_at")
         if mode == "replace":
             _replace_batches(mart, facts, batches)
         elif mode == "distinct":
@@ -129,24 +141,13 @@ def _store_rows(mart: Mart, valid: DataFrame, accepted: DataFrame | None, mode:
 
 
 def _replace_batches(mart: Mart, facts: DataFrame, batches: DataFrame) -> None:
-    """Rewrite the shards that hold earlier facts of these batches, and simply append to the others."""
-    stored, facts = mart.sharded_facts(), facts.select("*", shard())
-    if stored.isEmpty():
-        mart.append_facts(facts)
-        return
-    touched = shards_of(batches)
-    held = stored.where(in_shards(touched)).select(*STORED_BATCH).distinct()
-    outdated = shards_of(held.join(batches, STORED_BATCH, "left_semi"))
-    if outdated:
-        kept = stored.where(in_shards(outdated)).join(batches, STORED_BATCH, "left_anti")
-        mart.rewrite_shards(kept.unionByName(facts.where(in_shards(outdated)), allowMissingColumns=True))
-    if touched - outdated:
-        mart.append_facts(facts.where(in_shards(touched - outdated)))
+    """Only batches that have stored facts are noted as replaced, so first loads cost later readers nothing."""
+    held = materialize(mart.facts_of(batches).select(*STORED_BATCH).distinct()) if mart.last_fact_id() else None
+    mart.commit_facts(facts, replaced=None if held is None or held.isEmpty() else held)
 
 
 def _append_unseen(mart: Mart, facts: DataFrame, batches: DataFrame) -> None:
-    """One aggregation drops both the copies among ``facts`` and those that are stored already."""
-    stored = mart.sharded_facts().where(in_shards(shards_of(batches))).select(*_FACT_CONTENT, "fact_id")
-    contents = facts.unionByName(stored, allowMissingColumns=True).groupBy(*_FACT_CONTENT)
-    unseen = contents.agg(F.count("fact_id").alias("stored_count")).where(F.col("stored_count") == 0)
-    mart.append_facts(unseen, has_copies=False)
+    """One aggregation drops both the copies among ``facts`` and those that their batches have stored already."""
+    contents = facts.unionByName(mart.facts_of(batches), allowMissingColumns=True).groupBy(*_FACT_CONTENT)
+    counted = contents.agg(F.count("fact_id").alias("stored_count"), F.max("received_at").alias("received_at"))
+    mart.append_facts(counted.where(F.col("stored_count") == 0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from indicator_mart.functions.rows import labelled_rows
 from indicator_mart.mart.store import Mart
-from indicator_mart.model import BATCH, DIMENSIONS, MART_COLUMNS, PERIODS, Dimension
+from indicator_mart.model import BATCH, DIMENSIONS, GROUPS, MART_COLUMNS, PERIODS, Dimension
 from indicator_mart.operators.ordering import with_rank
 from indicator_mart.operators.prepare import with_calendar
 from indicator_mart.session import run_together
@@ -27,7 +27,7 @@ def batch_members(rows: DataFrame, batches: DataFrame | None = None) -> DataFram
 def add_members(mart: Mart, rows: DataFrame) -> None:
     """Insert the services, groups and periods of valid rows, or of ``batch_members``, that the dimensions lack.
 
-    Stored members never change. New ones are numbered on from the highest id, in key order.
+    Stored members never change. New ones are numbered on from the highest id ever given, in key order.
     """
     # With their keys as text, all three dimensions are looked up in one join.
     keys = {dimension.table: F.col(dimension.key).cast("string") for dimension in DIMENSIONS}
@@ -37,7 +37,8 @@ def add_members(mart: Mart, rows: DataFrame) -> None:
     ).toDF("table", "member", "id")
     candidates = rows.select(labelled_rows(keys).alias("table", "member")).dropna().distinct()
     absent = materialize(candidates.join(stored, ["table", "member"], "left_anti"))
-    per_table = absent.unionByName(stored, allowMissingColumns=True).groupBy("table")
+    retired = mart.records("retired_groups").select(F.lit(GROUPS.table), "group_name", "group_id")
+    per_table = absent.unionByName(stored.union(retired), allowMissingColumns=True).groupBy("table")
     growing = per_table.agg(F.count_if(F.col("id").isNull()).alias("absent"), F.max("id").alias("last_id"))
     growth = {row.table: row for row in growing.where("absent > 0").collect()}
     ranked = with_rank(absent, ["table"], ["member"], sum(row.absent for row in growth.values()))

@@ -1,27 +1,24 @@
 """Where a mart keeps its tables, and the few ways in which they may be written.
 
-A mart is a folder of Parquet tables with one writer at a time. Dimensions are only appended to.
-Facts are kept in *shards*, subfolders that each hold a range of service ids, so replacing a batch
-rewrites one shard and not the table, while the number of folders stays far below that of batches.
+A mart is a folder of Parquet tables with one writer at a time. Members are appended to the dimensions,
+and facts arrive as the loads of a ``FactLog``. A table that is rewritten gets a new generation beside
+the old one, so a reader sees either the one or the other.
 """
 
 import random
-from collections.abc import Collection
-from dataclasses import dataclass, replace
+import uuid
+from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.text import sql_name, sql_string
-from indicator_mart.model import DIMENSIONS, FACTS, MART_COLUMNS, Dimension, mart_schema
+from indicator_mart.mart.fact_log import REPLACED_SCHEMA, WRITTEN_SCHEMA, FactLog
+from indicator_mart.model import BATCH, DIMENSIONS, FACTS, MART_COLUMNS, Dimension, mart_schema
 from indicator_mart.operators.star import Dimensions, Star
-from indicator_mart.session import run_together, session_with
-from indicator_mart.workspace import absolute_path, make_folder
-
-SERVICES_PER_SHARD = 131_072
-_SLICES_PER_SHARD = 32
-_AGGREGATES_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+from indicator_mart.session import run_together
+from indicator_mart.workspace import absolute_path, make_folder, move_folder, newest_generation, next_generation
 
 TABLE_COMMENTS = {
     "dim_service": "Lines of business, each in one area",
@@ -49,24 +46,15 @@ RECORDS = {
     ),
     "load_log": (
         "service string, source_year int, load_status string, long_count bigint, fact_count bigint, "
-        "reason string, logged_at timestamp"
+        "reason string, logged_at timestamp, file_name string, reading string, repairs array<string>"
     ),
+    "retired_groups": "group_id bigint, group_name string, survivor_id bigint, survivor_name string",
 }
+# Starts the id of every load whose batches get an entry in the load log.
+LOGGED_LOAD = "workbooks-"
 
-
-def shard() -> Column:
-    """The shard in which the facts of a row's ``service_id`` are kept."""
-    return F.expr(f"service_id div {SERVICES_PER_SHARD}").alias("shard")
-
-
-def shards_of(rows: DataFrame) -> set[int]:
-    """The shards of the rows' services: at most one number per folder of the fact table."""
-    return {row.shard for row in rows.select(shard()).distinct().collect()}
-
-
-def in_shards(shards: Collection[int]) -> Column:
-    """Whether a row's ``shard`` is among ``shards``. Of the stored facts, only those folders are then read."""
-    return F.expr(f"shard IN ({', '.join(map(str, shards))})") if shards else F.lit(False)
+# Once batches have been replaced, the catalog's fact table is a view of these two.
+_WRITTEN, _REPLACED = "written_facts", "replaced_batches"
 
 
 @dataclass(frozen=True)
@@ -79,19 +67,22 @@ class Mart:
 
     def create(self) -> "Mart":
         """Create whatever is absent. Rows already under ``location`` stay, and show in the new tables."""
-        for table in (*MART_COLUMNS, *RECORDS):
+        self._facts.create()
+        for table in (dimension.table for dimension in DIMENSIONS):
+            make_folder(self.spark, self._generation(table) or next_generation(self.spark, self.path(table)))
+        for table in RECORDS:
             make_folder(self.spark, self.path(table))
         if self.namespace:
             location = sql_string(absolute_path(self.spark, self.location))
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {sql_name(self.namespace)} LOCATION {location}")
             for table in MART_COLUMNS:
-                self.spark.sql(self._table_definition(table))
+                self._register(table)
         return self
 
     def fill(self, star: Star) -> "Mart":
         """Copy a star schema, ids included, into this empty mart."""
         self.fill_dimensions(star)
-        self._append(FACTS, _in_slices(star.facts, has_copies=True).write.partitionBy("shard"))
+        self.commit_facts(star.facts)
         return self
 
     def fill_dimensions(self, dimensions: Dimensions) -> "Mart":
@@ -111,34 +102,58 @@ class Mart:
 
     def dimensions(self) -> Dimensions:
         """The dimensions as they are now. Unlike ``star``, this does not list the files of the facts."""
-        return Dimensions(*[self._read(dimension.table, mart_schema(dimension.table)) for dimension in DIMENSIONS])
+        tables = [dimension.table for dimension in DIMENSIONS]
+        return Dimensions(*[self.spark.read.schema(mart_schema(t)).parquet(self._generation(t)) for t in tables])
 
     def star(self) -> Star:
         """The four tables as they are now; later writes don't show in it."""
-        return Star(*self.dimensions().tables.values(), self.sharded_facts().drop("shard"))
+        facts = self._facts.read()
+        return Star(*self.dimensions().tables.values(), facts)
 
-    def sharded_facts(self) -> DataFrame:
-        """The facts as they are now, with their ``shard``."""
-        return self._read(FACTS, f"{mart_schema(FACTS)}, shard bigint")
+    def facts_of(self, batches: DataFrame) -> DataFrame:
+        """The stored facts of some (service_id, source_year), found without reading those of distant services."""
+        return self._facts.read_batches(batches)
 
     def last_fact_id(self) -> int:
-        """The highest stored fact id, or 0 in an empty mart. Only the footers of the files are read."""
-        facts = replace(self, spark=self._footer_session).sharded_facts()
-        return facts.agg(F.max("fact_id")).first()[0] or 0
+        """A number that no stored fact id exceeds and that all new ones will; 0 before the first load."""
+        return self._facts.last_id()
 
     def append_members(self, dimension: Dimension, members: DataFrame) -> None:
         """Append rows, which have their ids already, to a dimension."""
-        self._append(dimension.table, members.select(*MART_COLUMNS[dimension.table]).write)
-
-    def append_facts(self, facts: DataFrame, has_copies: bool = True) -> None:
-        """Append facts under new ids, which lie above all stored ones. Unset ``has_copies`` if they are distinct."""
-        self._append(FACTS, self._fact_writer(facts.withColumn("fact_id", F.lit(None).cast("long")), has_copies))
-
-    def rewrite_shards(self, facts: DataFrame, has_copies: bool = True) -> None:
-        """Make ``facts`` the whole content of the shards they fall in. Those without an id get a new one."""
-        writer = self._fact_writer(facts, has_copies).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(FACTS), "overwrite")
-        self._refresh(FACTS)
+        writer = members.select(*MART_COLUMNS[dimension.table]).write
+        # Appends share one staging folder by default, so this one would also publish whatever a
+        # killed job had left there. An attempt number of its own keeps the two apart.
+        writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
+        writer.parquet(self._generation(dimension.table), "append")
+        self._refresh(dimension.table)
+
+    def rewrite_members(self, dimension: Dimension, members: DataFrame) -> None:
+        """Make ``members`` the whole content of a dimension. No fact may point to one that is left out."""
+        staged = f"{self.path(dimension.table)}/staging/{uuid.uuid4().hex}"
+        members.select(*MART_COLUMNS[dimension.table]).write.parquet(staged)
+        move_folder(self.spark, staged, next_generation(self.spark, self.path(dimension.table)))
+        self._register(dimension.table)
+
+    def append_facts(self, facts: DataFrame) -> None:
+        """Append facts under new ids, which lie above all stored ones."""
+        self.commit_facts(facts.drop("fact_id"))
+
+    def commit_facts(self, facts: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Store ``facts`` and, in the same step, withdraw all earlier ones of the ``replaced`` batches.
+
+        Facts without a ``fact_id`` get a new one, in the order of their ``received_at`` if they have that.
+        """
+        was_view = self._facts.has_replacements()
+        self._facts.commit(facts, replaced)
+        if replaced is not None and not was_view:
+            self._register(FACTS)
+        else:
+            self._refresh(*([_WRITTEN, _REPLACED] if was_view else [FACTS]))
+
+    def rewrite_facts(self, facts: DataFrame) -> None:
+        """Make ``facts`` the whole content of the fact table, in few files and with nothing withdrawn among them."""
+        self._facts.start_afresh(facts)
+        self._register(FACTS)
 
     def record(self, table: str, rows: DataFrame, load_id: str) -> None:
         """Write one load's part of a table in ``RECORDS``. A load that is repeated replaces its own part."""
@@ -147,51 +162,63 @@ class Mart:
 
     def records(self, table: str) -> DataFrame:
         """Read a table in ``RECORDS``."""
-        return self._read(table, f"{RECORDS[table]}, load_id string")
+        return self.spark.read.schema(f"{RECORDS[table]}, load_id string").parquet(self.path(table))
 
-    @cached_property
-    def _footer_session(self) -> SparkSession:
-        return session_with(self.spark, _AGGREGATES_FROM_FOOTERS)
+    def latest_entries(self) -> DataFrame:
+        """Each batch's newest entry in the load log."""
+        log = self.records("load_log")
+        entry = F.max_by(F.struct(*log.drop(*BATCH).columns), "logged_at")
+        return log.groupBy(*BATCH).agg(entry.alias("entry")).select(*BATCH, "entry.*")
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+    def quarantine(self) -> DataFrame:
+        """The invalid rows that still stand: those of a workbook are superseded by the next attempt to load it."""
+        rows, is_logged = self.records("quarantine"), F.col("load_id").startswith(LOGGED_LOAD)
+        latest = rows.where(is_logged).join(self.latest_entries(), [*BATCH, "load_id"], "left_semi")
+        return rows.where(~is_logged).unionByName(latest)
 
-    def _append(self, table: str, writer: DataFrameWriter) -> None:
-        # Appends share one staging folder by default, so this one would also publish whatever a
-        # killed job had left there. An attempt number of its own keeps the two apart.
-        writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
-        writer.parquet(self.path(table), "append")
-        self._refresh(table)
+    @cached_property
+    def _facts(self) -> FactLog:
+        return FactLog(self.spark, self.path(FACTS))
 
-    def _fact_writer(self, facts: DataFrame, has_copies: bool) -> DataFrameWriter:
-        # Each writing task numbers its rows from a range of its own. Nothing is shuffled after
-        # that, so a task that runs again redoes its whole range and ids never collide.
-        new_id = F.lit(self.last_fact_id() + 1) + F.monotonically_increasing_id()
-        numbered = _in_slices(facts, has_copies).withColumn("fact_id", F.coalesce("fact_id", new_id))
-        return numbered.write.partitionBy("shard")
+    def _generation(self, table: str) -> str | None:
+        return newest_generation(self.spark, self.path(table))
 
-    def _refresh(self, table: str) -> None:
+    def _refresh(self, *tables: str) -> None:
         if self.namespace:
-            self.spark.catalog.refreshTable(self.name(table))
+            for table in tables:
+                self.spark.catalog.refreshTable(self.name(table))
 
-    def _table_definition(self, table: str) -> str:
-        columns = ", ".join(
-            f"{name} {kind}" + (f" COMMENT {sql_string(COLUMN_COMMENTS[name])}" if name in COLUMN_COMMENTS else "")
-            for name, kind in MART_COLUMNS[table].items()
-        )
-        return (
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) "
-            f"USING parquet OPTIONS (recursiveFileLookup true) COMMENT {sql_string(TABLE_COMMENTS[table])} "
-            f"LOCATION {sql_string(absolute_path(self.spark, self.path(table)))}"
+    def _register(self, table: str) -> None:
+        """Point the catalog at the table's files as they lie now."""
+        if not self.namespace:
+            return
+        columns, comment = MART_COLUMNS[table], f"COMMENT {sql_string(TABLE_COMMENTS[table])}"
+        notes = {name: f" COMMENT {sql_string(text)}" for name, text in COLUMN_COMMENTS.items()}
+        if table != FACTS or not self._facts.has_replacements():
+            schema = ", ".join(f"{name} {kind}{notes.get(name, '')}" for name, kind in columns.items())
+            files = self._facts.pattern("facts") if table == FACTS else self._generation(table)
+            self._define_table(table, schema, files, comment)
+            return
+        self._define_table(_WRITTEN, WRITTEN_SCHEMA, self._facts.pattern("facts"))
+        self._define_table(_REPLACED, REPLACED_SCHEMA, self._facts.pattern("replaced"))
+        self._unregister(table)
+        self.spark.sql(
+            f"CREATE VIEW {self.name(table)} ({', '.join(name + notes.get(name, '') for name in columns)}) {comment} "
+            f"AS SELECT {', '.join(columns)} FROM {self.name(_WRITTEN)} f ANTI JOIN {self.name(_REPLACED)} r "
+            "ON f.service_id = r.service_id AND f.source_year = r.source_year AND f.load < r.load"
         )
 
+    def _define_table(self, table: str, schema: str, files: str, comment: str = "") -> None:
+        self._unregister(table)
+        self.spark.sql(
+            f"CREATE TABLE {self.name(table)} ({schema}) USING parquet OPTIONS (recursiveFileLookup true) "
+            f"{comment} LOCATION {sql_string(absolute_path(self.spark, files))}"
+        )
 
-def _in_slices(facts: DataFrame, has_copies: bool) -> DataFrame:
-    """Gather each shard into a few slices, one file each; Spark splits a slice that is too large.
-
-    A year of a series stays in one slice, so that later aggregations of it shrink before they shuffle.
-    With copies it can be of any size, and then only what one task holds of it stays together.
-    """
-    together = ["service_id", "group_id", "indicator", "source_year", *([F.spark_partition_id()] if has_copies else [])]
-    sliced = facts.select(*MART_COLUMNS[FACTS], shard(), F.pmod(F.hash(*together), _SLICES_PER_SHARD).alias("slice"))
-    return sliced.hint("rebalance", "shard", "slice").drop("slice")
+    def _unregister(self, table: str) -> None:
+        """Drop a name from the catalog. A table whose files would go with it is not the mart's, and is refused."""
+        if self.spark.catalog.tableExists(self.name(table)):
+            kind = self.spark.catalog.getTable(self.name(table)).tableType
+            if kind not in ("VIEW", "EXTERNAL"):
+                raise ValueError(f"{self.name(table)} is a managed table; give the mart another namespace.")
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.name(table)}")

@@ -1,5 +1,6 @@
-"""Percent changes and period means kept as tables, and brought up to date after facts are appended."""
+"""Percent changes and period means kept as tables, and brought up to date after the facts have changed."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,27 +9,25 @@ from pyspark.sql import functions as F
 from indicator_mart.mart.store import Mart
 from indicator_mart.model import RESOLUTION_PHRASE
 from indicator_mart.operators import variation
-from indicator_mart.workspace import make_folder, materialize
+from indicator_mart.operators.variation import CELL, FACT_ORDER
+from indicator_mart.workspace import child_names, make_folder, materialize, move_folder
 
-_SCHEMAS = {
-    "changes": (
-        "fact_id bigint, group_name string, value decimal(20,3), previous_value decimal(20,3), "
-        "change double, period date"
-    ),
-    "means": (
-        "period date, mean_change decimal(20,2), fact_count bigint, group_count bigint, "
-        "default_count bigint, through_fact_id bigint"
-    ),
-}
+_CHANGES = (
+    "fact_id bigint, group_id bigint, group_name string, value decimal(20,3), previous_value decimal(20,3), "
+    "change double, period date"
+)
+_MEANS = "period date, mean_change decimal(20,2), fact_count bigint, group_count bigint, default_count bigint"
+_SUM_TYPE = "decimal(38,3)"
 
 
 @dataclass(frozen=True)
 class StoredReport:
     """The report tables of ``mart`` under ``folder``.
 
-    Changes are partitioned by period, so a refresh rewrites only the periods that it affects. The
-    means are written last, as a new version named for the last fact that they take in: a refresh
-    that stops halfway is simply run again. After facts are removed, store the report afresh elsewhere.
+    A refresh compares a summary of each stored cell with the mart, so it notices facts that were added,
+    replaced, compacted or moved, and one that stops halfway is simply run again. Changes are partitioned
+    by period, and only the periods that differ are rewritten. The means are written last, as a new
+    version named for the last fact id that they take in.
     """
 
     mart: Mart
@@ -39,92 +38,105 @@ class StoredReport:
         """Compute both tables from all facts."""
         star = self.mart.star()
         facts = variation.matching_facts(star.facts, star.periods, self.phrase)
-        self._write_changes(variation.fact_changes(variation.with_previous_value(facts), star.groups))
-        self._write_means(_means_of(self.changes()))
+        self._write_changes(variation.fact_changes(variation.with_previous_value(facts), star.groups, "group_id"))
+        self._write_means(variation.period_means(self._changes().groupBy(*CELL).agg(*variation.cell_totals())))
         return self
 
     def refresh(self) -> DataFrame:
-        """Take in the facts appended since the last write, and tell per period what that changed.
+        """Take in what has happened to the facts since the last write, and tell per period what that changed.
 
         ``added_count`` counts the new facts, and ``restated_count`` the earlier ones that now follow
         a different value.
         """
-        star, through = self.mart.star(), self._last_version()
-        old_means = self._means(through)
-        is_added = F.lit(True) if through is None else F.col("fact_id") > through
+        star, old_means, stored = self.mart.star(), self.means(), self._changes()
+        is_added = F.col("fact_id") > self._last_version()
         facts = variation.matching_facts(star.facts, star.periods, self.phrase)
-        redone = materialize(variation.fact_changes(_affected_steps(facts, is_added), star.groups))
+        cells = materialize(_compare_cells(facts, star.groups, stored, is_added))
 
-        stored = self.changes()
-        before = stored.select("period", "fact_id", F.col("previous_value").alias("stored_previous"))
-        is_restated = ~is_added & ~F.col("previous_value").eqNullSafe(F.col("stored_previous"))
-        periods = redone.agg(F.collect_set("period")).first()[0]
+        steps = variation.with_previous_value(facts.join(cells.where("is_needed").select(*CELL, "is_stale"), CELL))
+        redone = materialize(variation.fact_changes(steps.where("is_stale"), star.groups, "group_id"))
+        stale = cells.where("is_stale")
+        periods = stale.agg(F.collect_set("period")).first()[0]
         affected = F.col("period").isin(periods)
-        counts = materialize(
-            redone.join(before.where(affected), ["period", "fact_id"], "left")
-            .groupBy("period")
-            .agg(F.count_if(is_added).alias("added_count"), F.count_if(is_restated).alias("restated_count"))
-        )
-
+        before = stored.where(affected).select("fact_id", F.col("previous_value").alias("stored_previous"))
+        restated = redone.join(before, "fact_id").where(~F.col("previous_value").eqNullSafe(F.col("stored_previous")))
+        restated = materialize(restated.groupBy("period").agg(F.count("*").alias("restated_count")))
         if periods:
-            self._write_changes(stored.where(affected).join(redone, "fact_id", "left_anti").unionByName(redone))
-            self._write_means(old_means.where(~affected).unionByName(_means_of(self.changes().where(affected))))
+            self._write_changes(stored.where(affected).join(stale, CELL, "left_anti").unionByName(redone))
+
+        redone_totals = redone.groupBy(*CELL).agg(*variation.cell_totals())
+        kept_totals = cells.where("NOT is_stale").select(*redone_totals.columns)
+        self._write_means(variation.period_means(kept_totals.union(redone_totals)))
         return (
             self.means()
             .select("period", F.col("mean_change").alias("new_mean"))
             .join(old_means.select("period", F.col("mean_change").alias("old_mean")), "period", "left")
-            .join(counts, "period", "left")
+            .join(cells.groupBy("period").agg(F.sum("added_count").alias("added_count")), "period")
+            .join(restated, "period", "left")
             .select("period", "old_mean", "new_mean", "added_count", "restated_count")
-            .fillna(0, ["added_count", "restated_count"])
+            .fillna(0, "restated_count")
         )
 
     def changes(self) -> DataFrame:
-        """The stored change of every matching fact."""
-        return self._read("changes")
+        """The stored change of every matching fact. A period that lost all its facts keeps its files, unread."""
+        return self._changes().join(self.means(), "period", "left_semi")
 
     def means(self) -> DataFrame:
         """The stored mean change of every period."""
-        return self._means(self._last_version())
+        return self.mart.spark.read.schema(_MEANS).parquet(f"{self.folder}/means/{self._last_version()}")
 
-    def _means(self, version: int | None) -> DataFrame:
-        return self._read("means").where(F.col("through_fact_id") == version).drop("through_fact_id")
+    def _changes(self) -> DataFrame:
+        return self.mart.spark.read.schema(_CHANGES).parquet(f"{self.folder}/changes")
 
     def _last_version(self) -> int | None:
-        return self._read("means").agg(F.max("through_fact_id")).first()[0]
+        names = child_names(self.mart.spark, f"{self.folder}/means")
+        return max((int(name) for name in names if name.isdigit()), default=None)
 
     def _write_changes(self, changes: DataFrame) -> None:
-        self._write("changes", changes.hint("rebalance", "period"), "period")
+        make_folder(self.mart.spark, f"{self.folder}/changes")
+        writer = changes.hint("rebalance", "period").write.partitionBy("period")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.folder}/changes", "overwrite")
 
     def _write_means(self, means: DataFrame) -> None:
-        self._write("means", means.withColumn("through_fact_id", F.lit(self.mart.last_fact_id())), "through_fact_id")
-
-    def _read(self, table: str) -> DataFrame:
-        return self.mart.spark.read.schema(_SCHEMAS[table]).parquet(f"{self.folder}/{table}")
-
-    def _write(self, table: str, rows: DataFrame, partition: str) -> None:
-        make_folder(self.mart.spark, f"{self.folder}/{table}")
-        writer = rows.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{self.folder}/{table}", "overwrite")
+        version, staged = self.mart.last_fact_id(), f"{self.folder}/means/staged-{uuid.uuid4().hex}"
+        if version != self._last_version():
+            means.write.parquet(staged)
+            move_folder(self.mart.spark, staged, f"{self.folder}/means/{version}")
 
 
-def _means_of(changes: DataFrame) -> DataFrame:
-    return variation.period_means(changes.groupBy("group_name", "period").agg(*variation.cell_totals()))
+def _compare_cells(facts: DataFrame, groups: DataFrame, stored: DataFrame, is_added: Column) -> DataFrame:
+    """Every cell of the mart or of the ``stored`` changes, with its stored totals and its ``added_count``.
 
-
-def _affected_steps(facts: DataFrame, is_added: Column) -> DataFrame:
-    """``with_previous_value`` for just the cells where it can have changed.
-
-    Those are the cells that gained a fact and the next cell of the same group. The cell before
-    them is read too, for the value that it hands on.
+    A cell ``is_stale`` unless it has the same facts and takes the same value from the cell before it. Its
+    previous values are that one and all its own but the last, so their sum tells without sorting anything.
+    A cell ``is_needed`` if it or the next of its group is stale.
     """
-    cell = ["group_id", "period"]
     in_group = Window.partitionBy("group_id").orderBy("period")
-    gained = F.col("gained")
-    cells = (
-        facts.groupBy(*cell)
-        .agg(F.some(is_added).alias("gained"))
-        .withColumn("affected", gained | F.lag(gained, 1, False).over(in_group))
-        .withColumn("needed", F.col("affected") | F.lead(gained, 1, False).over(in_group))
+    ids = [F.count("*").alias("facts"), F.bit_xor(F.xxhash64("fact_id")).alias("ids")]
+    carried = F.lag("last_value").over(in_group)
+    previous_sum = F.col("value_sum") - F.col("last_value") + F.coalesce(carried, F.lit(0))
+    current = (
+        facts.groupBy(*CELL)
+        .agg(
+            *ids,
+            F.sum("value").alias("value_sum"),
+            F.max_by("value", F.struct(*FACT_ORDER)).alias("last_value"),
+            F.count_if(is_added).alias("added_count"),
+        )
+        .join(groups, "group_id", "left_semi")
+        .withColumn("opens", carried.isNull())
+        .withColumn("previous_sum", previous_sum.cast(_SUM_TYPE))
+        .select(*CELL, "added_count", F.struct("facts", "ids", "opens", "previous_sum").alias("current"))
+    )
+    summary = F.struct(
+        *ids,
+        F.some(F.col("previous_value").isNull()).alias("opens"),
+        F.sum(F.coalesce("previous_value", F.lit(0))).cast(_SUM_TYPE).alias("previous_sum"),
+    )
+    is_stale = ~F.col("current").eqNullSafe(F.col("stored"))
+    next_is_stale = F.lead(F.when(F.col("current").isNotNull(), is_stale), 1, False).over(in_group)
+    return (
+        current.join(stored.groupBy(*CELL).agg(summary.alias("stored"), *variation.cell_totals()), CELL, "full")
+        .withColumns({"is_stale": is_stale, "is_needed": is_stale | F.coalesce(next_is_stale, F.lit(True))})
+        .drop("current", "stored")
     )
-    needed = materialize(cells.where("needed").select(*cell, "affected"))
-    return variation.with_previous_value(materialize(facts.join(needed, cell))).where("affected")

@@ -1,4 +1,4 @@
--- The variation report as a view. It gives the same rows as operators/variation.py.
+-- The changes behind both forms of the report view, which give the same rows as operators/variation.py.
 --
 -- A view must stay right as facts are added, so it cannot hold fences drawn from today's data.
 -- Spark cuts the sort order into ranges at query time instead. Each run of a group's facts within
@@ -35,7 +35,7 @@ linked AS (
 ),
 changes AS (
     SELECT
-        group_name, period, block, fact_count,
+        group_id, group_name, period, block, fact_count,
         coalesce(inner_changes, 0) AS inner_changes,
         coalesce(try_divide((opening - carried) * 100, carried), 0) AS opening_change,
         coalesce(
@@ -44,14 +44,4 @@ changes AS (
     FROM linked
     JOIN {groups} USING (group_id)
 ),
-periods AS (
-    SELECT
-        period,
-        (sum(inner_changes) + sum(opening_change)) / sum(fact_count) AS mean,
-        array({last_changes}) AS last_changes
-    FROM changes
-    GROUP BY period
-)
-SELECT {columns}
-FROM periods
-ORDER BY period
+{report}

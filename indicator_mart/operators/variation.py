@@ -7,15 +7,16 @@ The report is built in steps that each shrink the data::
 A *cell* is one group in one period. Groups are joined only to cells, where none is hot.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.numbers import change_or_zero, decimal_change, report_figure
 from indicator_mart.functions.text import contains_phrase
-from indicator_mart.model import NATIONAL_GROUPS, RESOLUTION_PHRASE
+from indicator_mart.model import BATCH, NATIONAL_GROUPS, RESOLUTION_PHRASE
+from indicator_mart.operators.checks import valid_rows
 from indicator_mart.operators.ordering import with_previous, with_rank
 from indicator_mart.operators.star import Star
 from indicator_mart.workspace import materialize
@@ -28,7 +29,7 @@ PER_GROUP_AND_SERVICE = ("group_id", "service_id")
 CELL = ["group_id", "period"]
 _REPORTED = ["period", "group_name", "fact_count", "change_sum", "last_change"]
 
-MAX_REPORT_COLUMNS = 50_000
+PAGE_GROUPS = 20
 
 
 def matching_facts(facts: DataFrame, periods: DataFrame, phrase: str = RESOLUTION_PHRASE) -> DataFrame:
@@ -52,8 +53,11 @@ def indicator_coverage(facts: DataFrame, phrase: str = RESOLUTION_PHRASE) -> Dat
 
 
 def with_previous_value(facts: DataFrame, series: Sequence[str] = PER_GROUP) -> DataFrame:
-    """Add the ``previous_value`` in each series, bridging gaps, and the ``sequence`` of the facts."""
-    return with_previous(facts, series, [name for name in FACT_ORDER if name not in series], "value")
+    """Add the ``previous_value`` in each series, bridging gaps, and the ``sequence`` of the facts.
+
+    The facts are counted, sampled and then sorted, so they are written down first and their source is read once.
+    """
+    return with_previous(materialize(facts), series, [name for name in FACT_ORDER if name not in series], "value")
 
 
 def name_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -61,11 +65,11 @@ def name_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups.select("group_id", "group_name"), "group_id")
 
 
-def fact_changes(steps: DataFrame, groups: DataFrame) -> DataFrame:
-    """Give each row of ``with_previous_value`` its group's name and its unrounded change."""
+def fact_changes(steps: DataFrame, groups: DataFrame, *kept: str) -> DataFrame:
+    """Give each row of ``with_previous_value`` its group's name and unrounded change, beside the ``kept`` columns."""
     change = change_or_zero(F.col("value"), F.col("previous_value"))
     return name_groups(steps, groups).select(
-        "fact_id", "group_name", "period", "value", "previous_value", change.alias("change")
+        "fact_id", "group_name", "period", "value", "previous_value", change.alias("change"), *kept
     )
 
 
@@ -122,6 +126,25 @@ def report_cells(star: Star, series: Sequence[str] = PER_GROUP, phrase: str = RE
     return name_groups(summarize_cells(steps), star.groups)
 
 
+def delivered_cells(inspected: DataFrame, day: date, phrase: str = RESOLUTION_PHRASE) -> DataFrame:
+    """The named cells that the deliveries received by the end of ``day`` would have given an empty mart.
+
+    A delivery with an invalid row adds nothing, and every other adds all its dated rows. Names stand in for
+    ids, so a period's facts follow their services' names.
+    """
+    received = inspected.where(F.to_date("received_at") <= F.lit(day))
+    delivery = [*BATCH, "received_at"]
+    rejected = materialize(received.where(F.col("faults") > 0).select(*delivery).distinct())
+    facts = (
+        valid_rows(received.where(contains_phrase(F.col("indicator"), phrase)))
+        .join(rejected, delivery, "left_anti")
+        .withColumnsRenamed({"group_name": "group_id", "service": "service_id"})
+        .withColumn("fact_id", F.monotonically_increasing_id())
+    )
+    cells = summarize_cells(with_previous_value(facts.select("group_id", *FACT_ORDER)))
+    return cells.withColumnRenamed("group_id", "group_name")
+
+
 def period_means(cells: DataFrame) -> DataFrame:
     """The rounded mean change of each period, with the counts behind it."""
     return cells.groupBy("period").agg(
@@ -134,16 +157,7 @@ def period_means(cells: DataFrame) -> DataFrame:
 
 def long_report(cells: DataFrame) -> DataFrame:
     """The report with one row per cell, which suits any number of groups."""
-    cells = materialize(cells.select(*_REPORTED))
-    means = cells.groupBy("period").agg(_mean_change().alias("mean"))
-    # There is one mean per date, however many groups there are.
-    return cells.join(F.broadcast(means), "period").select(
-        "period",
-        "group_name",
-        report_figure(F.col("mean")).alias("mean_change"),
-        report_figure(F.col("last_change") - F.col("mean")).alias("deviation"),
-        "fact_count",
-    )
+    return _against_means(materialize(cells.select(*_REPORTED)))
 
 
 def wide_report(cells: DataFrame, groups: Sequence[str] = NATIONAL_GROUPS) -> DataFrame:
@@ -154,59 +168,51 @@ def wide_report(cells: DataFrame, groups: Sequence[str] = NATIONAL_GROUPS) -> Da
     """
     columns = report_columns(groups)
     last_changes = [F.max(F.when(F.col("group_name") == name, F.col("last_change"))) for name in columns]
-    periods = cells.groupBy("period").agg(_mean_change().alias("mean"), F.array(*last_changes).alias("changes"))
-    return _spread_changes(periods, columns)
+    figures = F.transform("changes", lambda change: report_figure(change - F.col("mean")))
+    return (
+        cells.groupBy("period")
+        .agg(_mean_change().alias("mean"), F.array(*last_changes).alias("changes"))
+        .select("period", report_figure(F.col("mean")).alias("mean_change"), figures.alias("figures"))
+        .orderBy("period")
+        .selectExpr("period", "mean_change", *[f"figures[{slot}]" for slot in range(len(columns))])
+        .toDF("period", "mean_change", *columns.values())
+    )
 
 
-def discovered_report(cells: DataFrame, max_columns: int = MAX_REPORT_COLUMNS) -> DataFrame:
-    """``wide_report`` for every group with a cell, by name ascending, under the groups' own spelling.
+def paged_report(cells: DataFrame, page_groups: int = PAGE_GROUPS) -> DataFrame:
+    """``wide_report`` for every group that has a cell, however many, cut into pages of ``page_groups`` columns.
 
-    The names become the schema, so more than ``max_columns`` of them is an error rather than a
-    shortened report; ``long_report`` gives the same figures for any number of groups.
+    ``in_column_order`` is the legend: column ``slot_<s>`` of ``page`` p holds the group at position
+    (p - 1) * page_groups + s. A period has a row for each page on which some group has a cell.
     """
     cells = materialize(cells.select(*_REPORTED))
-    names = group_names(cells, max_columns)
-    # One aggregate per column would cost every cell a test per group; a slot number does not.
-    slots = cells.sparkSession.createDataFrame(
-        pa.table({"slot": pa.array(range(len(names)), pa.int32()), "group_name": pa.array(names, pa.string())})
-    )
-    filled = F.collect_list(F.struct("slot", F.col("last_change").alias("change")))
-    all_slots = F.transform(F.array_repeat(F.lit(0), len(names)), lambda _, slot: slot)
-    blanks = F.transform(
-        F.array_except(all_slots, "filled.slot"), lambda slot: F.struct(slot.alias("slot"), F.lit(None).alias("change"))
-    )
-    periods = (
-        cells.join(F.broadcast(slots), "group_name")
-        .groupBy("period")
-        .agg(_mean_change().alias("mean"), filled.alias("filled"))
-        .select("period", "mean", F.sort_array(F.concat("filled", blanks))["change"].alias("changes"))
+    legend = in_column_order(cells.groupBy("group_name").agg(F.sum("fact_count").alias("fact_count")))
+    place = F.col("position") - 1
+    slots = [
+        F.max(F.when(place % page_groups == slot, F.col("deviation"))).alias(f"slot_{slot + 1:02}")
+        for slot in range(page_groups)
+    ]
+    return (
+        _against_means(cells)
+        .join(legend.drop("fact_count"), "group_name")
+        .groupBy("period", (F.floor(place / page_groups) + 1).alias("page"), "mean_change")
+        .agg(*slots)
+        .orderBy("page", "period")
     )
-    return _spread_changes(periods, report_columns(names, keep_case=True))
-
 
-def group_names(rows: DataFrame, max_columns: int = MAX_REPORT_COLUMNS) -> list[str]:
-    """The distinct group names of ``rows``, ascending, for use as report columns."""
-    found = rows.select("group_name").distinct().orderBy("group_name").limit(max_columns + 1).collect()
-    if len(found) > max_columns:
-        raise ValueError(f"More than {max_columns} groups cannot each have a column; use the long report.")
-    return [row.group_name for row in found]
 
-
-def report_columns(groups: Sequence[str], keep_case: bool = False) -> dict[str, str]:
-    """Map each group to its column name: its own, in lower case unless ``keep_case``.
-
-    Spark tells columns apart without regard to case, so a name that is taken gets `` (2)`` and so on.
-    """
+def report_columns(groups: Sequence[str]) -> dict[str, str]:
+    """Map each group to its column name, its own in lower case. One that is taken gets `` (2)`` and so on."""
     taken = {"period", "mean_change"}
     columns = {}
     for group in dict.fromkeys(groups):
         # In the text of a view, Spark would take "${" for the start of a variable and substitute it.
-        stem = column = (group if keep_case else group.lower()).replace("${", "$ {")
+        stem = column = group.lower().replace("${", "$ {")
         copies = 1
-        while column.lower() in taken:
+        while column in taken:
             copies += 1
             column = f"{stem} ({copies})"
-        taken.add(column.lower())
+        taken.add(column)
         columns[group] = column
     return columns
 
@@ -223,14 +229,15 @@ def in_column_order(reporting: DataFrame) -> DataFrame:
     return ranked.select("group_name", F.col("rank").alias("position"), "fact_count")
 
 
-def _spread_changes(periods: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Turn rows of (period, mean, changes) into the report, one column per element of ``changes``."""
-    figures = F.transform("changes", lambda change: report_figure(change - F.col("mean")))
-    return (
-        periods.select("period", report_figure(F.col("mean")).alias("mean_change"), figures.alias("figures"))
-        .orderBy("period")
-        .selectExpr("period", "mean_change", *[f"figures[{slot}]" for slot in range(len(columns))])
-        .toDF("period", "mean_change", *columns.values())
+def _against_means(cells: DataFrame) -> DataFrame:
+    means = cells.groupBy("period").agg(_mean_change().alias("mean"))
+    # There is one mean per date, however many groups there are.
+    return cells.join(F.broadcast(means), "period").select(
+        "period",
+        "group_name",
+        report_figure(F.col("mean")).alias("mean_change"),
+        report_figure(F.col("last_change") - F.col("mean")).alias("deviation"),
+        "fact_count",
     )
 
 

@@ -79,8 +79,13 @@ panel AS (
 rates AS (SELECT * EXCLUDE (indicator) FROM panel WHERE {IS_RATE})"""
 
 
-def changes(facts: str = "fact_indicator", series: str = "group_id", name: str = "changes") -> str:
-    """The matching ``facts`` with their previous value and change within each ``series``."""
+def changes(
+    facts: str = "fact_indicator",
+    series: str = "group_id",
+    name: str = "changes",
+    members: str = "JOIN dim_group USING (group_id) JOIN dim_period USING (period_id)",
+) -> str:
+    """The matching ``facts``, joined to their ``members``, with their previous value and change in each ``series``."""
     return f"""
 {name} AS (
     SELECT *,
@@ -90,7 +95,7 @@ def changes(facts: str = "fact_indicator", series: str = "group_id", name: str =
         row_number() OVER (
             PARTITION BY group_id, period ORDER BY service_id DESC, indicator DESC, value DESC, fact_id DESC
         ) = 1 AS is_last
-    FROM {facts} JOIN dim_group USING (group_id) JOIN dim_period USING (period_id)
+    FROM {facts} {members}
     WHERE {IS_MATCH}
 )"""
 

@@ -2,7 +2,7 @@
 
 from indicator_mart.plans.common_sql import IS_MATCH, IS_RATE, PANEL, WHITE_SPACE
 
-_FOLDED = f"""
+FOLDED = f"""
 folded AS (
     SELECT *, trim(regexp_replace(upper(strip_accents(group_name)), '{WHITE_SPACE}+', ' ', 'g')) AS folded_name
     FROM dim_group
@@ -91,7 +91,7 @@ SELECT group_id, count(*) AS fact_count, avg(value) AS raw_mean, level AS adjust
 FROM facts JOIN levels_10 USING (group_id) GROUP BY ALL"""
 
 GROUP_NAME_VARIANTS = f"""
-WITH {_FOLDED},
+WITH {FOLDED},
 counted AS (
     SELECT group_id, group_name, folded_name, count(fact_id) AS fact_count
     FROM folded LEFT JOIN fact_indicator USING (group_id) GROUP BY ALL

@@ -1,6 +1,8 @@
 """What the queries in ``loads`` return, in DuckDB SQL. Ids that a load is free to choose are left out."""
 
+from indicator_mart.model import NATIONAL_GROUPS
 from indicator_mart.plans.common_sql import APPENDED, LONG_ROWS, NAMED_FACTS
+from indicator_mart.plans.groups_sql import FOLDED
 
 _FACT = "service, source_year, group_name, indicator, period, value"
 _MONTHS = ",\n    ".join(f"arg_max(value, fact_id) FILTER (month(period) = {n}) AS m{n:02}" for n in range(1, 13))
@@ -80,3 +82,18 @@ FROM named GROUP BY ALL"""
 DATABASE_ROUNDTRIP = f"""
 WITH {NAMED_FACTS}
 SELECT fact_id, {_FACT} FROM named"""
+
+MERGE_GROUP_MEMBERS = f"""
+WITH {FOLDED},
+counted AS (
+    SELECT group_id, group_name, folded_name, count(fact_id) AS fact_count
+    FROM folded LEFT JOIN fact_indicator USING (group_id) GROUP BY ALL
+),
+survivors AS (
+    SELECT group_id, first(group_id) OVER rivals AS survivor_id, first(group_name) OVER rivals AS group_name
+    FROM counted
+    WINDOW rivals AS (PARTITION BY folded_name ORDER BY group_name IN {NATIONAL_GROUPS} DESC, fact_count DESC, group_id)
+)
+SELECT fact_id, service_id, group_id AS old_group_id, coalesce(survivor_id, group_id) AS group_id, group_name,
+    period_id, indicator, value, source_year
+FROM fact_indicator LEFT JOIN survivors USING (group_id)"""

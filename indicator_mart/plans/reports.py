@@ -1,16 +1,17 @@
 """Queries for the variation report of the five-day resolution rate, its steps and its other forms."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indicator_mart.analytics.names import merge_variants
+from indicator_mart.analytics.names import move_facts, name_variants, spelt_as
 from indicator_mart.mart.catalog import publish_report, read_report
 from indicator_mart.mart.loads import append_staged
 from indicator_mart.mart.stored_report import StoredReport
 from indicator_mart.model import FACTS, GROUPS, NATIONAL_GROUPS
 from indicator_mart.operators import variation
-from indicator_mart.plans.common import copy_of_mart
+from indicator_mart.plans.common import copy_of_mart, inspected_rows
 from indicator_mart.sources.tables import read_star, read_table
 from indicator_mart.workspace import new_folder
 
@@ -28,12 +29,19 @@ def variation_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
 def variation_merged_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the report with names that differ only in case, spacing or accents taken as one group."""
     star = read_star(spark, data_dir)
-    return variation.wide_report(variation.report_cells(replace(star, facts=merge_variants(star.groups, star.facts))))
+    facts = move_facts(star.facts, name_variants(star.groups, star.facts))
+    groups = spelt_as(star.groups, NATIONAL_GROUPS)
+    return variation.wide_report(variation.report_cells(replace(star, facts=facts, groups=groups)))
+
+
+def variation_report_as_of(spark: SparkSession, data_dir: str, day: date = date(2020, 1, 15)) -> DataFrame:
+    """Give the report as it stood at the end of ``day``, from the deliveries received until then."""
+    return variation.wide_report(variation.delivered_cells(inspected_rows(spark, data_dir), day))
 
 
 def variation_report_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the report with a column for every group that reports the rate."""
-    return variation.discovered_report(variation.report_cells(read_star(spark, data_dir)))
+    """Give the report with a column for every group that reports, twenty to a page; ``pivot_categories`` names them."""
+    return variation.paged_report(variation.report_cells(read_star(spark, data_dir)))
 
 
 def variation_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +86,13 @@ def publish_view(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame
     return read_report(mart)
 
 
+def publish_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the view that a run given no groups ends with, one row per period and group, and read it."""
+    mart = copy_of_mart(spark, data_dir, in_catalog=True)
+    publish_report(mart)
+    return read_report(mart)
+
+
 def refresh_stored_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the changes and means, append the staged facts, refresh both and tell what moved."""
     mart = copy_of_mart(spark, data_dir)

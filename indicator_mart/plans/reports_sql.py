@@ -1,19 +1,29 @@
 """What the queries in ``reports`` return, in DuckDB SQL."""
 
-from indicator_mart.plans.common_sql import APPENDED, IS_MATCH, REPORT_OF_CHANGES, changes, figure
-from indicator_mart.plans.groups_sql import GROUP_NAME_VARIANTS
+from indicator_mart.plans.common_sql import APPENDED, IS_MATCH, LONG_ROWS, REPORT_OF_CHANGES, changes, figure
+from indicator_mart.plans.groups_sql import FOLDED
 
 VARIATION_REPORT = f"WITH {changes()} {REPORT_OF_CHANGES}"
 
 VARIATION_BY_SERVICE = f"WITH {changes(series='group_id, service_id')} {REPORT_OF_CHANGES}"
 
 VARIATION_MERGED_GROUPS = f"""
-WITH variants AS ({GROUP_NAME_VARIANTS}),
+WITH {FOLDED},
 merged AS (
-    SELECT * REPLACE (coalesce(keep_id, group_id) AS group_id)
-    FROM fact_indicator LEFT JOIN (SELECT group_id, keep_id FROM variants) USING (group_id)
+    SELECT fact_id, service_id, folded_name AS group_id, folded_name AS group_name, period, indicator, value
+    FROM fact_indicator JOIN folded USING (group_id) JOIN dim_period USING (period_id)
 ),
-{changes("merged")} {REPORT_OF_CHANGES}"""
+{changes("merged", members="")} {REPORT_OF_CHANGES}"""
+
+VARIATION_REPORT_AS_OF = f"""
+WITH {LONG_ROWS},
+delivered AS (
+    SELECT row_number() OVER () AS fact_id, service AS service_id, group_name AS group_id, group_name,
+        period, indicator, value
+    FROM dated WHERE received_at < TIMESTAMP '2020-01-16'
+    QUALIFY bool_and(is_valid) OVER (PARTITION BY service, source_year, received_at)
+),
+{changes("delivered", members="")} {REPORT_OF_CHANGES}"""
 
 PUBLISH_VIEW = f"WITH {APPENDED}, {changes('appended')} {REPORT_OF_CHANGES}"
 
@@ -25,6 +35,8 @@ SELECT period, group_name,
     count(*) OVER (PARTITION BY period, group_id) AS fact_count
 FROM changes QUALIFY is_last"""
 
+PUBLISH_ALL_GROUPS = VARIATION_CELLS
+
 INDICATOR_FILTER = f"""
 SELECT indicator, {IS_MATCH} AS is_match, count(*) AS fact_count,
     count(DISTINCT group_id) AS group_count, count(DISTINCT service_id) AS service_count

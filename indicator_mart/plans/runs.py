@@ -1,15 +1,19 @@
-"""Queries that go to the portal: the list of sources, the fetch and the whole run."""
+"""Queries that go to the portal: the list of sources, the fetch, the whole run and those that follow it."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from indicator_mart.mart.catalog import read_report
-from indicator_mart.mart.ingest import Folders, IngestOptions, run_ingest
+from indicator_mart.mart.ingest import Folders, IngestOptions, reload_republished, run_ingest
+from indicator_mart.mart.salvage import salvage_workbooks
 from indicator_mart.mart.store import Mart
 from indicator_mart.model import NATIONAL_GROUPS
+from indicator_mart.operators.star import named_facts
 from indicator_mart.plans.common import URL_TEMPLATE, YEARS, new_mart, restore_raw_folder
 from indicator_mart.sources import portal
 from indicator_mart.sources.tables import read_table
-from indicator_mart.workspace import new_folder
+from indicator_mart.workspace import materialize, new_folder
 
 
 def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,19 +31,43 @@ def fetch_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def portal_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the whole run into a new mart, and read the variation report that it publishes."""
     mart = new_mart(spark, in_catalog=True)
-    _run(mart, data_dir)
+    _at_portal(mart, data_dir, NATIONAL_GROUPS)(run_ingest)
     return read_report(mart)
 
 
 def run_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the whole run into a new mart, and tell whether each source was fetched and loaded."""
-    return _run(new_mart(spark, in_catalog=True), data_dir).drop("reason")
+    return _at_portal(new_mart(spark, in_catalog=True), data_dir)(run_ingest).drop("reason")
+
+
+def reload_republished_sources(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Do the whole run, reload republished workbooks in each of ``runs``, and show the report before and after."""
+    mart = new_mart(spark, in_catalog=True)
+    start = _at_portal(mart, data_dir)
+
+    def report(side: str) -> DataFrame:
+        return read_report(mart).toDF("period", "group_name", f"{side}_mean", f"{side}_deviation", f"{side}_count")
+
+    start(run_ingest)
+    before = materialize(report("old"))
+    for _ in range(runs):
+        start(reload_republished)
+    return before.join(report("new"), ["period", "group_name"], "full")
+
+
+def salvage_rejected_workbooks(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Repair and load the landed workbooks that a strict load loses, in each of ``runs``, and list their facts."""
+    mart, raw_dir = new_mart(spark).create(), restore_raw_folder(spark, data_dir, new_folder(spark, "raw"))
+    for _ in range(runs):
+        salvage_workbooks(mart, raw_dir, foreign_files=False)
+    return named_facts(mart.star())
 
 
-def _run(mart: Mart, data_dir: str) -> DataFrame:
+def _at_portal(mart: Mart, data_dir: str, groups: Sequence[str] | None = None) -> Callable[[Callable], DataFrame]:
+    """Restore the raw folder, and return what starts a job such as ``run_ingest`` on it and the folder's portal."""
     spark = mart.spark
     folders = Folders.under(new_folder(spark, "run"))
     restore_raw_folder(spark, data_dir, folders.raw)
     services = read_table(spark, data_dir, "wanted_services")
     answers = portal.recorded_portal(read_table(spark, data_dir, "portal_files"))
-    return run_ingest(mart, services, YEARS, URL_TEMPLATE, folders, answers, IngestOptions(groups=NATIONAL_GROUPS))
+    return lambda job: job(mart, services, YEARS, URL_TEMPLATE, folders, answers, IngestOptions(groups=groups))

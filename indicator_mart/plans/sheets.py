@@ -18,7 +18,7 @@ from indicator_mart.workspace import materialize, new_folder
 def sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the workbooks of the raw folder into cells, each with its position and header."""
     raw_dir = restore_raw_folder(spark, data_dir, new_folder(spark, "raw"))
-    return reshape.sheet_cells(data_rows(decode_workbooks(read_workbook_files(spark, raw_dir))))
+    return reshape.sheet_cells(data_rows(decode_workbooks(read_workbook_files(spark, raw_dir, foreign_files=False))))
 
 
 def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_folder(spark, "reshape")
     raw_dir = restore_raw_folder(spark, data_dir, f"{folder}/raw")
-    decoded = materialize(decode_workbooks(read_workbook_files(spark, raw_dir)))
+    decoded = materialize(decode_workbooks(read_workbook_files(spark, raw_dir, foreign_files=False)))
     long_rows = reshape.unpivot(data_rows(decoded))
     counts = long_rows.groupBy("file_name").agg(F.count("*").alias("value_count"))
     files = materialize(file_problems(decoded).join(counts, "file_name", "left"))

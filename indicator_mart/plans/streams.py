@@ -19,7 +19,7 @@ from indicator_mart.workspace import new_folder
 def stream_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load workbooks into a new mart as they land in a watched folder, and list its facts."""
     mart, folders = new_mart(spark).create(), Folders(new_folder(spark, "raw"))
-    job = watch_workbooks(mart, folders, new_folder(spark, "progress"))
+    job = watch_workbooks(mart, folders, new_folder(spark, "progress"), foreign_files=False)
     for files in in_waves(read_table(spark, data_dir, "landed_files")):
         land_files(files, folders.raw)
         drain(job)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.sources.raw_files import read_named_files, spread_files, workbook_name
-from indicator_mart.sources.transfer import Folder, download, is_plain_name
+from indicator_mart.sources.transfer import Folder, download, saved_content
 from indicator_mart.workspace import absolute_uri, make_folder, materialize
 
 MANIFEST = ["service", "source_year", "file_name", "url"]
@@ -79,11 +79,9 @@ def fetch(manifest: DataFrame, raw_dir: str, portal: Portal) -> DataFrame:
         for batch in batches:
             statuses = []
             for answer in batch.select(["file_name", "http_status", "content"]).to_pylist():
-                name, code = answer["file_name"], answer["http_status"]
-                succeeded = code is not None and code < 400 and is_plain_name(name)
-                if succeeded:
-                    folder.add(name, answer["content"] or b"")
-                statuses.append("fetched" if succeeded else "failed")
+                if (content := saved_content(**answer)) is not None:
+                    folder.add(answer["file_name"], content)
+                statuses.append("failed" if content is None else "fetched")
             yield batch.drop_columns("content").add_column(len(MANIFEST), "status", pa.array(statuses, pa.string()))
 
     # What was there beforehand is settled first, so that a retried task doesn't take its own file for a cached one.
@@ -95,6 +93,24 @@ def fetch(manifest: DataFrame, raw_dir: str, portal: Portal) -> DataFrame:
     return requested.unionByName(cached, allowMissingColumns=True)
 
 
+def fetch_editions(manifest: DataFrame, raw_dir: str, portal: Portal) -> DataFrame:
+    """Request all sources, and save each answer that differs from its source's newest edition as a further one.
+
+    Returns the ``file_name`` of the newest edition of every source that has any, whatever the portal said.
+    """
+    make_folder(manifest.sparkSession, raw_dir)
+    uri = absolute_uri(manifest.sparkSession, raw_dir)
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = Folder(uri)
+        for batch in batches:
+            newest = [folder.add_edition(answer["file_name"], saved_content(**answer)) for answer in batch.to_pylist()]
+            yield pa.record_batch({"file_name": pa.array(newest, pa.string()).drop_null()})
+
+    answers = portal(spread_files(manifest.select(*MANIFEST))).select("file_name", "http_status", "content")
+    return materialize(answers.mapInArrow(save, "file_name string"))
+
+
 def with_fingerprints(sources: DataFrame, raw_dir: str) -> DataFrame:
     """Add ``size_bytes`` and ``sha256`` of each source's file to the result of ``fetch``."""
     files = read_named_files(sources.where(F.col("status") != "failed"), raw_dir)

@@ -1,13 +1,19 @@
-"""The raw folder: published files, saved once under their own names and never changed."""
+"""The raw folder: published files, saved once under their own names and never changed.
 
-from collections.abc import Iterator
+Spark's file readers pass over files of zero bytes and names that start with ``_`` or ``.``. Such a file is
+noted in a subfolder when it lands and is read by name, so nothing but Spark itself lists the folder.
+"""
+
+import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from indicator_mart.session import SMALL_FILES, session_with, shuffle_partitions
-from indicator_mart.sources.transfer import Folder
+from indicator_mart.sources.transfer import EDITION_MARK, NOTES, Folder
 from indicator_mart.workspace import absolute_uri, make_folder, run_for_effect
 
 WORKBOOK_SUFFIX = ".ods"
@@ -38,8 +44,8 @@ def names_batch(file_name: Column) -> Column:
 
 
 def with_batch(rows: DataFrame) -> DataFrame:
-    """Add the ``service`` and ``source_year`` that each row's ``file_name`` stands for."""
-    name = F.col("file_name")
+    """Add the ``service`` and ``source_year`` that each row's ``file_name``, of any edition, stands for."""
+    name = F.regexp_replace("file_name", rf"{re.escape(EDITION_MARK)}\d+\z", "")
     service_length = F.length(name) - 4 - len(WORKBOOK_SUFFIX)
     return rows.withColumns(
         {
@@ -87,33 +93,34 @@ def read_named_files(names: DataFrame, raw_dir: str) -> DataFrame:
     return spread_files(names.select("file_name")).mapInArrow(read, "file_name string, content binary")
 
 
-def read_workbook_files(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Read every workbook of a folder as (file_name, content)."""
-    files = spark.read.load(raw_dir, "binaryFile", _BINARY_FILE, pathGlobFilter=f"*{WORKBOOK_SUFFIX}")
-    skipped = read_named_files(skipped_workbooks(spark, raw_dir), raw_dir)
-    return _by_name(files).coalesce(shuffle_partitions(spark)).unionByName(skipped)
+def read_workbook_files(spark: SparkSession, raw_dir: str, foreign_files: bool = True) -> DataFrame:
+    """Read every workbook of a folder as (file_name, content). Unset ``foreign_files`` if this library filled it."""
+    if foreign_files:
+        note_foreign_workbooks(spark, raw_dir)
+    return _workbooks(lambda: spark.read, spark, raw_dir)
 
 
 def stream_workbook_files(spark: SparkSession, raw_dir: str, files_per_trigger: int) -> DataFrame:
-    """Watch a folder for workbooks, as a stream of (file_name, content) without the ``skipped_workbooks``."""
-    options = {"pathGlobFilter": f"*{WORKBOOK_SUFFIX}", "maxFilesPerTrigger": files_per_trigger, "maxFileAge": "36500d"}
+    """Watch a folder for workbooks, as a stream of (file_name, content)."""
     # Each trigger looks up its files anew, by default with a task for every one of them.
     lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
-    reader = session_with(spark, SMALL_FILES | lookups).readStream
-    return _by_name(reader.load(raw_dir, "binaryFile", _BINARY_FILE, **options))
-
-
-def skipped_workbooks(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The ``file_name`` of each workbook that Spark's file readers leave out, such as one of zero bytes."""
-    uri = absolute_uri(spark, raw_dir)
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in batches:
-            yield pa.record_batch({"file_name": pa.array(Folder(uri).names_spark_skips(), pa.string())})
-
-    names = spark.range(0, 1, numPartitions=1).mapInArrow(find, "file_name string")
-    return names.where(is_workbook(F.col("file_name")))
-
-
-def _by_name(files: DataFrame) -> DataFrame:
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    session = session_with(spark, SMALL_FILES | lookups)
+    options = {"maxFilesPerTrigger": files_per_trigger, "maxFileAge": "36500d"}
+    return _workbooks(lambda: session.readStream.options(**options), spark, raw_dir)
+
+
+def note_foreign_workbooks(spark: SparkSession, raw_dir: str) -> None:
+    """Make the readers see the workbooks of zero bytes or with hidden names that other programs put in the folder."""
+    make_folder(spark, raw_dir)
+    Folder(absolute_uri(spark, raw_dir)).note_foreign_files(WORKBOOK_SUFFIX)
+
+
+def _workbooks(
+    reader: Callable[[], DataFrameReader | DataStreamReader], spark: SparkSession, raw_dir: str
+) -> DataFrame:
+    make_folder(spark, f"{raw_dir}/{NOTES}")
+    files = reader().load(raw_dir, "binaryFile", _BINARY_FILE, pathGlobFilter=f"*{WORKBOOK_SUFFIX}")
+    notes = reader().load(f"{raw_dir}/{NOTES}", "binaryFile", _BINARY_FILE)
+    noted = notes.select(F.col("content").cast("string").alias("file_name")).where(is_workbook(F.col("file_name")))
+    listed = files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    return listed.coalesce(shuffle_partitions(spark)).unionByName(read_named_files(noted, raw_dir))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from indicator_mart.mart.fact_log import FactLog
 from indicator_mart.model import FACTS, GROUPS, MART_COLUMNS, mart_schema
 from indicator_mart.operators.star import Star
+from indicator_mart.workspace import newest_generation
 
 SCHEMAS = {
     "wanted_services": "service string",
@@ -22,9 +24,12 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, which may be one file or a folder, partitioned or not."""
-    schema = StructType.fromDDL(SCHEMAS[table])
-    return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet").select(*schema.names)
+    """Read ``<data_dir>/<table>.parquet``: one file, a folder that may be partitioned, or a table of a mart."""
+    schema, path = StructType.fromDDL(SCHEMAS[table]), f"{data_dir}/{table}.parquet"
+    generation = newest_generation(spark, path) if table in MART_COLUMNS else None
+    if generation and table == FACTS:
+        return FactLog(spark, path).read()
+    return spark.read.schema(schema).parquet(generation or path).select(*schema.names)
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:

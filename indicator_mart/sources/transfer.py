@@ -3,6 +3,8 @@
 This runs inside tasks, any of which may be lost halfway or run twice.
 """
 
+import hashlib
+import os
 import re
 import time
 import uuid
@@ -13,7 +15,12 @@ from urllib.error import HTTPError
 from urllib.parse import quote
 
 from pyarrow import NativeFile
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+
+# The subfolder with a note for each file that Spark's readers pass over: one of zero bytes or with a hidden name.
+NOTES = "passed-over"
+# A later edition of a file is kept under its name, this and a number from 2 on.
+EDITION_MARK = ".edition-"
 
 _URL_PUNCTUATION = "%/:=&?~#+!$,;'@()*[]"
 _HIDDEN_NAME = re.compile(r"\..*|_[^=]*")
@@ -23,6 +30,7 @@ class Folder:
     """A flat folder on any storage that Arrow can open: a shared mount, HDFS, S3 or GCS."""
 
     def __init__(self, uri: str):
+        self._uri = uri
         self._storage, self._root = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
     def holds(self, name: str) -> bool:
@@ -35,10 +43,34 @@ class Folder:
             return stream.readall()
 
     def add(self, name: str, content: bytes) -> None:
-        """Save a file unless it is there."""
+        """Save a file unless it is there, and note it if Spark would pass it over."""
         if not self.holds(name):
             with self.writing(name) as stream:
                 stream.write(content)
+        if _is_passed_over(name, len(content)):
+            self._note(name, self._storage.get_file_info(self._path(name)).size)
+
+    def add_edition(self, name: str, content: bytes | None) -> str | None:
+        """Save ``content``, if any, unless it equals the newest edition of ``name``. Returns the newest one's name."""
+        newest, free, number = None, name, 1
+        while self.holds(free):
+            number += 1
+            newest, free = free, f"{name}{EDITION_MARK}{number}"
+        if content is None or not is_plain_name(free) or (newest and self.read(newest) == content):
+            return newest
+        self.add(free, content)
+        return free
+
+    def note_foreign_files(self, suffix: str) -> None:
+        """Note the files that others put here and Spark would pass over. A mounted folder is read entry by entry."""
+        if isinstance(self._storage, LocalFileSystem):
+            entries = (entry for entry in os.scandir(self._root) if entry.name.endswith(suffix) and entry.is_file())
+            files = ((entry.name, entry.stat().st_size) for entry in entries)
+        else:
+            entries = self._storage.get_file_info(FileSelector(self._root))
+            files = ((file.base_name, file.size) for file in entries if file.is_file and file.path.endswith(suffix))
+        for name, size in files:
+            self._note(name, size)
 
     @contextmanager
     def writing(self, name: str) -> Iterator[NativeFile]:
@@ -53,10 +85,10 @@ class Folder:
             raise
         self._storage.move(unfinished, path)
 
-    def names_spark_skips(self) -> list[str]:
-        """The files that Spark's readers pass over in silence: those of zero bytes or with a hidden name."""
-        files = [entry for entry in self._storage.get_file_info(FileSelector(self._root)) if entry.is_file]
-        return [file.base_name for file in files if file.size == 0 or _HIDDEN_NAME.fullmatch(file.base_name)]
+    def _note(self, name: str, size: int) -> None:
+        if _is_passed_over(name, size):
+            self._storage.create_dir(self._path(NOTES))
+            Folder(f"{self._uri}/{NOTES}").add(hashlib.sha256(name.encode()).hexdigest(), name.encode())
 
     def _path(self, name: str) -> str:
         if not is_plain_name(name):
@@ -69,6 +101,11 @@ def is_plain_name(name: str) -> bool:
     return name not in ("", ".", "..") and "/" not in name and "\0" not in name and len(name.encode()) <= 255
 
 
+def saved_content(file_name: str, http_status: int | None, content: bytes | None) -> bytes | None:
+    """What to save of a portal's answer, or None if the request failed or its name is unfit for a file."""
+    return (content or b"") if http_status is not None and http_status < 400 and is_plain_name(file_name) else None
+
+
 def download(
     url: str, open_url: Callable, timeout: float, attempts: int, pause: float
 ) -> tuple[int | None, bytes | None]:
@@ -89,3 +126,7 @@ def download(
         except (OSError, HTTPException):
             status = None
     return status, None
+
+
+def _is_passed_over(name: str, size: int) -> bool:
+    return size == 0 or bool(_HIDDEN_NAME.fullmatch(name))

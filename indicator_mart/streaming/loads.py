@@ -3,21 +3,44 @@
 The mart itself tells what has been seen, so these jobs keep no stream state and need no watermark.
 """
 
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from indicator_mart.mart.ingest import DEFAULT_OPTIONS, Folders, IngestOptions, load_workbooks
 from indicator_mart.mart.loads import load_valid_rows
 from indicator_mart.mart.store import Mart
-from indicator_mart.model import BATCH
 from indicator_mart.operators.checks import inspect_rows
 from indicator_mart.sources import raw_files
 from indicator_mart.sources.workbooks import decode_workbooks
 from indicator_mart.streaming.triggers import on_each_trigger, trigger_id
-from indicator_mart.workspace import make_folder, materialize
+
+
+@dataclass(frozen=True)
+class FolderWatch:
+    """A streaming job that has ``look`` called for arrivals which Spark's file source cannot notice by itself."""
+
+    writer: DataStreamWriter
+    look: Callable[[], None]
+
+    def trigger(self, **timing) -> "FolderWatch":
+        """As ``DataStreamWriter.trigger``."""
+        return replace(self, writer=self.writer.trigger(**timing))
+
+    def start(self) -> StreamingQuery:
+        """Look once, and start the job."""
+        self.look()
+        return self.writer.start()
+
+    def run(self, seconds: int) -> None:
+        """Look and load every so many seconds, until the job is stopped or fails."""
+        query = self.trigger(processingTime=f"{seconds} seconds").start()
+        while not query.awaitTermination(seconds):
+            self.look()
 
 
 def watch_workbooks(
@@ -26,22 +49,22 @@ def watch_workbooks(
     progress_dir: str,
     options: IngestOptions = DEFAULT_OPTIONS,
     files_per_trigger: int = 100_000,
-) -> DataStreamWriter:
-    """Load each ``<service><year>.ods`` that lands in the raw folder as one batch, and log how it fared."""
-    make_folder(mart.spark, folders.raw)
-    is_batch = raw_files.names_batch(F.col("file_name"))
+    foreign_files: bool = True,
+) -> FolderWatch:
+    """Load each ``<service><year>.ods`` that lands in the raw folder as one batch, and log how it fared.
+
+    Unset ``foreign_files`` if only this library puts files there; that saves looking through the folder.
+    """
     # Replacing is what makes a repeated trigger harmless.
-    options, layout = replace(options, on_loaded="replace"), options.layout
+    options = replace(options, on_loaded="replace")
 
     def load(decoded: DataFrame, epoch: int) -> None:
-        load_id = trigger_id(progress_dir, epoch)
-        logged = mart.records("load_log").where(F.col("load_id") != load_id)
-        skipped = raw_files.with_batch(raw_files.skipped_workbooks(mart.spark, folders.raw).where(is_batch))
-        unlogged = raw_files.read_named_files(skipped.join(logged, BATCH, "left_anti"), folders.raw)
-        load_workbooks(mart, decoded.union(materialize(decode_workbooks(unlogged, layout))), folders, options, load_id)
-
-    files = raw_files.stream_workbook_files(mart.spark, folders.raw, files_per_trigger).where(is_batch)
-    return on_each_trigger(decode_workbooks(files, layout), load, progress_dir)
+        load_workbooks(mart, decoded, folders, options, trigger_id(progress_dir, epoch))
+
+    files = raw_files.stream_workbook_files(mart.spark, folders.raw, files_per_trigger)
+    decoded = decode_workbooks(files.where(raw_files.names_batch(F.col("file_name"))), options.layout)
+    look = partial(raw_files.note_foreign_workbooks, mart.spark, folders.raw) if foreign_files else lambda: None
+    return FolderWatch(on_each_trigger(decoded, load, progress_dir), look)
 
 
 def load_row_stream(mart: Mart, long_rows: DataFrame, progress_dir: str) -> DataStreamWriter:

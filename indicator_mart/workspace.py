@@ -87,13 +87,34 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in filesystem.listStatus(path)] if filesystem.exists(path) else []
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob matches, where these are only a few."""
+    filesystem, path = _hadoop_path(spark, pattern)
+    return [entry.getPath().toString() for entry in filesystem.globStatus(path) or []]
+
+
+def newest_generation(spark: SparkSession, folder: str) -> str | None:
+    """The subfolder that counts, of a table that is rewritten by adding one; None if it has none."""
+    number = _generation_number(spark, folder)
+    return f"{folder}/generation={number}" if number else None
+
+
+def next_generation(spark: SparkSession, folder: str) -> str:
+    """The path to which a rewritten table must be moved to take effect."""
+    return f"{folder}/generation={_generation_number(spark, folder) + 1}"
+
+
 def move_folder(spark: SparkSession, folder: str, target: str) -> None:
     """Give ``folder`` the unused path ``target`` on the same storage."""
-    filesystem, path = _hadoop_path(spark, folder)
-    if not filesystem.rename(path, _hadoop_path(spark, target)[1]):
+    (filesystem, path), (_, target_path) = _hadoop_path(spark, folder), _hadoop_path(spark, target)
+    if filesystem.exists(target_path) or not filesystem.rename(path, target_path):
         raise OSError(f"Could not move {folder} to {target}.")
 
 
+def _generation_number(spark: SparkSession, folder: str) -> int:
+    return max((int(path.rpartition("=")[2]) for path in matching_paths(spark, f"{folder}/generation=*")), default=0)
+
+
 def _hadoop_path(spark: SparkSession, folder: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -2,6 +2,7 @@
 
 import io
 import re
+import unicodedata
 import zipfile
 from collections import defaultdict
 from datetime import date, datetime
@@ -15,10 +16,14 @@ from tests.support.workbooks import ID_HEADERS
 
 ADDRESS = "https://portal.example/indicadores/"
 MISSING = {"NA", "N/A", "#N/A", "NaN", "null"}
+MONTHS = "jan fev mar abr mai jun jul ago set out nov dez".split()
 
 
-def grid(content: bytes | None) -> tuple[int, dict[int, dict[int, str]]] | None:
-    """The number of sheets and the first one's text by row and column; None if the file is unreadable."""
+def grid(content: bytes | None, merged: bool = False) -> tuple[int, dict[int, dict[int, str]]] | None:
+    """The number of sheets and the first one's text by row and column; None if the file is unreadable.
+
+    With ``merged``, a merged cell's text fills all that it covers.
+    """
     try:
         document = minidom.parseString(zipfile.ZipFile(io.BytesIO(content or b"")).read("content.xml"))
     except (zipfile.BadZipFile, KeyError, ExpatError):
@@ -29,8 +34,10 @@ def grid(content: bytes | None) -> tuple[int, dict[int, dict[int, str]]] | None:
         for cell in row.childNodes:
             width = int(cell.getAttribute("table:number-columns-repeated") or 1)
             if text := _cell_text(cell):
-                for row_idx in range(top, top + height):
-                    cells[row_idx].update(dict.fromkeys(range(left, left + width), text))
+                spans = [cell.getAttribute(f"table:number-{way}-spanned") for way in ("rows", "columns")]
+                down, across = (int(span) - 1 if span and merged else 0 for span in spans)
+                for row_idx in range(top, top + height + down):
+                    cells[row_idx].update(dict.fromkeys(range(left, left + width + across), text))
             left += width
         top += height
     return len(sheets), dict(cells)
@@ -62,6 +69,35 @@ def long_rows(content: bytes | None) -> list[tuple] | None:
     return [(*[text.get((r, i)) for i in ids], label, cell) for r, c, label, cell in cells if c not in ids]
 
 
+def repaired_rows(content: bytes | None) -> list[tuple] | None:
+    """``long_rows`` after the repairs of a salvage."""
+    rows, wanted = (grid(content) or (0, {}))[1], [fold(name) for name in ID_HEADERS]
+    for header_row, typed in sorted(rows.items()):
+        names = [header(typed, col_idx) for col_idx in range(max(typed) + 1)]
+        if set(wanted) <= set(map(fold, names)):
+            break
+    else:
+        return None
+    group_idx, indicator_idx = (list(map(fold, names)).index(name) for name in wanted)
+    merged, found = grid(content, merged=True)[1], []
+    for row_idx in (row_idx for row_idx in rows if row_idx > header_row):
+        ids = [merged[row_idx].get(group_idx), rows[row_idx].get(indicator_idx)]
+        for col_idx, label in enumerate(names):
+            text = rows[row_idx].get(col_idx, "-")
+            if label[:3] in MONTHS and re.fullmatch("/[0-9][0-9]", label[3:]):
+                label = f"20{label[4:]}-{MONTHS.index(label[:3]) + 1:02}"
+            if re.fullmatch(r" *[+-]?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+),[0-9]+ *", text):
+                text = text.replace(".", "").replace(",", ".")
+            if text not in {*MISSING, "-"}:
+                found.append((*[None if name in MISSING else name for name in ids], label, text))
+    return found
+
+
+def fold(name: str) -> str:
+    letters = [c for c in unicodedata.normalize("NFD", name) if not unicodedata.category(c).startswith("M")]
+    return " ".join("".join(letters).upper().split())
+
+
 def period(label: str) -> date | None:
     for pattern in ("%Y-%m", "%Y-%m-%d", "%Y-%m-%d %H:%M:%S"):
         try:
@@ -81,9 +117,9 @@ def value(text: str) -> Decimal | None:
     return number.quantize(Decimal("0.001"), ROUND_HALF_UP) if fits else None
 
 
-def load(service: str, year: int, content: bytes) -> tuple[str, int, list[tuple]]:
+def load(service: str, year: int, content: bytes, read=long_rows) -> tuple[str, int, list[tuple]]:
     """The load status, number of long rows and facts of one file."""
-    rows = long_rows(content)
+    rows = read(content)
     if rows is None:
         return "rejected", 0, []
     facts = [(service, year, g, i, period(label), value(text)) for g, i, label, text in rows if period(label)]
@@ -112,19 +148,23 @@ def whole_run(data_dir: str) -> tuple[list[tuple], list[tuple]]:
     return statuses, facts
 
 
-def report(facts: list[tuple], groups) -> list[tuple]:
-    """The variation report of (service, year, group, indicator, period, value) rows, in exact fractions."""
+def cells(facts: list[tuple]) -> dict[tuple, tuple]:
+    """(mean, deviation, count) by period and group, of (service, year, group, indicator, period, value) rows."""
     matching = [(p, s, i, v, g) for s, _, g, i, p, v in facts if "resolvidas em 5 dias úteis" in i.lower()]
-    previous, changes, last = {}, defaultdict(list), {}
+    previous, changes, own = {}, defaultdict(list), defaultdict(list)
     for day, _, _, number, group in sorted(matching):
         base, previous[group] = previous.get(group), Fraction(number)
-        last[day, group] = 100 * (Fraction(number) - base) / base if base else Fraction(0)
-        changes[day].append(last[day, group])
+        own[day, group].append(100 * (Fraction(number) - base) / base if base else Fraction(0))
+        changes[day].append(own[day, group][-1])
     means = {day: sum(values) / len(values) for day, values in changes.items()}
-    return [
-        (day, _figure(mean), *[_figure(last[day, g] - mean) if (day, g) in last else None for g in groups])
-        for day, mean in means.items()
-    ]
+    return {key: (_figure(means[key[0]]), _figure(steps[-1] - means[key[0]]), len(steps)) for key, steps in own.items()}
+
+
+def report(facts: list[tuple], groups) -> list[tuple]:
+    """The variation report of the same rows, from exact fractions."""
+    found = cells(facts)
+    means = {day: mean for (day, _), (mean, _, _) in found.items()}
+    return [(day, mean, *[found.get((day, group), (None, None))[1] for group in groups]) for day, mean in means.items()]
 
 
 def _figure(number: Fraction) -> Decimal:

@@ -1,7 +1,7 @@
 """Analyses that SQL cannot state, against brute force or their error bounds."""
 
+import math
 import random
-import unicodedata
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date
@@ -10,13 +10,17 @@ from fractions import Fraction
 from itertools import combinations
 from statistics import mean, pvariance
 
+import pytest
+
 from indicator_mart.analytics.names import alias_clusters, renamings
+from indicator_mart.analytics.series import frozen_runs
 from indicator_mart.analytics.summaries import clipped_means
 from indicator_mart.model import ACTIVE_LINES, COMPLAINTS, RESOLUTION_RATE
 from indicator_mart.operators.components import lowest_connected
 from indicator_mart.plans import groups, reports_sql, summaries
 from tests.support.cases import result_of
 from tests.support.compare import assert_same_rows, frame, run_sql, stored, tuples
+from tests.support.plain import fold
 
 
 def grouped(rows):
@@ -36,11 +40,6 @@ def clip(changes):
         kept, passes = inside, passes + 1
 
 
-def fold(name):
-    letters = [c for c in unicodedata.normalize("NFD", name) if not unicodedata.category(c).startswith("M")]
-    return " ".join("".join(letters).upper().split())
-
-
 def are_linked(one, other):
     short, long = sorted((fold(one), fold(other)), key=len)
     cuts = [(long[:i] + long[i + 1 :], short[:i] + short[i + 1 :]) for i in range(len(long))]
@@ -118,7 +117,7 @@ def test_a_long_chain_is_one_component(spark):
     assert_same_rows(tuples(found), [(node, 0) for node in range(1, 100)] + [(501, 500)])
 
 
-def links_among(spark, spells):
+def links_among(spark, spells, min_score=0.7):
     """The renamings among groups given as name: (months, lines, complaints, rate).
 
     A December that further months follow comes from the next year's sheet.
@@ -132,7 +131,7 @@ def links_among(spark, spells):
     ]
     ids = "fact_id bigint, service_id bigint, group_id bigint"
     facts = frame(spark, f"{ids}, source_year int, month int, indicator string, value decimal(20,3)", rows)
-    links = renamings(facts, frame(spark, "group_id bigint, group_name string", enumerate(spells)))
+    links = renamings(facts, frame(spark, "group_id bigint, group_name string", enumerate(spells)), min_score)
     return tuples(links, "old_group_name", "new_group_name", "last_month", "first_month")
 
 
@@ -152,6 +151,55 @@ def test_renamings_follow_names_or_sizes_and_leave_real_departures_alone(spark):
     assert_same_rows(links_among(spark, spells), expected)
 
 
+def test_an_unrelated_newcomer_between_two_spellings_does_not_hide_their_link(spark):
+    early, late = range(24180, 24183), range(24195, 24198)
+    spells = {"ATELEVALE SUL": (early, None, None, 70), "ZTELEVALE SUR": (late, None, None, 70)}
+    spells |= {"STAYS": ([*early, *late], 5_000, 50, 70), "MUNDO": (late, None, None, 20), "BIO": (late, 9, 9, 9)}
+    assert [link[:2] for link in links_among(spark, spells)] == [("ATELEVALE SUL", "ZTELEVALE SUR")]
+
+
+def plain_score(old, new, spells):
+    distances = list(range(len(new) + 1))
+    for row, letter in enumerate(old, 1):
+        above, distances = distances, [row]
+        for column, other in enumerate(new):
+            distances.append(min(above[column] + (letter != other), above[column + 1] + 1, distances[-1] + 1))
+    (lines, complaints, rates) = zip(spells[old][1:], spells[new][1:], strict=True)
+    sizes = [abs(pair[0] - pair[1]) / max(pair) if all(pair) else math.inf for pair in (lines, complaints)]
+    gaps = [distances[-1] / max(len(old), len(new)), *sizes, abs(rates[0] - rates[1])]
+    evidence = zip(gaps, (0.85, 0.6, 0.2, 0.3), (0.25, 0.04, 0.3, 6.0), strict=True)
+    return 1 - math.prod(1 - weight * math.exp(-((gap / scale) ** 2) / 2) for gap, weight, scale in evidence)
+
+
+@pytest.mark.parametrize("min_score", [0.5, 0.7, 0.9])
+def test_renamings_in_a_crowded_service_are_those_of_scoring_every_pair(spark, min_score):
+    chance, early, late = random.Random(min_score), range(24180, 24183), range(24195, 24198)
+    spells = {}
+    for _ in range(240):
+        name, lines = "".join(chance.choices("ABEL", k=chance.randint(1, 9))), round(10 ** chance.uniform(2, 9))
+        spells[name] = (chance.choice([early, late]), chance.choice([lines, None]), *chance.sample(range(60, 99), 2))
+    olds, news = ([name for name in spells if spells[name][0] is months] for months in (early, late))
+    scores = {(old, new): plain_score(old, new, spells) for old in olds for new in news}
+    expected = [
+        (old, new)
+        for (old, new), score in scores.items()
+        if score >= min_score
+        and new == max(news, key=lambda rival: scores[old, rival])
+        and old == max(olds, key=lambda rival: scores[rival, new])
+    ]
+    assert sorted(link[:2] for link in links_among(spark, spells, min_score)) == sorted(expected)
+
+
+def test_a_rate_is_frozen_only_over_three_or_more_unbroken_months(spark):
+    values = {1: 70, 2: 70, 3: 70, 4: 71, 5: 70, 6: 70, 8: 70, 9: 5, 10: 5, 11: 5, 12: 5}
+    rows = [(1, 1, 2015 * 12 + month - 1, Decimal(value)) for month, value in values.items()]
+    runs = frozen_runs(frame(spark, "service_id bigint, group_id bigint, month int, value decimal(20,3)", rows))
+    assert sorted(tuples(runs)) == [
+        (1, 1, 5, date(2015, 9, 1), date(2015, 12, 1), 4),
+        (1, 1, 70, date(2015, 1, 1), date(2015, 3, 1), 3),
+    ]
+
+
 def test_renamings_may_share_a_december_skip_months_or_fall_within_a_year(spark):
     january = 2015 * 12
     spells = {

@@ -1,25 +1,33 @@
 """Creating, loading and maintaining a stored mart."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from indicator_mart.mart import loads
-from indicator_mart.mart.store import COLUMN_COMMENTS, SERVICES_PER_SHARD, Mart
+from indicator_mart.mart import fact_log, loads
+from indicator_mart.mart.merges import merge_members
+from indicator_mart.mart.store import COLUMN_COMMENTS, Mart
 from indicator_mart.mart.stored_report import StoredReport
-from indicator_mart.model import FACTS, MART_COLUMNS, mart_schema
+from indicator_mart.model import FACTS, GROUPS, MART_COLUMNS, OBSERVATION, mart_schema
 from indicator_mart.operators import variation
-from indicator_mart.operators.checks import inspect_rows
+from indicator_mart.operators.checks import inspect_rows, valid_rows
+from indicator_mart.operators.revisions import winning_value
 from indicator_mart.operators.star import named_facts
 from indicator_mart.plans.loads import create_mart
+from indicator_mart.sources.database import refuse_stale_rows
+from indicator_mart.sources.tables import read_star, read_table
 from tests.support.cases import result_of
 from tests.support.compare import arrow_table, assert_same_rows, frame, stored, tuples
 from tests.support.marts import SMALL_RATES, fact_rows, long_rows, star_of
 
-FAR_SERVICE = 5 * SERVICES_PER_SHARD
+FAR_SERVICE = 5 * fact_log.SERVICES_PER_SHARD
 
 
 @pytest.fixture
@@ -32,7 +40,23 @@ def load(mart, cells, mode="append"):
 
 
 def shard_files(mart, shard):
-    return set(Path(mart.path(FACTS), f"shard={shard}").glob("*.parquet"))
+    return set(Path(mart.path(FACTS)).glob(f"generation=*/*/*/shard={shard}/*.parquet"))
+
+
+def values_of(mart):
+    """The values by service, after checking that the folder and the catalog give the same facts as the mart."""
+    facts = sorted(tuples(mart.star().facts))
+    assert sorted(tuples(read_star(mart.spark, mart.location).facts)) == facts
+    assert not mart.namespace or sorted(tuples(mart.spark.table(mart.name(FACTS)))) == facts
+    return sorted(tuples(named_facts(mart.star()), "value", "service"))
+
+
+def assert_is_fresh(report):
+    star = report.mart.star()
+    steps = variation.with_previous_value(variation.matching_facts(star.facts, star.periods))
+    fresh = variation.fact_changes(steps, star.groups)
+    assert_same_rows(tuples(report.changes(), *fresh.columns), tuples(fresh))
+    assert_same_rows(tuples(report.means()), tuples(variation.period_means(variation.summarize_cells(steps))))
 
 
 @result_of(create_mart)
@@ -60,17 +84,82 @@ def test_a_rejected_batch_adds_nothing_and_appending_again_doubles_only_facts(ma
     assert sorted(dict(tuples(star.facts, "fact_id", "value")).values()) == [*[Decimal("1.001")] * 2, 2, 3, 100, 100]
 
 
-def test_replacing_a_batch_rewrites_only_its_shard(spark, mart):
+def test_replacing_a_batch_changes_no_stored_file(spark, tmp_path):
+    mart = Mart(spark, str(tmp_path), "replaced").create()
     mart.fill(star_of(spark, [(1, "OLVUNA", 1, 10), (2, "OLVUNA", 1, 20), (FAR_SERVICE, "OLVUNA", 1, 30)]))
     near, far = shard_files(mart, 0), shard_files(mart, 5)
 
     load(mart, [("S1", "OLVUNA", 2, "11"), ("NEW", "OLVUNA", 2, "40"), ("S2", "OLVUNA", 2, "-")], "replace")
 
-    values = sorted(tuples(named_facts(mart.star()), "value", "service"))
-    assert values == [(11, "S1"), (20, "S2"), (30, f"S{FAR_SERVICE}"), (40, "NEW")]
-    assert not near & shard_files(mart, 0)
+    others = [(20, "S2"), (30, f"S{FAR_SERVICE}"), (40, "NEW")]
+    assert values_of(mart) == [(11, "S1"), *others]
+    assert near < shard_files(mart, 0)
     assert far < shard_files(mart, 5)
 
+    load(mart, [("S1", "OLVUNA", 2, "12")], "replace")
+    load(mart, [("S1", "OLVUNA", 2, "13")])
+    assert values_of(mart) == [(12, "S1"), (13, "S1"), *others]
+    loads.compact(mart, whole=True)
+    assert values_of(mart) == [(13, "S1"), *others]
+    assert spark.read.parquet(*mart.star().facts.inputFiles()).count() == 4
+    assert spark.catalog.getTable(mart.name(FACTS)).tableType == "EXTERNAL"
+
+
+def test_a_replacing_load_that_is_killed_at_any_write_leaves_every_batch_whole(spark, mart, monkeypatch):
+    mart.fill(star_of(spark, [(1, "OLVUNA", 1, 10), (1, "OLVUNA", 2, 11), (2, "OLVUNA", 1, 20)]))
+    before, after = values_of(mart), [(12, "S1"), (13, "S1"), (20, "S2")]
+
+    def killing(step, calls, fatal):
+        def run(*arguments, **options):
+            step(*arguments, **options)
+            if next(calls) == fatal:
+                raise InterruptedError
+
+        return run
+
+    for fatal in count():
+        with monkeypatch.context() as patch:
+            calls = count()
+            patch.setattr(DataFrameWriter, "parquet", killing(DataFrameWriter.parquet, calls, fatal))
+            patch.setattr(fact_log, "move_folder", killing(fact_log.move_folder, calls, fatal))
+            try:
+                load(mart, [("S1", "OLVUNA", 1, "12"), ("S1", "OLVUNA", 3, "13")], "replace")
+                break
+            except InterruptedError:
+                assert values_of(mart) in (before, after)
+    assert fatal > 5
+    assert values_of(mart) == after
+
+
+def test_the_latest_delivery_of_an_observation_gets_its_highest_id(spark, mart, data_dirs):
+    rows = loads.stage_rows(read_table(spark, data_dirs["larger"], "long_rows"))
+    loads.load_valid_rows(mart, rows)
+    delivered = valid_rows(rows).groupBy(*OBSERVATION).agg(winning_value())
+    assert named_facts(mart.star()).groupBy(*OBSERVATION).agg(F.max_by("value", "fact_id")).subtract(delivered).isEmpty()
+
+
+def test_an_export_with_facts_that_were_replaced_since_is_refused(spark, mart):
+    exported = mart.fill(star_of(spark, [(1, "OLVUNA", 1, 10), (1, "OLVUNA", 2, 11), (2, "OLVUNA", 1, 20)])).star()
+    load(mart, [("S3", "NEW", 1, "30")])
+    refuse_stale_rows(exported, mart.star())
+    load(mart, [("S1", "OLVUNA", 1, "10")], "replace")
+    with pytest.raises(ValueError, match=r"\(2 of fact_indicator\)"):
+        refuse_stale_rows(exported, mart.star())
+
+
+def test_a_stopped_merge_leaves_no_orphan_and_a_retired_id_is_not_given_again(spark, mart, monkeypatch):
+    groups = frame(spark, mart_schema(GROUPS.table), [(2, "OLVUNA"), (4, " Olvúna"), (1, "TEZUVA")])
+    mart.fill(replace(star_of(spark, [(1, "OLVUNA", 1, 10), (2, "ALVURA", 1, 20), (2, "ALVURA", 2, 21)]), groups=groups))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Mart, "rewrite_members", lambda *_: 1 / 0)
+        merge_members(mart)
+    assert sorted(tuples(named_facts(mart.star()), "fact_id", "group_name")) == [(n, "OLVUNA") for n in (1, 2, 3)]
+
+    merge_members(mart)
+    load(mart, [("S1", "NEW", 1, "5")])
+    assert sorted(tuples(mart.star().groups)) == [(1, "TEZUVA"), (2, "OLVUNA"), (5, "NEW")]
+    assert tuples(mart.records("retired_groups").drop("load_id")) == [(4, " Olvúna", 2, "OLVUNA")]
+
 
 def test_compacting_leaves_clean_shards_alone_and_a_second_time_removes_nothing(spark, mart):
     mart.fill(star_of(spark, [(1, "OLVUNA", 1, 10), (1, "OLVUNA", 1, 5), (FAR_SERVICE, "OLVUNA", 1, 30)]))
@@ -82,7 +171,7 @@ def test_compacting_leaves_clean_shards_alone_and_a_second_time_removes_nothing(
 
 
 def test_an_append_does_not_publish_what_a_killed_job_left_behind(spark, mart):
-    leftover = Path(mart.path(FACTS), "_temporary/0/task_202001010000_0001_m_000000/shard=0")
+    leftover = Path(mart.path(FACTS), "staging/killed/part=facts/shard=0")
     leftover.mkdir(parents=True)
     pq.write_table(arrow_table(mart_schema(FACTS), fact_rows([(1, "OLVUNA", 1, 10)])), leftover / "part-0.parquet")
     mart.append_facts(frame(spark, mart_schema(FACTS), fact_rows([(1, "OLVUNA", 1, 20)])))
@@ -99,8 +188,22 @@ def test_a_refreshed_report_equals_a_fresh_one_and_spares_other_periods(spark, m
     assert counts == [(0, 0), (1, 0), (0, 1), (0, 0), (1, 0)]
     assert spared and all(path.exists() for path in spared)
     assert set(tuples(report.refresh(), "added_count", "restated_count")) == {(0, 0)}
-    star = mart.star()
-    steps = variation.with_previous_value(variation.matching_facts(star.facts, star.periods))
-    fresh = variation.fact_changes(steps, star.groups)
-    assert_same_rows(tuples(report.changes(), *fresh.columns), tuples(fresh))
-    assert_same_rows(tuples(report.means()), tuples(variation.period_means(variation.summarize_cells(steps))))
+    assert_is_fresh(report)
+
+
+def test_a_refresh_after_replacing_or_compacting_equals_a_fresh_report(spark, mart, tmp_path, monkeypatch):
+    others = [(2, "OLVUNA", month, 70 + month) for month in (1, 2, 5, 7)]
+    report = StoredReport(mart.fill(star_of(spark, SMALL_RATES + others)), str(tmp_path / "report")).store()
+
+    load(mart, [("S2", "OLVUNA", 1, "40"), ("S2", "OLVUNA", 7, "50")], "replace")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StoredReport, "_write_means", lambda *_: 1 / 0)
+        report.refresh()
+    report.refresh()
+    assert_is_fresh(report)
+
+    load(mart, [("S1", "ALVURA", 2, "20"), ("S1", "ALVURA", 5, "30")])
+    report.refresh()
+    loads.compact(mart)
+    assert sum(restated for (restated,) in tuples(report.refresh(), "restated_count")) == 1
+    assert_is_fresh(report)

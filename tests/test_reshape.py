@@ -1,6 +1,9 @@
 """From wide sheets to long rows."""
 
+from datetime import date
+
 from indicator_mart.model import SheetLayout
+from indicator_mart.operators.prepare import label_repairs
 from indicator_mart.operators.reshape import LONG_ROW, as_sheet_rows, unpivot
 from indicator_mart.sources.raw_files import read_workbook_files
 from indicator_mart.sources.workbooks import data_rows, decode_workbooks, file_problems
@@ -32,3 +35,13 @@ def test_every_unusable_file_of_a_folder_is_reported(spark, tmp_path):
         "zero.ods": "not a reada",
         "bare.ods": "row 9 lacks",
     }
+
+
+def test_month_names_get_a_period_and_say_whether_that_month_is_there_already(spark):
+    cells = [("jan/15", "1"), ("jan/15", "2"), ("jan/15", None), ("Março-2015", "3"), ("2015-03-15", "4"), ("Total", "5")]
+    rows = [("S", 2015, *cell) for cell in [*cells, ("2015-01", None)]] + [("OTHER", 2015, "2015-01", "6")]
+    repairs = label_repairs(frame(spark, "service string, source_year int, period_label string, raw_value string", rows))
+    assert sorted(row[2:] for row in tuples(repairs)) == [
+        ("Março-2015", date(2015, 3, 1), 1, True),
+        ("jan/15", date(2015, 1, 1), 2, False),
+    ]

@@ -6,16 +6,20 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from indicator_mart.mart.store import SERVICES_PER_SHARD, Mart, in_shards, shards_of
+from indicator_mart.mart import loads
+from indicator_mart.mart.catalog import publish_report, read_report
+from indicator_mart.mart.fact_log import SERVICES_PER_SHARD
+from indicator_mart.mart.store import Mart
 from indicator_mart.model import RESOLUTION_RATE
 from indicator_mart.operators import variation
 from indicator_mart.operators.ordering import with_rank
 from indicator_mart.operators.star import flatten
-from indicator_mart.plans import series, sheets
+from indicator_mart.plans import reports, series, sheets
 from indicator_mart.sources.workbooks import data_rows, decode_workbooks
 from indicator_mart.workspace import materialize
 from tests.support.compare import frame, settings, tuples
-from tests.support.marts import star_of
+from tests.support.marts import long_rows, star_of
+from tests.support.metrics import rows_moved
 from tests.support.workbooks import ID_HEADERS, published, row
 
 ROWS = 30_000
@@ -86,13 +90,56 @@ def test_dimensions_too_large_to_broadcast_are_joined_with_hot_keys_split(spark,
 def test_only_the_shards_of_a_batch_are_read(spark, tmp_path):
     rates = [(shard * SERVICES_PER_SHARD, "OLVUNA", 1, 80) for shard in range(3)]
     mart = Mart(spark, str(tmp_path)).create().fill(star_of(spark, rates))
-    others = list(tmp_path.glob("fact_indicator.parquet/shard=[12]/*.parquet"))
+    others = list(tmp_path.glob("fact_indicator.parquet/**/shard=[12]/*.parquet"))
     assert len(others) == 2
     for path in others:
         # Garbled on purpose: the query fails if it opens this file.
         path.write_bytes(bytes(path.stat().st_size))
-    wanted = shards_of(frame(spark, "service_id bigint", [(7,)]))
-    assert len(mart.sharded_facts().where(in_shards(wanted)).collect()) == 1
+    assert len(mart.facts_of(frame(spark, "service_id bigint, source_year int", [(0, 2015)])).collect()) == 1
+
+
+def wide_star(spark, groups, rate_every):
+    """Two months of a fact for each of many groups, over 1,000 services. Only some facts are rates."""
+    number = F.col("id")
+    facts = spark.range(2 * groups).select(
+        (number + 1).alias("fact_id"),
+        (number % 1000).alias("service_id"),
+        (number % groups).alias("group_id"),
+        (12 - F.floor(number / groups)).alias("period_id"),
+        F.when(number % rate_every == 0, RESOLUTION_RATE).otherwise("Other").alias("indicator"),
+        (50 + 25 * F.floor(number / groups)).cast("decimal(20,3)").alias("value"),
+        F.lit(2015).alias("source_year"),
+    )
+    names = spark.range(groups).select(number.alias("group_id"), F.format_string("G%d", number).alias("group_name"))
+    return replace(star_of(spark, [(service, "", 1, 0) for service in range(1000)]), groups=names, facts=facts)
+
+
+@pytest.mark.parametrize("mode", ["replace", "distinct"])
+def test_a_load_of_one_row_shuffles_and_writes_under_a_hundredth_of_the_facts(spark, tmp_path, mode):
+    mart = Mart(spark, str(tmp_path)).create().fill(wide_star(spark, ROWS, 1))
+    with rows_moved(spark) as moved:
+        loads.load_valid_rows(mart, loads.stage_rows(long_rows(spark, [("S7", "G7", 1, "1")])), mode)
+    assert 0 < moved["shuffled"] + moved["written"] < 2 * ROWS / 100
+    assert mart.star().facts.count() == 2 * ROWS + 1 - (mode == "replace") * 2 * ROWS // 1000
+
+
+@pytest.mark.parametrize("query", [reports.variation_report, reports.percent_change])
+def test_the_report_reads_the_facts_once_over_all_its_jobs(spark, tmp_path, query):
+    mart = Mart(spark, str(tmp_path)).create().fill(wide_star(spark, 1000, 20))
+    mart.append_facts(mart.star().facts.withColumn("copy", F.explode(F.lit(list(range(19))))))
+    with rows_moved(spark) as moved:
+        query(spark, mart.location).collect()
+    assert 40_000 < moved["read"] < 1.5 * 40_000
+
+
+def test_sixty_thousand_groups_are_published_without_reading_and_all_show(spark, tmp_path):
+    mart = Mart(spark, str(tmp_path), "many_groups").create().fill(wide_star(spark, 60_000, 1))
+    with rows_moved(spark) as moved:
+        publish_report(mart)
+    assert moved["read"] == 0
+    figures = read_report(mart).groupBy("mean_change", "deviation").count()
+    assert sorted(tuples(figures)) == [(0, 0, 60_000), (50, 0, 60_000)]
+    assert reports.variation_report_discovered(spark, mart.location).dropna().count() == 2 * 3000
 
 
 @pytest.mark.parametrize("query", [sheets.unpivot_sheets, sheets.prepare_rows])

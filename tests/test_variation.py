@@ -1,5 +1,6 @@
 """The variation report on cases small enough to work out by hand."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -8,11 +9,12 @@ import pytest
 from indicator_mart.mart.catalog import REPORT_VIEW, publish_report, read_report
 from indicator_mart.mart.store import Mart
 from indicator_mart.operators import variation
+from indicator_mart.operators.checks import inspect_rows
 from indicator_mart.plans import reports, reports_sql
 from indicator_mart.sources.tables import read_star
 from tests.support.cases import result_of
-from tests.support.compare import assert_same_rows, run_sql, tuples
-from tests.support.marts import GROUP_IDS, SMALL_RATES, SMALL_REPORT, report_rows, star_of
+from tests.support.compare import assert_same_rows, frame, run_sql, tuples
+from tests.support.marts import GROUP_IDS, SMALL_RATES, SMALL_REPORT, long_rows, report_rows, star_of
 
 TWO_SERVICES = [
     *[(1, "OLVUNA", 1, 80), (1, "OLVUNA", 2, 88), (2, "OLVUNA", 1, 40), (2, "OLVUNA", 2, 50)],
@@ -69,36 +71,42 @@ def test_cells_summarized_alone_and_then_linked_equal_those_of_whole_series(spar
 
 
 def test_column_names_stay_distinct_without_regard_to_case():
-    columns = variation.report_columns(["AB", "Ab", "ab", "Period", "AB"], keep_case=True)
-    assert columns == {"AB": "AB", "Ab": "Ab (2)", "ab": "ab (3)", "Period": "Period (2)"}
+    columns = variation.report_columns(["AB", "Ab", "ab", "Period", "AB"])
+    assert columns == {"AB": "ab", "Ab": "ab (2)", "ab": "ab (3)", "Period": "period (2)"}
 
 
-def test_too_many_columns_are_an_error_and_not_a_shorter_report(spark):
-    with pytest.raises(ValueError, match="long report"):
-        variation.group_names(star_of(spark, []).groups, max_columns=3)
+def test_merged_spellings_fill_the_column_even_if_its_own_spelling_is_rare_or_absent(spark, tmp_path):
+    rates = [(1, "OLVUNA", 1, 80), (1, "ALVURA", 2, 88), (1, "ALVURA", 3, 66), (1, "TEZUVA", 1, 50), (1, "TEZUVA", 2, 60)]
+    groups = frame(spark, "group_id bigint, group_name string", [(2, "OLVUNA"), (4, "Olvuna"), (1, "tezúva ")])
+    Mart(spark, str(tmp_path)).create().fill(replace(star_of(spark, rates), groups=groups))
+    merged = reports.variation_merged_groups(spark, str(tmp_path))
+    assert tuples(merged, "period", "mean_change", "olvuna", "tezuva") == report_rows("0 0 0", "15 -5 5", "-25 0 -")
 
 
-def assert_holds_all_cells(wide, data_dir):
-    names = sorted(run_sql(data_dir, reports_sql.PIVOT_CATEGORIES)["group_name"].to_pylist())
-    assert wide.column_names == ["period", "mean_change", *variation.report_columns(names, keep_case=True).values()]
+def test_a_past_report_takes_the_whole_day_and_skips_only_the_bad_delivery(spark):
+    deliveries = {1: [(1, "80")], 2: [(2, "1"), (3, "-")], 3: [(2, "88")], 4: [(2, "99"), (3, "5")]}
+    first, *later = (long_rows(spark, [("S", "G", *cell) for cell in deliveries[day]], day) for day in deliveries)
+    rows = inspect_rows(first.union(later[0]).union(later[1]).union(later[2]))
+    cells = variation.delivered_cells(rows, date(2016, 1, 3))
+    assert tuples(variation.wide_report(cells, ["G"])) == report_rows("0 0", "10 0")
+
+
+@result_of(reports.variation_report_discovered, "larger", "odd", "empty")
+def test_the_discovered_report_has_every_cell_in_its_groups_column(result, data_dir):
+    legend = dict(tuples(run_sql(data_dir, reports_sql.PIVOT_CATEGORIES), "position", "group_name"))
     cells = [
-        (period, name, mean, figure)
-        for period, mean, *figures in tuples(wide)
-        for name, figure in zip(names, figures, strict=True)
+        (period, legend[(page - 1) * len(figures) + slot], mean, figure)
+        for period, page, mean, *figures in tuples(result)
+        for slot, figure in enumerate(figures, 1)
         if figure is not None
     ]
     assert_same_rows(cells, tuples(run_sql(data_dir, reports_sql.VARIATION_CELLS).drop_columns("fact_count")))
 
 
-@result_of(reports.variation_report_discovered)
-def test_the_discovered_report_has_every_cell_under_its_groups_name(result, data_dir):
-    assert_holds_all_cells(result, data_dir)
-
-
 @pytest.mark.parametrize("data", ["odd", "empty"])
 def test_a_view_without_given_groups_has_every_cell_under_its_groups_name(spark, tmp_path, data, data_dir):
     mart = Mart(spark, str(tmp_path), f"discovered_{data}").create().fill(read_star(spark, data_dir))
     publish_report(mart, ["REPLACED"])
     publish_report(mart)
     assert "deviation" in spark.catalog.getTable(mart.name(REPORT_VIEW)).description
-    assert_holds_all_cells(read_report(mart).toArrow(), data_dir)
+    assert_same_rows(tuples(read_report(mart)), tuples(run_sql(data_dir, reports_sql.VARIATION_CELLS)))
