@@ -1,13 +1,14 @@
 """Parquet tables that a stream adds to or updates by key.
 
 Each trigger writes its rows as an ``epoch`` partition of its own. A write thus costs what changed
-and not what is stored, and a repeated trigger replaces its own rows.
+and not what is stored, and a repeated trigger replaces its own rows. Within an epoch, rows lie in
+buckets by a hash, so a trigger that looks something up opens only the buckets of its own keys.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,6 +16,8 @@ from indicator_mart.functions.text import sql_name
 from indicator_mart.workspace import child_names, make_folder
 
 EPOCHS_PER_GENERATION = 32
+# Choose about one bucket per gigabyte that a table is to reach. The number is fixed for the table's life.
+DEFAULT_BUCKETS = 32
 
 
 @dataclass(frozen=True)
@@ -26,14 +29,15 @@ class EpochLog:
     schema: str
 
     def write(self, rows: DataFrame, epoch: int) -> None:
-        """Store one trigger's rows."""
-        writer = rows.withColumn("epoch", F.lit(epoch)).write.partitionBy("epoch")
+        """Store one trigger's rows, each in its ``bucket``."""
+        writer = rows.withColumn("epoch", F.lit(epoch)).write.partitionBy("epoch", "bucket")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, "overwrite")
 
-    def read(self) -> DataFrame:
-        """Every row that was written, with its ``epoch``."""
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """Every row that was written to ``buckets``, or to any, with its ``epoch``."""
         make_folder(self.spark, self.folder)
-        return self.spark.read.schema(f"{self.schema}, epoch bigint").parquet(self.folder)
+        rows = self.spark.read.schema(f"{self.schema}, epoch bigint, bucket int").parquet(self.folder)
+        return (rows if buckets is None else rows.where(F.col("bucket").isin(list(buckets)))).drop("bucket")
 
     def is_empty(self) -> bool:
         """Whether no trigger has finished writing rows yet."""
@@ -42,7 +46,7 @@ class EpochLog:
 
 @dataclass(frozen=True)
 class Changelog:
-    """A table in which a key's last row counts.
+    """A table in which a key's last row counts, or every row if it has no ``keys``.
 
     Every ``EPOCHS_PER_GENERATION`` triggers, the table as it stands opens a new *generation*, a
     numbered subfolder. Reading takes only the latest, so it gets no slower as a stream ages.
@@ -53,36 +57,56 @@ class Changelog:
     folder: str
     schema: str
     keys: Sequence[str]
+    bucket_by: Sequence[str] = ()
+    buckets: int = 1
+
+    def bucket(self) -> Column:
+        """The bucket of a row that has the ``bucket_by`` columns."""
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets)).cast("int") if self.bucket_by else F.lit(0)
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that ``rows`` fall in."""
+        return rows.agg(F.collect_set(self.bucket())).first()[0]
 
     def write(self, rows: DataFrame, epoch: int) -> None:
         """Store the rows that a trigger changed, at most one per key. Every trigger must call this."""
+        self._hold_bucket_count()
         generation, position = divmod(epoch, EPOCHS_PER_GENERATION)
         if generation and not position:
             rows = self._last_rows(self.history_before(epoch).unionByName(rows.withColumn("epoch", F.lit(epoch))))
-        self._generation(generation).write(rows, epoch)
+        rows = rows.withColumn("bucket", self.bucket())
+        self._generation(generation).write(rows.hint("rebalance", "bucket") if self.bucket_by else rows, epoch)
 
     def follow(self, aggregates: DataFrame, progress_dir: str) -> DataStreamWriter:
         """A job that stores each update of a streaming aggregation by the table's keys."""
         updates = aggregates.writeStream.outputMode("update")
         return updates.foreachBatch(self.write).option("checkpointLocation", progress_dir)
 
-    def history_before(self, epoch: int) -> DataFrame:
+    def history_before(self, epoch: int, buckets: Sequence[int] | None = None) -> DataFrame:
         """The rows that made up the table before a trigger, superseded ones included, each with its ``epoch``."""
-        return self._generation(max(epoch - 1, 0) // EPOCHS_PER_GENERATION).read().where(F.col("epoch") < epoch)
+        return self._generation(max(epoch - 1, 0) // EPOCHS_PER_GENERATION).read(buckets).where(F.col("epoch") < epoch)
 
     def written_by(self, epoch: int) -> DataFrame:
         """The rows that a trigger stored: those it changed, or all if it opened a generation."""
         return self._generation(epoch // EPOCHS_PER_GENERATION).read().where(F.col("epoch") == epoch).drop("epoch")
 
-    def current(self) -> DataFrame:
-        """The table as it stands."""
+    def current(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The table, or some of its ``buckets``, as it stands."""
         numbers = sorted(int(name) for name in child_names(self.spark, self.folder) if name.isdigit())
         written = (log for log in map(self._generation, reversed(numbers)) if not log.is_empty())
-        return self._last_rows(next(written, self._generation(0)).read())
+        return self._last_rows(next(written, self._generation(0)).read(buckets))
+
+    def _hold_bucket_count(self) -> None:
+        mark = f"buckets-{self.buckets}"
+        if {name for name in child_names(self.spark, self.folder) if name.startswith("buckets-")} - {mark}:
+            raise ValueError(f"{self.folder} was not written with {self.buckets} buckets.")
+        make_folder(self.spark, f"{self.folder}/{mark}")
 
     def _generation(self, number: int) -> EpochLog:
         return EpochLog(self.spark, f"{self.folder}/{number}", self.schema)
 
     def _last_rows(self, history: DataFrame) -> DataFrame:
+        if not self.keys:
+            return history.drop("epoch")
         values = [name for name in history.columns if name not in (*self.keys, "epoch")]
         return history.groupBy(*self.keys).agg(*[F.max_by(sql_name(name), "epoch").alias(name) for name in values])

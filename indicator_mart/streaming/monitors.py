@@ -16,7 +16,7 @@ from indicator_mart.functions.text import contains_phrase
 from indicator_mart.model import OBSERVATION, RESOLUTION_PHRASE
 from indicator_mart.operators.checks import inspect_rows, valid_rows
 from indicator_mart.operators.revisions import winning_value
-from indicator_mart.streaming.changelog import Changelog
+from indicator_mart.streaming.changelog import DEFAULT_BUCKETS, Changelog
 from indicator_mart.streaming.triggers import on_each_trigger
 
 _OBSERVATION_SCHEMA = "service string, group_name string, indicator string, period date"
@@ -59,11 +59,16 @@ class DropAlerts:
     """The values that are at most ``share`` of the one before them in their series."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, share: Decimal = Decimal("0.8"), phrase: str = RESOLUTION_PHRASE
+        self,
+        spark: SparkSession,
+        folder: str,
+        share: Decimal = Decimal("0.8"),
+        phrase: str = RESOLUTION_PHRASE,
+        buckets: int = DEFAULT_BUCKETS,
     ):
         step = f"{_OBSERVATION_SCHEMA}, previous_period date, previous_value decimal(20,3), value decimal(20,3)"
         state = "received_at timestamp_ntz, is_fall boolean, was_fall boolean"
-        self._steps = Changelog(spark, f"{folder}/steps", f"{step}, {state}", OBSERVATION)
+        self._steps = Changelog(spark, f"{folder}/steps", f"{step}, {state}", OBSERVATION, _SERIES, buckets)
         self._alerts = Changelog(spark, f"{folder}/alerts", f"{step}, change double, is_fall boolean", OBSERVATION)
         self._progress_dir, self._share, self._phrase = f"{folder}/progress", share, phrase
 
@@ -83,7 +88,8 @@ class DropAlerts:
 
     def _affected_steps(self, rows: DataFrame, epoch: int) -> DataFrame:
         """The observations that ``rows`` deliver and those just after them, each set against the one before it."""
-        known = self._steps.history_before(epoch).join(rows.select(*_SERIES).distinct(), _SERIES, "left_semi")
+        nearby = self._steps.history_before(epoch, self._steps.buckets_of(rows))
+        known = nearby.join(rows.select(*_SERIES).distinct(), _SERIES, "left_semi")
         in_series = Window.partitionBy(*_SERIES).orderBy("period")
         previous = F.col("previous_value")
         return (

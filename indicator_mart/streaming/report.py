@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from indicator_mart.functions.text import sql_name
 from indicator_mart.model import FIGURE_TYPE, NATIONAL_GROUPS, RESOLUTION_PHRASE
 from indicator_mart.operators import variation
-from indicator_mart.streaming.changelog import Changelog, EpochLog
+from indicator_mart.streaming.changelog import DEFAULT_BUCKETS, Changelog
 from indicator_mart.streaming.triggers import on_each_trigger
 from indicator_mart.workspace import materialize
 
@@ -18,14 +18,20 @@ _CELLS = (
     "group_id bigint, period date, fact_count bigint, default_count bigint, change_sum decimal(38,13), "
     "first_value decimal(20,3), last_value decimal(20,3), last_change decimal(38,13)"
 )
+# What one bucket of groups adds to a period. Only the groups that have a column keep a row and a name of their own.
+_SHARE = ["share", "period", "group_name"]
+_SHARES = (
+    "share int, period date, group_name string, fact_count bigint, change_sum decimal(38,13), "
+    "last_change decimal(38,13)"
+)
 
 
 class LiveReport:
     """A stored report that every trigger updates.
 
     Each cell, one group in one period, is summarized without regard to its neighbours. A trigger
-    redoes only the cells that gained facts, then links up the summaries, which is where a late
-    fact alters the change that follows it.
+    redoes only the cells that gained facts, then links up the summaries in their buckets of groups,
+    which is where a late fact alters the change that follows it. The report adds up the buckets' shares.
     """
 
     def __init__(
@@ -35,12 +41,14 @@ class LiveReport:
         periods: DataFrame,
         columns: Sequence[str] = NATIONAL_GROUPS,
         phrase: str = RESOLUTION_PHRASE,
+        buckets: int = DEFAULT_BUCKETS,
     ):
         spark = groups.sparkSession
         figures = ["mean_change", *variation.report_columns(columns).values()]
         report_schema = ", ".join(["period date", *[f"{sql_name(name)} {FIGURE_TYPE}" for name in figures]])
-        self._facts = EpochLog(spark, f"{folder}/facts", _FACTS)
-        self._cells = Changelog(spark, f"{folder}/cells", _CELLS, variation.CELL)
+        self._facts = Changelog(spark, f"{folder}/facts", _FACTS, (), variation.CELL, buckets)
+        self._cells = Changelog(spark, f"{folder}/cells", _CELLS, variation.CELL, ["group_id"], buckets)
+        self._shares = Changelog(spark, f"{folder}/shares", _SHARES, _SHARE)
         self._report = Changelog(spark, f"{folder}/report", report_schema, ["period"])
         self._groups, self._periods, self._columns, self._phrase = groups, periods, columns, phrase
         self._progress_dir = f"{folder}/progress"
@@ -57,9 +65,20 @@ class LiveReport:
     def _update(self, facts: DataFrame, epoch: int) -> None:
         self._facts.write(facts, epoch)
         touched = materialize(facts.select(*variation.CELL).distinct())
-        # Parquet skips the files of earlier triggers by this filter, unless facts come late.
-        recent = F.col("period") >= F.lit(touched.agg(F.min("period")).first()[0])
-        in_touched = materialize(self._facts.read().where(recent).join(touched, variation.CELL, "left_semi"))
+        in_touched = self._facts.current(self._facts.buckets_of(touched)).join(touched, variation.CELL, "left_semi")
         self._cells.write(variation.summarize_cells(variation.with_previous_value(in_touched, variation.CELL)), epoch)
-        cells = variation.name_groups(variation.link_cells(self._cells.current()), self._groups)
-        self._report.write(variation.wide_report(cells, self._columns), epoch)
+
+        cells = variation.link_cells(self._cells.current(self._cells.buckets_of(touched)))
+        shown = F.when(F.col("group_name").isin(list(self._columns)), F.col("group_name"))
+        shares = (
+            variation.name_groups(cells, self._groups)
+            .withColumns({"share": self._cells.bucket(), "group_name": shown})
+            .groupBy(*_SHARE)
+            .agg(
+                F.sum("fact_count").alias("fact_count"),
+                F.sum("change_sum").cast("decimal(38,13)").alias("change_sum"),
+                F.max("last_change").alias("last_change"),
+            )
+        )
+        self._shares.write(shares, epoch)
+        self._report.write(variation.wide_report(self._shares.current(), self._columns), epoch)

@@ -1,7 +1,8 @@
 """What streaming jobs store between triggers, with late rows and with triggers that run twice."""
 
-from datetime import datetime
+from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from indicator_mart.mart.store import Mart
@@ -13,7 +14,7 @@ from indicator_mart.streaming.monitors import CurrentValues, DropAlerts
 from indicator_mart.streaming.report import LiveReport
 from indicator_mart.streaming.triggers import drain
 from tests.support.compare import frame, tuples
-from tests.support.marts import GROUP_IDS, SMALL_RATES, SMALL_REPORT, fact_rows, long_rows, star_of
+from tests.support.marts import GROUP_IDS, SMALL_RATES, SMALL_REPORT, fact_rows, long_rows, report_rows, star_of
 
 
 @pytest.fixture(autouse=True)
@@ -100,3 +101,40 @@ def test_a_changelog_reads_only_its_latest_generation(spark, tmp_path):
 
     assert sorted(tuples(table.current())) == [("a", 1), ("b", 4), ("c", 3)]
     assert all(f"{tmp_path}/2/" in path for path in table.current().inputFiles())
+
+
+def garble_all_but(folder, column, value):
+    """Overwrite the buckets without a row of that value: a trigger fails if it opens one of them."""
+    files = list(folder.glob("**/*.parquet"))
+    spared = {path.parent.name for path in files if value in pq.ParquetFile(path).read(column).to_pylist()}
+    garbled = [path for path in files if path.parent.name not in spared]
+    assert garbled and len(spared) == 1
+    for path in garbled:
+        path.write_bytes(bytes(path.stat().st_size))
+
+
+def test_a_small_late_trigger_of_the_live_report_opens_only_its_own_buckets(spark, tmp_path):
+    star = star_of(spark, SMALL_RATES)
+    report = LiveReport(str(tmp_path), star.groups, star.periods, list(GROUP_IDS))
+    feed = Feed(spark, tmp_path, FACTS, report.follow)
+    feed.deliver(star.facts)
+    garble_all_but(tmp_path / "facts", ["group_id", "period"], {"group_id": 4, "period": date(2015, 1, 1)})
+    garble_all_but(tmp_path / "cells", ["group_id"], {"group_id": 4})
+    feed.deliver(frame(spark, mart_schema(FACTS), fact_rows([(1, "ALVURA", 1, 40)], first_id=100)))
+    assert tuples(report.read()) == [*report_rows("25 75 -25 -25 -"), *SMALL_REPORT[1:]]
+
+
+def test_a_small_late_trigger_of_the_alerts_opens_only_its_own_buckets(spark, tmp_path):
+    alerts = DropAlerts(spark, str(tmp_path))
+    feed = Feed(spark, tmp_path, "long_rows", alerts.follow)
+    feed.deliver(long_rows(spark, [("S", f"G{number}", 5, "50") for number in range(20)]))
+    garble_all_but(tmp_path / "steps", ["group_name"], {"group_name": "G7"})
+    feed.deliver(long_rows(spark, [("S", "G7", 1, "100")]))
+    assert tuples(alerts.read(), "group_name", "previous_value", "value") == [("G7", 100, 50)]
+
+
+def test_a_table_refuses_another_number_of_buckets(spark, tmp_path):
+    rows = frame(spark, "key string", [("a",)])
+    changelog.Changelog(spark, str(tmp_path), "key string", (), ["key"], 4).write(rows, 0)
+    with pytest.raises(ValueError, match="8 buckets"):
+        changelog.Changelog(spark, str(tmp_path), "key string", (), ["key"], 8).write(rows, 1)
