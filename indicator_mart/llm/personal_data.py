@@ -114,6 +114,10 @@ def _is_phone_number(number: str) -> bool:
     return 9 <= len(_digits(number)) <= 15
 
 
+def _is_local_phone_number(number: str) -> bool:
+    return bool(re.fullmatch(r"\(?[0-9]{2,4}[) .-]+[0-9]{3,5}[ .-][0-9]{4}", number))
+
+
 def _is_social_security_number(number: str) -> bool:
     area, group, serial = map(int, number.split("-"))
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
@@ -170,11 +174,12 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        r"(?:\([0-9]{2,4}\) ?|\b[0-9]{2,4}[ .-])[0-9]{3,5}[ .-][0-9]{4}\b",
+        r"(?:\([0-9]+\) ?|\b)[0-9]+(?:[ .-][0-9]+)+",
         WEAK,
         _PHONE_WORDS,
         _ITEM_WORDS,
-        skip=r"\+[0-9][\x20().0-9-]+|[0-9](?:[\x20-]?[0-9])+",
+        confirms=_is_local_phone_number,
+        skip=r"\+[0-9][\x20().0-9-]+",
     ),
 )
 
