@@ -87,7 +87,8 @@ class FactLog:
 
     def _current(self, wanted: Column) -> DataFrame:
         parts = matching_paths(self.spark, self.pattern("*"))
-        reader = self.spark.read.schema(f"{WRITTEN_SCHEMA}, shard bigint").option("basePath", parts[0].rsplit("/", 2)[0])
+        generation = parts[0].rsplit("/", 2)[0]
+        reader = self.spark.read.schema(f"{WRITTEN_SCHEMA}, shard bigint").option("basePath", generation)
         facts = reader.parquet(*[path for path in parts if path.endswith("=facts")]).where(wanted)
         if replacements := [path for path in parts if path.endswith("=replaced")]:
             replaced = self.spark.read.schema(REPLACED_SCHEMA).parquet(*replacements)

@@ -135,7 +135,8 @@ def test_the_latest_delivery_of_an_observation_gets_its_highest_id(spark, mart,
     rows = loads.stage_rows(read_table(spark, data_dirs["larger"], "long_rows"))
     loads.load_valid_rows(mart, rows)
     delivered = valid_rows(rows).groupBy(*OBSERVATION).agg(winning_value())
-    assert named_facts(mart.star()).groupBy(*OBSERVATION).agg(F.max_by("value", "fact_id")).subtract(delivered).isEmpty()
+    highest = named_facts(mart.star()).groupBy(*OBSERVATION).agg(F.max_by("value", "fact_id"))
+    assert highest.subtract(delivered).isEmpty()
 
 
 def test_an_export_with_facts_that_were_replaced_since_is_refused(spark, mart):
@@ -149,7 +150,8 @@ def test_an_export_with_facts_that_were_replaced_since_is_refused(spark, mart):
 
 def test_a_stopped_merge_leaves_no_orphan_and_a_retired_id_is_not_given_again(spark, mart, monkeypatch):
     groups = frame(spark, mart_schema(GROUPS.table), [(2, "OLVUNA"), (4, " Olvúna"), (1, "TEZUVA")])
-    mart.fill(replace(star_of(spark, [(1, "OLVUNA", 1, 10), (2, "ALVURA", 1, 20), (2, "ALVURA", 2, 21)]), groups=groups))
+    star = star_of(spark, [(1, "OLVUNA", 1, 10), (2, "ALVURA", 1, 20), (2, "ALVURA", 2, 21)])
+    mart.fill(replace(star, groups=groups))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Mart, "rewrite_members", lambda *_: 1 / 0)
         merge_members(mart)

@@ -38,9 +38,11 @@ def test_every_unusable_file_of_a_folder_is_reported(spark, tmp_path):
 
 
 def test_month_names_get_a_period_and_say_whether_that_month_is_there_already(spark):
-    cells = [("jan/15", "1"), ("jan/15", "2"), ("jan/15", None), ("Março-2015", "3"), ("2015-03-15", "4"), ("Total", "5")]
-    rows = [("S", 2015, *cell) for cell in [*cells, ("2015-01", None)]] + [("OTHER", 2015, "2015-01", "6")]
-    repairs = label_repairs(frame(spark, "service string, source_year int, period_label string, raw_value string", rows))
+    cells = [("jan/15", "1"), ("jan/15", "2"), ("jan/15", None), ("2015-01", None), ("Total", "5")]
+    cells += [("Março-2015", "3"), ("2015-03-15", "4")]
+    rows = [("S", 2015, *cell) for cell in cells] + [("OTHER", 2015, "2015-01", "6")]
+    schema = "service string, source_year int, period_label string, raw_value string"
+    repairs = label_repairs(frame(spark, schema, rows))
     assert sorted(row[2:] for row in tuples(repairs)) == [
         ("Março-2015", date(2015, 3, 1), 1, True),
         ("jan/15", date(2015, 1, 1), 2, False),

@@ -76,7 +76,8 @@ def test_column_names_stay_distinct_without_regard_to_case():
 
 
 def test_merged_spellings_fill_the_column_even_if_its_own_spelling_is_rare_or_absent(spark, tmp_path):
-    rates = [(1, "OLVUNA", 1, 80), (1, "ALVURA", 2, 88), (1, "ALVURA", 3, 66), (1, "TEZUVA", 1, 50), (1, "TEZUVA", 2, 60)]
+    rates = [(1, "OLVUNA", 1, 80), (1, "ALVURA", 2, 88), (1, "ALVURA", 3, 66)]
+    rates += [(1, "TEZUVA", 1, 50), (1, "TEZUVA", 2, 60)]
     groups = frame(spark, "group_id bigint, group_name string", [(2, "OLVUNA"), (4, "Olvuna"), (1, "tezúva ")])
     Mart(spark, str(tmp_path)).create().fill(replace(star_of(spark, rates), groups=groups))
     merged = reports.variation_merged_groups(spark, str(tmp_path))
