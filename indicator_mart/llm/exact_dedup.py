@@ -74,12 +74,16 @@ def find_exact_duplicates(docs: DataFrame) -> DataFrame:
             .mapInArrow(_scan_range, from_arrow_schema(_SCANNED))
         )
 
-    same_text = Window.partitionBy("end_content")
-    ends = scanned.where(F.col("end_size").isNotNull()).select(
-        "run",
-        F.min("run").over(same_text).alias("joined_run"),
-        F.min("first_id").over(same_text).alias("joined_id"),
-        F.sum("end_size").over(same_text).alias("joined_size"),
+    ends = (
+        scanned.where(F.col("end_size").isNotNull())
+        .groupBy("end_content")
+        .agg(
+            F.collect_list("run").alias("runs"),
+            F.min("run").alias("joined_run"),
+            F.min("first_id").alias("joined_id"),
+            F.sum("end_size").alias("joined_size"),
+        )
+        .select(F.explode("runs").alias("run"), "joined_run", "joined_id", "joined_size")
     )
     return (
         scanned.where(F.col("end_size").isNull())

@@ -102,7 +102,7 @@ def fit_toxicity_model(
     no examples, every text scores the share of toxic examples, smoothed by one of each class.
     """
     with scratch_space(docs.sparkSession):
-        drawn = usable_labels(labels, column).orderBy(F.xxhash64("doc_id"), "doc_id").limit(options.max_examples)
+        drawn = _at_most(materialize(usable_labels(labels, column)), options.max_examples)
         examples = docs.select(document_id(), whole_text()).join(F.broadcast(materialize(drawn)), "doc_id")
         counts = materialize(_count_ngrams(examples, options))
         clean, toxic = counts.where(F.col("bucket") == _EVERY_TEXT).select("clean", "toxic").first() or (0, 0)
@@ -161,6 +161,12 @@ def _stretch_ngrams(
             yield owners[starts].astype(np.int64) << options.hash_bits | buckets[starts]
 
 
+def _at_most(labels: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` ids with the least hashes. Those that stand no chance are dropped before the rest meet."""
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    return labels.where(draw * labels.count() <= 2 * limit + 100).orderBy(draw, "doc_id").limit(limit)
+
+
 def _bucket_mask(buckets: np.ndarray, options: ToxicityOptions) -> np.ndarray:
     wanted = np.zeros(1 << options.hash_bits, bool)
     wanted[buckets] = True

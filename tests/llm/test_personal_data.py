@@ -29,7 +29,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"@.+-_ ()07é😀٣\n", "a", "x@y.z", "1.2.3.4", "255", "256", "4111 1111 1111 1111", "+1 555 010", " version "]
+FRAGMENTS = [*"@.+-_ ()07aé😀٣\n", "x@y.z", "1.2.3.4", "255", "256", "4111 1111 1111 1111", "+1 555 010", " version "]
 
 
 def plain_spans(text):
@@ -85,7 +85,8 @@ def test_only_nearby_words_move_the_score():
 
 
 def test_very_long_runs_take_linear_time():
-    text = " ".join(["a" * 500_000, "7" * 500_000, "+1" + "(" * 500_000, "x@y.z", "0" * 5000 + "1.2.3.4", "q@" + "b" * 500_000])
+    runs = [opening + repeated * 500_000 for opening, repeated in [("", "a"), ("", "7"), ("+1", "("), ("q@", "b")]]
+    text = " ".join([*runs, "x@y.z", "0" * 5000 + "1.2.3.4"])
     began = time.process_time()
     assert [span.kind for span in spans_of(text)] == ["email", "ip"]
     assert time.process_time() - began < 10

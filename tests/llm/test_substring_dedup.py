@@ -83,7 +83,7 @@ def test_a_hundred_bytes_are_a_repeat_and_ninety_nine_are_not(spark):
 def test_copies_loops_and_common_passages_match_brute_force_however_the_work_is_split(spark, options):
     draw, base, common = random.Random(0), prose(1, 120), prose(2, 30)
     texts = [base] * 12 + [edited(base, seed, 3) for seed in range(12)]
-    texts += [f"{prose(seed, seed % 9, 4)} {common[: draw.randrange(60, 200)]} é{prose(-seed, 9)}" for seed in range(60)]
+    texts += [f"{prose(n, n % 9, 4)} {common[: draw.randrange(60, 200)]} é{prose(-n, 9)}" for n in range(60)]
     texts += ["ab" * 300, "x" + "ab" * 70, "\x00" * 250, "😀é" * 90, "".join(draw.choices("ab", k=3000))]
     rows = list(zip(draw.sample(range(1000), len(texts)), texts))
     assert removal(documents(spark, rows), options) == plain_removal(rows, options.window)
