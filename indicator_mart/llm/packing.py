@@ -133,6 +133,7 @@ def _cut_pieces(docs: DataFrame, options: PackingOptions) -> DataFrame:
             packed = pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(cuts), pa.py_buffer(ids)])
             columns = [batch["doc_id"].take(owners), starts, lengths, doc_tokens[owners], packed]
             yield pa.record_batch(columns, [*_PIECE, "ids"])
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(document_id(), whole_text())
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")

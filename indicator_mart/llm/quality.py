@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from indicator_mart.llm.batches import as_lists, as_matrix, encode_words, flat_bytes, run_starts, text_slices
 from indicator_mart.llm.corpus import document_id, usable_labels, whole_text
+from indicator_mart.workspace import materialize, temporary_tables
 
 # Bytes whose shares of a text are statistics. Lower-case and non-ASCII letters make up the rest.
 _BYTE_CLASSES = {
@@ -85,7 +86,10 @@ def fit_quality_model(
     statistics' overall variances. Null ids, null labels and ids with both labels teach nothing. A repeated
     label counts once, and a repeated document as often as it comes.
     """
-    moments = _class_moments(described.join(usable_labels(labels, column), "doc_id").select("label", "statistics"))
+    examples = described.join(usable_labels(labels, column), "doc_id").select("label", "statistics")
+    # Measuring and summing in one task would take two Python workers per core, and executors keep their workers.
+    with temporary_tables(described.sparkSession):
+        moments = _class_moments(materialize(examples))
     if not moments:
         return QualityModel({})
     total, _, overall = _summary(sum(moments.values()))
