@@ -9,10 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from indicator_mart.session import shuffle_partitions
 from indicator_mart.workspace import materialize
 
-LANE_BITS = 12
-
 
 class Numbering:
     """The rows of each key, numbered from 0 without gaps in ascending order of the 64-bit hash ``draw``.
@@ -21,8 +20,7 @@ class Numbering:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], draw: Column):
-        lane = F.shiftright(draw, 64 - LANE_BITS)
-        self._rows = rows.withColumns({"_key": F.struct(*keys), "_lane": lane, "_draw": draw})
+        self._rows = rows.withColumns({"_key": F.struct(*keys), "_lane": _lane(rows, draw), "_draw": draw})
         self._lanes = materialize(self._rows.groupBy(*keys, "_lane").count())
         self._keys = keys
 
@@ -44,6 +42,11 @@ class Numbering:
 
 def look_up(rows: DataFrame, per_key: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """Left-join ``per_key``, which has one row per ``key``, salted by the columns ``spread_by`` of ``rows``."""
-    laned = rows.withColumn("_lane", F.shiftright(F.xxhash64(*spread_by), 64 - LANE_BITS))
+    laned = rows.withColumn("_lane", _lane(rows, F.xxhash64(*spread_by)))
     per_lane = laned.select(key, "_lane").distinct().join(per_key, key)
     return laned.join(per_lane, [key, "_lane"], "left").drop("_lane")
+
+
+def _lane(rows: DataFrame, draw: Column) -> Column:
+    """The leading bits of a hash, enough for a lane per task. Lanes keep its order, so their number changes nothing."""
+    return F.shiftright(draw, 64 - shuffle_partitions(rows.sparkSession).bit_length())
