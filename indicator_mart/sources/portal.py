@@ -13,6 +13,8 @@ from indicator_mart.workspace import absolute_uri, make_folder, materialize
 
 MANIFEST = ["service", "source_year", "file_name", "url"]
 _MANIFEST_SCHEMA = "service string, source_year int, file_name string, url string"
+_ANSWER = ["file_name", "http_status", "content"]
+_FINGERPRINT = "struct<size_bytes: bigint, sha256: string>"
 
 # A portal answers manifest rows: it adds ``http_status`` (null if unreachable) and ``content``.
 Portal = Callable[[DataFrame], DataFrame]
@@ -63,7 +65,8 @@ def recorded_portal(responses: DataFrame) -> Portal:
 def fetch(manifest: DataFrame, raw_dir: str, portal: Portal) -> DataFrame:
     """Request and save the sources that have no file yet; a failure stops no other source.
 
-    Adds ``status`` ('cached', 'fetched' or 'failed') and the portal's ``http_status``.
+    Adds ``status`` ('cached', 'fetched' or 'failed') and the portal's ``http_status``, and for what was
+    fetched its ``size_bytes`` and ``sha256``.
     """
     make_folder(manifest.sparkSession, raw_dir)
     uri = absolute_uri(manifest.sparkSession, raw_dir)
@@ -77,18 +80,17 @@ def fetch(manifest: DataFrame, raw_dir: str, portal: Portal) -> DataFrame:
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(uri)
         for batch in batches:
-            statuses = []
-            for answer in batch.select(["file_name", "http_status", "content"]).to_pylist():
-                if (content := saved_content(**answer)) is not None:
-                    folder.add(answer["file_name"], content)
-                statuses.append("failed" if content is None else "fetched")
-            yield batch.drop_columns("content").add_column(len(MANIFEST), "status", pa.array(statuses, pa.string()))
+            saved = [folder.add_answer(**answer) for answer in batch.select(_ANSWER).to_pylist()]
+            fingerprints = pa.array(saved, pa.struct({"size_bytes": pa.int64(), "sha256": pa.string()}))
+            yield batch.drop_columns("content").append_column("fingerprint", fingerprints)
 
     # What was there beforehand is settled first, so that a retried task doesn't take its own file for a cached one.
     wanted = spread_files(manifest.select(*MANIFEST))
     before = materialize(wanted.mapInArrow(look, f"{_MANIFEST_SCHEMA}, landed boolean"))
     answers = portal(before.where(~F.col("landed")).drop("landed")).select(*MANIFEST, "http_status", "content")
-    requested = materialize(answers.mapInArrow(save, f"{_MANIFEST_SCHEMA}, status string, http_status int"))
+    saved = materialize(answers.mapInArrow(save, f"{_MANIFEST_SCHEMA}, http_status int, fingerprint {_FINGERPRINT}"))
+    status = F.when(F.col("fingerprint").isNull(), "failed").otherwise("fetched")
+    requested = saved.select(*MANIFEST, status.alias("status"), "http_status", "fingerprint.*")
     cached = before.where("landed").select(*MANIFEST, F.lit("cached").alias("status"))
     return requested.unionByName(cached, allowMissingColumns=True)
 
@@ -107,14 +109,15 @@ def fetch_editions(manifest: DataFrame, raw_dir: str, portal: Portal) -> DataFra
             newest = [folder.add_edition(answer["file_name"], saved_content(**answer)) for answer in batch.to_pylist()]
             yield pa.record_batch({"file_name": pa.array(newest, pa.string()).drop_null()})
 
-    answers = portal(spread_files(manifest.select(*MANIFEST))).select("file_name", "http_status", "content")
+    answers = portal(spread_files(manifest.select(*MANIFEST))).select(*_ANSWER)
     return materialize(answers.mapInArrow(save, "file_name string"))
 
 
 def with_fingerprints(sources: DataFrame, raw_dir: str) -> DataFrame:
-    """Add ``size_bytes`` and ``sha256`` of each source's file to the result of ``fetch``."""
-    files = read_named_files(sources.where(F.col("status") != "failed"), raw_dir)
-    fingerprints = files.select(
+    """Complete the result of ``fetch`` with the ``size_bytes`` and ``sha256`` of the files that were cached."""
+    is_cached = F.col("status") == "cached"
+    fingerprints = read_named_files(sources.where(is_cached), raw_dir).select(
         "file_name", F.octet_length("content").cast("long").alias("size_bytes"), F.sha2("content", 256).alias("sha256")
     )
-    return sources.join(fingerprints, "file_name", "left").select(*sources.columns, "size_bytes", "sha256")
+    cached = sources.where(is_cached).drop("size_bytes", "sha256").join(fingerprints, "file_name")
+    return sources.where(~is_cached).unionByName(cached)

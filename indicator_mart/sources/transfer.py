@@ -42,13 +42,22 @@ class Folder:
         with self._storage.open_input_stream(self._path(name), compression=None) as stream:
             return stream.readall()
 
-    def add(self, name: str, content: bytes) -> None:
-        """Save a file unless it is there, and note it if Spark would pass it over."""
-        if not self.holds(name):
+    def add(self, name: str, content: bytes) -> bool:
+        """Save a file unless it is there, and note it if Spark would pass it over. Tells whether it was new."""
+        if is_new := not self.holds(name):
             with self.writing(name) as stream:
                 stream.write(content)
         if _is_passed_over(name, len(content)):
             self._note(name, self._storage.get_file_info(self._path(name)).size)
+        return is_new
+
+    def add_answer(self, file_name: str, http_status: int | None, content: bytes | None) -> tuple[int, str] | None:
+        """Save a portal's answer, and return the size and SHA-256 of the file; None if the request failed."""
+        if (content := saved_content(file_name, http_status, content)) is None:
+            return None
+        if not self.add(file_name, content):
+            content = self.read(file_name)
+        return len(content), hashlib.sha256(content).hexdigest()
 
     def add_edition(self, name: str, content: bytes | None) -> str | None:
         """Save ``content``, if any, unless it equals the newest edition of ``name``. Returns the newest one's name."""
