@@ -29,8 +29,9 @@ from indicator_mart.llm.shingles import Resemblance, hashed_shingles, link_tile
 from indicator_mart.session import shuffle_partitions
 from indicator_mart.workspace import materialize
 
-# A block holds about so many nodes, where a long text counts as one node per so many shingles.
-BLOCK_NODES = 512
+# A block holds about so many nodes, where a long text counts as one node per so many shingles. Small blocks
+# are enough to connect a cluster; where blocks must meet each other, large ones send each text to fewer tiles.
+HOME_BLOCK_NODES, CROSSING_BLOCK_NODES = 24, 512
 SHINGLES_PER_NODE = 1024
 _LINKS_PER_BATCH = 10_000
 
@@ -121,10 +122,10 @@ def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return docs.select(*document_key(), whole_text()).join(wanted, DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY)
 
 
-def _with_block_count(nodes: DataFrame, crowd: Column) -> DataFrame:
-    """Add ``crowd``, and ``blocks``: how many it takes to hold all nodes of that crowd."""
+def _with_block_count(nodes: DataFrame, crowd: Column, block_nodes: int, *totals: Column) -> DataFrame:
+    """Add ``crowd`` and its ``totals``, and ``blocks``: how many it takes to hold all nodes of that crowd."""
     nodes = nodes.withColumn("crowd", crowd)
-    counts = nodes.groupBy("crowd").agg(F.ceil(F.sum("weight") / BLOCK_NODES).alias("blocks"))
+    counts = nodes.groupBy("crowd").agg(F.ceil(F.sum("weight") / block_nodes).alias("blocks"), *totals)
     return look_up(nodes, counts, "crowd", ["node"])
 
 
@@ -135,12 +136,13 @@ def _dealt_block(deal: int) -> Column:
 def _home_tiles(listed: DataFrame) -> DataFrame:
     """One tile per block of the nodes with the same leader.
 
-    They are dealt into their blocks twice, so that the blocks overlap and links carry across them. The leader
-    joins every block, since copies are often closer to their original than to each other.
+    They are dealt into their blocks twice, so that the blocks overlap and links carry across them. Copies
+    are often closer to their original than to each other, so the node in the most lists joins every block.
     """
-    nodes = _with_block_count(listed.select("node", "doc_order", "leader", "weight"), F.col("leader"))
+    nodes = listed.select("node", "leader", "weight", F.struct(-F.size("listed"), "doc_order").alias("remoteness"))
+    nodes = _with_block_count(nodes, F.col("leader"), HOME_BLOCK_NODES, F.min_by("node", "remoteness").alias("hub"))
     dealt = F.array_distinct(F.array(_dealt_block(0), _dealt_block(1)))
-    blocks = F.when(F.col("doc_order") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(dealt)
+    blocks = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(dealt)
     return nodes.withColumn("block", F.explode(blocks)).select(
         "node", F.col("node").alias("root"), F.xxhash64("crowd", "block").alias("tile"), F.lit(0).alias("side")
     )
@@ -163,7 +165,7 @@ def _unsettled_entries(rooted: DataFrame) -> DataFrame:
 def _crossing_tiles(entries: DataFrame) -> DataFrame:
     """One tile for each block that has an outsider in some list and each block of that list, itself included."""
     nodes = entries.groupBy("node", "root", "leader", "weight").agg(F.max("outsider").alias("outsider"))
-    blocked = _with_block_count(nodes, F.xxhash64("leader", "outsider"))
+    blocked = _with_block_count(nodes, F.xxhash64("leader", "outsider"), CROSSING_BLOCK_NODES)
     blocks = materialize(blocked.select("node", "root", F.xxhash64("crowd", _dealt_block(0)).alias("block")))
     present = entries.join(blocks, "node").groupBy("value", "block").agg(F.max("outsider").alias("outsider"))
     pairs = (

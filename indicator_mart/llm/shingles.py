@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, pairwise
 from math import comb
 
@@ -44,6 +45,11 @@ class Sets:
         self._offsets = offsets_of(sizes)
         self.sizes = sizes.astype(np.int64)
 
+    @cached_property
+    def shareable(self) -> np.ndarray:
+        """How many elements of each set some other set holds too, which bounds all its overlaps."""
+        return np.add.reduceat(np.bincount(self._elements)[self._elements] > 1, self._offsets[:-1], dtype=np.int64)
+
     def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
         """The size of the intersection of set ``one`` with each of ``others``. No set may be empty."""
         own = self._elements[self._offsets[one] : self._offsets[one + 1]]
@@ -104,15 +110,21 @@ def link_tile(tile: pa.RecordBatch, resemblance: Resemblance, least_estimate: fl
     sketches = sketch_matrix(tile["sketch"], resemblance.sketch_size)
     partners = np.flatnonzero(sides == sides.max())
     full = None
+
+    def resembling(row: int, others: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        return others[100 * shared >= resemblance.min_percent * (full.sizes[row] + full.sizes[others] - shared)]
+
     for row in np.flatnonzero(sides == sides.min()):
         others = partners[(partners > row) & (roots[partners] != roots[row])]
+        if full:
+            # Once the full sets are at hand, they rule out pairs that have too much of their own at no cost.
+            others = resembling(row, others, np.minimum(full.shareable[row], full.shareable[others]))
         if len(others):
             others = others[lists.overlaps(row, others) > 0]
             others = others[estimate_jaccard(sketches[row], sketches[others]) >= least_estimate]
         if len(others):
             full = full or exact_shingles(tile["text"], resemblance.shingle_words)
-            shared = full.overlaps(row, others)
-            others = others[100 * shared >= resemblance.min_percent * (full.sizes[row] + full.sizes[others] - shared)]
+            others = resembling(row, others, full.overlaps(row, others))
             joined, firsts = np.unique(roots[others], return_index=True)
             roots[np.isin(roots, joined)] = roots[row]
             yield from ((nodes[row], other) for other in nodes[others[firsts]])

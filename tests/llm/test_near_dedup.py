@@ -63,7 +63,8 @@ def crowded_corpus():
 @pytest.mark.parametrize("resemblance", [STRICT, Resemblance()])
 @pytest.mark.parametrize("block_nodes", [3, 512])
 def test_clusters_match_all_pairs_however_the_work_is_split(spark, monkeypatch, resemblance, block_nodes):
-    monkeypatch.setattr(near_dedup, "BLOCK_NODES", block_nodes)
+    monkeypatch.setattr(near_dedup, "HOME_BLOCK_NODES", min(block_nodes, near_dedup.HOME_BLOCK_NODES))
+    monkeypatch.setattr(near_dedup, "CROSSING_BLOCK_NODES", block_nodes)
     monkeypatch.setattr(clusters, "EDGES_PER_TASK", 10 * block_nodes)
     rows = crowded_corpus()
     assert found_clusters(documents(spark, rows), resemblance) == plain_clusters(rows, resemblance)
