@@ -3,9 +3,13 @@
 In each table a vector is at home in one bucket and visits a few. Buckets are counted by ids alone, and
 vectors travel only to those where a home has company. A large bucket is cut into tiles of bounded size.
 A pair counts only where it first meets, so tasks can hand on link counts and a spanning forest, never pairs.
+
+Vectors within half the linking angle of one leader are all linked, by the triangle inequality. Crowded
+buckets are searched for such cliques first, so a huge group of near copies is counted, not compared.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,7 @@ from indicator_mart.workspace import materialize
 
 _BUCKET = ["space", "bucket"]
 _TILE = [*_BUCKET, "tile"]
+_ROUNDING_MARGIN = 1e-9
 
 
 def find_similar_vectors(
@@ -55,7 +60,9 @@ def find_similar_vectors(
     with scratch_space(embeddings.sparkSession) as keep:
         rows = materialize(rows)
         nodes = materialize(collapse_copies(rows, ["space", "vector"]).withColumn("buckets", _buckets_of(index)))
-        links = materialize(_verify_tiles(_plan_tiles(nodes, index, tile_rows), nodes, index, min_cosine))
+        cliques = materialize(_find_cliques(nodes, index, min_cosine, tile_rows))
+        tiles = _plan_tiles(nodes, cliques, index, tile_rows)
+        links = materialize(_verify_tiles(tiles, nodes, index, min_cosine).union(_clique_links(cliques)))
         degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
         n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
         verdicts = with_keeper(
@@ -78,36 +85,86 @@ def _buckets_of(index: CrossPolytopeIndex) -> Column:
 
     @F.arrow_udf("array<long>")
     def buckets(vectors: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(vectors).to_numpy()
-        found = np.empty((len(vectors), index.tables, index.probes), np.int64)
-        for length in np.unique(lengths):
-            found[lengths == length] = index.buckets(unit_vectors(as_matrix(vectors.filter(lengths == length))))
-        return as_lists(found.ravel(), np.full(len(vectors), index.tables * index.probes))
+        return as_lists(_of_units(index.buckets, vectors).ravel(), np.full(len(vectors), index.tables * index.probes))
 
     return buckets("vector")
 
 
-def _plan_tiles(nodes: DataFrame, index: CrossPolytopeIndex, tile_rows: int) -> DataFrame:
-    """Rows of (node, tile, is_home, is_visitor). A bucket's tiles form a grid of its homes by its visitors."""
-    visits = nodes.select("node", "space", F.posexplode("buckets").alias("probe", "bucket"))
-    at_home = F.col("probe") % index.probes == 0
-    grids = (
-        visits.groupBy(*_BUCKET)
-        .agg(F.count_if(at_home).alias("homes"), F.count("*").alias("visitors"))
-        .where((F.col("homes") > 0) & (F.col("visitors") > 1))
-    )
-    height, width = F.ceil(F.col("homes") / tile_rows), F.ceil(F.col("visitors") / tile_rows)
-    row, column = F.pmod(F.xxhash64("node"), height), F.pmod(F.xxhash64("node"), width)
-    as_visitor = F.sequence(column, height * width - 1, width)
-    as_both = F.array_union(as_visitor, F.sequence(row * width, (row + 1) * width - 1))
+def _of_units(compute: Callable[..., np.ndarray], *columns: pa.Array) -> np.ndarray:
+    """Apply ``compute`` to columns of vectors as matrices of unit rows, for one length of vector at a time."""
+    lengths = pc.list_value_length(columns[0]).to_numpy()
+    groups = [np.flatnonzero(lengths == length) for length in np.unique(lengths)]
+    parts = [compute(*[unit_vectors(as_matrix(column.take(rows))) for column in columns]) for rows in groups]
+    return np.concatenate(parts)[np.argsort(np.concatenate(groups))]
+
+
+def _visits(nodes: DataFrame, index: CrossPolytopeIndex, *kept: str) -> DataFrame:
+    """One row per node and bucket that it probes, telling whether it is ``at_home`` there."""
+    probes = nodes.select("node", "space", *kept, F.posexplode("buckets").alias("probe", "bucket"))
+    return probes.withColumn("at_home", F.col("probe") % index.probes == 0).drop("probe")
+
+
+def _find_cliques(nodes: DataFrame, index: CrossPolytopeIndex, min_cosine: float, crowd: int) -> DataFrame:
+    """The nodes that lie close enough to ``clique``, the least node of the crowded buckets that they are at home in."""
+
+    @F.arrow_udf("double")
+    def cosine(one: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array(_of_units(lambda left, right: (left * right).sum(axis=1), one, other))
+
+    homes = _visits(nodes, index).where("at_home")
+    buckets = homes.groupBy(*_BUCKET).agg(F.min("node").alias("clique"), F.count("*").alias("homes"))
+    led = homes.join(materialize(buckets.where(F.col("homes") > crowd)), _BUCKET)
+    led = nodes.join(materialize(led.groupBy("node").agg(F.min("clique").alias("clique"))), "node")
+    leaders = nodes.select(F.col("node").alias("clique"), F.col("vector").alias("centre"))
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
+    close = look_up(led, leaders, "clique", ["node"]).where(cosine("vector", "centre") >= half_angle_cosine)
+    return close.select("node", "clique", "copies", "space", "buckets")
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    """Rows of (node, other, links), like those of ``_verify_tiles``, for the links within cliques."""
+    sizes = cliques.groupBy("clique").agg(F.sum("copies").alias("size"))
+    return look_up(cliques, sizes, "clique", ["node"]).select("node", "clique", F.col("size") - F.col("copies"))
+
+
+def _plan_tiles(nodes: DataFrame, cliques: DataFrame, index: CrossPolytopeIndex, tile_rows: int) -> DataFrame:
+    """Rows of (node, clique, tile, is_home, is_visitor). A node in no clique gets a negative one of its own.
+
+    A bucket's tiles form a grid of its homes by its visitors. Its largest clique takes the last rows and
+    columns, and the corner where that would only meet itself is left out.
+    """
+    counts = F.struct(F.count("*").alias("visitors"), F.count_if("at_home").alias("homes"))
+    buckets = _visits(nodes, index).groupBy(*_BUCKET).agg(counts.alias("total"))
+    by_clique = _visits(cliques, index, "clique").groupBy(*_BUCKET, "clique").agg(counts.alias("counts"))
+    largest = by_clique.groupBy(*_BUCKET).agg(F.max(F.struct("counts.*", "clique")).alias("largest"))
+    grids = materialize(buckets.where("total.homes > 0 AND total.visitors > 1").join(largest, _BUCKET, "left"))
+    inside = F.coalesce(F.col("clique") == F.col("largest.clique"), F.lit(False))
+
+    def axis(role: str) -> Column:
+        """The node's ``own`` row or column, and those that it has to ``meet``."""
+        within = F.coalesce(F.col("largest")[role], F.lit(0))
+        outer, inner = F.ceil((F.col("total")[role] - within) / tile_rows), F.ceil(within / tile_rows)
+        choices = F.greatest(F.when(inside, inner).otherwise(outer), F.lit(1))
+        own = F.when(inside, outer).otherwise(0) + F.pmod(F.xxhash64("node"), choices)
+        count = F.when(inside, outer).otherwise(outer + inner)
+        return F.struct(own.alias("own"), F.array_remove(F.sequence(F.lit(0), count), count).alias("meet"))
+
+    def tile(row: Column, column: Column) -> Column:
+        return F.shiftleft(row, 32) + column
+
+    as_visitor = F.transform("rows.meet", lambda row: tile(row, F.col("columns.own")))
+    as_both = F.array_union(as_visitor, F.transform("columns.meet", lambda column: tile(F.col("rows.own"), column)))
     return (
-        visits.join(materialize(grids), _BUCKET)
-        .withColumn("tile", F.explode(F.when(at_home, as_both).otherwise(as_visitor)))
+        _visits(nodes.join(cliques.select("node", "clique"), "node", "left"), index, "clique")
+        .join(grids, _BUCKET)
+        .withColumns({"rows": axis("homes"), "columns": axis("visitors")})
+        .withColumn("tile", F.explode(F.when(F.col("at_home"), as_both).otherwise(as_visitor)))
         .select(
             "node",
+            F.coalesce("clique", F.bitwise_not("node")).alias("clique"),
             *_TILE,
-            (at_home & (F.floor(F.col("tile") / width) == row)).alias("is_home"),
-            (F.col("tile") % width == column).alias("is_visitor"),
+            (F.col("at_home") & (F.shiftright("tile", 32) == F.col("rows.own"))).alias("is_home"),
+            (F.col("tile") % 2**32 == F.col("columns.own")).alias("is_visitor"),
         )
     )
 
@@ -136,10 +193,10 @@ def _verify_tiles(tiles: DataFrame, nodes: DataFrame, index: CrossPolytopeIndex,
 def _first_meetings(
     tile: pa.RecordBatch, index: CrossPolytopeIndex, min_cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rows (home, visitor) of close pairs that meet in no earlier table, each in one direction only."""
+    """The rows (home, visitor) of close pairs that share no clique or earlier table, each in one direction."""
     homes, visitors = (np.flatnonzero(tile[role].to_numpy(False)) for role in ("is_home", "is_visitor"))
-    units = unit_vectors(as_matrix(tile["vector"]))
-    close = (units[homes] @ units[visitors].T >= min_cosine) & (homes[:, None] != visitors)
+    units, cliques = unit_vectors(as_matrix(tile["vector"])), tile["clique"].to_numpy()
+    close = (units[homes] @ units[visitors].T >= min_cosine) & (cliques[homes, None] != cliques[visitors])
     table = tile["bucket"][0].as_py() % index.tables
     buckets = as_matrix(tile["buckets"]).reshape(-1, index.tables, index.probes)[:, : table + 1]
     # Most close pairs have shared a home before, which is cheap to see without listing them.

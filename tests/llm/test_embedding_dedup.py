@@ -10,6 +10,7 @@ from indicator_mart.llm.cross_polytope import CrossPolytopeIndex, hadamard, unit
 from indicator_mart.llm.embedding_dedup import find_similar_vectors
 from indicator_mart.llm.queries import embedding_duplicates
 from tests.llm.support import components, in_order, least_id, rows_of, sample_dir, with_clashing_columns
+from tests.support.metrics import rows_moved
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -62,6 +63,17 @@ def test_links_and_components_match_all_pairs_however_buckets_are_tiled(spark, t
     assert rows_of(found) == plain_links(rows)
 
 
+def test_a_tight_crowd_is_counted_without_being_tiled(spark):
+    draw = np.random.default_rng(2)
+    centre = unit_vectors(draw.normal(size=(1, 64)))
+    vectors = np.vstack([at_cosine(centre[[0] * 600], 0.9999, draw), at_cosine(centre, 0.95, draw)])
+    rows = [(vec_id, vector.tolist(), 1) for vec_id, vector in enumerate(vectors)]
+    with rows_moved(spark) as moved:
+        found = rows_of(find_similar_vectors(spark.createDataFrame(rows, SCHEMA), 0.93, "label", tile_rows=10))
+    assert found == plain_links(rows)
+    assert moved["shuffled"] < 600 * 500
+
+
 def test_odd_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
     rows = [(100 + place, vector, 1) for place, vector in enumerate(unusable)]
