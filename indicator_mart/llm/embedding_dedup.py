@@ -35,7 +35,7 @@ def find_similar_vectors(
     min_cosine: float,
     within: str | None = None,
     index: CrossPolytopeIndex = CrossPolytopeIndex(),
-    tile_rows: int = 512,
+    tile_rows: int = 192,
 ) -> DataFrame:
     """One row of (vec_id, n_links, component_id, kept) per row of (vec_id, embedding).
 
