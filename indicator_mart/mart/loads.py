@@ -9,7 +9,7 @@ import uuid
 from functools import partial
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.mart.members import add_members, batch_members
@@ -42,9 +42,7 @@ def stage_rows(long_rows: DataFrame, label_format: str | None = None) -> DataFra
 
     Where rows have a ``received_at``, the later delivery of an observation gets the higher fact id.
     """
-    received_at = F.col("received_at") if "received_at" in long_rows.columns else F.lit(None).cast("timestamp_ntz")
-    rows = long_rows.select(*BATCH, *LONG_ROW, received_at.alias("received_at"))
-    return materialize(checks.inspect_rows(rows, label_format))
+    return materialize(checks.inspect_rows(long_rows.select(*BATCH, *LONG_ROW, _received_at(long_rows)), label_format))
 
 
 def load_batches(
@@ -118,6 +116,11 @@ def write_clean_snapshots(rows: DataFrame, batches: DataFrame, folder: str) -> N
     write_snapshots(dated(rows).select(*CLEAN_ROW), sizes, BATCH, folder)
 
 
+def _received_at(rows: DataFrame) -> Column:
+    known = "received_at" in rows.columns
+    return (F.col("received_at") if known else F.lit(None).cast("timestamp_ntz")).alias("received_at")
+
+
 def _store_rows(mart: Mart, valid: DataFrame, accepted: DataFrame | None, mode: LoadMode) -> None:
     """Add the members of the valid rows of the ``accepted`` batches, or of all, then store those rows as facts."""
     if mode not in get_args(LoadMode):
@@ -131,7 +134,7 @@ def _store_rows(mart: Mart, valid: DataFrame, accepted: DataFrame | None, mode:
         batches = materialize(members.select(*BATCH).distinct().join(dimensions.services, "service"))
         # One join both keeps the rows of these batches and gives them their service's id.
         facts = resolve_keys(valid.join(batches, BATCH), dimensions, [PERIODS, GROUPS])
-        facts = facts.select(*_FACT_CONTENT, "received_at")
+        facts = facts.select(*_FACT_CONTENT, _received_at(facts))
         if mode == "replace":
             _replace_batches(mart, facts, batches)
         elif mode == "distinct":

@@ -18,7 +18,14 @@ from indicator_mart.mart.fact_log import REPLACED_SCHEMA, WRITTEN_SCHEMA, FactLo
 from indicator_mart.model import BATCH, DIMENSIONS, FACTS, MART_COLUMNS, Dimension, mart_schema
 from indicator_mart.operators.star import Dimensions, Star
 from indicator_mart.session import run_together
-from indicator_mart.workspace import absolute_path, make_folder, move_folder, newest_generation, next_generation
+from indicator_mart.workspace import (
+    absolute_path,
+    child_names,
+    make_folder,
+    move_folder,
+    newest_generation,
+    next_generation,
+)
 
 TABLE_COMMENTS = {
     "dim_service": "Lines of business, each in one area",
@@ -67,6 +74,9 @@ class Mart:
 
     def create(self) -> "Mart":
         """Create whatever is absent. Rows already under ``location`` stay, and show in the new tables."""
+        for table in MART_COLUMNS:
+            if not self._generation(table) and child_names(self.spark, self.path(table)):
+                raise ValueError(f"{self.path(table)} is not a mart's table. Copy it into a new mart with fill().")
         self._facts.create()
         for table in (dimension.table for dimension in DIMENSIONS):
             make_folder(self.spark, self._generation(table) or next_generation(self.spark, self.path(table)))

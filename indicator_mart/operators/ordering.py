@@ -21,7 +21,6 @@ MIN_BLOCK_ROWS = 2_000
 MAX_BLOCK_ROWS = 4_000_000
 MAX_BLOCKS = 16_384
 _DRAWS_PER_BLOCK = 128
-_MAX_DRAWS = 8 * MAX_BLOCKS
 
 # By default JSON keeps only milliseconds, and a fence would no longer equal its row.
 _EXACT_TIMES = {
@@ -110,16 +109,18 @@ def _draw_fences(rows: DataFrame, sort_key: Sequence[str], total: int, blocks_pe
     blocks = min(wanted, total // MIN_BLOCK_ROWS, MAX_BLOCKS)
     if blocks < 2:
         return []
-    draws = min(total, blocks * _DRAWS_PER_BLOCK, _MAX_DRAWS)
-    drawn = (
+    # One task orders the draws, of which there are about two million at most, and hands on only the fences.
+    in_order = Window.orderBy(*sort_key)
+    fences = (
         rows.select(*sort_key)
-        .sample(draws / total, seed=0)
-        .orderBy(*sort_key)
-        .limit(2 * draws)
-        .select(F.to_json(F.struct(*sort_key), _EXACT_TIMES))
+        .sample(min(blocks * _DRAWS_PER_BLOCK / total, 1.0), seed=0)
+        .withColumn("_block", F.ntile(blocks).over(in_order))
+        .withColumn("_next_block", F.lead("_block").over(in_order))
+        .where(F.col("_block") < F.col("_next_block"))
+        .select("_block", F.to_json(F.struct(*sort_key), _EXACT_TIMES))
         .collect()
     )
-    return list(dict.fromkeys(drawn[len(drawn) * block // blocks][0] for block in range(1, blocks)))
+    return list(dict.fromkeys(fence for _, fence in sorted(fences)))
 
 
 def _with_block(rows: DataFrame, sort_key: Sequence[str], fences: list[str]) -> DataFrame:

@@ -31,7 +31,7 @@ class Folder:
 
     def __init__(self, uri: str):
         self._uri = uri
-        self._storage, self._root = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        self._storage, self._root = open_storage(uri)
 
     def holds(self, name: str) -> bool:
         """Whether a file of that name is there, whatever its content."""
@@ -105,6 +105,11 @@ class Folder:
         return f"{self._root}/{name}"
 
 
+def open_storage(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a place as Spark names it."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def is_plain_name(name: str) -> bool:
     """Whether ``name`` can name a file in a folder and nothing outside it."""
     return name not in ("", ".", "..") and "/" not in name and "\0" not in name and len(name.encode()) <= 255

@@ -21,7 +21,7 @@ from indicator_mart.operators.checks import inspect_rows, valid_rows
 from indicator_mart.operators.revisions import winning_value
 from indicator_mart.operators.star import named_facts
 from indicator_mart.plans.loads import create_mart
-from indicator_mart.sources.database import refuse_stale_rows
+from indicator_mart.sources import database
 from indicator_mart.sources.tables import read_star, read_table
 from tests.support.cases import result_of
 from tests.support.compare import arrow_table, assert_same_rows, frame, stored, tuples
@@ -70,6 +70,12 @@ def test_the_catalog_describes_every_column_and_creating_again_keeps_the_rows(re
     assert all(result["table_comment"].to_pylist())
 
 
+def test_a_folder_of_plain_tables_is_not_taken_over(spark, tmp_path):
+    pq.write_table(arrow_table(mart_schema(FACTS), fact_rows(SMALL_RATES)), tmp_path / f"{FACTS}.parquet")
+    with pytest.raises(ValueError, match="not a mart's table"):
+        Mart(spark, str(tmp_path)).create()
+
+
 def test_a_rejected_batch_adds_nothing_and_appending_again_doubles_only_facts(mart):
     sound = [("A", "OLVUNA", 1, "1.0005"), ("A", "DUVRAL", 1, "1e2"), ("A", "OLVUNA", 2, None)]
     verdicts = load(mart, [*sound, ("B", "UNSEEN", 7, "1"), ("B", "", 7, "85,5")])
@@ -139,13 +145,18 @@ def test_the_latest_delivery_of_an_observation_gets_its_highest_id(spark, mart,
     assert highest.subtract(delivered).isEmpty()
 
 
-def test_an_export_with_facts_that_were_replaced_since_is_refused(spark, mart):
+def test_an_export_with_facts_that_were_replaced_since_is_refused(spark, mart, monkeypatch):
     exported = mart.fill(star_of(spark, [(1, "OLVUNA", 1, 10), (1, "OLVUNA", 2, 11), (2, "OLVUNA", 1, 20)])).star()
+    inserted = []
+    monkeypatch.setattr(database, "_create_tables", lambda *_: None)
+    monkeypatch.setattr(database, "import_star", lambda *_: exported)
+    monkeypatch.setattr(database, "_insert_missing", lambda _rows, _database, table: inserted.append(table))
     load(mart, [("S3", "NEW", 1, "30")])
-    refuse_stale_rows(exported, mart.star())
+    database.export_star(mart.star(), database.Database("unused"))
     load(mart, [("S1", "OLVUNA", 1, "10")], "replace")
     with pytest.raises(ValueError, match=r"\(2 of fact_indicator\)"):
-        refuse_stale_rows(exported, mart.star())
+        database.export_star(mart.star(), database.Database("unused"))
+    assert inserted == list(MART_COLUMNS)
 
 
 def test_a_stopped_merge_leaves_no_orphan_and_a_retired_id_is_not_given_again(spark, mart, monkeypatch):
