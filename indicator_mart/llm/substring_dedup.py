@@ -21,7 +21,6 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
@@ -31,6 +30,7 @@ from indicator_mart.llm.corpus import DOCUMENT_KEY, document_id, document_key, w
 from indicator_mart.llm.scratch import scratch_space
 from indicator_mart.llm.windows import Segments, anchored_segments, merge_spans, repeated_windows
 from indicator_mart.session import shuffle_partitions
+from indicator_mart.sources.transfer import open_storage
 from indicator_mart.workspace import absolute_uri, materialize, scratch_folder
 
 # A passage is a stretch of a document: at first all of it, later a run of windows that is still undecided.
@@ -175,7 +175,7 @@ def _search_collections(
     options: RepeatOptions, folder_uri: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each attempt of a task has its own folder of files, so a task that is run again disturbs nothing."""
-    filesystem, folder = FileSystem.from_uri(f"{folder_uri}/{uuid.uuid4().hex}")
+    filesystem, folder = open_storage(f"{folder_uri}/{uuid.uuid4().hex}")
     for rows in _collections(batches, options.collection_segments):
         yield rows.filter(rows["text"].is_null()).select(_STRETCHES.names).cast(_STRETCHES)
         rows = rows.filter(rows["text"].is_valid()).sort_by([(name, "ascending") for name in _PASSAGE])
