@@ -5,8 +5,8 @@ collections" (2013), and Cox et al., "Lightweight LCP construction for very larg
 (2016). Step j inserts the suffix of length j of every string. The three arrays stay in files that are
 only ever read and written from front to back, a block at a time.
 
-A symbol is four bytes. That takes a quarter of the steps over a quarter of the rows, and common prefixes
-are still counted in bytes.
+A symbol is a machine word of eight bytes, kept in the files as its rank in the collection's alphabet. That
+takes an eighth of the steps over an eighth of the rows, and common prefixes are still counted in bytes.
 """
 
 from collections.abc import Iterator
@@ -15,9 +15,9 @@ from typing import NamedTuple
 import numpy as np
 from pyarrow.fs import FileSystem
 
-SYMBOL_BYTES = 4
+SYMBOL_BYTES = 8
 # Stands before the first symbol of each string. UTF-8 has no byte 0xFF, so no text holds it.
-START_MARK = 2**32 - 1
+START_MARK = np.uint64(2**64 - 1)
 BLOCK_ROWS = 1 << 18
 
 _HALF = np.uint64(32)
@@ -90,6 +90,7 @@ def sorted_suffixes(
     The empty suffixes come first, and equal suffixes are in the order of their strings.
     """
     lengths = np.diff(offsets)
+    alphabet, letters = np.unique(np.append(symbols, START_MARK), return_inverse=True)
     types = SuffixRows(np.uint32, np.min_scalar_type(SYMBOL_BYTES * (int(lengths.max()) + 1)), np.uint32)
     bwt, lcp, starts = files = [
         _ArrayFile(filesystem, f"{folder}/{name}", dtype, block_rows) for name, dtype in types._asdict().items()
@@ -98,7 +99,7 @@ def sorted_suffixes(
     rows, start, first = np.arange(len(lengths)), offsets[1:], offsets[:-1]
     above = below = np.zeros(len(lengths), lcp.dtype)
     while True:
-        column = np.where(start > first, symbols[start - 1], START_MARK).astype(np.uint32)
+        column = letters[np.where(start > first, start - 1, -1)]
         bwt.insert(rows, column)
         lcp.insert(rows, above, below)
         starts.insert(rows, start)
@@ -110,11 +111,11 @@ def sorted_suffixes(
             break
         keys, start, first = keys[order], start[order] - 1, first[order]
         ranks, neighbours = _rank_with_neighbours(bwt, keys)
-        above, below = _common_bytes(lcp, np.tile(keys, 2), neighbours).reshape(2, -1)
+        above, below = _common_bytes(lcp, alphabet, np.tile(keys, 2), neighbours).reshape(2, -1)
         rows = len(lengths) + ranks
 
-    for blocks in zip(*(file.blocks() for file in files), strict=True):
-        yield SuffixRows(*(block for _, block in blocks))
+    for (_, before), (_, common), (_, start) in zip(*(file.blocks() for file in files), strict=True):
+        yield SuffixRows(alphabet[before], common, start)
     for file in files:
         file.remove()
 
@@ -141,12 +142,12 @@ def _rank_with_neighbours(bwt: _ArrayFile, keys: np.ndarray) -> tuple[np.ndarray
     return ranks, np.concatenate([np.where(ranks > 0, lower, _NO_KEY), higher])
 
 
-def _common_bytes(lcp: _ArrayFile, keys: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+def _common_bytes(lcp: _ArrayFile, alphabet: np.ndarray, keys: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
     """How many bytes the extended suffixes of ``keys`` share with those of ``neighbours``.
 
     After an equal symbol, that is the least common prefix between the two old rows, plus the symbol.
     """
-    difference = (keys ^ neighbours) >> _HALF
+    difference = alphabet[keys >> _HALF] ^ alphabet.take((neighbours >> _HALF).view(np.int64), mode="clip")
     common = sum((difference < 256**size).astype(lcp.dtype) for size in range(SYMBOL_BYTES))
     equal = np.flatnonzero(difference == 0)
     one, other = keys[equal].astype(np.uint32), neighbours[equal].astype(np.uint32)

@@ -58,7 +58,7 @@ def repeated_windows(
     is_window = range_mask(begins, begins + lengths - window + 1, len(padded))
 
     repeated = np.zeros(len(padded), bool)
-    suffixes = sorted_suffixes(padded.view(">u4").astype(np.uint32), symbol_offsets, filesystem, folder)
+    suffixes = sorted_suffixes(padded.view(">u8").astype(np.uint64), symbol_offsets, filesystem, folder)
     for rows in _whole_intervals(suffixes, window - SYMBOL_BYTES + 1):
         for lead in range(SYMBOL_BYTES):
             repeated[_later_windows(rows, is_window, window, lead)] = True
@@ -115,7 +115,7 @@ def _later_windows(rows: SuffixRows, is_window: np.ndarray, window: int, lead: i
     starts = rows.start.astype(np.int64) * SYMBOL_BYTES - lead
     chosen = np.flatnonzero(is_window[starts])
     intervals = np.cumsum(rows.lcp < window - lead)[chosen]
-    classes = intervals << (8 * lead) | rows.bwt[chosen] & (256**lead - 1)
+    classes = intervals << 32 | np.unique(rows.bwt[chosen] & (256**lead - 1), return_inverse=True)[1]
     order = np.argsort(classes, kind="stable")
     starts, firsts = starts[chosen[order]], run_starts(classes[order])
     return starts[starts > np.repeat(np.minimum.reduceat(starts, firsts), np.diff(firsts, append=len(starts)))]

@@ -18,7 +18,7 @@ from indicator_mart.llm.substring_dedup import RepeatOptions, remove_repeated_pa
 from indicator_mart.llm.windows import anchored_segments
 from tests.llm.support import documents, edited, in_order, odd_rows, prose, rows_of, sample_dir
 
-SYMBOLS = st.sampled_from([0, 1, 0x0100, 0x010000, 0x61626364, 0x61626365, 0x61620000, 0xF0000000])
+SYMBOLS = st.sampled_from([0, *(256**place for place in range(8)), 0xF0 << 56])
 
 
 def plain_removal(rows, window=100):
@@ -44,9 +44,9 @@ def removal(docs, options=RepeatOptions()):
 @settings(deadline=None, max_examples=150)
 @given(st.lists(st.lists(SYMBOLS, min_size=1, max_size=9), min_size=1, max_size=7), st.sampled_from([1, 3, 1000]))
 def test_the_three_arrays_are_those_of_a_plain_suffix_sort(tmp_path_factory, strings, block_rows):
-    symbols, offsets = np.concatenate(strings).astype(np.uint32), offsets_of([len(string) for string in strings])
+    symbols, offsets = np.array(sum(strings, []), np.uint64), offsets_of([len(string) for string in strings])
     suffixes = sorted(
-        (np.array(string[cut:], ">u4").tobytes(), first + cut, string[cut - 1] if cut else START_MARK)
+        (np.array(string[cut:], ">u8").tobytes(), first + cut, string[cut - 1] if cut else START_MARK)
         for first, string in zip(offsets, strings)
         for cut in range(len(string) + 1)
     )
