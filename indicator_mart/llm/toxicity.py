@@ -26,6 +26,7 @@ from indicator_mart.workspace import materialize
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _STRETCH_CHARACTERS = 1 << 16
+_UNCOUNTED_NGRAMS = 1 << 21
 _SPACE = ord(" ")
 # Rates are per so many characters. Every text counts as somewhat longer, so that a few words give no huge rate.
 _RATE_CHARACTERS, _PRIOR_CHARACTERS = 3000, 1000
@@ -135,14 +136,24 @@ def find_ngrams(texts: pa.Array, options: ToxicityOptions, wanted: np.ndarray |
     characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     lengths = np.array([len(text) for text in padded])
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+    keys = counts = np.zeros(0, np.int64)
     found = []
     for start in range(0, len(characters), _STRETCH_CHARACTERS):
+        if sum(map(len, found)) > _UNCOUNTED_NGRAMS:
+            (keys, counts), found = _tally(keys, counts, found), []
         stretch = slice(start, start + _STRETCH_CHARACTERS + max(options.ngram_sizes) - 1)
         found += _stretch_ngrams(np.maximum(characters[stretch], _SPACE), owners[stretch], options, wanted)
-    keys = np.sort(np.concatenate(found))
-    starts = run_starts(keys)
-    rows, buckets = keys[starts] >> options.hash_bits, keys[starts] & ((1 << options.hash_bits) - 1)
-    return Ngrams(rows, buckets, np.diff(starts, append=len(keys)), lengths)
+    keys, counts = _tally(keys, counts, found)
+    return Ngrams(keys >> options.hash_bits, keys & ((1 << options.hash_bits) - 1), counts, lengths)
+
+
+def _tally(keys: np.ndarray, counts: np.ndarray, found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Add the occurrences ``found`` to distinct ``keys`` and their ``counts``."""
+    new_keys, new_counts = np.unique(np.concatenate(found), return_counts=True)
+    if not len(keys):
+        return new_keys, new_counts
+    keys, places = np.unique(np.concatenate([keys, new_keys]), return_inverse=True)
+    return keys, np.bincount(places, np.concatenate([counts, new_counts])).astype(np.int64)
 
 
 def _stretch_ngrams(
