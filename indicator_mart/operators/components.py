@@ -1,12 +1,14 @@
 """Connected components by alternating large-star and small-star steps.
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges
-never grows, and a chain of any length needs only a logarithmic number of steps in practice.
+never grows, and a chain of any length needs only a logarithmic number of steps in practice. The hub of a
+large component soon holds most of its edges, so both steps salt their joins.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indicator_mart.operators.skew import salted_join
 from indicator_mart.workspace import materialize
 
 
@@ -17,20 +19,22 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.select("node", "low").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge past its lower end, to that end's own lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("node", "low")
-    return edges.join(onward, "low", "left").select("node", F.coalesce("lowest", "low").alias("low"))
+    joined = salted_join(edges, onward, ["low"], spread_by=["node"], how="left")
+    return joined.select("node", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and all its lower neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("node")).otherwise(F.col("low"))
-    return edges.join(_lowest_neighbours(edges), "node").select(moved, "lowest").toDF("node", "low").distinct()
+    joined = salted_join(edges, _lowest_neighbours(edges), ["node"], spread_by=["low"])
+    return joined.select(moved, "lowest").toDF("node", "low").distinct()
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
