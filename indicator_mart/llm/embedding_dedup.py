@@ -22,6 +22,7 @@ from indicator_mart.llm.clusters import collapse_copies, find_roots, local_roots
 from indicator_mart.llm.cross_polytope import CrossPolytopeIndex, unit_vectors
 from indicator_mart.llm.lanes import look_up
 from indicator_mart.llm.scratch import scratch_space
+from indicator_mart.operators.skew import salted_join
 from indicator_mart.session import shuffle_partitions
 from indicator_mart.workspace import materialize
 
@@ -112,8 +113,9 @@ def _find_cliques(nodes: DataFrame, index: CrossPolytopeIndex, min_cosine: float
         return pa.array(_of_units(lambda left, right: (left * right).sum(axis=1), one, other))
 
     homes = _visits(nodes, index).where("at_home")
-    buckets = homes.groupBy(*_BUCKET).agg(F.min("node").alias("clique"), F.count("*").alias("homes"))
-    led = homes.join(materialize(buckets.where(F.col("homes") > crowd)), _BUCKET)
+    buckets = homes.groupBy(*_BUCKET).agg(F.min("node").alias("clique"), F.count("*").alias("count"))
+    crowded = materialize(buckets.where(F.col("count") > crowd))
+    led = salted_join(homes, crowded, _BUCKET, spread_by=["node"], counts=crowded)
     led = nodes.join(materialize(led.groupBy("node").agg(F.min("clique").alias("clique"))), "node")
     leaders = nodes.select(F.col("node").alias("clique"), F.col("vector").alias("centre"))
     half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
@@ -154,9 +156,10 @@ def _plan_tiles(nodes: DataFrame, cliques: DataFrame, index: CrossPolytopeIndex,
 
     as_visitor = F.transform("rows.meet", lambda row: tile(row, F.col("columns.own")))
     as_both = F.array_union(as_visitor, F.transform("columns.meet", lambda column: tile(F.col("rows.own"), column)))
+    visits = _visits(nodes.join(cliques.select("node", "clique"), "node", "left"), index, "clique")
+    visitors = grids.withColumn("count", F.col("total.visitors"))
     return (
-        _visits(nodes.join(cliques.select("node", "clique"), "node", "left"), index, "clique")
-        .join(grids, _BUCKET)
+        salted_join(visits, grids, _BUCKET, spread_by=["node"], counts=visitors)
         .withColumns({"rows": axis("homes"), "columns": axis("visitors")})
         .withColumn("tile", F.explode(F.when(F.col("at_home"), as_both).otherwise(as_visitor)))
         .select(

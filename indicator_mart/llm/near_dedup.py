@@ -26,6 +26,7 @@ from indicator_mart.llm.corpus import DOCUMENT_KEY, document_id, document_key, k
 from indicator_mart.llm.lanes import look_up
 from indicator_mart.llm.scratch import scratch_space
 from indicator_mart.llm.shingles import Resemblance, hashed_shingles, link_tile
+from indicator_mart.operators.skew import salted_join
 from indicator_mart.session import shuffle_partitions
 from indicator_mart.workspace import materialize
 
@@ -104,18 +105,24 @@ def _enter_lists(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     values = nodes.select(
         "node", "member.doc_order", (F.size("sketch") - stray - 1).alias("spare"), F.explode("sketch").alias("value")
     )
-    shared = materialize(values.groupBy("value").count().where(F.col("count") > 1))
+    shared = values.groupBy("value").count().where(F.col("count") > 1)
     from_commonest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "value"))
-    ranked = values.join(shared, "value").withColumn("place", from_commonest)
+    ranked = _with_list(values, shared).withColumn("place", from_commonest)
     entries = materialize(ranked.where(F.col("place") > F.col("spare")).select("node", "doc_order", "value"))
     lists = entries.groupBy("value").agg(F.min("doc_order").alias("leader"), F.count("*").alias("count"))
     return (
-        entries.join(materialize(lists.where(F.col("count") > 1)), "value")
+        _with_list(entries, lists.where(F.col("count") > 1))
         .groupBy("node")
         .agg(F.collect_list("value").alias("listed"), F.min("leader").alias("leader"))
     )
 
 
+def _with_list(entries: DataFrame, lists: DataFrame) -> DataFrame:
+    """Join entries to the row of their ``value``, which tells its ``count`` of them. Long lists are salted."""
+    lists = materialize(lists)
+    return salted_join(entries, lists, ["value"], spread_by=["node"], counts=lists)
+
+
 def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     weight = F.ceil(F.col("n_shingles") / SHINGLES_PER_NODE).alias("weight")
     wanted = nodes.select("member.*", "node", "listed", "leader", "sketch", weight)
@@ -155,11 +162,15 @@ def _unsettled_entries(rooted: DataFrame) -> DataFrame:
         entries.groupBy("value", "root")
         .count()
         .groupBy("value")
-        .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("clusters"))
+        .agg(
+            F.max(F.struct("count", "root"))["root"].alias("largest"),
+            F.count("*").alias("clusters"),
+            F.sum("count").alias("count"),
+        )
         .where(F.col("clusters") > 1)
     )
     outsider = F.col("root") != F.col("largest")
-    return entries.join(materialize(lists), "value").select(*entries.columns, outsider.alias("outsider"))
+    return _with_list(entries, lists).select(*entries.columns, outsider.alias("outsider"))
 
 
 def _crossing_tiles(entries: DataFrame) -> DataFrame:

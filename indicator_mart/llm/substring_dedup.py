@@ -29,6 +29,7 @@ from indicator_mart.llm.batches import as_lists, run_starts, text_slices
 from indicator_mart.llm.corpus import DOCUMENT_KEY, document_id, document_key, whole_text
 from indicator_mart.llm.scratch import scratch_space
 from indicator_mart.llm.windows import Segments, anchored_segments, merge_spans, repeated_windows
+from indicator_mart.operators.skew import salted_join
 from indicator_mart.session import shuffle_partitions
 from indicator_mart.sources.transfer import open_storage
 from indicator_mart.workspace import absolute_uri, materialize, scratch_folder
@@ -129,10 +130,10 @@ def _shared_anchors(passages: DataFrame, options: RepeatOptions, level: int) ->
     with scratch_space(passages.sparkSession) as keep:
         schema = "doc_order long, text_key long, start long, anchors array<struct<anchor: long, count: long>>"
         anchors = materialize(passages.mapInArrow(list_anchors, schema)).select(*_PASSAGE, F.inline("anchors"))
-        totals = anchors.groupBy("anchor").agg(F.sum("count").alias("count")).where(F.col("count") > 1)
-        lanes = materialize(totals.select("anchor", F.ceil(F.col("count") / options.lane_segments).alias("lanes")))
-        shared = F.collect_list(F.struct("anchor", "lanes")).alias("anchors")
-        return keep(anchors.join(lanes, "anchor").groupBy(*_PASSAGE).agg(shared))
+        totals = materialize(anchors.groupBy("anchor").agg(F.sum("count").alias("count")).where(F.col("count") > 1))
+        shared = salted_join(anchors.drop("count"), totals, ["anchor"], spread_by=_PASSAGE, counts=totals)
+        lanes = F.ceil(F.col("count") / options.lane_segments).alias("lanes")
+        return keep(shared.groupBy(*_PASSAGE).agg(F.collect_list(F.struct("anchor", lanes)).alias("anchors")))
 
 
 def _cut_segments(options: RepeatOptions, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
