@@ -19,7 +19,7 @@ def salted_join(
     """An inner or left join of ``rows`` to ``per_key`` in which no key brings a task more than its fair share.
 
     A key above that share is dealt over several tasks by a hash of the columns ``spread_by`` of ``rows``, and
-    its match is copied to each. Fewer keys than there are tasks can be above it, which bounds all that is
+    its matches are copied to each. Fewer keys than there are tasks can be above it, which bounds all that is
     collected and broadcast. Null keys match nothing, as in any join.
 
     ``counts`` has the keys with their ``count`` of rows. Pass it where it is stored already; otherwise ``rows``
