@@ -145,13 +145,15 @@ def _home_tiles(listed: DataFrame) -> DataFrame:
 
     They are dealt into their blocks twice, so that the blocks overlap and links carry across them. Copies
     are often closer to their original than to each other, so the node in the most lists joins every block.
+    Each block names that hub itself, so no row or task has to list all the blocks of a crowd.
     """
     nodes = listed.select("node", "leader", "weight", F.struct(-F.size("listed"), "doc_order").alias("remoteness"))
     nodes = _with_block_count(nodes, F.col("leader"), HOME_BLOCK_NODES, F.min_by("node", "remoteness").alias("hub"))
-    dealt = F.array_distinct(F.array(_dealt_block(0), _dealt_block(1)))
-    blocks = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(dealt)
-    return nodes.withColumn("block", F.explode(blocks)).select(
-        "node", F.col("node").alias("root"), F.xxhash64("crowd", "block").alias("tile"), F.lit(0).alias("side")
+    return (
+        nodes.withColumn("block", F.explode(F.array(_dealt_block(0), _dealt_block(1))))
+        .select(F.explode(F.array("node", "hub")).alias("node"), F.xxhash64("crowd", "block").alias("tile"))
+        .distinct()
+        .withColumns({"root": F.col("node"), "side": F.lit(0)})
     )
 
 
@@ -179,19 +181,19 @@ def _crossing_tiles(entries: DataFrame) -> DataFrame:
     blocked = _with_block_count(nodes, F.xxhash64("leader", "outsider"), CROSSING_BLOCK_NODES)
     blocks = materialize(blocked.select("node", "root", F.xxhash64("crowd", _dealt_block(0)).alias("block")))
     present = entries.join(blocks, "node").groupBy("value", "block").agg(F.max("outsider").alias("outsider"))
+    present = materialize(present)
+    visitors = present.where("outsider").select("value", F.col("block").alias("visitor"))
     pairs = (
-        present.where("outsider")
-        .select("value", F.col("block").alias("visitor"))
-        .join(present, "value")
+        salted_join(present, visitors, ["value"], spread_by=["block"])
         .select(F.array_distinct(F.sort_array(F.array("visitor", "block"))).alias("pair"))
         .distinct()
     )
     sides = pairs.select(F.xxhash64("pair").alias("tile"), F.posexplode("pair").alias("side", "block"))
-    return blocks.join(sides, "block").drop("block")
+    return salted_join(materialize(sides), blocks, ["block"], spread_by=["tile"]).drop("block")
 
 
 def _link_tiles(tiles: DataFrame, listed: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Rows of (node, other) from rows of (node, root, tile, side)."""
+    """Rows of (node, other) from rows of (node, root, tile, side). Several tasks send out a text in many tiles."""
     least_estimate = (resemblance.sketch_size - resemblance.stray_values()) / resemblance.sketch_size
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,8 +202,9 @@ def _link_tiles(tiles: DataFrame, listed: DataFrame, resemblance: Resemblance) -
         while pairs := list(islice(links, _LINKS_PER_BATCH)):
             yield pa.record_batch(list(np.array(pairs).T), ["node", "other"])
 
+    texts = listed.select("node", "doc_order", "listed", "sketch", "text")
     return (
-        tiles.join(listed.select("node", "doc_order", "listed", "sketch", "text"), "node")
+        salted_join(materialize(tiles), texts, ["node"], spread_by=["tile"])
         .repartition(shuffle_partitions(listed.sparkSession), "tile")
         .sortWithinPartitions("tile", "side", "doc_order")
         .mapInArrow(link, "node long, other long")

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from indicator_mart.llm import clusters, near_dedup
 from indicator_mart.llm.corpus import read_corpus_table
@@ -24,6 +25,7 @@ from tests.llm.support import (
     sample_dir,
     words_of,
 )
+from tests.support.compare import settings
 
 STRICT = Resemblance(shingle_words=3, min_percent=85)
 
@@ -70,6 +72,18 @@ def test_clusters_match_all_pairs_however_the_work_is_split(spark, monkeypatch,
     assert found_clusters(documents(spark, rows), resemblance) == plain_clusters(rows, resemblance)
 
 
+def test_no_task_places_the_hub_of_a_crowd_in_all_its_tiles(spark):
+    number = F.col("id")
+    crowd = spark.range(500 * near_dedup.HOME_BLOCK_NODES).withColumns(
+        {"node": number, "doc_order": number, "leader": number * 0, "weight": F.lit(1), "listed": F.array(number)}
+    )
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tiles = near_dedup._home_tiles(crowd).select("node", "tile", F.spark_partition_id().alias("task")).toPandas()
+    hub = tiles[tiles["node"] == 0]
+    assert sorted(hub["tile"]) == sorted(set(tiles["tile"]))
+    assert hub["task"].value_counts().max() < len(hub) / 2
+
+
 def test_a_pair_right_at_the_threshold_links_and_one_shingle_less_does_not(spark):
     def text(pair, shingles):
         return " ".join(f"p{pair}w{place}" for place in range(shingles + 2))
