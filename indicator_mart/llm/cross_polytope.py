@@ -5,7 +5,7 @@ names its nearest signed axis. The rotation is three rounds of random signs and
 transform, so it costs d log d steps instead of d squared.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -22,19 +22,27 @@ class CrossPolytopeIndex:
 
     The defaults give a table two million buckets and find over 99.9% of the pairs at a cosine of 0.93. One
     more hash makes buckets 128 times smaller and takes about twice the tables for the same recall.
+    ``grown_for`` takes that step until a bucket is home to at most ``bucket_load`` unrelated vectors on average.
     """
 
     tables: int = 16
     hashes: int = 3
     probes: int = 6
     seed: int = 0
+    bucket_load: float = 32
+
+    def grown_for(self, vectors: int, length: int) -> "CrossPolytopeIndex":
+        """An index with the same recall and enough buckets for so many ``vectors`` of that ``length``."""
+        if vectors <= self.bucket_load * (2 * _padded_length(length)) ** self.hashes:
+            return self
+        return replace(self, tables=2 * self.tables, hashes=self.hashes + 1).grown_for(vectors, length)
 
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """Bucket numbers of shape (vector, table, probe), likeliest first: probe 0 is the vector's own.
 
         A number modulo ``tables`` is its table.
         """
-        dimensions = max(_LEAST_DIMENSIONS, 1 << (units.shape[1] - 1).bit_length())
+        dimensions = _padded_length(units.shape[1])
         if self.probes > _AXES_TRIED**self.hashes or (2 * dimensions) ** self.hashes * self.tables >= 2**63:
             raise ValueError(f"{self} cannot hash vectors of {dimensions} dimensions.")
         shape = (_ROTATION_ROUNDS, dimensions, self.tables, self.hashes, 1)
@@ -74,6 +82,10 @@ def hadamard(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def _padded_length(length: int) -> int:
+    return max(_LEAST_DIMENSIONS, 1 << (length - 1).bit_length())
+
+
 def _rotate(units: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Every rotation of every vector, in the shape (vector, table, hash, dimension)."""
     rotated = np.zeros((signs.shape[1], 1, 1, len(units)), np.float32)

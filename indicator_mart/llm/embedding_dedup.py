@@ -42,7 +42,8 @@ def find_similar_vectors(
 
     Vectors link if they have the same length, the same non-null value in the column ``within`` if one is
     named, and a double-precision cosine of at least ``min_cosine``. ``component_id`` is the least id that
-    links lead to, and the rows with that id are kept.
+    links lead to, and the rows with that id are kept. ``index`` grows with the largest set of vectors that are
+    compared with each other, so chance meetings in a bucket do not grow with it.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Equal
     vectors, as in repeated rows, always link. Rows without an id link like any other, but name a component
@@ -56,13 +57,15 @@ def find_similar_vectors(
         F.struct(vec_id.isNull().alias("unnamed"), vec_id.alias("vec_id")).alias("member"),
         F.when(usable, F.unhex(F.sha2(F.concat(vector.cast("string"), label), 256))).alias("copy_key"),
         F.xxhash64(label, F.size(vector)).alias("space"),
+        F.size(vector).alias("length"),
         vector.alias("vector"),
     )
     with scratch_space(embeddings.sparkSession) as keep:
         rows = materialize(rows)
+        index = _grown_index(rows, index)
         nodes = materialize(collapse_copies(rows, ["space", "vector"]).withColumn("buckets", _buckets_of(index)))
         cliques = materialize(_find_cliques(nodes, index, min_cosine, tile_rows))
-        tiles = _plan_tiles(nodes, cliques, index, tile_rows)
+        tiles = materialize(_plan_tiles(nodes, cliques, index, tile_rows))
         links = materialize(_verify_tiles(tiles, nodes, index, min_cosine).union(_clique_links(cliques)))
         degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
         n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
@@ -81,6 +84,12 @@ def find_similar_vectors(
         )
 
 
+def _grown_index(rows: DataFrame, index: CrossPolytopeIndex) -> CrossPolytopeIndex:
+    spaces = rows.where(F.col("copy_key").isNotNull()).groupBy("space", "length").count()
+    largest = spaces.agg(F.max(F.struct("count", "length"))).first()[0]
+    return index.grown_for(*largest) if largest else index
+
+
 def _buckets_of(index: CrossPolytopeIndex) -> Column:
     """The buckets of ``vector``, table after table."""
 
@@ -186,7 +195,7 @@ def _verify_tiles(tiles: DataFrame, nodes: DataFrame, index: CrossPolytopeIndex,
                 yield pa.record_batch({"node": ids, "other": others, "links": links.astype(np.int64)}).filter(links > 0)
 
     return (
-        tiles.join(nodes.select("node", "copies", "vector", "buckets"), "node")
+        salted_join(tiles, nodes.select("node", "copies", "vector", "buckets"), ["node"], spread_by=_TILE)
         .repartition(shuffle_partitions(nodes.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE)
         .mapInArrow(verify, "node long, other long, links long")

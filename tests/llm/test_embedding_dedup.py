@@ -48,6 +48,30 @@ def test_pairs_right_at_the_threshold_meet_and_unrelated_ones_seldom_do(dimensio
     assert meeting_rate(0.0) <= 0.002
 
 
+@pytest.mark.parametrize(("vectors", "hashes"), [(10**7, 3), (10**9, 4), (10**11, 5)])
+def test_an_index_that_has_grown_keeps_its_recall(vectors, hashes):
+    draw, index = np.random.default_rng(0), CrossPolytopeIndex().grown_for(vectors, 64)
+    units = unit_vectors(draw.normal(size=(1000, 64)))
+    one, other = index.buckets(units), index.buckets(at_cosine(units, 0.93, draw))
+    assert index.hashes == hashes
+    assert ((one[:, :, :1] == other) | (other[:, :, :1] == one)).any(axis=(1, 2)).mean() >= 0.999
+
+
+def test_an_index_that_is_too_small_for_its_vectors_grows_and_loses_no_link(spark):
+    draw = np.random.default_rng(3)
+    units = unit_vectors(draw.normal(size=(400, 64)))
+    vectors = np.vstack([units, at_cosine(units[:20], 0.94, draw)])
+    rows = [(vec_id, vector.tolist(), 1) for vec_id, vector in enumerate(vectors)]
+    written = []
+    for bucket_load in (100, 0.001):
+        index = CrossPolytopeIndex(tables=4, hashes=1, probes=4, bucket_load=bucket_load)
+        with rows_moved(spark) as moved:
+            found = rows_of(find_similar_vectors(spark.createDataFrame(rows, SCHEMA), 0.93, "label", index))
+        assert found == plain_links(rows)
+        written.append(moved["written"])
+    assert written[1] < written[0] / 2
+
+
 @pytest.mark.parametrize("tile_rows", [9, 512])
 def test_links_and_components_match_all_pairs_however_buckets_are_tiled(spark, tile_rows):
     draw = np.random.default_rng(1)
