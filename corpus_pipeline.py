@@ -6,6 +6,7 @@ comes after all others, texts are read whole however long they are, and no rows
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from indicator_mart.llm.quality import describe_documents, drop_low_quality
 from indicator_mart.llm.queries import DECISION_SCORE, SOURCE_WEIGHTS, packing_options, train_quality_model
 from indicator_mart.llm.shingles import Resemblance
 from indicator_mart.session import build_session
-from indicator_mart.workspace import materialize, temporary_tables
+from indicator_mart.workspace import child_names, scratch_folder, temporary_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,21 +63,42 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the folder's documents. Each result is written to shared storage and read back."""
+    return run_in_folder(spark, sf_dir, scratch_folder(spark, "pipeline"))
+
+
+def run_in_folder(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result under ``work_dir``, and take up those that are there already.
+
+    A run that was stopped therefore redoes only the stage that it was in. Every attempt writes to a folder
+    of its own, which counts once Spark has marked it complete. Other documents need another ``work_dir``.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = _finished_attempt(spark, f"{work_dir}/{name}")
+        if result is None:
+            result = f"{work_dir}/{name}/{uuid.uuid4().hex}"
+            with temporary_tables(spark):
+                stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
 
 
+def _finished_attempt(spark: SparkSession, stage_dir: str) -> str | None:
+    attempts = (f"{stage_dir}/{name}" for name in sorted(child_names(spark, stage_dir)))
+    return next((attempt for attempt in attempts if "_SUCCESS" in child_names(spark, attempt)), None)
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("--work-dir", help="shared folder for the stages' results; give it again to resume a run")
     arguments = parser.parse_args()
     spark = build_session()
     with temporary_tables(spark):
-        run(spark, arguments.data_dir).write.parquet(arguments.output)
+        work_dir = arguments.work_dir or scratch_folder(spark, "pipeline")
+        run_in_folder(spark, arguments.data_dir, work_dir).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

@@ -3,8 +3,11 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+import corpus_pipeline
+from corpus_pipeline import STAGES, run, run_in_folder
 from indicator_mart.llm.corpus import read_corpus_table
 from indicator_mart.workspace import materialize
 from tests.llm.support import documents, edited, odd_rows, rows_of, sample_dir
@@ -50,3 +53,25 @@ def test_a_whole_run_packs_no_text_under_two_ids(spark):
     packed = Counter(row.doc_id for row in run(spark, folder).where("start = 0").collect())
     assert len({texts[doc_id] for doc_id in packed}) == len(packed) > len(texts) / 3
     assert max(packed.values()) <= 3
+
+
+def test_a_stopped_run_redoes_only_the_stage_that_it_was_in(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name, keeps):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(keeps)
+
+        return name, apply
+
+    folder, even = sample_dir("sf0.001"), F.col("doc_id") % 2 == 0
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("even", even), stage("all", F.raise_error("stop").isNull())])
+    with pytest.raises(SparkRuntimeException, match="stop"):
+        run_in_folder(spark, folder, str(tmp_path))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("even", even), stage("all", F.lit(True))])
+    expected = rows_of(read_corpus_table(spark, folder, "documents").where(even))
+    for _ in range(2):
+        assert rows_of(run_in_folder(spark, folder, str(tmp_path))) == expected
+    assert started == ["even", "all", "all"]
