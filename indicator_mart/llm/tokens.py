@@ -12,7 +12,10 @@ from indicator_mart.llm.batches import as_lists, encode_words
 
 # Beyond this the later half of the remembered words, which holds the rarer ones, is forgotten. No id changes.
 REMEMBERED_WORDS = 1_500_000
-_TEXTS_PER_CALL = 1024
+_TEXTS_PER_CALL = 64
+_WORDS_PER_LINE = 32
+# The control character DEL, which texts seldom hold.
+_WORD_MARK = "\x7f"
 
 
 class TextEncoder:
@@ -29,6 +32,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
+        self._mark_ids = self._tokenizer.encode(_WORD_MARK, add_special_tokens=False).ids
         self._words = pa.chunked_array([], pa.large_string())
         self._ids = pa.chunked_array([], pa.list_(pa.uint32()))
 
@@ -48,13 +52,27 @@ class TextEncoder:
         known = places.drop_null().to_numpy()
         new = np.flatnonzero(np.bincount(known, minlength=len(vocabulary)) == 0)
         words = vocabulary.take(new)
-        ids = self._encode_each(words)
+        ids = self._encode_in_lines(words)
         recalled = pa.concat_arrays([*self._ids.filter(places.is_valid()).chunks, ids])
         if len(words):
             self._words = pa.chunked_array([*self._words.chunks, words])
             self._ids = pa.chunked_array([*self._ids.chunks, ids])
         return recalled.take(np.argsort(np.concatenate([known, new])))
 
+    def _encode_in_lines(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Half of a lone word's cost is overhead, so they go in lines, with a mark after each.
+
+        Unless the ids then hold exactly one mark per word, the words are encoded one by one after all.
+        """
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        starts = range(0, len(listed), _WORDS_PER_LINE)
+        lines = [f" {_WORD_MARK} ".join([*listed[start : start + _WORDS_PER_LINE], ""]) for start in starts]
+        ids = self._encode_each(pa.array(lines, pa.large_string())).flatten().to_numpy()
+        is_mark = np.isin(ids, self._mark_ids)
+        if np.count_nonzero(is_mark) != len(words):
+            return self._encode_each(words)
+        return as_lists(ids[~is_mark], np.diff(np.flatnonzero(is_mark), prepend=-1) - 1)
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], self._ids.type)]
         for start in range(0, len(texts), _TEXTS_PER_CALL):

@@ -57,6 +57,13 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts_even_when_words_are_
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize("ending", ["", " \x7f", " a\x7fb \x7f\x7f"])
+def test_many_new_words_keep_their_ids_even_where_some_hold_the_mark_between_words(tokenizer, encoder, ending):
+    texts = [prose(len(ending) + seed, 3000, vocabulary=10**9) + ending for seed in (0, 100)]
+    found = encoder.encode(pa.array(texts)).to_pylist()
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 @given(st.sampled_from([1, 15, 16, 17]).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n)))))
 def test_each_piece_goes_to_the_tightest_window(case):
     window, lengths = case
