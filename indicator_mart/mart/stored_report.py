@@ -94,7 +94,8 @@ class StoredReport:
 
     def _write_changes(self, changes: DataFrame) -> None:
         make_folder(self.mart.spark, f"{self.folder}/changes")
-        writer = changes.hint("rebalance", "period").write.partitionBy("period")
+        # Ranges split a crowded period over tasks, and still leave the others in a file or two each.
+        writer = changes.repartitionByRange("period", "fact_id").write.partitionBy("period")
         writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.folder}/changes", "overwrite")
 
     def _write_means(self, means: DataFrame) -> None:

@@ -3,6 +3,8 @@
 import re
 from dataclasses import replace
 
+import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,11 +12,13 @@ from indicator_mart.mart import loads
 from indicator_mart.mart.catalog import publish_report, read_report
 from indicator_mart.mart.fact_log import SERVICES_PER_SHARD
 from indicator_mart.mart.store import Mart
+from indicator_mart.mart.stored_report import StoredReport
 from indicator_mart.model import RESOLUTION_RATE
 from indicator_mart.operators import variation
 from indicator_mart.operators.ordering import with_rank
 from indicator_mart.operators.star import flatten
 from indicator_mart.plans import reports, series, sheets
+from indicator_mart.sources.database import IdRange, even_conditions
 from indicator_mart.sources.workbooks import data_rows, decode_workbooks
 from indicator_mart.workspace import materialize
 from tests.support.compare import frame, settings, tuples
@@ -87,6 +91,31 @@ def test_dimensions_too_large_to_broadcast_are_joined_with_hot_keys_split(spark,
     assert "Broadcast" not in plan
 
 
+def test_the_stored_changes_of_one_period_are_written_by_many_tasks(spark, tmp_path, hot_star):
+    mart = Mart(spark, str(tmp_path / "mart")).create().fill(hot_star)
+    with settings(spark, MANY_TASKS):
+        StoredReport(mart, str(tmp_path / "report")).store()
+    files = spark.read.parquet(str(tmp_path / "report/changes")).groupBy("_metadata.file_name").count()
+    counts = [count for _, count in tuples(files)]
+    assert sum(counts) == ROWS and max(counts) < 0.2 * ROWS
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [[], [7], [-(2**63), 2**63 - 1], [*range(900), *(task * 2**33 + row for task in (1, 2, 9) for row in range(30))]],
+    ids=["none", "one", "extreme", "jumping"],
+)
+def test_a_table_is_read_in_even_ranges_however_its_ids_jump(ids):
+    table = duckdb.from_arrow(pa.table({"id": pa.array(ids, pa.int64())}))
+
+    def measure(condition):
+        return IdRange(*table.filter(condition).aggregate("min(id), max(id), count(*)").fetchall()[0])
+
+    parts = [table.filter(condition).fetchall() for condition in even_conditions('"id"', measure, 8)]
+    assert [row[0] for part in parts for row in part] == ids
+    assert len(parts) <= 16 and max(map(len, parts)) <= len(ids) // 8 + 1
+
+
 def test_only_the_shards_of_a_batch_are_read(spark, tmp_path):
     rates = [(shard * SERVICES_PER_SHARD, "OLVUNA", 1, 80) for shard in range(3)]
     mart = Mart(spark, str(tmp_path)).create().fill(star_of(spark, rates))
