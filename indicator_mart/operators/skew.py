@@ -1,5 +1,6 @@
 """Joining by a key that may hold a large share of the rows, whatever the session's adaptive settings."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,20 +21,22 @@ def salted_join(
 
     A key above that share is dealt over several tasks by a hash of the columns ``spread_by`` of ``rows``, and
     its matches are copied to each. Fewer keys than there are tasks can be above it, which bounds all that is
-    collected and broadcast. Null keys match nothing, as in any join.
+    collected. Null keys match nothing, as in any join.
 
     ``counts`` has the keys with their ``count`` of rows. Pass it where it is stored already; otherwise ``rows``
     are counted. The counts decide only how the work is shared out, never the result.
     """
-    keys, spark = list(keys), rows.sparkSession
+    keys = list(keys)
+    # A hash depends on the type, so all three tables hash their keys as the types of ``rows``.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     total = rows.count() if counts is None else counts.agg(F.sum("count")).first()[0]
     counts = rows.groupBy(*keys).count() if counts is None else counts
-    share = max((total or 0) / shuffle_partitions(spark), 1.0)
-    hot = counts.where(F.col("count") > share).select(*keys, F.ceil(F.col("count") / share).alias("_salts")).toArrow()
-    if not hot.num_rows:
+    share = max((total or 0) / shuffle_partitions(rows.sparkSession), 1.0)
+    hot = dict(counts.where(F.col("count") > share).select(key_hash, "count").collect())
+    if not hot:
         return rows.join(per_key, keys, how)
 
-    salts_of_key, salts = F.broadcast(spark.createDataFrame(hot)), F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(salts_of_key, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    copied = per_key.join(salts_of_key, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    salts = F.when(key_hash.isin(list(hot)), math.ceil(max(hot.values()) / share)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

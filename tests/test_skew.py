@@ -30,7 +30,7 @@ def largest_share(rows):
 @pytest.mark.parametrize("counts", [None, [], [(2, 1000), (None, 1000)]], ids=["counted", "none", "wrong"])
 def test_the_result_is_that_of_a_plain_join_whatever_the_counts_say(spark, how, counts):
     rows = skewed_rows(spark, 300)
-    names = frame(spark, "key bigint, name string", [(0, "hot"), (2, "cold"), (None, "none"), (-1, "unused")])
+    names = frame(spark, "key int, name string", [(0, "hot"), (2, "cold"), (None, "none"), (-1, "unused")])
     counts = None if counts is None else frame(spark, "key bigint, count bigint", counts)
     salted, plain = salted_join(rows, names, ["key"], ["id"], counts, how), rows.join(names, "key", how)
     assert salted.dtypes == plain.dtypes
