@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from indicator_mart.mart.ingest import Folders
 from indicator_mart.operators.star import named_facts
 from indicator_mart.plans.common import new_mart
-from indicator_mart.session import STATE_ON_DISK, session_with
+from indicator_mart.session import session_with
 from indicator_mart.sources.raw_files import land_files
 from indicator_mart.sources.tables import read_star, read_table
 from indicator_mart.streaming.loads import load_row_stream, watch_workbooks
 from indicator_mart.streaming.monitors import ArrivalCounts, CurrentValues, DropAlerts
-from indicator_mart.streaming.replay import in_waves, replay
+from indicator_mart.streaming.replay import WAVES_AT_ONCE, in_waves, replay
 from indicator_mart.streaming.report import LiveReport
 from indicator_mart.streaming.triggers import drain
 from indicator_mart.workspace import new_folder
@@ -36,8 +36,8 @@ def stream_row_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each observation's current value as deliveries and revisions stream in."""
-    long_rows = read_table(session_with(spark, STATE_ON_DISK), data_dir, "long_rows")
-    return _replayed(CurrentValues(spark, new_folder(spark, "values")), long_rows)
+    spark = session_with(spark, WAVES_AT_ONCE)
+    return _replayed(CurrentValues(spark, new_folder(spark, "values")), read_table(spark, data_dir, "long_rows"))
 
 
 def stream_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from indicator_mart.functions.text import sql_name
+from indicator_mart.partitioning import by_hash, task_count
 from indicator_mart.workspace import child_names, make_folder
 
 EPOCHS_PER_GENERATION = 32
@@ -68,14 +69,26 @@ class Changelog:
         """The buckets that ``rows`` fall in."""
         return rows.agg(F.collect_set(self.bucket())).first()[0]
 
-    def write(self, rows: DataFrame, epoch: int) -> None:
-        """Store the rows that a trigger changed, at most one per key. Every trigger must call this."""
+    def spread(self, rows: DataFrame, row_count: int) -> DataFrame:
+        """Give each bucket as many tasks as its rows need. Adds the ``_hash`` of ``bucket_by`` and the ``_task``."""
+        tasks = self.buckets * max(round(task_count(self.spark, row_count) / self.buckets), 1)
+        hashed = rows.withColumn("_hash", F.xxhash64(*self.bucket_by))
+        return hashed.withColumn("_task", F.pmod("_hash", F.lit(tasks)).cast("int")).repartitionById(tasks, "_task")
+
+    def write(self, rows: DataFrame, epoch: int, is_spread: bool = False) -> None:
+        """Store the rows that a trigger changed, at most one per key. Every trigger must call this.
+
+        With ``is_spread``, rows still lie as ``spread`` dealt them and are not shuffled again.
+        """
         self._hold_bucket_count()
         generation, position = divmod(epoch, EPOCHS_PER_GENERATION)
-        if generation and not position:
+        opens_generation = generation and not position
+        if opens_generation:
             rows = self._last_rows(self.history_before(epoch).unionByName(rows.withColumn("epoch", F.lit(epoch))))
         rows = rows.withColumn("bucket", self.bucket())
-        self._generation(generation).write(rows.hint("rebalance", "bucket") if self.bucket_by else rows, epoch)
+        if self.bucket_by and (opens_generation or not is_spread):
+            rows = rows.hint("rebalance", "bucket")
+        self._generation(generation).write(rows, epoch)
 
     def follow(self, aggregates: DataFrame, progress_dir: str) -> DataStreamWriter:
         """A job that stores each update of a streaming aggregation by the table's keys."""
@@ -109,4 +122,6 @@ class Changelog:
         if not self.keys:
             return history.drop("epoch")
         values = [name for name in history.columns if name not in (*self.keys, "epoch")]
+        # A key has at most one row per epoch, so there is nothing to gain from aggregating before the shuffle.
+        history = by_hash(history, history.count(), *self.keys)
         return history.groupBy(*self.keys).agg(*[F.max_by(sql_name(name), "epoch").alias(name) for name in values])

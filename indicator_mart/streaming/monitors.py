@@ -3,7 +3,6 @@
 Deliveries can be years late and must still count, so no job here sets a watermark.
 """
 
-from collections.abc import Iterator
 from decimal import Decimal
 
 import pyarrow as pa
@@ -16,8 +15,10 @@ from indicator_mart.functions.text import contains_phrase
 from indicator_mart.model import OBSERVATION, RESOLUTION_PHRASE
 from indicator_mart.operators.checks import inspect_rows, valid_rows
 from indicator_mart.operators.revisions import winning_value
+from indicator_mart.partitioning import shrink_batches
 from indicator_mart.streaming.changelog import DEFAULT_BUCKETS, Changelog
 from indicator_mart.streaming.triggers import on_each_trigger
+from indicator_mart.workspace import materialize
 
 _OBSERVATION_SCHEMA = "service string, group_name string, indicator string, period date"
 _SERIES = ["service", "group_name", "indicator"]
@@ -26,33 +27,39 @@ _ROW_CLASSES = ("blank", "undated", "invalid", "valid")
 
 
 class CurrentValues:
-    """The value of each observation's latest delivery, with the number of its deliveries."""
+    """The value of each observation's latest delivery, with the number of its deliveries.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    The table is the job's only state. Beside an observation's current row it has one for each time
+    ``earlier_at`` which it was delivered, so that a copy of an old delivery is not counted again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+        key = f"{_OBSERVATION_SCHEMA}, is_current boolean, earlier_at timestamp_ntz"
         columns = "value decimal(20,3), last_received_at timestamp_ntz, delivery_count bigint"
-        self._table = Changelog(spark, f"{folder}/values", f"{_OBSERVATION_SCHEMA}, {columns}", OBSERVATION)
+        keys = [*OBSERVATION, "is_current", "earlier_at"]
+        self._table = Changelog(spark, f"{folder}/values", f"{key}, {columns}", keys, _SERIES, buckets)
         self._progress_dir = f"{folder}/progress"
 
     def follow(self, long_rows: DataFrame) -> DataStreamWriter:
-        """The job that keeps the table current. Each entry of its state has a fixed size."""
+        """The job that keeps the table current. A trigger writes only the observations that it delivers."""
         valid = valid_rows(inspect_rows(long_rows)).select(*OBSERVATION, "received_at", "value")
-        # Each delivery time is sent once more without a value, to be counted. That row never wins,
-        # and no observation has to keep a set of all its times.
-        deliveries = _thin_copies(valid.drop("value")).dropDuplicates()
-        current = (
-            valid.unionByName(deliveries, allowMissingColumns=True)
-            .groupBy(*OBSERVATION)
-            .agg(
-                winning_value().alias("value"),
-                F.max("received_at").alias("last_received_at"),
-                F.count_if(F.col("value").isNull()).alias("delivery_count"),
-            )
-        )
-        return self._table.follow(current, self._progress_dir)
+        return on_each_trigger(_thin_copies(valid), self._update, self._progress_dir)
 
     def read(self) -> DataFrame:
         """The table as the last trigger left it."""
-        return self._table.current()
+        return self._table.current().where("is_current").drop("is_current", "earlier_at")
+
+    def _update(self, rows: DataFrame, epoch: int) -> None:
+        nearby = self._table.history_before(epoch, self._table.buckets_of(rows))
+        known = nearby.join(materialize(rows.select("service").distinct()), "service", "left_semi").select(
+            *OBSERVATION,
+            F.coalesce("last_received_at", "earlier_at").alias("received_at"),
+            "value",
+            F.lit(False).alias("is_new"),
+            (~F.col("is_current")).alias("is_noted"),
+        )
+        both = known.unionByName(rows.withColumns({"is_new": F.lit(True), "is_noted": F.lit(False)}))
+        self._table.write(_updated_values(self._table.spread(both, both.count())), epoch, is_spread=True)
 
 
 class DropAlerts:
@@ -143,12 +150,35 @@ class ArrivalCounts:
         return self._table.current()
 
 
-def _thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop copies within each Arrow batch. On a stream, ``dropDuplicates`` would shuffle them all to one task."""
+def _updated_values(deliveries: DataFrame) -> DataFrame:
+    """For each observation with a new delivery, its current row and those earlier times that are not noted yet."""
+    # With the hash first, the sort seldom has to compare names.
+    in_time = Window.partitionBy("_hash", "period", "_task", *_SERIES).orderBy("received_at")
+    at_once = in_time.rangeBetween(Window.currentRow, Window.currentRow)
+    ever = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    time, is_current = F.col("received_at"), F.col("is_current")
+    placed = deliveries.select(
+        *OBSERVATION,
+        time,
+        F.max("value").over(at_once).alias("value"),
+        F.max("is_noted").over(at_once).alias("is_noted"),
+        F.max("is_new").over(ever).alias("is_touched"),
+        F.dense_rank().over(in_time).alias("number"),
+        F.lead(time).over(in_time).alias("next_time"),
+        F.lead("is_new").over(in_time).isNull().alias("is_current"),
+    )
+    needs_note = ~F.col("is_noted") & ~time.eqNullSafe(F.col("next_time"))
+    return placed.where(F.col("is_touched") & (is_current | needs_note)).select(
+        *OBSERVATION,
+        is_current,
+        F.when(~is_current, time).alias("earlier_at"),
+        F.when(is_current & time.isNotNull(), F.col("value")).alias("value"),
+        F.when(is_current, time).alias("last_received_at"),
+        F.when(is_current, F.col("number").cast("long")).alias("delivery_count"),
+    )
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
 
-    return rows.mapInArrow(thin, rows.schema)
+def _thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies within each Arrow batch, since all that are left of them meet in one task."""
+    names = rows.columns
+    return shrink_batches(rows, lambda batch: batch.group_by(names, use_threads=False).aggregate([]), rows.schema)

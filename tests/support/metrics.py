@@ -12,7 +12,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """The counts ``read``, ``shuffled`` and ``written``, which are filled in when the block ends."""
+    """The counts ``read``, ``shuffled`` and ``written``, which are filled in when the block ends.
+
+    ``largest_task`` is the most shuffled rows that one task took in, and ``memory`` the most bytes that one held.
+    """
     context, jvm, counts = spark._jsc.sc(), spark._jvm, Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -33,3 +36,5 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
                 counts["read"] += task["Input Metrics"]["Records Read"]
                 counts["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 counts["written"] += task["Output Metrics"]["Records Written"]
+                counts["largest_task"] = max(counts["largest_task"], task["Shuffle Read Metrics"]["Total Records Read"])
+                counts["memory"] = max(counts["memory"], task["Peak Execution Memory"])

@@ -63,6 +63,15 @@ def test_an_older_delivery_counts_but_does_not_overwrite(spark, tmp_path):
     assert tuples(values.read(), "value", "last_received_at", "delivery_count") == [(6, datetime(2016, 1, 9), 2)]
 
 
+def test_copies_of_superseded_deliveries_are_known_from_the_table_alone(spark, tmp_path):
+    values = CurrentValues(spark, str(tmp_path))
+    feed = Feed(spark, tmp_path, "long_rows", values.follow)
+    for day, text in [(2, "9"), (5, "3"), (2, "9"), (5, "4"), (2, "8")]:
+        feed.deliver(long_rows(spark, [("S", "G", 1, text)], day))
+    assert tuples(values.read(), "value", "last_received_at", "delivery_count") == [(4, datetime(2016, 1, 5), 2)]
+    assert not (tmp_path / "progress/state").exists()
+
+
 def test_late_and_revised_rows_add_correct_and_withdraw_alerts(spark, tmp_path):
     alerts = DropAlerts(spark, str(tmp_path))
     feed = Feed(spark, tmp_path, "long_rows", alerts.follow)
