@@ -1,21 +1,24 @@
 """Telling repeats from revisions, where an observation was delivered or loaded more than once.
 
 Among deliveries the latest wins, then the greatest value. Among stored facts the highest id wins.
-Each choice is an aggregate, so any number of copies collapses before the shuffle.
+Each choice is an aggregate, so copies collapse before the shuffle.
 """
 
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.numbers import percent_change
 from indicator_mart.model import BATCH, FACTS, MART_COLUMNS, OBSERVATION, STORED_OBSERVATION
 from indicator_mart.operators.ordering import with_previous
+from indicator_mart.partitioning import by_hash, shrink_batches
 from indicator_mart.workspace import materialize
 
 # More than any two values can differ by.
 _VALUE_SPAN = Decimal(2 * 10**17)
+_MAX_BROADCAST_HASHES = 2_000_000
 
 
 def winning_value() -> Column:
@@ -26,11 +29,18 @@ def winning_value() -> Column:
     return F.max_by("value", microseconds * F.lit(_VALUE_SPAN) + F.col("value"))
 
 
-def revised_values(valid: DataFrame) -> DataFrame:
-    """Each delivery that changed an observation's value, with the ``previous_value`` and the percent ``change``."""
-    # Few observations ever have two values, and only those need putting in order.
-    observations = valid.groupBy(*OBSERVATION).agg((F.min("value") < F.max("value")).alias("varies"))
-    varying = valid.join(materialize(observations.where("varies")), OBSERVATION, "left_semi")
+def revised_values(valid: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Each delivery that changed an observation's value, with the ``previous_value`` and the percent ``change``.
+
+    A known ``row_count``, or a bound on it, saves a pass.
+    """
+    # Few observations ever have two values, and only those need putting in order. They are sought by
+    # hash: two that share one are merely both let through, and are told apart by name from there on.
+    hashed = valid.withColumn("_hash", F.xxhash64(*OBSERVATION))
+    hashes = materialize(_varying_hashes(hashed, valid.count() if row_count is None else row_count))
+    # Neither kind of join sorts the rows.
+    join = "broadcast" if hashes.count() <= _MAX_BROADCAST_HASHES else "shuffle_hash"
+    varying = hashed.join(hashes.hint(join), "_hash", "left_semi")
     deliveries = materialize(varying.groupBy(*OBSERVATION, "received_at").agg(F.max("value").alias("value")))
     value, previous = F.col("value"), F.col("previous_value")
     return (
@@ -95,3 +105,15 @@ def reconcile(valid: DataFrame, named_facts: DataFrame) -> DataFrame:
     }
     cells = merge_values(named_facts, valid, cell)
     return cells.groupBy(*BATCH).agg(*[F.count_if(F.col("action") == key).alias(name) for key, name in counts.items()])
+
+
+def _varying_hashes(hashed: DataFrame, row_count: int) -> DataFrame:
+    """Each ``_hash`` that comes with more than one ``value``."""
+
+    def extremes(batch: pa.Table) -> pa.Table:
+        return batch.group_by("_hash", use_threads=False).aggregate([("value", "min"), ("value", "max")])
+
+    shape = hashed.select("_hash", F.col("value").alias("value_min"), F.col("value").alias("value_max"))
+    spans = by_hash(shrink_batches(hashed.select("_hash", "value"), extremes, shape.schema), row_count, "_hash")
+    varies = (F.min("value_min") < F.max("value_max")).alias("varies")
+    return spans.groupBy("_hash").agg(varies).where("varies").select("_hash")

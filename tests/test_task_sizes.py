@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from indicator_mart import partitioning
 from indicator_mart.model import RESOLUTION_RATE
-from indicator_mart.plans import streams
+from indicator_mart.operators import revisions
+from indicator_mart.plans import quality, streams
 from tests.support.compare import tuples
 from tests.support.marts import star_of
 from tests.support.metrics import rows_moved
@@ -64,3 +65,13 @@ def in_small_tasks(spark, tables, monkeypatch):
 def test_current_values_are_updated_and_read_in_small_tasks(in_small_tasks):
     rows = in_small_tasks(streams.stream_latest_values, "value", "last_received_at", "delivery_count")
     assert rows == [(1, datetime(2016, 1, 2), 2)] * (ROWS // 2 - 10) + [(2, datetime(2016, 1, 2), 2)] * 10
+
+
+def test_revisions_are_found_in_small_tasks(in_small_tasks):
+    assert in_small_tasks(quality.value_revisions, "previous_value", "value") == [(1, 2)] * 10
+
+
+def test_revisions_too_many_to_broadcast_are_found_even_where_hashes_collide(spark, tables, monkeypatch):
+    monkeypatch.setattr(revisions, "_MAX_BROADCAST_HASHES", 0)
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.hash(*columns) % 100)
+    assert tuples(quality.value_revisions(spark, tables), "previous_value", "value") == [(1, 2)] * 10
