@@ -144,17 +144,18 @@ class Mart:
         move_folder(self.spark, staged, next_generation(self.spark, self.path(dimension.table)))
         self._register(dimension.table)
 
-    def append_facts(self, facts: DataFrame) -> None:
+    def append_facts(self, facts: DataFrame, row_count: int | None = None) -> None:
         """Append facts under new ids, which lie above all stored ones."""
-        self.commit_facts(facts.drop("fact_id"))
+        self.commit_facts(facts.drop("fact_id"), row_count=row_count)
 
-    def commit_facts(self, facts: DataFrame, replaced: DataFrame | None = None) -> None:
+    def commit_facts(self, facts: DataFrame, replaced: DataFrame | None = None, row_count: int | None = None) -> None:
         """Store ``facts`` and, in the same step, withdraw all earlier ones of the ``replaced`` batches.
 
         Facts without a ``fact_id`` get a new one, in the order of their ``received_at`` if they have that.
+        They are counted to size the writing tasks; a known ``row_count``, or a bound on it, saves that pass.
         """
         was_view = self._facts.has_replacements()
-        self._facts.commit(facts, replaced)
+        self._facts.commit(facts, replaced, row_count)
         if replaced is not None and not was_view:
             self._register(FACTS)
         else:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from indicator_mart import partitioning
 from indicator_mart.model import RESOLUTION_RATE
 from indicator_mart.operators import revisions
-from indicator_mart.plans import quality, streams
+from indicator_mart.plans import loads, quality, streams
 from tests.support.compare import tuples
 from tests.support.marts import star_of
 from tests.support.metrics import rows_moved
@@ -75,3 +75,8 @@ def test_revisions_too_many_to_broadcast_are_found_even_where_hashes_collide(spa
     monkeypatch.setattr(revisions, "_MAX_BROADCAST_HASHES", 0)
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.hash(*columns) % 100)
     assert tuples(quality.value_revisions(spark, tables), "previous_value", "value") == [(1, 2)] * 10
+
+
+def test_batches_and_their_snapshots_are_written_in_small_tasks(in_small_tasks):
+    rows = in_small_tasks(loads.load_star, "fact_id", "is_new")
+    assert list(dict(rows).values()) == [False] * ROWS + [True] * ROWS
