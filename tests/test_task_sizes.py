@@ -80,3 +80,7 @@ def test_revisions_too_many_to_broadcast_are_found_even_where_hashes_collide(spa
 def test_batches_and_their_snapshots_are_written_in_small_tasks(in_small_tasks):
     rows = in_small_tasks(loads.load_star, "fact_id", "is_new")
     assert list(dict(rows).values()) == [False] * ROWS + [True] * ROWS
+
+
+def test_valid_rows_are_loaded_in_small_tasks(in_small_tasks):
+    assert in_small_tasks(loads.load_with_quarantine, "target") == [("mart",)] * ROWS
