@@ -84,3 +84,7 @@ def test_batches_and_their_snapshots_are_written_in_small_tasks(in_small_tasks):
 
 def test_valid_rows_are_loaded_in_small_tasks(in_small_tasks):
     assert in_small_tasks(loads.load_with_quarantine, "target") == [("mart",)] * ROWS
+
+
+def test_batches_are_replaced_in_small_tasks(in_small_tasks):
+    assert list(dict(in_small_tasks(loads.replace_batches, "fact_id", "is_new")).values()) == [True] * ROWS
