@@ -6,7 +6,9 @@ Each choice is an aggregate, so copies collapse before the shuffle.
 
 from decimal import Decimal
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,11 +68,21 @@ def repeated_observations(facts: DataFrame) -> DataFrame:
 
 def latest_facts(facts: DataFrame) -> DataFrame:
     """The last-loaded fact of each observation, with ``removed_count``, the number of its others."""
-    latest = facts.groupBy(*STORED_OBSERVATION).agg(
+
+    def latest_in(batch: pa.Table) -> pa.Table:
+        newest_first = batch.take(pc.array_sort_indices(batch["fact_id"], "descending"))
+        numbered = newest_first.append_column("row", pa.array(np.arange(batch.num_rows)))
+        found = numbered.group_by(STORED_OBSERVATION, use_threads=False).aggregate([("row", "min"), ("row", "count")])
+        return newest_first.take(found["row_min"]).append_column("copies", found["row_count"])
+
+    facts = facts.select(*MART_COLUMNS[FACTS])
+    candidates = shrink_batches(facts, latest_in, facts.withColumn("copies", F.lit(1).cast("long")).schema)
+    observations = by_hash(candidates, facts.count(), *STORED_OBSERVATION).groupBy(*STORED_OBSERVATION)
+    latest = observations.agg(
         F.max("fact_id").alias("fact_id"),
         F.max_by("value", "fact_id").alias("value"),
         F.max_by("source_year", "fact_id").alias("source_year"),
-        (F.count("*") - 1).alias("removed_count"),
+        (F.sum("copies") - 1).alias("removed_count"),
     )
     return latest.select(*MART_COLUMNS[FACTS], "removed_count")
 

@@ -88,3 +88,16 @@ def test_valid_rows_are_loaded_in_small_tasks(in_small_tasks):
 
 def test_batches_are_replaced_in_small_tasks(in_small_tasks):
     assert list(dict(in_small_tasks(loads.replace_batches, "fact_id", "is_new")).values()) == [True] * ROWS
+
+
+def test_facts_are_compacted_in_small_tasks(in_small_tasks):
+    rows = in_small_tasks(loads.compact_facts, "fact_id", "removed_count")
+    assert rows == [(fact_id + 1, 1) for fact_id in range(ROWS // 2, ROWS)]
+
+
+def test_copies_of_one_fact_collapse_before_the_shuffle(spark):
+    fact = star_of(spark, [(1, "OLVUNA", 1, 80)]).facts
+    copies = fact.withColumn("fact_id", F.explode(F.sequence("fact_id", F.lit(ROWS))))
+    with rows_moved(spark) as moved:
+        assert tuples(revisions.latest_facts(copies), "fact_id", "removed_count") == [(ROWS, ROWS - 1)]
+    assert moved["shuffled"] < ROWS / 100
