@@ -101,3 +101,7 @@ def test_copies_of_one_fact_collapse_before_the_shuffle(spark):
     with rows_moved(spark) as moved:
         assert tuples(revisions.latest_facts(copies), "fact_id", "removed_count") == [(ROWS, ROWS - 1)]
     assert moved["shuffled"] < ROWS / 100
+
+
+def test_a_mart_is_filled_in_small_tasks(in_small_tasks):
+    assert dict(in_small_tasks(loads.create_mart, "table_name", "row_count"))["fact_indicator"] == ROWS
