@@ -105,3 +105,8 @@ def test_copies_of_one_fact_collapse_before_the_shuffle(spark):
 
 def test_a_mart_is_filled_in_small_tasks(in_small_tasks):
     assert dict(in_small_tasks(loads.create_mart, "table_name", "row_count"))["fact_indicator"] == ROWS
+
+
+def test_staged_facts_are_appended_in_small_tasks(in_small_tasks):
+    rows = in_small_tasks(loads.fact_append, "fact_id", "is_new")
+    assert list(dict(rows).values()) == [False] * ROWS + [True] * ROWS
