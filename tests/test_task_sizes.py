@@ -1,7 +1,7 @@
 """Large steps take more tasks as their input grows, whatever the session's number of shuffle partitions."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from indicator_mart import partitioning
 from indicator_mart.model import RESOLUTION_RATE
 from indicator_mart.operators import revisions
-from indicator_mart.plans import loads, quality, streams
+from indicator_mart.plans import loads, quality, reports, streams
 from tests.support.compare import tuples
 from tests.support.marts import star_of
 from tests.support.metrics import rows_moved
@@ -110,3 +110,7 @@ def test_a_mart_is_filled_in_small_tasks(in_small_tasks):
 def test_staged_facts_are_appended_in_small_tasks(in_small_tasks):
     rows = in_small_tasks(loads.fact_append, "fact_id", "is_new")
     assert list(dict(rows).values()) == [False] * ROWS + [True] * ROWS
+
+
+def test_a_stored_report_is_refreshed_in_small_tasks(in_small_tasks):
+    assert in_small_tasks(reports.refresh_stored_report, "period", "added_count") == [(date(2015, 1, 1), 2 * SERVICES)]
