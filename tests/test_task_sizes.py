@@ -114,3 +114,7 @@ def test_staged_facts_are_appended_in_small_tasks(in_small_tasks):
 
 def test_a_stored_report_is_refreshed_in_small_tasks(in_small_tasks):
     assert in_small_tasks(reports.refresh_stored_report, "period", "added_count") == [(date(2015, 1, 1), 2 * SERVICES)]
+
+
+def test_the_view_of_all_groups_is_published_in_small_tasks(in_small_tasks):
+    assert in_small_tasks(reports.publish_all_groups, "group_name", "fact_count") == [("OLVUNA", 2 * SERVICES)]
