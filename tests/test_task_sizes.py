@@ -118,3 +118,7 @@ def test_a_stored_report_is_refreshed_in_small_tasks(in_small_tasks):
 
 def test_the_view_of_all_groups_is_published_in_small_tasks(in_small_tasks):
     assert in_small_tasks(reports.publish_all_groups, "group_name", "fact_count") == [("OLVUNA", 2 * SERVICES)]
+
+
+def test_the_view_of_named_groups_is_published_in_small_tasks(in_small_tasks):
+    assert in_small_tasks(reports.publish_view, "period", "alvura") == [(date(2015, 1, 1), None)]
