@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from indicator_mart import partitioning
 from indicator_mart.model import RESOLUTION_RATE
-from indicator_mart.operators import revisions
+from indicator_mart.operators import prepare, revisions
 from indicator_mart.plans import loads, quality, reports, streams
 from tests.support.compare import tuples
 from tests.support.marts import star_of
@@ -122,3 +122,21 @@ def test_the_view_of_all_groups_is_published_in_small_tasks(in_small_tasks):
 
 def test_the_view_of_named_groups_is_published_in_small_tasks(in_small_tasks):
     assert in_small_tasks(reports.publish_view, "period", "alvura") == [(date(2015, 1, 1), None)]
+
+
+def test_a_preview_holds_no_more_memory_for_a_larger_split(spark):
+    def memory(row_count):
+        rows = spark.range(row_count - 1, -1, -1, numPartitions=1).select(
+            F.format_string("S%d", F.col("id") % 2).alias("service"),
+            F.lit(2015).alias("source_year"),
+            F.lit(date(2015, 1, 1)).alias("period"),
+            F.when(F.col("id") >= 2, "G").alias("group_name"),
+            F.lit("I" * 200).alias("indicator"),
+            F.lpad(F.col("id").cast("string"), 6, "0").alias("raw_value"),
+        )
+        with rows_moved(spark) as moved:
+            shown = tuples(prepare.preview(rows), "position", "raw_value")
+        assert sorted(shown) == [(number // 2, f"{number:06}") for number in range(2, 12)]
+        return moved["memory"]
+
+    assert memory(400_000) <= memory(100)
