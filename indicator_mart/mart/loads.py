@@ -20,6 +20,7 @@ from indicator_mart.operators.prepare import dated
 from indicator_mart.operators.reshape import LONG_ROW
 from indicator_mart.operators.revisions import latest_facts
 from indicator_mart.operators.star import resolve_keys
+from indicator_mart.partitioning import as_lookup
 from indicator_mart.session import run_together
 from indicator_mart.sources.snapshots import write_snapshots
 from indicator_mart.workspace import materialize, temporary_tables
@@ -133,7 +134,7 @@ def _store_rows(mart: Mart, valid: DataFrame, accepted: DataFrame | None, mode:
         dimensions = mart.dimensions()
         batches = materialize(members.select(*BATCH).distinct().join(dimensions.services, "service"))
         # One join both keeps the rows of these batches and gives them their service's id.
-        facts = resolve_keys(valid.join(batches, BATCH), dimensions, [PERIODS, GROUPS])
+        facts = resolve_keys(valid.join(as_lookup(batches), BATCH), dimensions, [PERIODS, GROUPS])
         facts = facts.select(*_FACT_CONTENT, _received_at(facts))
         if mode == "replace":
             _replace_batches(mart, facts, batches)

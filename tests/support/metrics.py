@@ -15,6 +15,7 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     """The counts ``read``, ``shuffled`` and ``written``, which are filled in when the block ends.
 
     ``largest_task`` is the most shuffled rows that one task took in, and ``memory`` the most bytes that one held.
+    ``largest_sort`` is ``largest_task`` among the tasks that sorted.
     """
     context, jvm, counts = spark._jsc.sc(), spark._jvm, Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -32,9 +33,13 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
             context.removeSparkListener(log)
             log.stop()
         for line in Path(folder, "events").read_bytes().splitlines():
-            if task := json.loads(line).get("Task Metrics"):
+            event = json.loads(line)
+            if task := event.get("Task Metrics"):
                 counts["read"] += task["Input Metrics"]["Records Read"]
                 counts["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 counts["written"] += task["Output Metrics"]["Records Written"]
                 counts["largest_task"] = max(counts["largest_task"], task["Shuffle Read Metrics"]["Total Records Read"])
                 counts["memory"] = max(counts["memory"], task["Peak Execution Memory"])
+                if any(metric.get("Name") == "sort time" for metric in event["Task Info"]["Accumulables"]):
+                    taken = task["Shuffle Read Metrics"]["Total Records Read"]
+                    counts["largest_sort"] = max(counts["largest_sort"], taken)

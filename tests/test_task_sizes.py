@@ -10,7 +10,7 @@ from indicator_mart import partitioning
 from indicator_mart.model import RESOLUTION_RATE
 from indicator_mart.operators import prepare, revisions
 from indicator_mart.plans import loads, quality, reports, streams
-from tests.support.compare import tuples
+from tests.support.compare import settings, tuples
 from tests.support.marts import star_of
 from tests.support.metrics import rows_moved
 
@@ -62,6 +62,20 @@ def in_small_tasks(spark, tables, monkeypatch):
     return run
 
 
+@pytest.fixture
+def in_small_sorts(spark, tables, monkeypatch):
+    """Give a query's rows when no table is small enough to broadcast, and fail if one task sorted too many."""
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", ROWS_PER_TASK)
+
+    def run(query, *columns):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), rows_moved(spark) as moved:
+            rows = tuples(query(spark, tables), *columns)
+        assert 0 < moved["largest_sort"] < 2 * ROWS_PER_TASK
+        return sorted(rows)
+
+    return run
+
+
 def test_current_values_are_updated_and_read_in_small_tasks(in_small_tasks):
     rows = in_small_tasks(streams.stream_latest_values, "value", "last_received_at", "delivery_count")
     assert rows == [(1, datetime(2016, 1, 2), 2)] * (ROWS // 2 - 10) + [(2, datetime(2016, 1, 2), 2)] * 10
@@ -86,6 +100,10 @@ def test_valid_rows_are_loaded_in_small_tasks(in_small_tasks):
     assert in_small_tasks(loads.load_with_quarantine, "target") == [("mart",)] * ROWS
 
 
+def test_valid_rows_meet_large_dimensions_without_a_large_sort(in_small_sorts):
+    assert in_small_sorts(loads.load_with_quarantine, "target", "group_name") == [("mart", "OLVUNA")] * ROWS
+
+
 def test_batches_are_replaced_in_small_tasks(in_small_tasks):
     assert list(dict(in_small_tasks(loads.replace_batches, "fact_id", "is_new")).values()) == [True] * ROWS
 
