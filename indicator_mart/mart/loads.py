@@ -137,17 +137,17 @@ def _store_rows(mart: Mart, valid: DataFrame, accepted: DataFrame | None, mode:
         facts = resolve_keys(valid.join(as_lookup(batches), BATCH), dimensions, [PERIODS, GROUPS])
         facts = facts.select(*_FACT_CONTENT, _received_at(facts))
         if mode == "replace":
-            _replace_batches(mart, facts, batches)
+            _replace_batches(mart, facts, batches, valid.count())
         elif mode == "distinct":
             _append_unseen(mart, facts, batches, valid.count())
         else:
             mart.append_facts(facts, valid.count())
 
 
-def _replace_batches(mart: Mart, facts: DataFrame, batches: DataFrame) -> None:
+def _replace_batches(mart: Mart, facts: DataFrame, batches: DataFrame, row_count: int) -> None:
     """Only batches that have stored facts are noted as replaced, so first loads cost later readers nothing."""
     held = materialize(mart.facts_of(batches).select(*STORED_BATCH).distinct()) if mart.last_fact_id() else None
-    mart.commit_facts(facts, replaced=None if held is None or held.isEmpty() else held)
+    mart.commit_facts(facts, replaced=None if held is None or held.isEmpty() else held, row_count=row_count)
 
 
 def _append_unseen(mart: Mart, facts: DataFrame, batches: DataFrame, row_count: int) -> None:

@@ -108,6 +108,10 @@ def test_batches_are_replaced_in_small_tasks(in_small_tasks):
     assert list(dict(in_small_tasks(loads.replace_batches, "fact_id", "is_new")).values()) == [True] * ROWS
 
 
+def test_batches_too_many_to_broadcast_are_replaced_without_a_large_sort(in_small_sorts):
+    assert list(dict(in_small_sorts(loads.replace_batches, "fact_id", "is_new")).values()) == [True] * ROWS
+
+
 def test_facts_are_compacted_in_small_tasks(in_small_tasks):
     rows = in_small_tasks(loads.compact_facts, "fact_id", "removed_count")
     assert rows == [(fact_id + 1, 1) for fact_id in range(ROWS // 2, ROWS)]
