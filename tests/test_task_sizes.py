@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from indicator_mart import partitioning
+from indicator_mart.mart.store import Mart
 from indicator_mart.model import RESOLUTION_RATE
 from indicator_mart.operators import prepare, revisions
 from indicator_mart.plans import loads, quality, reports, streams
+from indicator_mart.sources.tables import read_table
 from tests.support.compare import settings, tuples
 from tests.support.marts import star_of
 from tests.support.metrics import rows_moved
@@ -129,6 +131,15 @@ def test_a_mart_is_filled_in_small_tasks(in_small_tasks):
     assert dict(in_small_tasks(loads.create_mart, "table_name", "row_count"))["fact_indicator"] == ROWS
 
 
+def test_a_task_that_writes_facts_holds_them_once(spark, tables, tmp_path):
+    facts = read_table(spark, tables, "fact_indicator")
+    with rows_moved(spark) as one_sort:
+        facts.repartition("fact_id").sortWithinPartitions("service_id", "indicator").write.parquet(f"{tmp_path}/sorted")
+    with rows_moved(spark) as moved:
+        Mart(spark, f"{tmp_path}/mart").create().commit_facts(facts)
+    assert 0 < moved["memory"] < 1.5 * one_sort["memory"]
+
+
 def test_staged_facts_are_appended_in_small_tasks(in_small_tasks):
     rows = in_small_tasks(loads.fact_append, "fact_id", "is_new")
     assert list(dict(rows).values()) == [False] * ROWS + [True] * ROWS
