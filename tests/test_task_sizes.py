@@ -145,6 +145,11 @@ def test_staged_facts_are_appended_in_small_tasks(in_small_tasks):
     assert list(dict(rows).values()) == [False] * ROWS + [True] * ROWS
 
 
+def test_staged_batches_too_many_to_broadcast_are_appended_without_a_large_sort(in_small_sorts):
+    rows = in_small_sorts(loads.fact_append, "fact_id", "is_new")
+    assert list(dict(rows).values()) == [False] * ROWS + [True] * ROWS
+
+
 def test_a_stored_report_is_refreshed_in_small_tasks(in_small_tasks):
     assert in_small_tasks(reports.refresh_stored_report, "period", "added_count") == [(date(2015, 1, 1), 2 * SERVICES)]
 
