@@ -10,6 +10,7 @@ from indicator_mart.mart.store import Mart
 from indicator_mart.model import RESOLUTION_PHRASE
 from indicator_mart.operators import variation
 from indicator_mart.operators.variation import CELL, FACT_ORDER
+from indicator_mart.partitioning import as_lookup, by_hash, by_range
 from indicator_mart.workspace import child_names, make_folder, materialize, move_folder
 
 _CHANGES = (
@@ -38,7 +39,8 @@ class StoredReport:
         """Compute both tables from all facts."""
         star = self.mart.star()
         facts = variation.matching_facts(star.facts, star.periods, self.phrase)
-        self._write_changes(variation.fact_changes(variation.with_previous_value(facts), star.groups, "group_id"))
+        changes = variation.fact_changes(variation.with_previous_value(facts), as_lookup(star.groups), "group_id")
+        self._write_changes(changes, facts.count())
         self._write_means(variation.period_means(self._changes().groupBy(*CELL).agg(*variation.cell_totals())))
         return self
 
@@ -53,16 +55,20 @@ class StoredReport:
         facts = variation.matching_facts(star.facts, star.periods, self.phrase)
         cells = materialize(_compare_cells(facts, star.groups, stored, is_added))
 
-        steps = variation.with_previous_value(facts.join(cells.where("is_needed").select(*CELL, "is_stale"), CELL))
-        redone = materialize(variation.fact_changes(steps.where("is_stale"), star.groups, "group_id"))
-        stale = cells.where("is_stale")
+        needed = as_lookup(cells.where("is_needed").select(*CELL, "is_stale"))
+        steps = variation.with_previous_value(facts.join(needed, CELL))
+        redone = materialize(variation.fact_changes(steps.where("is_stale"), as_lookup(star.groups), "group_id"))
+        row_count = stored.count() + redone.count()
+        stale = cells.where("is_stale").select(*CELL)
         periods = stale.agg(F.collect_set("period")).first()[0]
         affected = F.col("period").isin(periods)
         before = stored.where(affected).select("fact_id", F.col("previous_value").alias("stored_previous"))
-        restated = redone.join(before, "fact_id").where(~F.col("previous_value").eqNullSafe(F.col("stored_previous")))
+        paired = by_hash(redone, row_count, "fact_id").join(before, "fact_id")
+        restated = paired.where(~F.col("previous_value").eqNullSafe(F.col("stored_previous")))
         restated = materialize(restated.groupBy("period").agg(F.count("*").alias("restated_count")))
         if periods:
-            self._write_changes(stored.where(affected).join(stale, CELL, "left_anti").unionByName(redone))
+            kept = stored.where(affected).join(as_lookup(stale), CELL, "left_anti")
+            self._write_changes(kept.unionByName(redone), row_count)
 
         redone_totals = redone.groupBy(*CELL).agg(*variation.cell_totals())
         kept_totals = cells.where("NOT is_stale").select(*redone_totals.columns)
@@ -92,10 +98,10 @@ class StoredReport:
         names = child_names(self.mart.spark, f"{self.folder}/means")
         return max((int(name) for name in names if name.isdigit()), default=None)
 
-    def _write_changes(self, changes: DataFrame) -> None:
+    def _write_changes(self, changes: DataFrame, row_count: int) -> None:
         make_folder(self.mart.spark, f"{self.folder}/changes")
         # Ranges split a crowded period over tasks, and still leave the others in a file or two each.
-        writer = changes.repartitionByRange("period", "fact_id").write.partitionBy("period")
+        writer = by_range(changes, row_count, "period", "fact_id").write.partitionBy("period")
         writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.folder}/changes", "overwrite")
 
     def _write_means(self, means: DataFrame) -> None:

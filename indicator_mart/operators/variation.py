@@ -19,6 +19,7 @@ from indicator_mart.model import BATCH, NATIONAL_GROUPS, RESOLUTION_PHRASE
 from indicator_mart.operators.checks import valid_rows
 from indicator_mart.operators.ordering import with_previous, with_rank
 from indicator_mart.operators.star import Star
+from indicator_mart.partitioning import as_lookup
 from indicator_mart.workspace import materialize
 
 # A group's series runs across its services, so several facts can share a period. This order
@@ -36,7 +37,7 @@ def matching_facts(facts: DataFrame, periods: DataFrame, phrase: str = RESOLUTIO
     """The facts whose indicator holds ``phrase``, each with the date of its period."""
     return (
         facts.where(contains_phrase(F.col("indicator"), phrase))
-        .join(periods.select("period_id", "period"), "period_id")
+        .join(as_lookup(periods.select("period_id", "period")), "period_id")
         .select("group_id", *FACT_ORDER)
     )
 
