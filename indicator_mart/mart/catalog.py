@@ -12,6 +12,7 @@ from indicator_mart.functions.text import phrase_pattern, sql_name, sql_string
 from indicator_mart.mart.store import Mart
 from indicator_mart.model import FACTS, FIGURE_TYPE, GROUPS, MART_COLUMNS, PERIODS, RESOLUTION_PHRASE, SERVICES
 from indicator_mart.operators.variation import report_columns
+from indicator_mart.partitioning import task_keys
 
 REPORT_VIEW = "variation_report"
 
@@ -28,14 +29,20 @@ def publish_report(
     It has one row per period and a column for each of ``groups``. Without them it has one row per period
     and group, for any number of groups, present or future. ``service_order`` says whether a period's facts
     follow service ids or service names. Publishing reads no data.
+
+    The view sorts in as many tasks as the size of the stored facts calls for. Its rows stay right however the
+    mart grows; publishing again, as every run does, also keeps those tasks small.
     """
     with_services = f" JOIN {mart.name(SERVICES.table)} USING (service_id)" if service_order == "service" else ""
+    lanes = task_keys(mart.star().facts)
     query = _template("variation_view").format(
         facts=mart.name(FACTS) + with_services,
         periods=mart.name(PERIODS.table),
         groups=mart.name(GROUPS.table),
         pattern=sql_string(phrase_pattern(phrase)),
         service_order=sql_name(service_order),
+        tasks=f"{len(lanes)}, " if lanes else "",
+        lane=f"get(array({', '.join(map(str, lanes))}), block)" if lanes else "block",
         report=_template("long_report").format(figure=FIGURE_TYPE) if groups is None else _wide_report(groups),
     )
     comment = f"Mean percent change per period of indicators named like '{phrase}', and each group's deviation from it"

@@ -3,20 +3,27 @@
 -- A view must stay right as facts are added, so it cannot hold fences drawn from today's data.
 -- Spark cuts the sort order into ranges at query time instead. Each run of a group's facts within
 -- a range and period is reduced to one row, and only those rows are then linked up per group.
+-- For a large mart these shuffles name their number of tasks, which Spark would choose by compressed bytes.
+-- A range's lane then sends it to a sorting task of its own.
 WITH ranged AS (
-    SELECT /*+ REPARTITION_BY_RANGE(group_id, period, {service_order}, indicator, value, fact_id) */
+    SELECT /*+ BROADCAST(calendar),
+        REPARTITION_BY_RANGE({tasks}group_id, period, {service_order}, indicator, value, fact_id) */
         group_id, period, {service_order}, indicator, value, fact_id
     FROM {facts}
-    JOIN {periods} USING (period_id)
+    JOIN {periods} AS calendar USING (period_id)
     WHERE indicator RLIKE {pattern}
 ),
+blocks AS (
+    SELECT /*+ REPARTITION({tasks}lane) */ *, {lane} AS lane
+    FROM (SELECT *, spark_partition_id() AS block FROM ranged)
+),
 steps AS (
     SELECT
-        group_id, period, block, value,
+        group_id, period, block, lane, value,
         lag(value) OVER run AS previous_value,
         row_number() OVER run AS step
-    FROM (SELECT *, spark_partition_id() AS block FROM ranged)
-    WINDOW run AS (PARTITION BY group_id, period, block ORDER BY {service_order}, indicator, value, fact_id)
+    FROM blocks
+    WINDOW run AS (PARTITION BY group_id, period, block, lane ORDER BY {service_order}, indicator, value, fact_id)
 ),
 runs AS (
     SELECT
@@ -27,11 +34,11 @@ runs AS (
         max_by(value, step) AS closing,
         max_by(previous_value, step) AS before_closing
     FROM steps
-    GROUP BY group_id, period, block
+    GROUP BY group_id, period, block, lane
 ),
 linked AS (
     SELECT *, lag(closing) OVER (PARTITION BY group_id ORDER BY period, block) AS carried
-    FROM runs
+    FROM (SELECT /*+ REPARTITION({tasks}group_id) */ * FROM runs)
 ),
 changes AS (
     SELECT

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from indicator_mart import partitioning
+from indicator_mart.mart.catalog import publish_report, read_report
 from indicator_mart.mart.store import Mart
 from indicator_mart.model import RESOLUTION_RATE
 from indicator_mart.operators import prepare, revisions
 from indicator_mart.plans import loads, quality, reports, streams
-from indicator_mart.sources.tables import read_table
+from indicator_mart.sources.tables import read_star, read_table
 from tests.support.compare import settings, tuples
 from tests.support.marts import star_of
 from tests.support.metrics import rows_moved
@@ -162,6 +163,26 @@ def test_the_view_of_named_groups_is_published_in_small_tasks(in_small_tasks):
     assert in_small_tasks(reports.publish_view, "period", "alvura") == [(date(2015, 1, 1), None)]
 
 
+@pytest.mark.parametrize("group_count", [1, 1000, ROWS])
+@pytest.mark.parametrize("columns", [None, ["G0"]])
+def test_a_view_that_takes_in_every_fact_is_read_without_a_large_sort(
+    spark, tables, tmp_path, in_small_sorts, group_count, columns
+):
+    star = read_star(spark, tables)
+    facts = star.facts.withColumns(
+        {
+            "group_id": F.col("fact_id") % group_count,
+            "indicator": F.lit(RESOLUTION_RATE),
+            "value": F.lit(80).cast("decimal(20,3)"),
+        }
+    )
+    groups = spark.range(group_count).selectExpr("id AS group_id", "concat('G', id) AS group_name")
+    mart = Mart(spark, str(tmp_path), "all_rates").create().fill(replace(star, facts=facts, groups=groups))
+    publish_report(mart, columns)
+    rows = in_small_sorts(lambda *_: read_report(mart), "period", "mean_change")
+    assert rows == [(date(2015, 1, 1), 0)] * (1 if columns else group_count)
+
+
 def test_a_preview_holds_no_more_memory_for_a_larger_split(spark):
     def memory(row_count):
         rows = spark.range(row_count - 1, -1, -1, numPartitions=1).select(
