@@ -39,6 +39,7 @@ def publish_report(
         facts=mart.name(FACTS) + with_services,
         periods=mart.name(PERIODS.table),
         groups=mart.name(GROUPS.table),
+        phrase_length=len(phrase),
         pattern=sql_string(phrase_pattern(phrase)),
         service_order=sql_name(service_order),
         tasks=f"{len(lanes)}, " if lanes else "",

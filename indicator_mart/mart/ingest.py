@@ -126,7 +126,7 @@ def load_workbooks(
 
 def workbook_cells(decoded: DataFrame, options: IngestOptions) -> DataFrame:
     """The long rows of decoded workbooks, each with its batch."""
-    cells = unpivot(with_batch(data_rows(decoded, options.layout)), options.layout)
+    cells = unpivot(data_rows(with_batch(decoded), options.layout), options.layout)
     return with_decimal_points(cells) if options.decimal_commas else cells
 
 

@@ -11,7 +11,7 @@ WITH ranged AS (
         group_id, period, {service_order}, indicator, value, fact_id
     FROM {facts}
     JOIN {periods} AS calendar USING (period_id)
-    WHERE indicator RLIKE {pattern}
+    WHERE octet_length(indicator) >= {phrase_length} AND indicator RLIKE {pattern}
 ),
 blocks AS (
     SELECT /*+ REPARTITION({tasks}lane) */ *, {lane} AS lane

@@ -4,9 +4,10 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.csv import WriteOptions, write_csv
@@ -16,15 +17,26 @@ from indicator_mart.sources.transfer import Folder
 _PLAIN_KEY = re.compile(r"[A-Za-z0-9][\w-]{0,79}", re.ASCII)
 
 
+def as_text(batches: Iterable[pa.RecordBatch], keys: list[str], columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """Turn each run of neighbouring rows of one file into a single row, with their CSV lines as its ``_text``."""
+    for batch in filter(len, batches):
+        files, sink = batch.select([*keys, "_part", "_parts"]), pa.BufferOutputStream()
+        write_csv(batch.select(columns), sink, WriteOptions(include_header=False))
+        text, cuts = sink.getvalue(), _cuts(files)
+        offsets = pa.py_buffer(_line_bounds(text)[cuts])
+        texts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, offsets, text])
+        yield files.take(cuts[:-1]).append_column("_text", texts.cast(pa.binary()))
+
+
 def save_files(folder: Folder, batches: Iterable[pa.RecordBatch], keys: list[str], columns: list[str]) -> None:
-    """Write rows that are sorted by ``keys`` and ``_part`` as files, each in place of its earlier version.
+    """Write ``as_text`` rows that are sorted by ``keys`` and ``_part`` as files, each in place of its earlier version.
 
     A snapshot has ``_parts`` files. Where it had more before, those are left with just the header.
-    Rows that are not ``_is_line`` only make sure that their file gets written.
+    Rows without ``_text`` only make sure that their file gets written.
     """
-    for (*key, part, parts), pieces in groupby(_runs(batches, [*keys, "_part", "_parts"]), itemgetter(0)):
-        lines = (piece.filter(piece["_is_line"]).select(columns) for _, piece in pieces)
-        _write(folder, file_name(key, part), columns, lines)
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (*key, part, parts), pieces in groupby(rows, itemgetter(*keys, "_part", "_parts")):
+        _write(folder, file_name(key, part), columns, (piece["_text"] for piece in pieces if piece["_text"]))
         while part >= parts and folder.holds(file_name(key, part + 1)):
             part += 1
             _write(folder, file_name(key, part), columns, [])
@@ -40,17 +52,21 @@ def file_name(key: Sequence, part: int = 1) -> str:
     return f"{stem}.csv" if part == 1 else f"{stem}.part{part}.csv"
 
 
-def _runs(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    """Cut batches wherever one of ``columns`` changes, and give each piece with its values of them."""
-    for batch in batches:
-        changes = reduce(pc.or_, [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in columns])
-        cuts = [position + 1 for position in pc.indices_nonzero(changes).to_pylist()]
-        for start, end in pairwise([0, *cuts, batch.num_rows]):
-            yield tuple(batch[name][start].as_py() for name in columns), batch[start:end]
+def _cuts(batch: pa.RecordBatch) -> np.ndarray:
+    """The first row of each run of equal rows, and then the number of rows."""
+    changes = reduce(pc.or_, [pc.not_equal(column[1:], column[:-1]) for column in batch.columns]).fill_null(True)
+    return np.flatnonzero(np.r_[True, changes.to_numpy(zero_copy_only=False), True])
+
+
+def _line_bounds(text: pa.Buffer) -> np.ndarray:
+    """Where each CSV line starts, and then where the last ends. After an odd number of quotes, a break is in a cell."""
+    symbols = np.frombuffer(text, np.uint8)
+    breaks, quotes = np.flatnonzero(symbols == ord("\n")), np.flatnonzero(symbols == ord('"'))
+    return np.r_[0, breaks[np.searchsorted(quotes, breaks) % 2 == 0] + 1]
 
 
-def _write(folder: Folder, name: str, columns: list[str], batches: Iterable[pa.RecordBatch]) -> None:
+def _write(folder: Folder, name: str, columns: list[str], texts: Iterable[bytes]) -> None:
     with folder.writing(name) as stream:
         stream.write((",".join(columns) + "\n").encode("utf-8-sig"))
-        for batch in batches:
-            write_csv(batch, stream, WriteOptions(include_header=False))
+        for text in texts:
+            stream.write(text)

@@ -58,6 +58,13 @@ def test_blanks_and_merged_cells_keep_their_place_and_trailing_ones_cost_nothing
     assert read_workbook(workbook(sheet)).rows == [(3, 4, [None, None, None, "6", "6"]), (1_000_007, 1, ["last"])]
 
 
+def test_plain_numbers_keep_their_place_among_blank_covered_and_repeated_cells():
+    number = 'office:value-type="float" office:value="7"'
+    plain, covered = Xml(f"<table:table-cell {number}/>"), Xml(f"<table:covered-table-cell {number}/>")
+    cells = [plain, plain, blank_cells(2), plain, covered, plain, typed_cell("float", "6", 2), plain]
+    assert read_workbook(workbook([cells])).rows == [(0, 1, ["7", "7", None, None, "7", None, "7", "6", "6", "7"])]
+
+
 def test_grouped_rows_count_and_later_sheets_are_only_counted():
     grouped = Xml(f"<table:table-header-rows>{row(['b'])}</table:table-header-rows>")
     assert read_workbook(workbook([["a"], grouped], [["other"]])) == ([(0, 1, ["a"]), (1, 1, ["b"])], 2, None, ())
